@@ -1,0 +1,191 @@
+"""Exact similarity joins. Candidates come from equi-joins on signatures, never from all pairs."""
+
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import combinations, count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cellarsweep.functions.columns import ColumnOrName, as_column, constant, jaccard
+from cellarsweep.operators.joins import join_both_ends, spread_join
+from cellarsweep.workspace import materialize
+
+# A set with more subsets to sign than this is matched by its rarest elements instead.
+SUBSETS_PER_SET = 128
+
+
+def one_edit_signatures(text: ColumnOrName) -> Column:
+    """128-bit signatures, one of which two texts share just if they are at most one edit apart.
+
+    A signature stands for the text with a hole in it, in place of one character or between two.
+    All texts with the same signature are within one edit of each other, so none need comparing.
+    """
+    text = as_column(text)
+
+    def holes(width: int) -> Column:
+        def signature(start: Column) -> Column:
+            before, after = F.left(text, start), F.substr(text, start + width + 1)
+            return F.struct(
+                F.xxhash64(start, before, after).alias("upper"),
+                F.xxhash64(after, start, before).alias("lower"),
+            )
+
+        last_start = F.greatest(F.length(text) - width, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_start), signature)
+
+    return F.concat(holes(0), holes(1))
+
+
+def within_edit_distance(
+    texts: DataFrame, text: str, targets: DataFrame, target: str, max_edits: int
+) -> DataFrame:
+    """Distinct pairs of a row of each table whose texts are at most ``max_edits`` apart.
+
+    Adds ``distance``. A target is cut into ``max_edits + 1`` segments. The edits leave one of them
+    intact and close to its place, so a text looks up only those substrings of its own (Li et al.,
+    "Pass-Join", 2011).
+    """
+    segments = max_edits + 1
+
+    def segment(of: str, shift: Column | int = 0) -> Column:
+        start, end = (F.floor((F.col("_part") + n) * F.col("_length") / segments) for n in (0, 1))
+        return F.when(start + shift >= 0, F.substr(F.col(of), start + shift + 1, end - start))
+
+    # Some intact segment has no more edits before it, and after it, than it has segments there.
+    lookups = [
+        {"_part": part, "_shift": shift, "_surplus": surplus}
+        for part in range(segments)
+        for shift in range(-part, part + 1)
+        for surplus in range(shift - (max_edits - part), shift + (max_edits - part) + 1)
+    ]
+    lookup_list = constant(lookups, "array<struct<_part: int, _shift: int, _surplus: int>>")
+    probes = (
+        texts.select("*", F.inline(lookup_list))
+        .withColumn("_length", F.length(text) - F.col("_surplus"))
+        .withColumn("_segment", segment(text, F.col("_shift")))
+    )
+    index = (
+        targets.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("_length", F.length(target))
+        .withColumn("_segment", segment(target))
+    )
+    distance = F.levenshtein(text, target, max_edits).alias("distance")
+    return (
+        spread_join(probes, index, ["_length", "_part", "_segment"], spread_by=text)
+        .select(*texts.columns, *targets.columns, distance)
+        .filter(F.col("distance") >= 0)
+        .distinct()
+    )
+
+
+def similar_sets(sets: DataFrame, key: str, elements: str, threshold: float) -> DataFrame:
+    """All pairs ``left_id < right_id`` whose Jaccard ``similarity`` reaches ``threshold``.
+
+    ``elements`` is a sorted array without repeats, and ``key`` is unique. No pair is missed: two
+    small sets meet at the subset they share, and a large set meets others at a rare element.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must lie above 0 and not above 1, but is {threshold}")
+    ratio = Fraction(threshold).limit_denominator(10**6)
+    sets = materialize(sets.select(F.col(key).alias("id"), F.col(elements).alias("elements")))
+    sets = sets.withColumn("size", F.size("elements")).filter(F.col("size") > 0)
+
+    small = _largest_small_set(ratio)
+    candidates = _meet_at_subsets(sets, ratio, small).union(_meet_at_rarest(sets, ratio, small))
+    pairs = materialize(
+        candidates.filter(F.col("id") != F.col("other"))
+        .select(F.least("id", "other").alias("left_id"), F.greatest("id", "other").alias("right_id"))
+        .distinct()
+    )
+    return (
+        join_both_ends(pairs, sets, "elements")
+        .select("left_id", "right_id", jaccard("left", "right").alias("similarity"))
+        .filter(F.col("similarity") >= threshold)
+    )
+
+
+def _most_unshared(size: int, ratio: Fraction) -> int:
+    """How many elements of a set of ``size`` a similar set can lack."""
+    return size - math.ceil(ratio * size)
+
+
+def _largest_small_set(ratio: Fraction) -> int:
+    for size in count(1):
+        subsets = sum(math.comb(size, n) for n in range(_most_unshared(size, ratio) + 1))
+        if max(size, subsets) > SUBSETS_PER_SET:
+            return size - 1
+
+
+def _meetings(size: int, ratio: Fraction) -> Iterator[dict]:
+    """Each way to leave elements out of a set, with each count that a partner may leave out."""
+    for own in range(_most_unshared(size, ratio) + 1):
+        for partner in range(math.floor((size - own) / ratio) - size + 1):
+            for places in combinations(range(size), own):
+                yield {"places": places, "own": own, "partner": partner}
+
+
+def _meet_at_subsets(sets: DataFrame, ratio: Fraction, small: int) -> DataFrame:
+    """Candidates ``id, other`` among sets of up to ``small`` elements.
+
+    The join key is a subset and the number of elements each side left out to reach it. Only counts
+    that meet the threshold are offered, so the join emits similar pairs and nothing else.
+    """
+    by_size = constant(
+        [list(_meetings(size, ratio)) for size in range(small + 1)],
+        "array<array<struct<places: array<int>, own: int, partner: int>>>",
+    )
+    hashes = F.transform("elements", lambda element: F.xxhash64(element))
+    whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda xor, one: xor.bitwiseXOR(one))
+    subset = F.aggregate("places", "whole", lambda xor, at: xor.bitwiseXOR(F.get("hashes", at)))
+    signed = (
+        sets.filter(F.col("size") <= small)
+        .withColumn("hashes", hashes)
+        .withColumn("whole", whole)
+        .select("id", "hashes", "whole", F.inline(F.get(by_size, "size")))
+        .select("id", subset.alias("subset"), "own", "partner")
+    )
+    larger = signed.filter(F.col("own") >= F.col("partner"))
+    smaller = signed.filter(F.col("own") <= F.col("partner"))
+    smaller = smaller.toDF("other", "subset", "partner", "own")
+    met = spread_join(larger, smaller, ["subset", "own", "partner"], spread_by="id")
+    return met.select("id", "other")
+
+
+def _meet_at_rarest(sets: DataFrame, ratio: Fraction, small: int) -> DataFrame:
+    """Candidates ``id, other`` in which ``id`` has more than ``small`` elements and is the larger.
+
+    With all elements ordered by rarity, similar sets share one among their first few (the prefix
+    filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+
+    def reaches(part: Column, share: Fraction, whole: Column) -> Column:
+        return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+
+    postings = sets.filter(F.col("size") >= math.ceil(ratio * (small + 1))).select(
+        "id", "size", F.explode("elements").alias("element")
+    )
+    holders = postings.groupBy("element").count()
+    ordered = (
+        spread_join(postings, holders, ["element"], spread_by="id")
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("by_rarity"))
+        .select("id", "size", F.posexplode("by_rarity").alias("place", "entry"))
+        .withColumn("rest", F.col("size") - F.col("place"))
+    )
+    prefixes = materialize(
+        ordered.filter(F.col("entry.count") > 1)
+        .filter(reaches(F.col("rest"), ratio, F.col("size")))
+        .select("entry.element", "id", "size", "rest")
+    )
+    larger = prefixes.filter(F.col("size") > small)
+    smaller = prefixes.filter(reaches(F.col("rest"), 2 * ratio / (1 + ratio), F.col("size")))
+    smaller = smaller.toDF("element", "other", "other_size", "other_rest")
+    most_shared = F.least("rest", "other_rest")
+    return (
+        spread_join(larger, smaller, ["element"], spread_by="id")
+        .filter(F.col("other_size") <= F.col("size"))
+        .filter(reaches(most_shared, ratio, F.col("size") + F.col("other_size") - most_shared))
+        .select("id", "other")
+    )

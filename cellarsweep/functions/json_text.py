@@ -13,23 +13,23 @@ from cellarsweep.functions.columns import ColumnOrName, as_column, let
 
 # The grammar of RFC 8259 for an array that holds only strings.
 _GAP = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1F]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_STRING = f'"{_STRING_CONTENT}"'
 _STRING_ARRAY = rf"\A{_GAP}\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}{_STRING}{_GAP})*+)?\]{_GAP}\z"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
+_SEAL = "_digest_of_the_preceding_item"
 
 
 def to_json_list(tags: ColumnOrName) -> Column:
     """The stored form of a tag list: a JSON array with ``", "`` between items, null if empty."""
-    # \G ties each match to the previous one, so a comma inside a tag is never taken for a separator.
-    item_and_comma = r'\G\[?"(?:[^"\\]+|\\.)*+",'
-    return let(
-        as_column(tags),
-        lambda items: F.when(
-            F.size(items) > 0, F.regexp_replace(F.to_json(items), item_and_comma, "$0 ")
-        ),
-    )
+
+    def encoded(items: Column) -> Column:
+        # The pretty form is [ "a", "b" ], which has the right separators but padded brackets.
+        inside = F.btrim(F.to_json(items, {"pretty": "true"}), F.lit("[ ]"))
+        return F.when(F.size(items) > 0, F.concat(F.lit("["), inside, F.lit("]")))
+
+    return let(as_column(tags), encoded)
 
 
 def from_json_list(text: ColumnOrName) -> Column:
@@ -37,34 +37,36 @@ def from_json_list(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(_STRING_ARRAY), F.from_json(text, "array<string>"))
 
 
-def _struct_of(fields: Sequence[str], data_type: str) -> str:
-    return "struct<" + ", ".join(f"`{name}`: {data_type}" for name in fields) + ">"
-
-
-def from_json_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """A struct of the named fields as strings, or null unless ``text`` is exactly one JSON object.
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether ``text`` is exactly one valid JSON object; never null.
 
     The text is parsed as the first item of an array whose second item holds the text's own digest.
     Anything after the object then breaks the array or displaces that item, which the text cannot
-    forge. A value of another type comes back as its JSON text: see :func:`has_other_types`.
+    forge. No field of the text is asked for, as Spark passes over errors in the fields it reads.
     """
-    seal = F.sha2(text, 256)
-    sealed = F.concat(F.lit("["), text, F.lit(f', {{"{_SEAL}": "'), seal, F.lit('"}]'))
+    digest = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(f', {{"{_SEAL}": "'), digest, F.lit('"}]'))
     return let(
-        F.from_json(sealed, f"array<{_struct_of([*fields, _SEAL], 'string')}>", _STRICT),
-        lambda items: F.when(F.get(items, 1)[_SEAL] == seal, items[0].dropFields(_SEAL)),
+        F.from_json(sealed, f"array<struct<{_SEAL}: string>>", _STRICT),
+        lambda items: F.get(items, 0).isNotNull() & F.get(items, 1)[_SEAL].eqNullSafe(digest),
     )
 
 
-def has_other_types(text: ColumnOrName, parsed: ColumnOrName, fields: Sequence[str]) -> Column:
-    """Whether a field of ``parsed`` was neither a string nor null in the JSON object ``text``."""
+def string_fields(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """A struct of the named top-level fields, or null unless ``text`` is exactly one JSON object.
 
-    def any_other_type(typed: Column) -> Column:
-        wrong = [
-            as_column(parsed)[name].isNotNull()
-            & ~F.schema_of_variant(typed[name]).eqNullSafe("STRING")
-            for name in fields
-        ]
-        return F.array_contains(F.array(*wrong), True)
-
-    return let(F.from_json(text, _struct_of(fields, "variant"), _STRICT), any_other_type)
+    Its last field, ``has_other_types``, says whether any of them is neither a string nor null.
+    """
+    # Spark returns other types as their JSON text, so true strings, keys included, get a mark.
+    marked = F.regexp_replace(text, rf'"({_STRING_CONTENT})"', '"_$1"')
+    schema = ", ".join(f"`_{name}` STRING" for name in fields)
+
+    def unmarked(parsed: Column) -> Column:
+        values = {name: parsed[f"_{name}"] for name in fields}
+        other_types = [value.isNotNull() & ~value.startswith("_") for value in values.values()]
+        return F.struct(
+            *(F.substr(value, F.lit(2)).alias(name) for name, value in values.items()),
+            F.array_contains(F.array(*other_types), True).alias("has_other_types"),
+        )
+
+    return F.when(is_json_object(text), let(F.from_json(marked, schema), unmarked))

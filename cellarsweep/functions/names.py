@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import ColumnOrName, as_column
-from cellarsweep.functions.text import fold, is_blank, tidy
+from cellarsweep.functions.text import fold, is_blank, tidy, tidy_or_null
 
 # The labels by which a change set says which rule made a key.
 FROM_PREFERRED = "ws_name"
@@ -20,8 +20,11 @@ def composed_name(prefix: ColumnOrName, name: ColumnOrName, null_as: str = "") -
     that takes the place of a null part.
     """
     prefix, name = (F.coalesce(part, F.lit(null_as)) for part in (prefix, name))
-    text = F.when(fold(name).contains(fold(prefix)), name).otherwise(F.concat_ws(" ", prefix, name))
-    return F.when(~(is_blank(prefix) & is_blank(name)), tidy(text))
+    return (
+        F.when(is_blank(name), tidy_or_null(prefix))
+        .when(fold(name).contains(fold(prefix)), tidy(name))
+        .otherwise(F.concat(tidy(prefix), F.lit(" "), tidy(name)))
+    )
 
 
 def preferred_or(preferred: ColumnOrName, fallback: Column) -> Column:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.columns import ColumnOrName, as_column, constant, let, or_empty
 from cellarsweep.functions.text import strip, tidy
 
-_NESTED_BRACKET = r"\([^()]*\("
-_PIECE_WITHOUT_NESTING = r"(?:[^,(]+|\([^)]*\)?)++"
+# One regular expression finds the pieces unless brackets nest three deep, which is very rare.
+_BRACKET_TWO_DEEP = r"\((?:[^()]+|\([^)]*\)?)*+\)?"
+_PIECE = rf"(?:[^,(]+|{_BRACKET_TWO_DEEP})++"
+_THREE_DEEP = r"\((?:[^()]+|\([^()]*\))*+\([^()]*\("
 
 
 def open_brackets(text: ColumnOrName, already_open: Column | int = 0) -> Column:
@@ -45,10 +47,13 @@ def _pieces_at_any_depth(text: Column) -> Column:
     )
 
 
-def _pieces(text: Column, is_nested: Column) -> Column:
-    """Cut at commas outside brackets. One regular expression does it unless brackets nest."""
-    flat = F.regexp_extract_all(text, F.lit(_PIECE_WITHOUT_NESTING), 0)
-    return or_empty(F.when(is_nested, _pieces_at_any_depth(text)).otherwise(flat))
+def _pieces(text: Column) -> Column:
+    """Cut at the commas outside brackets, by the cheapest method that is exact for this text."""
+    return or_empty(
+        F.when(~text.contains("("), F.split(text, ","))
+        .when(~text.rlike(_THREE_DEEP), F.regexp_extract_all(text, F.lit(_PIECE), 0))
+        .otherwise(_pieces_at_any_depth(text))
+    )
 
 
 def split_top_level(text: ColumnOrName) -> Column:
@@ -56,14 +61,12 @@ def split_top_level(text: ColumnOrName) -> Column:
 
     Brackets nest, and one that is never closed protects the rest of the text. Never null.
     """
-    text = as_column(text)
-    return F.array_remove(F.transform(_pieces(text, text.rlike(_NESTED_BRACKET)), strip), "")
+    return F.array_remove(F.transform(_pieces(as_column(text)), strip), "")
 
 
 def listed_tags(text: ColumnOrName) -> Column:
     """The tidied tags of a comma-separated list, cut as :func:`split_top_level` cuts."""
-    pieces = _pieces(tidy(text), as_column(text).rlike(_NESTED_BRACKET))
-    return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), "")
+    return F.array_remove(F.transform(let(tidy(text), _pieces), lambda piece: F.trim(piece)), "")
 
 
 def single_tag(text: ColumnOrName) -> Column:
@@ -111,10 +114,7 @@ def without_repeats(tags: ColumnOrName) -> Column:
     """Drop repeats, ignoring case. The first position and spelling win."""
 
     def first_spellings(spellings: Column, keys: Column) -> Column:
-        return F.transform(
-            F.array_distinct(keys),
-            lambda key: F.element_at(spellings, F.array_position(keys, key).cast("int")),
-        )
+        return F.filter(spellings, lambda _, at: F.array_position(keys, F.get(keys, at)) == at + 1)
 
     return let(
         as_column(tags),

@@ -8,6 +8,7 @@ from cellarsweep.functions.columns import ColumnOrName, as_column
 # White space: the Unicode property plus the four information separators, 29 characters in all.
 # Java matches the property about four times faster than the same characters spelled out.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
+_ONLY_ASCII_AND_LETTERS = r"\A(?:[ -~]+|\p{L})*+\z"
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -29,12 +30,15 @@ def strip(text: ColumnOrName) -> Column:
 
 def tidy(text: ColumnOrName) -> Column:
     """Trim, and collapse each run of white space to one space. Null stays null."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    text = as_column(text)
+    # Most text has nothing to collapse, and seeing that takes a third of the time of replacing.
+    is_plain = ~text.contains("  ") & text.rlike(_ONLY_ASCII_AND_LETTERS)
+    return F.trim(F.when(is_plain, text).otherwise(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")))
 
 
 def tidy_or_null(text: ColumnOrName) -> Column:
     """The tidied text, or null if it is blank."""
-    return tidy(unless_blank(text))
+    return F.when(~is_blank(text), tidy(text))
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -44,7 +48,7 @@ def fold(text: ColumnOrName) -> Column:
 
 def fold_or_null(text: ColumnOrName) -> Column:
     """The folded text, or null if it is blank."""
-    return fold(unless_blank(text))
+    return F.lower(tidy_or_null(text))
 
 
 def loose(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import or_empty
-from cellarsweep.functions.tags import relabelled, without_stop_tags
+from cellarsweep.functions.tags import relabelled
 from cellarsweep.functions.text import fold, is_blank, tidy
 from cellarsweep.operators.joins import lookup_join
 from cellarsweep.operators.reshape import unnest_numbered
@@ -58,8 +58,11 @@ class InlineVocabulary:
 
     def apply(self, rows: DataFrame, column: str, key: str) -> DataFrame:
         """Relabel the tidied tags in the list ``column``, then drop stop tags."""
-        labelled = relabelled(column, self.labels)
-        return rows.withColumn(column, without_stop_tags(labelled, self.stop_tags))
+        # One lookup does both: whatever is to be dropped gets the empty label.
+        outcomes = dict.fromkeys(sorted(self.stop_tags), "")
+        for tag, label in self.labels.items():
+            outcomes[tag] = "" if label.lower() in self.stop_tags else label
+        return rows.withColumn(column, F.array_remove(relabelled(column, outcomes), ""))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarsweep.functions.json_text import from_json_object, has_other_types
+from cellarsweep.functions.json_text import string_fields
 from cellarsweep.operators.joins import spread_join
 from cellarsweep.plans import wine
 from cellarsweep.sources.store import TableStore, Version
@@ -16,12 +16,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the product fields and a ``status``: malformed, bad_type, no_name or ok. Never fails."""
     status = (
         F.when(F.isnull("parsed"), "malformed")
-        .when(has_other_types("payload", "parsed", FIELDS), "bad_type")
+        .when(F.col("has_other_types"), "bad_type")
         .when(wine.is_nameless(), "no_name")
         .otherwise("ok")
     )
-    parsed = lines.withColumn("parsed", from_json_object("payload", FIELDS))
-    return parsed.select("*", "parsed.*").withColumn("status", status).drop("parsed")
+    parsed = lines.withColumn("parsed", string_fields("payload", FIELDS))
+    return parsed.select("*", "parsed.*").select(*lines.columns, *FIELDS, status.alias("status"))
 
 
 def import_lines(lines: DataFrame, store: TableStore) -> Version:

@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import os
 from collections.abc import Sequence
 from functools import partial
@@ -58,6 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cellarsweep").setLevel(logging.INFO)
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -90,10 +93,11 @@ def _run(catalog: Catalog, options: argparse.Namespace) -> Outcome:
     ids = {"start_id": options.start_id, "end_id": options.end_id}
     if options.command == "backfill-tags":
         return run_job(catalog, partial(backfill_tags, **ids), **how)
+    keys = {**ids, "null_as": options.null_as}
     if options.command == "backfill-keys":
-        return run_job(catalog, partial(backfill_search_keys, null_as=options.null_as, **ids), **how)
+        return run_job(catalog, partial(backfill_search_keys, **keys), **how)
     sizes = {"min_count": options.min_count, "max_count": options.max_count}
-    return run_key_job(catalog, all_rows=options.all, null_as=options.null_as, **how, **ids, **sizes)
+    return run_key_job(catalog, all_rows=options.all, **how, **keys, **sizes)
 
 
 def _report(outcome: Outcome) -> None:

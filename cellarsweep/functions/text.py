@@ -33,7 +33,8 @@ def tidy(text: ColumnOrName) -> Column:
     text = as_column(text)
     # Most text has nothing to collapse, and seeing that takes a third of the time of replacing.
     is_plain = ~text.contains("  ") & text.rlike(_ONLY_ASCII_AND_LETTERS)
-    return F.trim(F.when(is_plain, text).otherwise(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")))
+    collapsed = F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")
+    return F.trim(F.when(is_plain, text).otherwise(collapsed))
 
 
 def tidy_or_null(text: ColumnOrName) -> Column:

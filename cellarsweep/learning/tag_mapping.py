@@ -27,7 +27,8 @@ def learn_tag_mapping(catalog: DataFrame, min_wines: int = 30) -> DataFrame:
     )
     tags = together.groupBy("tag").agg(F.sum("count").alias("wines"))
     labels = together.groupBy("label").agg((F.sum("count") / (mentions or 1)).alias("share"))
-    frequent = spread_join(together, tags.filter(F.col("wines") >= min_wines), ["tag"], spread_by="label")
+    common_tags = tags.filter(F.col("wines") >= min_wines)
+    frequent = spread_join(together, common_tags, ["tag"], spread_by="label")
 
     by_chance = F.col("wines") * F.col("share")
     excess = F.col("count") - by_chance

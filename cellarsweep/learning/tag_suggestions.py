@@ -18,7 +18,7 @@ from cellarsweep.workspace import materialize, materialize_measured
 
 # A term is treated as if it had also been seen this often with no preference, to damp rare terms.
 NEUTRAL_SIGHTINGS = 5
-# Weaker votes are noise. As a term's votes add up to less than 1, it has under 1 / MIN_VOTE of them.
+# Weaker votes are noise. A term's votes add up to less than 1, so it has under 1 / MIN_VOTE.
 MIN_VOTE = 0.02
 
 
@@ -35,13 +35,19 @@ class TagModel:
         tags, total = materialize_measured(
             examples.groupBy("tag").agg(F.count("*").alias("tagged_rows")), F.sum("tagged_rows")
         )
-        together = materialize(unnest(examples, "terms", "term", "tag").groupBy("term", "tag").count())
+        mentions = unnest(examples, "terms", "term", "tag")
+        together = materialize(mentions.groupBy("term", "tag").count())
         sightings = together.groupBy("term").agg(F.sum("count").alias("sightings"))
-        counted = spread_join(together.filter(F.col("count") > 1), sightings, ["term"], spread_by="tag")
+        repeated = together.filter(F.col("count") > 1)
+        counted = spread_join(repeated, sightings, ["term"], spread_by="tag")
         by_chance = F.col("sightings") * (F.col("tagged_rows") / (total or 1))
         vote = (F.col("count") - by_chance) / (F.col("sightings") + NEUTRAL_SIGHTINGS)
-        votes = lookup_join(counted, tags, ["tag"], spread_by="term").withColumn("vote", vote)
-        return cls(materialize(votes.filter(F.col("vote") >= MIN_VOTE).select("term", "tag", "vote")), tags)
+        votes = (
+            lookup_join(counted, tags, ["tag"], spread_by="term")
+            .select("term", "tag", vote.alias("vote"))
+            .filter(F.col("vote") >= MIN_VOTE)
+        )
+        return cls(materialize(votes), tags)
 
     def suggest(self, rows: DataFrame, count: int) -> DataFrame:
         """Add the ``count`` best ``suggestions``, made up with the commonest tags if need be."""

@@ -27,7 +27,7 @@ def _single_hops(steps: DataFrame) -> DataFrame:
 
 
 def reachable(starts: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each ``node`` that the steps lead to from ``starts``, with its least ``distance`` from one."""
+    """Each ``node`` that the steps lead to from ``starts``, with its least ``distance``."""
     reached_table, path_table = LoopTable(), LoopTable()
     reached = starts.select("node", F.lit(0).cast("long").alias("distance")).distinct()
     paths, stride = path_table.replace(_single_hops(steps)), 1
@@ -54,5 +54,7 @@ def chain_ends(steps: DataFrame) -> DataFrame:
         stride *= 2
     ended = F.col("hops") < stride
     return paths.select(
-        "node", F.when(ended, F.col("next")).alias("end"), F.when(ended, F.col("hops")).alias("hops")
+        "node",
+        F.when(ended, F.col("next")).alias("end"),
+        F.when(ended, F.col("hops")).alias("hops"),
     )

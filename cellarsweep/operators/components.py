@@ -2,7 +2,8 @@
 
 The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). They never add edges, and they shorten chains geometrically. Between
-passes each task collapses the edges it holds, and finished components leave the loop.
+passes each task collapses the edges it holds, and the leaves are set aside until the end, so later
+passes see only the small tangled core of the graph.
 
 An edge is a row ``high, low`` with ``high > low``.
 """
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.operators.joins import spread_join
-from cellarsweep.operators.reshape import union_all
 from cellarsweep.workspace import LoopTable, materialize, materialize_measured
 
 # A task holds no more edges than this in memory at a time.
@@ -72,39 +72,43 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(leaf.alias("high"), F.col("lowest").alias("low"))
 
 
-def _mark_unfinished(edges: DataFrame) -> DataFrame:
-    """Add ``unfinished``: null in the components that are one star about their lowest node."""
-    ends = edges.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
-    is_leaf_end = F.col("side") == 0
-    tangled = (
-        ends.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.bool_or(is_leaf_end).alias("is_leaf"))
-        .filter(F.col("is_leaf") & (F.col("degree") > 1))
-        .select(F.col("node").alias("high"))
+def _leaves(edges: DataFrame) -> DataFrame:
+    """The edges whose higher end has no other edge."""
+    ends = edges.select("low", F.explode(F.array("high", "low")).alias("high"))
+    return (
+        ends.groupBy("high")
+        .agg(F.count("*").alias("degree"), F.min("low").alias("low"))
+        .filter((F.col("degree") == 1) & (F.col("low") < F.col("high")))
+        .drop("degree")
     )
-    centres = (
-        spread_join(edges, tangled, ["high"], "left_semi", spread_by="low")
-        .select(F.explode(F.array("high", "low")).alias("low"), F.lit(True).alias("unfinished"))
-        .distinct()
-    )
-    return spread_join(edges, centres, ["low"], "left", spread_by="high")
+
+
+def _reattach(leaves: DataFrame, stars: DataFrame) -> DataFrame:
+    """Extend finished stars by the leaves that were taken off their nodes."""
+    joined = spread_join(leaves, stars.toDF("low", "centre"), ["low"], "left", spread_by="high")
+    return stars.union(joined.select("high", F.coalesce("centre", "low")))
 
 
 def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and ``component``, its lowest id, for each linked node that is not that lowest id."""
+    """Each linked ``node`` with the lowest id of its ``component``, except that id itself."""
     edges = pairs.filter(F.col(left) != F.col(right)).select(
         F.greatest(left, right).cast("long").alias("high"),
         F.least(left, right).cast("long").alias("low"),
     )
-    table, finished = LoopTable(), []
+    table, taken_off = LoopTable(), []
     while True:
-        edges = table.replace(_collapse_within_tasks(edges))
-        marked, unfinished = materialize_measured(_mark_unfinished(edges), F.count("unfinished"))
-        finished.append(marked.filter(F.isnull("unfinished")).select("high", "low"))
-        if not unfinished:
-            return union_all(finished).toDF("node", "component")
-        edges = marked.filter("unfinished").select("high", "low")
-        edges = _small_star(table.replace(_large_star(edges)))
+        edges, edge_count = table.replace_measured(_collapse_within_tasks(edges), F.count("*"))
+        leaves, leaf_count = materialize_measured(_leaves(edges), F.count("*"))
+        if leaf_count == edge_count:
+            break
+        taken_off.append(leaves)
+        core = table.replace(spread_join(edges, leaves, ["high"], "left_anti", spread_by="low"))
+        edges = _small_star(table.replace(_large_star(core)))
+
+    stars = leaves
+    for leaves in reversed(taken_off):
+        stars = table.replace(_reattach(leaves, stars))
+    return stars.toDF("node", "component")
 
 
 def link_to_first(keyed: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:

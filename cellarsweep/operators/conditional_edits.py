@@ -59,7 +59,9 @@ def _by_folding(edits: DataFrame, cell: Sequence[str], order: Sequence[str], key
     )
 
 
-def _by_chaining(edits: DataFrame, cell: Sequence[str], order: Sequence[str], key: str) -> DataFrame:
+def _by_chaining(
+    edits: DataFrame, cell: Sequence[str], order: Sequence[str], key: str
+) -> DataFrame:
     """The applied edits form a chain: after each comes the next that expects what it wrote."""
     edits = cut_into_chunks(edits, cell, order)
     turn = F.struct(*order)

@@ -8,44 +8,60 @@ from cellarsweep.workspace import materialize
 
 # When more queries than this have the same rarest word, a second word tells them apart.
 QUERIES_PER_WORD = 8
+# The hashes of this many such words are broadcast at most. Any others stay filed under one word.
+MAX_CROWDED_WORDS = 100_000
 
 
 def containing_all(queries: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Join each distinct ``query`` to the documents whose ``words`` include all of its words.
 
-    Both are arrays of distinct, non-empty words. A query is filed under its rarest word, or under
-    its two rarest if that word is crowded with queries. A document is compared only with the
-    queries filed under its own words, so common words cause no work unless they decide a match.
-    ``key`` identifies a document. Both inputs are read several times.
+    Both are arrays of distinct words. A query is filed under its rarest word, or under its two
+    rarest if that word is crowded with queries. A document is compared only with the queries filed
+    under its own words, so a common word causes no work unless it decides a match.
+
+    ``key`` identifies a document. ``documents`` is read several times.
     """
-    postings = documents.withColumn("word", F.explode("words"))
-    filed = _file_queries(queries, postings.groupBy("word").count())
+    holders = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    rarest = materialize(_rarest_words(queries, holders))
+    crowded = F.broadcast(_crowded_words(rarest))
+    same_word, is_crowded = F.xxhash64("word") == F.col("crowded"), F.isnotnull("crowded")
 
-    headings = filed.groupBy("word").agg(F.bool_or(F.col("second") != "").alias("crowded"))
-    seconds = F.when(F.col("crowded"), F.array_append("words", "")).otherwise(F.array(F.lit("")))
+    # A hash passes over nulls, so a word with a null second is the heading of that word alone.
+    filed = rarest.join(crowded, same_word, "left").select(
+        "query", F.xxhash64("word", F.when(is_crowded, F.col("second"))).alias("heading")
+    )
     probes = (
-        spread_join(postings, headings, ["word"], spread_by=key)
-        .withColumn("second", F.explode(seconds))
-        .filter(F.col("second") != F.col("word"))
+        documents.withColumn("word", F.explode("words"))
+        .join(crowded, same_word, "left")
+        .withColumn("second", F.explode_outer(F.when(is_crowded, F.col("words"))))
+        .select(key, F.xxhash64("word", F.nullif("second", "word")).alias("heading"))
     )
     return (
-        spread_join(probes, filed, ["word", "second"], spread_by=key)
+        spread_join(probes, filed, ["heading"], spread_by=key)
+        .join(documents, key)
         .filter(F.size(F.array_except("query", "words")) == 0)
         .select("query", *documents.columns)
     )
 
 
-def _file_queries(queries: DataFrame, holders: DataFrame) -> DataFrame:
-    """``query``, ``word`` and ``second`` (empty if unused) for the queries that can match at all."""
+def _rarest_words(queries: DataFrame, holders: DataFrame) -> DataFrame:
+    """The rarest ``word`` and ``second`` of each ``query`` whose words all occur somewhere."""
     asked = queries.select("query", F.explode("query").alias("word"))
-    rarest = materialize(
+    return (
         spread_join(asked, holders, ["word"], spread_by="query")
         .groupBy("query")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("known"))
         .filter(F.size("known") == F.size("query"))
         .select("query", F.get("known", 0).alias("word"), F.get("known", 1).alias("second"))
     )
-    crowded = rarest.groupBy("word").count().filter(F.col("count") > QUERIES_PER_WORD)
-    second = F.coalesce(F.when(F.isnotnull("count"), F.col("second")), F.lit(""))
-    marked = spread_join(rarest, crowded, ["word"], "left", spread_by="query")
-    return materialize(marked.select("query", "word", second.alias("second")))
+
+
+def _crowded_words(rarest: DataFrame) -> DataFrame:
+    return (
+        rarest.groupBy(F.xxhash64("word").alias("crowded"))
+        .count()
+        .filter(F.col("count") > QUERIES_PER_WORD)
+        .orderBy(F.desc("count"), "crowded")
+        .limit(MAX_CROWDED_WORDS)
+        .select("crowded")
+    )

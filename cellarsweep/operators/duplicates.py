@@ -45,7 +45,7 @@ def duplicate_members(
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], key: str = "id") -> DataFrame:
-    """Add ``group_size`` and ``first_member``, the lowest key; both null outside duplicate groups."""
+    """Add ``group_size`` and ``first_member``, the lowest key; both null for rows in no group."""
     groups = (
         filter_complete_keys(rows, keys)
         .groupBy(*keys)

@@ -68,8 +68,8 @@ def spread_join(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough, in rows and in bytes, for every executor."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    count, size = table.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(row_bytes)).first()
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    count, size = sizes.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
     return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 

@@ -95,21 +95,16 @@ class Revision:
         cut = {name: F.col(name) & reached for name in ("_scanned", "_selected")}
         return replace(self, rows=self.rows.withColumns(cut))
 
-    def decisions(self, *extra: ColumnOrName) -> DataFrame:
-        """Key, ``source``, ``before``, ``after`` and ``error`` of every selected row."""
-        return self.rows.filter("_selected").select(
+    def changes(self, *extra: ColumnOrName) -> DataFrame:
+        """The change set: key, ``source``, ``before`` and ``after`` of every accepted row."""
+        return self.rows.filter(_accepted()).select(
             self.key,
             F.col("_source").alias("source"),
             F.col(self.target).alias("before"),
             F.col("_after").alias("after"),
-            F.col("_error").alias("error"),
             *extra,
         )
 
-    def changes(self, *extra: ColumnOrName) -> DataFrame:
-        """The change set: key, ``source``, ``before`` and ``after`` of every accepted row."""
-        return self.decisions(*extra).filter(F.isnull("error")).drop("error")
-
     def rejects(self) -> DataFrame:
         """The rejected rows as they stand, with the broken rule's name in ``error``."""
         return self.rows.filter(_failed()).select(*self.columns, F.col("_error").alias("error"))

@@ -96,7 +96,8 @@ def similar_sets(sets: DataFrame, key: str, elements: str, threshold: float) ->
     candidates = _meet_at_subsets(sets, ratio, small).union(_meet_at_rarest(sets, ratio, small))
     pairs = materialize(
         candidates.filter(F.col("id") != F.col("other"))
-        .select(F.least("id", "other").alias("left_id"), F.greatest("id", "other").alias("right_id"))
+        .select(F.least("id", "other"), F.greatest("id", "other"))
+        .toDF("left_id", "right_id")
         .distinct()
     )
     return (

@@ -101,5 +101,6 @@ def conflicting_source_urls(catalog: DataFrame) -> DataFrame:
 
 def near_duplicate_names(catalog: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs of composed names, each given by its lowest id, that share most of their words."""
-    names = catalog.groupBy(F.lower(wine.composed_name()).alias("name")).agg(F.min("id").alias("id"))
+    folded_name = F.lower(wine.composed_name()).alias("name")
+    names = catalog.groupBy(folded_name).agg(F.min("id").alias("id"))
     return similar_sets(names.withColumn("words", words("name")), "id", "words", threshold)

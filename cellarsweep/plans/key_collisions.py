@@ -79,5 +79,5 @@ def _displaced(rows: DataFrame) -> DataFrame:
     taken = rows.filter(F.col("step") == 1).select("composed").distinct()
     starts = holders.join(taken, "composed", "left_semi").select(F.col("next").alias("node"))
     movable = holding.filter(F.col("composed") != F.col("preferred"))
-    steps = spread_join(movable.withColumnRenamed("id", "node"), holders, ["composed"], spread_by="node")
-    return reachable(starts, steps)
+    steps = spread_join(movable, holders, ["composed"], spread_by="id")
+    return reachable(starts, steps.withColumnRenamed("id", "node"))

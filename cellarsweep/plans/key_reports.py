@@ -97,13 +97,15 @@ def legacy_keys(catalog: DataFrame) -> DataFrame:
     inputs = ("ws_name", "winery_name", "name")
     rows = unique_or_compose(rows, *inputs, null_as=wine.LEGACY_NULL, output="after")
     rows = unique_or_compose(rows, *inputs, output="today")
-    return rows.select("id", "after", (_lacks_a_name() & differs("after", "today")).alias("differs"))
+    is_affected = _lacks_a_name() & differs("after", "today")
+    return rows.select("id", "after", is_affected.alias("differs"))
 
 
 def null_artifact_keys(catalog: DataFrame) -> DataFrame:
     """Stored keys in which the word for null stands in for a missing name, with replacements."""
     has_artifact = F.array_contains(F.split(tidy("text_search"), " "), wine.LEGACY_NULL)
-    changes = rebuild_search_keys(catalog).changes((_lacks_a_name() & has_artifact).alias("damaged"))
+    damaged = (_lacks_a_name() & has_artifact).alias("damaged")
+    changes = rebuild_search_keys(catalog).changes(damaged)
     return changes.filter("damaged").select("id", "before", "after")
 
 

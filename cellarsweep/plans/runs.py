@@ -1,5 +1,7 @@
 """Running the key and tag jobs against a stored catalog, as a dry run or for real."""
 
+import logging
+import time
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -18,6 +20,8 @@ from cellarsweep.plans.search_keys import (
 )
 from cellarsweep.sources.catalogs import Catalog
 
+log = logging.getLogger(__name__)
+
 MODES = ("test", "run")
 
 Job = Callable[[DataFrame], Revision]
@@ -31,7 +35,11 @@ class Outcome(NamedTuple):
 
 
 def run_job(
-    catalog: Catalog, job: Job, mode: str | None, limit: int | None = None, rules: Rules | None = None
+    catalog: Catalog,
+    job: Job,
+    mode: str | None,
+    limit: int | None = None,
+    rules: Rules | None = None,
 ) -> Outcome:
     """Run ``job`` in mode ``run``, or in mode ``test``, which writes nothing.
 
@@ -39,11 +47,14 @@ def run_job(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, but is {mode!r}")
+    started = time.monotonic()
     revision = job(catalog.read()).rejecting(rules or {})
     if mode == "test":
         return Outcome(preview_changes(revision.changes(), 1 if limit is None else limit), None)
     revision = revision.limited(limit)
-    return Outcome(revision.changes(), catalog.save(revision))
+    totals = catalog.save(revision)
+    log.info("saved %s in %.1f s: %s", revision.target, time.monotonic() - started, totals)
+    return Outcome(revision.changes(), totals)
 
 
 def run_key_job(
@@ -59,7 +70,7 @@ def run_key_job(
     null_as: str = "",
     rules: Rules | None = None,
 ) -> Outcome:
-    """The key rebuild if ``all_rows``, else the duplicate repair. Only the repair heeds the counts."""
+    """The key rebuild if ``all_rows``, else the duplicate repair, which alone heeds the counts."""
     repair = partial(repair_duplicate_keys, min_count=min_count, max_count=max_count)
     job = rebuild_search_keys if all_rows else repair
     in_range = partial(job, start_id=start_id, end_id=end_id, null_as=null_as)
@@ -72,7 +83,7 @@ def backfilled(catalog: DataFrame) -> DataFrame:
 
 
 def cleaned(catalog: DataFrame) -> DataFrame:
-    """The catalog after the key backfill, the duplicate repair and the tag backfill, as one plan."""
+    """The catalog after key backfill, duplicate repair and tag backfill, as a single plan."""
     for job in (backfill_search_keys, repair_duplicate_keys, backfill_tags):
         catalog = job(catalog).table()
     return catalog

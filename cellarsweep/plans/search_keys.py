@@ -5,7 +5,9 @@ over the whole catalog, so runs over adjoining ranges add up to one unbroken run
 as blank unless ``null_as`` gives a text for it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.names import FORCED, key_source, unique_or
@@ -21,11 +23,18 @@ from cellarsweep.plans import wine
 
 
 def rebuild_search_keys(
-    catalog: DataFrame, start_id: int | None = 0, end_id: int | None = None, null_as: str = ""
+    catalog: DataFrame,
+    start_id: int | None = 0,
+    end_id: int | None = None,
+    null_as: str = "",
+    compare_as: Callable[[str], Column] = F.col,
 ) -> Revision:
-    """Give every row its preferred name if no other row has it, else its composed name."""
+    """Give every row its preferred name if no other row has it, else its composed name.
+
+    Names are compared exactly, unless ``compare_as`` is a text rule such as ``fold`` or ``loose``.
+    """
     return Revision.of(
-        flag_duplicate_values(catalog, "ws_name"),
+        flag_duplicate_values(catalog.withColumn("_compared", compare_as("ws_name")), "_compared"),
         "text_search",
         unique_or("ws_name", "is_dup", wine.composed_name(null_as)),
         columns=catalog.columns,

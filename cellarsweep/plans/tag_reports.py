@@ -52,9 +52,8 @@ def tag_cooccurrence(catalog: DataFrame, vocabulary: Vocabulary, min_wines: int
         F.sum(F.when(F.size("tags") > 0, F.col("wines"))),
     )
     mentions = unnest(lists, "tags", "tag", "list_id", "wines")
-    frequent = materialize(
-        mentions.groupBy("tag").agg(F.sum("wines").alias("reach")).filter(F.col("reach") >= min_wines)
-    )
+    tags = mentions.groupBy("tag").agg(F.sum("wines").alias("reach"))
+    frequent = materialize(tags.filter(F.col("reach") >= min_wines))
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     pairs = (
         lookup_join(mentions, frequent, ["tag"], spread_by="list_id")

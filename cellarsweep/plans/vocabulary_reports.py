@@ -55,7 +55,7 @@ def unmapped_tags(catalog: DataFrame, vocabulary: TableVocabulary, max_edits: in
 
 
 def audit_vocabulary(catalog: DataFrame, vocabulary: TableVocabulary) -> DataFrame:
-    """Each entry's ``status`` (blank, shadowed, stopped, chained or ok) and the ``wines`` it affects."""
+    """Whether each entry is blank, shadowed, stopped, chained or ok, and the wines it affects."""
     active = active_entries(vocabulary.synonyms).withColumn("label", F.lower("label"))
     remapped = active.filter(F.col("synonym") != F.col("label"))
     findings = (
@@ -96,7 +96,7 @@ def vocabulary_change_impact(
 
 
 def resolve_synonym_chains(catalog: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """The tags of each product that one lookup leaves unfinished, as their label is a synonym too."""
+    """Each product's tags that one lookup leaves unfinished, as their label is a synonym too."""
     steps = active_entries(synonyms).select(
         F.col("synonym").alias("node"), F.lower("label").alias("next")
     )

@@ -79,7 +79,10 @@ def source_tags() -> Column:
 
 
 def with_tags(
-    rows: DataFrame, vocabulary: Vocabulary = FIXED_VOCABULARY, key: str = "id", output: str = "tags"
+    rows: DataFrame,
+    vocabulary: Vocabulary = FIXED_VOCABULARY,
+    key: str = "id",
+    output: str = "tags",
 ) -> DataFrame:
     """Add the merged tag list of each row."""
     return merge_tags(rows, *TAG_COLUMNS, vocabulary, key, output)

@@ -9,12 +9,15 @@ from cellarsweep.operators.selection import filter_pending
 
 def range_loads(catalog: DataFrame, worker_ranges: DataFrame) -> DataFrame:
     """The rows, pending work and overlaps of each range; a null name stands for uncovered rows."""
-    covered = with_covering_ranges(catalog, worker_ranges, "worker_name").select(
-        F.explode_outer("covering").alias("worker_name"),
-        "id",
-        F.isnull("text_search").alias("pending_keys"),
-        F.isnull("pairing").alias("pending_tags"),
-        (F.size("covering") > 1).alias("shared_rows"),
+    flags = {
+        "pending_keys": F.isnull("text_search"),
+        "pending_tags": F.isnull("pairing"),
+        "shared_rows": F.size("covering") > 1,
+    }
+    covered = (
+        with_covering_ranges(catalog, worker_ranges, "worker_name")
+        .withColumns(flags)
+        .select(F.explode_outer("covering").alias("worker_name"), "id", *flags)
     )
     nobody = catalog.sparkSession.range(1).select(F.lit(None).cast("string"))
     every_worker = worker_ranges.select("worker_name").union(nobody)
@@ -23,7 +26,7 @@ def range_loads(catalog: DataFrame, worker_ranges: DataFrame) -> DataFrame:
         .groupBy("worker_name")
         .agg(
             F.count("id").alias("row_count"),
-            *(F.count_if(flag).alias(flag) for flag in ("pending_keys", "pending_tags", "shared_rows")),
+            *(F.count_if(flag).alias(flag) for flag in flags),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
         )
@@ -34,3 +37,8 @@ def plan_key_backfill(catalog: DataFrame, workers: int = 4) -> DataFrame:
     """Id ranges that cover every id above 0 once and have equally many ``pending_rows``."""
     ranges = equal_ranges(filter_pending(catalog, "text_search"), workers)
     return ranges.withColumnRenamed("row_count", "pending_rows")
+
+
+def halfway_id(catalog: DataFrame) -> int:
+    """Half the greatest id: where a job that is done in two sittings pauses."""
+    return (catalog.agg(F.max("id")).first()[0] or 0) // 2

@@ -1,13 +1,17 @@
 """Jobs that compute search keys and store the catalog with them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import differs
+from cellarsweep.functions.text import fold
 from cellarsweep.operators.changes import longer_than
 from cellarsweep.operators.reshape import union_all
 from cellarsweep.plans import food_tags, runs, search_keys, wine
-from cellarsweep.queries.outputs import halfway_id, new_store, open_catalog
+from cellarsweep.plans.workload import halfway_id
+from cellarsweep.queries.outputs import new_store, open_catalog
 from cellarsweep.sources.catalogs import DatabaseCatalog, last_totals
 from cellarsweep.sources.csv_export import export_csv, read_csv_export
 from cellarsweep.sources.embedded_database import embedded_database, load_table
@@ -33,6 +37,13 @@ def rebuild_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_key_job(catalog, "run", all_rows=True).changes
 
 
+def rebuild_search_keys_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebuild, with names that differ only in case or white space counted as shared."""
+    catalog = open_catalog(spark, data_dir, "rebuilt-keys")
+    job = partial(search_keys.rebuild_search_keys, compare_as=fold)
+    return runs.run_job(catalog, job, "run").changes
+
+
 def preview_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rebuild would do to the first ten products, and why. Writes nothing."""
     catalog = open_catalog(spark, data_dir, "rebuilt-keys")
@@ -110,7 +121,7 @@ def _changed_keys(original: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill keys, repair duplicates and backfill tags; publish once and read the catalog back."""
+    """Backfill keys, repair duplicates and backfill tags; publish once and read it back."""
     catalog = open_catalog(spark, data_dir, "clean-catalog")
     catalog.replace(runs.cleaned(catalog.read()))
     return catalog.read()

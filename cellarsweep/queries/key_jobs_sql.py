@@ -1,9 +1,22 @@
 """The results of :mod:`cellarsweep.queries.key_jobs` in DuckDB SQL."""
 
-from cellarsweep.queries.shared_sql import DERIVED, MEMBERS, NAMED, REBUILT, REPAIRED
+from cellarsweep.queries.shared_sql import (
+    DERIVED,
+    MEMBERS,
+    NAMED,
+    REBUILT,
+    REPAIRED,
+    cleaned,
+    keyed,
+)
 
 REBUILD_SEARCH_KEYS = f"SELECT id, source, before, after FROM {REBUILT}"
 
+REBUILD_SEARCH_KEYS_IGNORING_CASE = f"""
+SELECT id, source, text_search AS before, after
+FROM {keyed("wine", compared="lower(preferred)")} WHERE id > 0
+"""
+
 PREVIEW_KEY_REBUILD = f"{REBUILD_SEARCH_KEYS} ORDER BY id LIMIT 10"
 
 EXPORT_CHANGE_SET_CSV = REBUILD_SEARCH_KEYS
@@ -56,20 +69,11 @@ KEY_JOB_ENTRY_POINT = " UNION ALL ".join(
     ]
 )
 
-_BACKFILLED_PAIRING = "CASE WHEN id > 0 THEN coalesce(pairing, tags_json) ELSE pairing END"
-
-CLEAN_CATALOG = f"""
-SELECT id, winery_name, name, ws_name, ws_url, deleted_at,
-       CASE WHEN id <= 0 THEN text_search
-            WHEN id IN (SELECT id FROM {MEMBERS}) THEN composed
-            ELSE coalesce(text_search, preferred, composed) END AS text_search,
-       vv_parings, ws_paring, {_BACKFILLED_PAIRING} AS pairing
-FROM {DERIVED}
-"""
+CLEAN_CATALOG = cleaned("wine")
 
 UPDATE_CATALOG_IN_DATABASE = f"""
 SELECT id, ws_name, CASE WHEN id > 0 THEN after ELSE text_search END AS text_search,
-       {_BACKFILLED_PAIRING} AS pairing
+       CASE WHEN id > 0 THEN coalesce(pairing, tags_json) ELSE pairing END AS pairing
 FROM {DERIVED} LEFT JOIN ({REBUILD_SEARCH_KEYS}) USING (id)
 """
 

@@ -20,7 +20,18 @@ from cellarsweep.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (key_jobs, key_reports, tags, duplicates, producers, updates, profiles, streams, models, steps)
+_MODULES = (
+    key_jobs,
+    key_reports,
+    tags,
+    duplicates,
+    producers,
+    updates,
+    profiles,
+    streams,
+    models,
+    steps,
+)
 
 
 def named_queries() -> dict[str, Query]:

@@ -7,7 +7,9 @@ and share no logic with it. Upper-case names are subqueries over tables named li
 from cellarsweep.plans.wine import STOP_TAGS, SYNONYMS
 
 # The 29 white space characters.
-SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SPACE = (
+    r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
 
 
 def quoted(text: str) -> str:
@@ -39,14 +41,14 @@ def named(table: str) -> str:
               FROM {table}))"""
 
 
-def keyed(table: str) -> str:
+def keyed(table: str, compared: str = "ws_name") -> str:
     """:func:`named`, with the ``source`` and the key ``after`` of a rebuild."""
     return f"""(
         SELECT *, CASE WHEN preferred IS NULL THEN 'winery+name(ws_name_blank)'
                        WHEN sharers > 1 THEN 'winery+name(ws_name_dup)'
                        ELSE 'ws_name' END AS source,
                CASE WHEN source = 'ws_name' THEN preferred ELSE composed END AS after
-        FROM (SELECT *, count(*) OVER (PARTITION BY ws_name) AS sharers FROM {named(table)}))"""
+        FROM (SELECT *, count(*) OVER (PARTITION BY {compared}) AS sharers FROM {named(table)}))"""
 
 
 def pieces(table: str, key: str = "id") -> str:
@@ -131,6 +133,19 @@ def derived(table: str, key: str = "id") -> str:
     return with_lists(named(table), merged_tags(table, key), key)
 
 
+def cleaned(table: str) -> str:
+    """The catalog's columns after both backfills and the duplicate repair."""
+    return f"""
+        SELECT id, winery_name, name, ws_name, ws_url, deleted_at,
+               CASE WHEN id <= 0 THEN text_search
+                    WHEN count(winery_name || ws_name || ws_url) OVER same_group > 1 THEN composed
+                    ELSE coalesce(text_search, preferred, composed) END AS text_search,
+               vv_parings, ws_paring,
+               CASE WHEN id > 0 THEN coalesce(pairing, tags_json) ELSE pairing END AS pairing
+        FROM {derived(table)}
+        WINDOW same_group AS (PARTITION BY winery_name, ws_name, ws_url)"""
+
+
 NAMED = named("wine")
 DERIVED = derived("wine")
 PRODUCTS = "(SELECT * FROM wine WHERE id > 0)"

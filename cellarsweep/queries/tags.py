@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cellarsweep.operators.reshape import union_all
 from cellarsweep.plans import food_tags, runs, tag_reports, vocabulary_reports
-from cellarsweep.queries.outputs import halfway_id, new_store, open_catalog
+from cellarsweep.plans.workload import halfway_id
+from cellarsweep.queries.outputs import new_store, open_catalog
 from cellarsweep.sources.tables import Tables
 
 
@@ -20,7 +21,8 @@ def resume_tag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = open_catalog(spark, data_dir, "backfilled-tags")
     for run_no, end_id in enumerate((halfway_id(catalog.read()), None), start=1):
         revision = food_tags.backfill_tags(catalog.read(), end_id=end_id)
-        catalog.save(revision, handled=revision.changes().select("id", F.lit(run_no).alias("run_no")))
+        handled = revision.changes().select("id", F.lit(run_no).alias("run_no"))
+        catalog.save(revision, handled=handled)
     visits = (
         union_all(run.read("handled", "id BIGINT, run_no INT") for run in catalog.store.history())
         .groupBy("id")

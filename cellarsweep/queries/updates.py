@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsweep.plans import edits, feed, imports
+from cellarsweep.plans import edits, feed, imports, runs
 from cellarsweep.queries.outputs import new_store, open_catalog
 from cellarsweep.sources.tables import Tables
 
@@ -16,6 +16,14 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change log and clean the result, all in one publication, and read it back."""
+    catalog = open_catalog(spark, data_dir, "refreshed-catalog")
+    merged = feed.merge_feed(catalog.read(), Tables(spark, data_dir).feed())
+    catalog.replace(runs.cleaned(merged))
+    return catalog.read()
+
+
 def incremental_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the change set of just those keys that the change log affects."""
     tables = Tables(spark, data_dir)
@@ -46,7 +54,8 @@ def apply_updates_if_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good delivered lines with key and tags, quarantine the rest, and list them all."""
-    stored = imports.import_lines(Tables(spark, data_dir).import_lines(), new_store(spark, "import"))
+    delivered = Tables(spark, data_dir).import_lines()
+    stored = imports.import_lines(delivered, new_store(spark, "import"))
     accepted = stored.read("accepted").withColumn("status", F.lit("ok"))
     lines = accepted.unionByName(stored.read("quarantine"), allowMissingColumns=True)
     return lines.select("line_id", "status", "text_search", "pairing")

@@ -5,6 +5,7 @@ from cellarsweep.queries.shared_sql import (
     EVENTS,
     NAMED,
     REBUILT,
+    cleaned,
     derived,
     filled,
     keyed,
@@ -31,6 +32,8 @@ SELECT id, winery_name, name, ws_name, ws_url, deleted_at,
 FROM compared
 """
 
+REFRESH_CATALOG = cleaned(f"({MERGE_FEED})")
+
 INCREMENTAL_KEY_REBUILD = f"""
 SELECT now.id,
        CASE WHEN was.id IS NULL THEN 'new'
@@ -91,7 +94,9 @@ FROM wine_edits LEFT JOIN states USING (edit_id)
 """
 
 _FIELDS = ("winery_name", "name", "ws_name", "ws_url", "vv_parings", "ws_paring")
-_FIELD_VALUES = ", ".join(f"json_extract_string(document, '$.{name}') AS {name}" for name in _FIELDS)
+_FIELD_VALUES = ", ".join(
+    f"json_extract_string(document, '$.{name}') AS {name}" for name in _FIELDS
+)
 _ANY_BAD_TYPE = " OR ".join(
     f"json_type(document, '$.{name}') NOT IN ('VARCHAR', 'NULL')" for name in _FIELDS
 )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cellarsweep.functions.columns import differs
 from cellarsweep.operators.changes import apply_updates, write_updates
 from cellarsweep.operators.revision import Revision, Totals
 from cellarsweep.sources.jdbc import JdbcTable
@@ -53,9 +54,10 @@ class DatabaseCatalog:
         return materialize(self.table.read())
 
     def save(self, revision: Revision, **records: DataFrame) -> Totals:
-        """Apply the revision's change set in one transaction."""
+        """Apply the revision in one transaction, sparing the rows that have their value already."""
         observation = Observation()
-        write_updates(revision.observed(observation).changes(), self, revision.key, revision.target)
+        changes = revision.observed(observation).changes().filter(differs("before", "after"))
+        write_updates(changes, self, revision.key, revision.target)
         with self.store.draft() as version:
             return _record_run(version, revision, Totals(**observation.get), records)
 
@@ -76,7 +78,9 @@ def _record_run(
 ) -> Totals:
     version.write("totals", _as_table(revision.rows.sparkSession, totals))
     if revision.has_rules:
-        version.write("rejects", revision.rejects() if totals.failed else revision.rejects().limit(0))
+        rejects = revision.rejects()
+        # With no failures there is no need to compute the revision again to look for them.
+        version.write("rejects", rejects if totals.failed else rejects.limit(0))
     for name, rows in records.items():
         version.write(name, rows)
     return totals

@@ -29,7 +29,10 @@ class Dialect(NamedTuple):
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
 
 
-MYSQL = Dialect("`", "UPDATE {table} t JOIN {staging} s ON s.{key} = t.{key} SET t.{target} = s.{after}")
+MYSQL = Dialect(
+    "`",
+    "UPDATE {table} t JOIN {staging} s ON s.{key} = t.{key} SET t.{target} = s.{after}",
+)
 STANDARD = Dialect(
     '"',
     "UPDATE {table} t SET {target} ="

@@ -6,6 +6,7 @@ Nothing is overwritten or removed: a run may read the version it replaces, and o
 until the owner's retention policy expires them.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cellarsweep.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 _MARK = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
 
@@ -73,6 +76,7 @@ class TableStore:
         if self.current() != base:
             raise RuntimeError(f"another run published in {self.root.uri} in the meantime")
         (version.folder / _MARK).touch()
+        log.info("published %s", version.folder.uri)
 
     def publish(self, **tables: DataFrame) -> Version:
         """Replace the current version by one that holds these tables."""

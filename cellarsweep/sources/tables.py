@@ -14,14 +14,15 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 def read_table(spark: SparkSession, path: str, schema: str, key: str | None = None) -> DataFrame:
     """Read a Parquet file or folder with a declared schema.
 
-    Spark cannot split a row group, so a table in one small file would keep a single core busy with
-    all the text work. Given its unique ``key``, such a table is shared out among all cores. Folders
-    and large files are read as they lie.
+    Spark cannot split a row group, so one small file would leave most cores idle during the text
+    work. Given its unique ``key``, such a table is shared out among all cores. Folders and large
+    files are read as they lie.
     """
     rows = spark.read.schema(schema).parquet(path)
     size = Location(spark, path).file_size() if key else None
-    if size is not None and size < _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, key)
+    cores = spark.sparkContext.defaultParallelism
+    if size is not None and size / _ROW_GROUP_BYTES < cores / 2:
+        return rows.repartition(cores, key)
     return rows
 
 

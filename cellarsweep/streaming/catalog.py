@@ -94,7 +94,7 @@ class KeyRebuild(UpsertJob):
 
 
 class FeedMerge(UpsertJob):
-    """Keeps a cleaned catalog current from the change log. A late event never undoes a later one."""
+    """Keeps a cleaned catalog current from the change log, whatever order events arrive in."""
 
     TABLES = {
         "catalog": KeyedTable(["id"], f"{schemas.CATALOG}, changed_at TIMESTAMP, event_id BIGINT")
@@ -109,7 +109,9 @@ class FeedMerge(UpsertJob):
 
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         events = latest_events(batch)
+        # Rows that never had an event lose to any, so the scan may skip the files that hold them.
         stored = self.read("catalog", only=events).select("id", *EVENT_ORDER)
+        stored = stored.filter(F.isnotnull("event_id"))
         return {"catalog": wine.with_derived_columns(superseding(events, stored).drop("old"))}
 
     def result(self) -> DataFrame:

@@ -87,7 +87,9 @@ class DuplicateAlerts(UpsertJob):
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         events = batch.filter(~is_blank("ws_name")).select("event_id", "id", "ws_name")
         own_names = self.names.join(events.select("id").distinct(), "id", "left_semi")
-        renames = spread_join(events, own_names, ["id", "ws_name"], "left_anti", spread_by="event_id")
+        renames = spread_join(
+            events, own_names, ["id", "ws_name"], "left_anti", spread_by="event_id"
+        )
         alerts = spread_join(renames.distinct(), self.holders, ["ws_name"], spread_by="event_id")
         return {"alerts": alerts.join(self.read("alerts"), "event_id", "left_anti")}
 

@@ -65,7 +65,7 @@ class DailyQuality(UpsertJob):
 class UnmappedTags(UpsertJob):
     """Lists incoming tags that the vocabulary does not know, with when they were seen.
 
-    All tags are counted and the vocabulary is consulted on reading, so an edit takes effect at once.
+    All tags are counted, and the vocabulary is consulted on reading, so edits apply at once.
     """
 
     TABLES = {

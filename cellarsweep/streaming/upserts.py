@@ -28,7 +28,7 @@ class KeyedTable(NamedTuple):
 
 
 def start_writer(writer: DataStreamWriter, folder: Location, every: str | None) -> StreamingQuery:
-    """Start or resume a query. It runs a batch ``every`` interval, or stops once it has caught up."""
+    """Start or resume a query that runs a batch ``every`` interval, or else until caught up."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", (folder / "checkpoint").uri).start()
 
@@ -95,5 +95,6 @@ class UpsertJob(ABC):
         recent = union_all(deltas)
         if only is not None:
             full, recent = (rows.join(only, keys, "left_semi") for rows in (full, recent))
-        newest = recent.groupBy(*keys).agg(F.max_by(F.struct(*full.columns), "_version").alias("row"))
-        return full.join(recent, keys, "left_anti").unionByName(newest.select("row.*"))
+        newest_row = F.max_by(F.struct(*full.columns), "_version").alias("row")
+        newest = recent.groupBy(*keys).agg(newest_row).select("row.*")
+        return full.join(recent, keys, "left_anti").unionByName(newest)

@@ -28,7 +28,8 @@ def pieces(text):
     """A comma is outside brackets when the running balance of brackets is at its lowest so far."""
     text = text or ""
     balances = list(accumulate(((mark == "(") - (mark == ")") for mark in text), initial=0))
-    cuts = [at for at, mark in enumerate(text) if mark == "," and balances[at] == min(balances[: at + 1])]
+    lowest = list(accumulate(balances, min))
+    cuts = [at for at, mark in enumerate(text) if mark == "," and balances[at] == lowest[at]]
     between = (text[start + 1 : end].strip() for start, end in pairwise([-1, *cuts, len(text)]))
     return [piece for piece in between if piece]
 

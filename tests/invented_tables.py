@@ -37,12 +37,12 @@ _ARROW_TYPES = {
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
-BLANKS = [None, None, "", " ", "\t\n", "　\x1c"]
+BLANKS = [None, None, "", " ", "\t\n", "\u3000\x1c"]
 PRODUCERS = [
-    "Château Alder", "Chateau Alder", "Château Alder", "Château Aldar", "Château Alda",
+    "Château Alder", "Chateau Alder", "Cha\u0302teau Alder", "Château Aldar", "Château Alda",
     "Château", "Ro", "One", "A%_\\", "한우 포도원", "Bodega 🍇 Sur", "Bodega 🍷 Sur", "N/A",
 ]
-WORDS = ["Brut", "Rosé", "Old", "Vines", "Syrah", "2019", "2020", "None", "Ro", "#7", '"x",', "​"]
+WORDS = 'Brut Rosé Old Vines Syrah 2019 2020 None Ro #7 "x", \u200b'.split()
 TAGS = [
     "Beef", "Veal", "Game (deer, venison)", "Lean fish", "white fish", "Aperitif", "Tofu", "Tofo",
     "Bean curd", "Figs", "Dates", "Nibbles", "Bites", "a (b (c (d, e), f), g)", "x)", "(y", "Bef",
@@ -145,7 +145,7 @@ def awkward(seed: int = 0) -> dict[str, list[dict]]:
         {
             "edit_id": edit_id,
             "id": invent.choice([7, 7, 7, None, 999, *ids[:8]]),
-            "target_column": invent.choice(["text_search"] * 5 + ["pairing"] * 3 + ["PAIRING", None]),
+            "target_column": invent.choice([*["text_search", "pairing"] * 4, "PAIRING", None]),
             "old_value": invent.choice(values),
             "new_value": invent.choice(values),
             "edited_at": invent.choice([None, invent.moment(), invent.moment()]),
@@ -160,7 +160,8 @@ def awkward(seed: int = 0) -> dict[str, list[dict]]:
         "wine_feed": feed + feed[:20] + feed[:1] * 30,
         "wine_edits": edits,
         "wine_import": [
-            {"line_id": n, "file_name": "delivery", "payload": text} for n, text in enumerate(payloads)
+            {"line_id": n, "file_name": "delivery", "payload": text}
+            for n, text in enumerate(payloads)
         ],
         "search_lookups": lookups + lookups[:20],
         "pair_reviews": [

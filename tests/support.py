@@ -84,12 +84,12 @@ def evaluate(spark, expression, *columns) -> list:
     return [value for _, value in sorted(rows.select("n", expression(*names)).collect())]
 
 
-def assert_matches_sql(result, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert bag(result) == bag(expected)
 
 

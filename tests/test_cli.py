@@ -37,13 +37,15 @@ def test_runs_build_on_each_other_and_keep_other_columns(run, places, store):
     totals = [json.loads(run(f"{command} --mode run {places}")[0]) for command in commands]
     assert [(each["updated"], each["failed"]) for each in totals] == [(3, 0), (5, 4), (4, 0)]
     row = store.read("catalog").filter("id = 4").first()
-    assert (row.text_search, row.pairing, row.price) == ("Cedar Rouge", '["Tomato-based Dishes"]', 12)
+    assert (row.text_search, row.pairing) == ("Cedar Rouge", '["Tomato-based Dishes"]')
+    assert row.price == 12
 
 
 def test_a_database_is_updated_in_place(spark, run, catalog, store):
     with embedded_database(spark) as database:
         wine = load_table(database, "bottles", catalog)
-        run(f"keys --mode run --all --jdbc-url {database.url} --table bottles --store {store.root.uri}")
+        place = f"--jdbc-url {database.url} --table bottles"
+        run(f"keys --mode run --all {place} --store {store.root.uri}")
         assert by_key(wine.read(), "id", "text_search")[14] == "Fir White"
 
 

@@ -40,7 +40,8 @@ def test_every_text_survives_and_staged_copies_do_no_harm(spark, database, catal
     wine = load_table(database, "wine", catalog)
     texts = {2: None, 3: "", 4: "trailing  ", 5: "é한😀\x00'", 7: "x" * 100_000}
     wine.update(table(spark, CHANGES, [*texts.items()] * 2), "id", "text_search")
-    assert by_key(wine.read(), "id", "text_search") == {**by_key(catalog, "id", "text_search"), **texts}
+    expected = {**by_key(catalog, "id", "text_search"), **texts}
+    assert by_key(wine.read(), "id", "text_search") == expected
 
 
 def test_a_failed_update_is_rolled_back(spark, database, catalog):
@@ -70,7 +71,8 @@ def test_id_ranges_are_read_by_one_task_each(database, catalog):
 
 
 def test_ranges_stay_balanced_despite_a_huge_gap(spark, database):
-    wine = load_table(database, "wine", catalog_of(spark, [{"id": n} for n in [*range(-9, 70), 2**62]]))
+    rows = catalog_of(spark, [{"id": n} for n in [*range(-9, 70), 2**62]])
+    wine = load_table(database, "wine", rows)
     loads = [wine.read_id_ranges([bounds]).count() for bounds in wine.balanced_ranges()]
     assert loads == [10] * 8
 

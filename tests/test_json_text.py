@@ -31,7 +31,7 @@ def corruptions(texts, count):
 
 
 def test_lists_are_written_as_python_writes_them(spark):
-    lists = [["a"], ['x",', ",", '", "'], ["[ a ]", "\\", "/"], ["é한😀​\x7f"], ["\b\x01"]]
+    lists = [["a"], ['x",', ",", '", "'], ["[ a ]", "\\", "/"], ["é한😀\u200b\x7f"], ["\b\x01"]]
     rows = table(spark, "id BIGINT, tags ARRAY<STRING>", enumerate([*lists, []]))
     written = by_key(rows.withColumn("text", to_json_list("tags")), "id", "text")
     expected = [json.dumps(tags, ensure_ascii=False) for tags in lists]
@@ -40,7 +40,8 @@ def test_lists_are_written_as_python_writes_them(spark):
 
 def test_only_arrays_of_strings_are_read(spark):
     valid = ["[]", ' [ "a" ,\n"b\\u00e9\\n\\/" ] ', '["\\"", "\\\\", ""]', '["😀"]']
-    texts = [None, "null", '["a"]\n[]', json.dumps(["é\n"] * 20_000), *valid, *corruptions(valid, 3000)]
+    very_long = json.dumps(["é\n"] * 20_000)
+    texts = [None, "null", '["a"]\n[]', very_long, *valid, *corruptions(valid, 3000)]
 
     def expected(text):
         value = strictly_parsed(text)
@@ -62,7 +63,7 @@ def test_lines_are_judged_as_a_strict_parser_would(spark):
         '{"name": "{\\"a\\":1}", "NAME": 2}',
         '{"winery_name": " ", "vv_parings": "Beef"}',
     ]
-    others = [None, "", "{}]", "{},{}", '{"x": NaN}', '{"x": 01}', "﻿{}", '{"name": 1e999}']
+    others = [None, "", "{}]", "{},{}", '{"x": NaN}', '{"x": 01}', "\ufeff{}", '{"name": 1e999}']
     payloads = [*objects, *others, *corruptions(objects, 4000)]
 
     def expected(text):

@@ -40,7 +40,8 @@ def test_a_spread_join_equals_a_plain_join(spark, skewed, how):
 
 
 def test_a_spread_join_shares_hot_keys_among_all_tasks(skewed):
-    joined = joins.spread_join(skewed, skewed.groupBy("key").count(), ["key"], "left", spread_by="id")
+    sizes = skewed.groupBy("key").count()
+    joined = joins.spread_join(skewed, sizes, ["key"], "left", spread_by="id")
     placed = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
     for hot_key in (0, None):
         loads = Counter(row["task"] for row in placed if row["key"] == hot_key)
@@ -64,7 +65,8 @@ def test_the_broadcast_check_weighs_rows_and_bytes(spark):
 
 def test_running_totals_cross_chunks(spark):
     chance = random.Random(5)
-    records = [(chance.choice([None, "hot", "hot", f"g{n}"]), n, chance.randrange(9)) for n in range(400)]
+    groups = (chance.choice([None, "hot", "hot", f"g{n}"]) for n in range(400))
+    records = [(group, n, chance.randrange(9)) for n, group in enumerate(groups)]
     chunks = cut_into_chunks(table(spark, "g STRING, n BIGINT, x BIGINT", records), ["g"], ["n"])
     assert chunks.filter("g = 'hot'").select(CHUNK).distinct().count() > 1
 
@@ -80,13 +82,13 @@ def test_running_totals_cross_chunks(spark):
 
 
 def test_key_history_of_an_id_that_spans_chunks(spark, awkward_tables):
-    history = updates.search_key_history(spark, awkward_tables)
+    history = updates.search_key_history(spark, awkward_tables).toArrow()
     assert_matches_sql(history, updates_sql.SEARCH_KEY_HISTORY, awkward_tables)
 
 
-def test_a_cell_with_too_many_edits_to_fold_gets_the_same_verdicts(spark, awkward_tables, monkeypatch):
+def test_too_many_edits_to_fold_get_the_same_verdicts(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(conditional_edits, "EDITS_PER_FOLD", 4)
-    judged = updates.apply_updates_if_current(spark, awkward_tables)
+    judged = updates.apply_updates_if_current(spark, awkward_tables).toArrow()
     assert_matches_sql(judged, updates_sql.APPLY_UPDATES_IF_CURRENT, awkward_tables)
 
 
@@ -108,15 +110,17 @@ def test_too_many_ranges_to_inline_are_joined(spark, awkward_tables, monkeypatch
     points = [-(2**63), 2**63 - 1, *range(-40, 40), *(2**n + 1 for n in range(62))]
     bounds = [(f"w{n}", chance.choice(points), chance.choice([None, *points])) for n in range(700)]
     spans = table(spark, "name STRING, start_id BIGINT, end_id BIGINT", bounds)
-    covered = ranges.with_covering_ranges(table(spark, "id BIGINT", zip(set(points))), spans, "name")
-    in_order = sorted(bounds, key=lambda span: (span[1], span[0]))
-    assert by_key(covered, "id", "covering") == {
-        point: [name for name, low, high in in_order if low < point and (high is None or point <= high)]
-        for point in points
-    }
+    rows = table(spark, "id BIGINT", zip(set(points)))
+
+    def covering(n):
+        in_order = sorted(bounds, key=lambda span: (span[1], span[0]))
+        return [name for name, low, high in in_order if low < n and (high is None or n <= high)]
+
+    covered = ranges.with_covering_ranges(rows, spans, "name")
+    assert by_key(covered, "id", "covering") == {n: covering(n) for n in points}
 
     monkeypatch.setattr(ranges, "INLINE_RANGES", 1)
-    loads = profiles.read_id_ranges(spark, awkward_tables)
+    loads = profiles.read_id_ranges(spark, awkward_tables).toArrow()
     assert_matches_sql(loads, profiles_sql.READ_ID_RANGES, awkward_tables)
 
 
@@ -145,7 +149,8 @@ def test_reaching_along_merging_chains_and_cycles(spark):
 def test_chain_ends_tell_long_chains_from_cycles(spark, length):
     steps = table(spark, STEPS, [*pairwise(range(length + 1)), (50, 51), (51, 52), (52, 51)])
     endless = [(node, None, None) for node in (50, 51, 52)]
-    assert bag(chain_ends(steps)) == bag([*((n, length, length - n) for n in range(length)), *endless])
+    ending = [(node, length, length - node) for node in range(length)]
+    assert bag(chain_ends(steps)) == bag(ending + endless)
 
 
 def test_a_sample_is_even_and_ignores_row_order(spark):

@@ -33,7 +33,7 @@ def plan_of(spark, capsys):
         (food_tags.backfill_tags, "pairing", "winery_name"),
     ],
 )
-def test_backfills_filter_and_prune_at_the_scan_and_never_shuffle(stored, plan_of, job, target, unread):
+def test_backfills_prune_at_the_scan_and_never_shuffle(stored, plan_of, job, target, unread):
     plan = plan_of(job(stored).changes())
     pushed = re.search(r"PushedFilters: (.*)", plan)[1]
     assert f"IsNull({target})" in pushed and "GreaterThan(id,0)" in pushed

@@ -33,7 +33,8 @@ def test_a_run_publishes_catalog_totals_and_rejects_together(stored):
 
 def test_a_dry_run_shows_one_row_and_writes_nothing(stored):
     outcome = runs.run_key_job(stored, "test")
-    assert outcome.changes.collect() == [(2, "winery+name(force)", "Birch Reserve", "Birch Reserve 2018")]
+    first = (2, "winery+name(force)", "Birch Reserve", "Birch Reserve 2018")
+    assert outcome.changes.collect() == [first]
     assert not stored.store.root.exists()
 
 
@@ -111,7 +112,7 @@ def test_an_empty_store_says_so(store):
 
 def test_csv_loses_nothing_and_a_new_export_replaces_the_old(spark, store):
     chance = random.Random(4)
-    marks = [*'",\\\r\n \ta#\x00﻿😀 ', "\r\n", "\\N", "null"]
+    marks = [*'",\\\r\n \ta#\x00\ufeff😀\u2028', "\r\n", "\\N", "null"]
     texts = ["".join(chance.choices(marks, k=chance.randrange(6))) for _ in range(3000)]
     records = list(enumerate([None, "", "x" * 100_000, *texts]))
     export_csv(table(spark, CHANGES, [(-1, "stale")]), store)

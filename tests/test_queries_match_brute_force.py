@@ -62,7 +62,9 @@ def test_settle_key_collisions(spark, data_dir, wines):
         holders = Counter(keys.values())
         for n in [n for n in rows if n not in switched and holders[keys[n]] > 1]:
             keys[n], switched[n] = composed(rows[n]), step
-    expected = [(n, key, switched.get(n), bool(key) and holders[key] > 1) for n, key in keys.items()]
+    expected = [
+        (n, key, switched.get(n), key is not None and holders[key] > 1) for n, key in keys.items()
+    ]
     assert bag(key_reports.settle_key_collisions(spark, data_dir)) == bag(expected)
 
 
@@ -75,12 +77,15 @@ def test_unmapped_tags(spark, data_dir, wines):
     known = {"", *(fold(row["stop_tag"]) for row in stored_rows(data_dir, "tag_stop_list"))}
     known.update(text for entry in entries for text in entry[1:])
     reach = Counter(
-        tag for row in wines for tag in {*map(fold, pieces(row["vv_parings"])), fold(row["ws_paring"])}
+        tag
+        for row in wines
+        for tag in {*map(fold, pieces(row["vv_parings"])), fold(row["ws_paring"])}
     )
     expected = []
     for tag in reach.keys() - known:
         distance, _, synonym = min((edit_distance(tag, text), n, text) for n, text, _ in entries)
-        expected.append((tag, reach[tag], *((synonym, distance) if distance <= 2 else (None, None))))
+        suggestion = (synonym, distance) if distance <= 2 else (None, None)
+        expected.append((tag, reach[tag], *suggestion))
     assert bag(tags.unmapped_tags(spark, data_dir)) == bag(expected)
 
 

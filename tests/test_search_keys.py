@@ -55,7 +55,8 @@ def test_rebuild_touches_only_the_key_and_may_erase_it(catalog):
 
 def test_adjoining_ranges_add_up_to_one_run(catalog):
     parts = [rebuild_search_keys(catalog, *ends).changes() for ends in [(0, 2), (2, 5), (5, None)]]
-    assert bag(parts[0]) + bag(parts[1]) + bag(parts[2]) == bag(rebuild_search_keys(catalog).changes())
+    whole = rebuild_search_keys(catalog).changes()
+    assert bag(parts[0]) + bag(parts[1]) + bag(parts[2]) == bag(whole)
     assert ids(rebuild_search_keys(catalog, start_id=None, end_id=1).changes()) == [0, 1]
 
 

@@ -62,7 +62,8 @@ def test_containment_however_queries_are_filed(spark, monkeypatch, queries_per_w
     monkeypatch.setattr(containment, "QUERIES_PER_WORD", queries_per_word)
     chance = random.Random(9)
     documents = [(n, chance.sample("abcdefghij", chance.randrange(7))) for n in range(200)]
-    queries = {tuple(sorted(chance.sample("abcdefghijz", chance.randint(1, 4)))) for _ in range(150)}
+    asked = (chance.sample("abcdefghijz", chance.randint(1, 4)) for _ in range(150))
+    queries = {tuple(sorted(words)) for words in asked}
     found = containment.containing_all(
         table(spark, "query ARRAY<STRING>", zip(queries)), table(spark, WORD_SETS, documents), "id"
     )

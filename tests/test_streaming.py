@@ -23,7 +23,8 @@ CEDAR = {"winery_name": "Cedar", "ws_name": "Cedar Cuvée", "ws_url": "u3"}
 
 def event(event_id, wine_id, hour, **columns):
     moment = NEW_YEAR + timedelta(hours=hour)
-    return {"event_id": event_id, "id": wine_id, "changed_at": moment, "received_at": moment, **columns}
+    times = {"changed_at": moment, "received_at": moment}
+    return {"event_id": event_id, "id": wine_id, **times, **columns}
 
 
 def deliver(job, records, schema=schemas.FEED):
@@ -65,7 +66,8 @@ def test_keys_are_right_after_every_batch_across_a_full_copy(spark, folder, monk
         deliver(KeyRebuild(folder), records, schemas.CATALOG)
         expected = rebuild_search_keys(catalog_of(spark, seen)).changes().drop("before")
         assert bag(KeyRebuild(folder).result()) == bag(expected)
-    assert [version.has("full") for version in KeyRebuild(folder).store.history()] == [False, True, False]
+    versions = KeyRebuild(folder).store.history()
+    assert [version.has("full") for version in versions] == [False, True, False]
 
 
 def test_late_and_repeated_events_never_undo_later_ones(folder, catalog):
@@ -79,7 +81,8 @@ def test_late_and_repeated_events_never_undo_later_ones(folder, catalog):
 
 def test_groups_follow_moves_and_a_repeated_batch_counts_once(folder, catalog, monkeypatch):
     job = DuplicateGroups(folder, catalog)
-    crash_after_publishing(job, [event(1, 2, hour=5, **CEDAR), event(2, 99, hour=5, **CEDAR)], monkeypatch)
+    to_cedar = [event(1, 2, hour=5, **CEDAR), event(2, 99, hour=5, **CEDAR)]
+    crash_after_publishing(job, to_cedar, monkeypatch)
     deliver(job, [])
     assert by_key(job.result(), "ws_url", "cnt") == {"u3": 5, "u4": 2}
     deliver(job, [event(3, 2, hour=1, **BIRCH), event(4, 4, hour=1, **BIRCH), event(5, 9, hour=1)])
@@ -100,7 +103,8 @@ def test_streaming_state_survives_a_repeated_batch(folder, monkeypatch):
     first = event(1, 1, hour=0, name="Brut")
     crash_after_publishing(job, [first, event(2, 1, hour=-1)], monkeypatch)
     deliver(job, [first, event(3, 1, hour=23)])
-    assert by_key(job.result(), "change_date", "events") == {date(2024, 12, 31): 1, date(2025, 1, 1): 2}
+    events_per_day = by_key(job.result(), "change_date", "events")
+    assert events_per_day == {date(2024, 12, 31): 1, date(2025, 1, 1): 2}
 
 
 def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, folder):

@@ -57,7 +57,7 @@ def test_backfill_leaves_stored_lists_alone_even_if_empty(spark):
 def test_splitting_every_arrangement_of_brackets(spark):
     chance = random.Random(2)
     texts = ["".join(marks) for size in range(8) for marks in product("(),x", repeat=size)]
-    texts += ["".join(chance.choices("(()),,ab \t ", k=40)) for _ in range(2000)]
+    texts += ["".join(chance.choices("(()),,ab \t\u2028", k=40)) for _ in range(2000)]
     texts += [None, "(" * 3000 + "a,b" + ")" * 3000 + ",c", "a (b, c) d" * 5000]
     expected = [brute_force.pieces(text) for text in texts]
     assert evaluate(spark, split_top_level, texts) == expected
@@ -70,7 +70,8 @@ def test_open_brackets_never_go_below_zero(spark):
 
 def test_list_steps_one_by_one(spark):
     words = InlineVocabulary.of([("a  b", " C "), ("A B", "ignored"), ("c", "D"), ("e", None)], [])
-    rows = table(spark, "id BIGINT, tags ARRAY<STRING>", [(1, [" A\tb", "c", "e", "E", "d"]), (2, [])])
+    lists = [(1, [" A\tb", "c", "e", "E", "d"]), (2, [])]
+    rows = table(spark, "id BIGINT, tags ARRAY<STRING>", lists)
     labelled = canonicalize_tags(rows, "tags", words)
     assert by_key(labelled, "id", "tags") == {1: ["C", "D", "e", "E", "d"], 2: []}
     assert by_key(distinct_tags(labelled, "tags"), "id", "tags") == {1: ["C", "D", "e"], 2: []}
@@ -84,5 +85,5 @@ def test_a_vocabulary_too_large_to_inline_gives_the_same_lists(
 ):
     monkeypatch.setattr(vocabulary, "INLINE_ENTRIES", 2)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
-    rebuilt = tags.rebuild_tags_with_vocabulary(spark, awkward_tables)
+    rebuilt = tags.rebuild_tags_with_vocabulary(spark, awkward_tables).toArrow()
     assert_matches_sql(rebuilt, tags_sql.REBUILD_TAGS_WITH_VOCABULARY, awkward_tables)

@@ -10,13 +10,13 @@ from tests import brute_force
 from tests.support import evaluate
 
 WHITE_SPACE = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
-LOOKALIKES = ["​", "᠎", "﻿", "\x00", "\x1b"]
+LOOKALIKES = ["\u200b", "\u180e", "\ufeff", "\x00", "\x1b"]
 
 
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(1)
-    alphabet = [*WHITE_SPACE, *LOOKALIKES, *"    aAbéÉİΣß한😀ﬁŁ́"]
+    alphabet = [*WHITE_SPACE, *LOOKALIKES, *"    aAbéÉİΣß한😀ﬁŁ\u0301"]
     made_up = ["".join(chance.choices(alphabet, k=chance.randrange(8))) for _ in range(3000)]
     return [*made_up, *(f"a{space}b" for space in WHITE_SPACE), "é " * 50_000, " " * 50_000 + "x"]
 
@@ -74,4 +74,5 @@ COMPOSED = [
 def test_composed_name(spark):
     producers, names, expected, with_none = zip(*COMPOSED)
     assert evaluate(spark, composed_name, producers, names) == list(expected)
-    assert evaluate(spark, partial(composed_name, null_as="None"), producers, names) == list(with_none)
+    spelling_nulls = partial(composed_name, null_as="None")
+    assert evaluate(spark, spelling_nulls, producers, names) == list(with_none)

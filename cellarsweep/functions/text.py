@@ -69,5 +69,5 @@ def words(tidied: ColumnOrName) -> Column:
 
 
 def terms(text: ColumnOrName) -> Column:
-    """The distinct runs of letters in a text, in order. Digits and punctuation only separate."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+    """The distinct runs of letters and digits in a text, in order."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))

@@ -11,6 +11,7 @@ from cellarsweep.operators.selection import filter_pending, first_matches
 from cellarsweep.operators.tags import tags_to_json
 from cellarsweep.operators.vocabulary import Vocabulary
 from cellarsweep.plans import wine
+from cellarsweep.workspace import materialize
 
 
 def backfill_tags(
@@ -50,7 +51,9 @@ def sample_tag_merges(
 ) -> DataFrame:
     """Both inputs, the merged ``tags`` and the stored text ``after`` of a backfill's first rows."""
     pending = filter_pending(wine.products(catalog), "pairing").select("id", *wine.TAG_COLUMNS)
-    return tags_to_json(wine.with_tags(first_matches(pending, "id", limit), vocabulary), "tags")
+    # Left lazy, the merge would be moved below the limit and turn the top-k into a full sort.
+    first_rows = materialize(first_matches(pending, "id", limit))
+    return tags_to_json(wine.with_tags(first_rows, vocabulary), "tags")
 
 
 def tags_by_source(catalog: DataFrame, vocabulary: Vocabulary) -> DataFrame:

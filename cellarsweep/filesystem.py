@@ -45,7 +45,7 @@ class Location:
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
 
     def _file_system(self):
         return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import ColumnOrName, as_column
-from cellarsweep.functions.text import fold, is_blank, tidy, tidy_or_null
+from cellarsweep.functions.text import is_blank, tidy
 
 # The labels by which a change set says which rule made a key.
 FROM_PREFERRED = "ws_name"
@@ -20,11 +20,11 @@ def composed_name(prefix: ColumnOrName, name: ColumnOrName, null_as: str = "") -
     that takes the place of a null part.
     """
     prefix, name = (F.coalesce(part, F.lit(null_as)) for part in (prefix, name))
-    return (
-        F.when(is_blank(name), tidy_or_null(prefix))
-        .when(fold(name).contains(fold(prefix)), tidy(name))
-        .otherwise(F.concat(tidy(prefix), F.lit(" "), tidy(name)))
-    )
+    has_a_part = ~is_blank(name) | ~is_blank(prefix)
+    prefix, name = tidy(prefix), tidy(name)
+    stands_alone = F.lower(name).contains(F.lower(prefix))
+    joined = F.rtrim(F.concat(prefix, F.lit(" "), name))
+    return F.when(has_a_part, F.when(stands_alone, name).otherwise(joined))
 
 
 def preferred_or(preferred: ColumnOrName, fallback: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import differs
@@ -12,7 +12,7 @@ from cellarsweep.operators.reshape import union_all
 from cellarsweep.plans import food_tags, runs, search_keys, wine
 from cellarsweep.plans.workload import halfway_id
 from cellarsweep.queries.outputs import new_store, open_catalog
-from cellarsweep.sources.catalogs import DatabaseCatalog, last_totals
+from cellarsweep.sources.catalogs import DatabaseCatalog, FileCatalog, last_totals
 from cellarsweep.sources.csv_export import export_csv, read_csv_export
 from cellarsweep.sources.embedded_database import embedded_database, load_table
 from cellarsweep.sources.tables import Tables
@@ -110,14 +110,18 @@ def key_job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("selected"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
-        ).withColumn("changed", _changed_keys(catalog.initial, catalog.read()).scalar())
+        ).withColumn("changed", _changed_keys(catalog))
 
     return union_all(effects(*call) for call in enumerate(ROLLOUT, start=1))
 
 
-def _changed_keys(original: DataFrame, stored: DataFrame) -> DataFrame:
-    now = stored.select("id", F.col("text_search").alias("now"))
-    return original.join(now, "id").agg(F.count_if(differs("text_search", "now")))
+def _changed_keys(catalog: FileCatalog) -> Column:
+    """How many of the stored keys differ from the original ones."""
+    if catalog.store.current() is None:
+        return F.lit(0).cast("long")
+    stored = catalog.read().select("id", F.col("text_search").alias("stored"))
+    compared = catalog.initial.join(stored, "id")
+    return compared.agg(F.count_if(differs("text_search", "stored"))).scalar()
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

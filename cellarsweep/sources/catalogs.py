@@ -39,6 +39,7 @@ class FileCatalog:
         self.store.publish(catalog=rows.select(*self.initial.columns), **records)
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
+        """Publish the catalog with a checked change set applied; see ``write_updates``."""
         self.replace(apply_updates(self.read(), changes, key, target))
 
 

@@ -61,6 +61,9 @@ class KeyRebuild(UpsertJob):
         )
     }
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("id", *wine.NAME_COLUMNS)
+
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         names = (
             batch.filter(~is_blank("ws_name"))

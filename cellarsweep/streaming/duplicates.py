@@ -11,7 +11,7 @@ from cellarsweep.functions.text import is_blank
 from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import union_all
 from cellarsweep.operators.selection import filter_complete_keys
-from cellarsweep.plans.feed import latest_events
+from cellarsweep.plans.feed import EVENT_ORDER, latest_events
 from cellarsweep.plans.wine import GROUP_KEY
 from cellarsweep.streaming.catalog import before_any_event, superseding
 from cellarsweep.streaming.upserts import KeyedTable, UpsertJob
@@ -41,6 +41,9 @@ class DuplicateGroups(UpsertJob):
         members = self.catalog.select("id", *GROUP_KEY)
         return {"members": before_any_event(members), "groups": _summed(_counting(members, 1))}
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("id", *EVENT_ORDER, *GROUP_KEY)
+
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         events = latest_events(batch, GROUP_KEY)
         moves = materialize(superseding(events, self.read("members", only=events)))
@@ -84,13 +87,16 @@ class DuplicateAlerts(UpsertJob):
             )
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.filter(~is_blank("ws_name")).select("event_id", "id", "ws_name")
+
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        events = batch.filter(~is_blank("ws_name")).select("event_id", "id", "ws_name")
-        own_names = self.names.join(events.select("id").distinct(), "id", "left_semi")
-        renames = spread_join(
-            events, own_names, ["id", "ws_name"], "left_anti", spread_by="event_id"
-        )
-        alerts = spread_join(renames.distinct(), self.holders, ["ws_name"], spread_by="event_id")
+        # Each pair of product and name is judged once, however many events repeat it.
+        claim = ["id", "ws_name"]
+        renames = batch.select(*claim).distinct()
+        renames = renames.join(self.names.join(renames, claim, "left_semi"), claim, "left_anti")
+        taken = spread_join(renames, self.holders, ["ws_name"], spread_by="id", like=batch)
+        alerts = spread_join(batch.distinct(), taken, claim, spread_by="event_id", like=batch)
         return {"alerts": alerts.join(self.read("alerts"), "event_id", "left_anti")}
 
     def result(self) -> DataFrame:

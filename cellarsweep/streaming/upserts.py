@@ -47,7 +47,7 @@ class UpsertJob(ABC):
         return {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming operators, if any, that come before :meth:`changed_rows`."""
+        """The operators that run on the stream. Only these can prune columns from its scan."""
         return stream
 
     @abstractmethod

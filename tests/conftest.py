@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cellarsweep.filesystem import Location
+from cellarsweep.operators import joins
 from cellarsweep.session import build_session
 from cellarsweep.sources.store import TableStore
 from tests import invented_tables
@@ -26,6 +27,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def eager_splitting():
+    """Treat even a key with a handful of rows as hot, so that small tables are joined in slices."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "ROWS_PER_SLICE", 3)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""

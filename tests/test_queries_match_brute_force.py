@@ -10,7 +10,10 @@ from cellarsweep.queries import duplicates, key_jobs, key_reports, producers, pr
 from tests.brute_force import clusters, composed, edit_distance, fold, grouped, loose, pieces, tidy
 from tests.support import bag, by_key, stored_rows
 
-pytestmark = pytest.mark.parametrize("data_dir", ["sample_tables", "awkward_tables"], indirect=True)
+pytestmark = [
+    pytest.mark.usefixtures("eager_splitting"),
+    pytest.mark.parametrize("data_dir", ["sample_tables", "awkward_tables"], indirect=True),
+]
 
 
 @pytest.fixture

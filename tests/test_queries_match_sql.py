@@ -23,7 +23,7 @@ WITHOUT_SQL = [name for name in QUERIES if not statement_of(name)]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, eager_splitting):
     """The future result of each selected case. They are small, so several run at a time."""
 
     def run(name: str, data_dir: str):

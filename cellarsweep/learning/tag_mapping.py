@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.functions.tags import listed_tags, tag_set
 from cellarsweep.functions.text import fold, is_blank
-from cellarsweep.operators.joins import lookup_join, spread_join
+from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import unnest
 from cellarsweep.operators.vocabulary import active_entries
 from cellarsweep.workspace import materialize_measured
@@ -39,7 +39,7 @@ def learn_tag_mapping(catalog: DataFrame, min_wines: int = 30) -> DataFrame:
         F.least(F.greatest(confidence, F.lit(0.0)), F.lit(1.0)).alias("confidence"),
     )
     return (
-        lookup_join(frequent, labels, ["label"], spread_by="tag")
+        spread_join(frequent, labels, ["label"], spread_by="tag")
         .groupBy("tag", "wines")
         .agg(F.max(candidate).alias("best"))
         .select("tag", "wines", "best.label", "best.confidence")

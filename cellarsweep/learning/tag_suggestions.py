@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import constant, or_empty
 from cellarsweep.functions.text import fold_or_null, loose, terms
-from cellarsweep.operators.joins import lookup_join, spread_join
+from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import unnest
 from cellarsweep.workspace import materialize, materialize_measured
 
@@ -43,7 +43,7 @@ class TagModel:
         by_chance = F.col("sightings") * (F.col("tagged_rows") / (total or 1))
         vote = (F.col("count") - by_chance) / (F.col("sightings") + NEUTRAL_SIGHTINGS)
         votes = (
-            lookup_join(counted, tags, ["tag"], spread_by="term")
+            spread_join(counted, tags, ["tag"], spread_by="term")
             .select("term", "tag", vote.alias("vote"))
             .filter(F.col("vote") >= MIN_VOTE)
         )
@@ -53,7 +53,7 @@ class TagModel:
         """Add the ``count`` best ``suggestions``, made up with the commonest tags if need be."""
         commonest = [row.tag for row in self.tags.orderBy(F.desc("tagged_rows"), "tag").take(count)]
         ranked = (
-            lookup_join(unnest(rows, "terms", "term", "id"), self.votes, ["term"], spread_by="id")
+            spread_join(unnest(rows, "terms", "term", "id"), self.votes, ["term"], spread_by="id")
             .groupBy("id", "tag")
             .agg(F.round(-F.sum("vote"), 9).alias("rank"))
             .groupBy("id")

@@ -14,12 +14,18 @@ MAX_SLICES = 8_192
 # A key that is not among the n commonest has less than 1/n of the rows, and needs no splitting.
 MAX_HOT_KEYS = 20_000
 
-BROADCAST_ROWS = 100_000
-BROADCAST_BYTES = 16 * 1024 * 1024
-
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds ``table`` small enough to broadcast. This runs no job.
+
+    Its estimate is the file size for a stored table, and errs high after aggregates and joins.
+    """
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hash and slice count of the commonest keys: two numbers each, for a bounded list."""
     slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
@@ -47,12 +53,15 @@ def spread_join(
     The rows of a hot key are dealt into slices by the column ``spread_by``, which should vary
     within a key, and the key's rows in ``table`` are repeated for each slice. Other keys are not
     repeated. Finding the hot keys costs one more pass over the key columns of ``rows``, or of
-    ``like``, a table that is cheaper to read and has the same hot keys.
+    ``like``, a table that is cheaper to read and has the same hot keys. None of this is needed, or
+    done, if ``table`` is small enough to be broadcast.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"a {how} join would return the repeated rows of the table")
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise ValueError(f"both sides need the same types in {', '.join(on)} to hash alike")
+    if fits_broadcast(table):
+        return rows.join(table, list(on), how)
 
     hot = F.broadcast(_hot_keys(like or rows, on))
     is_hot = F.xxhash64(*on) == F.col("_hash")
@@ -66,22 +75,6 @@ def spread_join(
     return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether ``table`` is small enough, in rows and in bytes, for every executor."""
-    sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
-    count, size = sizes.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
-    return count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
-
-
-def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
-) -> DataFrame:
-    """Join with a table that is expected to be small: broadcast if it is, else spread."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return spread_join(rows, table, on, how, spread_by=spread_by)
-
-
 def join_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add ``table``'s ``column`` for ``left_id`` as ``left``, and for ``right_id`` as ``right``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarsweep.operators.joins import lookup_join
+from cellarsweep.operators.joins import spread_join
 from cellarsweep.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def sample_per_stratum(
     can_win = (lot / 2.0**64 + 0.5) * F.col("stratum_rows") <= 4 * size + 400
     per_stratum = Window.partitionBy(stratum)
     return (
-        lookup_join(rows, counts, [stratum], spread_by=key)
+        spread_join(rows, counts, [stratum], spread_by=key)
         .filter(can_win)
         .withColumn("sample_no", F.row_number().over(per_stratum.orderBy(lot, key)))
         .filter(F.col("sample_no") <= size)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.columns import or_empty
 from cellarsweep.functions.tags import relabelled
 from cellarsweep.functions.text import fold, is_blank, tidy
-from cellarsweep.operators.joins import lookup_join
+from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import unnest_numbered
 from cellarsweep.workspace import materialize
 
@@ -105,7 +105,7 @@ class TableVocabulary:
         if self.inlined:
             return self.inlined.apply(rows, column, key)
         spellings = unnest_numbered(rows, column, "spelling", key)
-        looked_up = lookup_join(
+        looked_up = spread_join(
             spellings.withColumn("tag", F.lower("spelling")),
             materialize(self._outcomes()),
             ["tag"],

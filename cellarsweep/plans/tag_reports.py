@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.functions.json_text import from_json_list
 from cellarsweep.functions.tags import lowered, open_brackets, tag_set
-from cellarsweep.operators.joins import lookup_join
+from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import unnest, unnest_numbered
 from cellarsweep.operators.tags import split_top_level
 from cellarsweep.operators.vocabulary import Vocabulary
@@ -56,7 +56,7 @@ def tag_cooccurrence(catalog: DataFrame, vocabulary: Vocabulary, min_wines: int
     frequent = materialize(tags.filter(F.col("reach") >= min_wines))
     later_tags = F.slice("tags", F.col("place") + 2, F.size("tags"))
     pairs = (
-        lookup_join(mentions, frequent, ["tag"], spread_by="list_id")
+        spread_join(mentions, frequent, ["tag"], spread_by="list_id")
         .groupBy("list_id", "wines")
         .agg(F.sort_array(F.collect_list(F.struct("tag", "reach"))).alias("tags"))
         .select("wines", "tags", F.posexplode("tags").alias("place", "a"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.tags import is_stop_tag, label_of, tag_set
 from cellarsweep.functions.text import is_blank
 from cellarsweep.operators.chains import chain_ends
-from cellarsweep.operators.joins import lookup_join
+from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import unnest
 from cellarsweep.operators.similarity import within_edit_distance
 from cellarsweep.operators.vocabulary import (
@@ -106,6 +106,6 @@ def resolve_synonym_chains(catalog: DataFrame, synonyms: DataFrame) -> DataFrame
         .toDF("tag", "final_tag", "hops")
     )
     mentions = unnest(catalog, tag_set(wine.source_tags()), "tag", "id")
-    return lookup_join(mentions, unfinished, ["tag"], spread_by="id").select(
+    return spread_join(mentions, unfinished, ["tag"], spread_by="id").select(
         "id", "tag", "final_tag", F.col("hops").cast("int"), F.isnull("hops").alias("cyclic")
     )

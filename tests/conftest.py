@@ -32,6 +32,7 @@ def eager_splitting():
     """Treat even a key with a handful of rows as hot, so that small tables are joined in slices."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ROWS_PER_SLICE", 3)
+        patch.setattr(joins, "fits_broadcast", lambda table: False)
         yield
 
 

@@ -14,7 +14,15 @@ from cellarsweep.operators.profiles import frequent_values
 from cellarsweep.operators.sampling import sample_per_stratum
 from cellarsweep.queries import profiles, profiles_sql, updates, updates_sql
 from tests.brute_force import clusters
-from tests.support import as_on_a_cluster, assert_matches_sql, bag, by_key, ids, table
+from tests.support import (
+    as_on_a_cluster,
+    assert_matches_sql,
+    bag,
+    by_key,
+    ids,
+    session_settings,
+    table,
+)
 
 STEPS = "node BIGINT, next BIGINT"
 
@@ -56,11 +64,12 @@ def test_a_spread_join_refuses_what_it_would_get_wrong(spark, skewed):
         joins.spread_join(skewed, table(spark, "key INT", [(0,)]), ["key"], spread_by="id")
 
 
-def test_the_broadcast_check_weighs_rows_and_bytes(spark):
-    assert joins.fits_broadcast(spark.range(0))
-    assert joins.fits_broadcast(spark.range(joins.BROADCAST_ROWS))
-    assert not joins.fits_broadcast(spark.range(joins.BROADCAST_ROWS + 1))
-    assert not joins.fits_broadcast(spark.range(20).select(F.repeat(F.lit("x"), 2**20)))
+def test_the_broadcast_check_follows_the_size_and_the_setting(spark):
+    assert not joins.fits_broadcast(spark.range(10))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert joins.fits_broadcast(spark.range(10))
+        assert not joins.fits_broadcast(spark.range(10**6))
+        assert not joins.fits_broadcast(spark.range(10**12).join(spark.range(10**12), "id"))
 
 
 def test_running_totals_cross_chunks(spark):

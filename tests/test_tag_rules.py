@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 
 from cellarsweep.functions.tags import listed_tags, open_brackets, split_top_level
-from cellarsweep.operators import joins, vocabulary
+from cellarsweep.operators import vocabulary
 from cellarsweep.operators.tags import canonicalize_tags, distinct_tags, exclude_tags
 from cellarsweep.operators.vocabulary import InlineVocabulary
 from cellarsweep.plans.food_tags import backfill_tags
@@ -79,11 +79,8 @@ def test_list_steps_one_by_one(spark):
     assert by_key(exclude_tags(labelled, "tags", []), "id", "tags")[1] == ["C", "D", "e", "E", "d"]
 
 
-@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 2])
-def test_a_vocabulary_too_large_to_inline_gives_the_same_lists(
-    spark, awkward_tables, monkeypatch, broadcast_rows
-):
+@pytest.mark.usefixtures("eager_splitting")
+def test_a_vocabulary_too_large_to_inline_gives_the_same_lists(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(vocabulary, "INLINE_ENTRIES", 2)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rebuilt = tags.rebuild_tags_with_vocabulary(spark, awkward_tables).toArrow()
     assert_matches_sql(rebuilt, tags_sql.REBUILD_TAGS_WITH_VOCABULARY, awkward_tables)

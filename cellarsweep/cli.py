@@ -31,6 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
     place.add_argument("--catalog", help="Parquet catalog to start from while the store is empty")
     place.add_argument("--jdbc-url", help="database whose table is updated in place")
     job.add_argument("--table", default="wine", help="table in that database (default: wine)")
+    job.add_argument("--jdbc-class", help="JDBC class to load, if its jar came with --jars")
+    job.add_argument("--connections", type=int, default=8, help="most open at a time (default: 8)")
     job.add_argument("--store", required=True, help="folder for published catalogs and run records")
     job.add_argument("--limit", type=int, help="rows to handle (default: 1 in test, all in run)")
     job.add_argument("--start-id", type=int, default=0, help="handle ids above this (default: 0)")
@@ -78,13 +80,12 @@ def _open_catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     store = TableStore(Location(spark, options.store))
     if options.catalog:
         return FileCatalog(spark.read.parquet(options.catalog), store)
-    credentials = {
-        option: os.environ[variable]
-        for option, variable in CREDENTIAL_VARIABLES.items()
-        if variable in os.environ
-    }
-    database = Database(spark, options.jdbc_url, credentials)
-    return DatabaseCatalog(JdbcTable(database, options.table), store)
+    settings = {name: os.environ.get(variable) for name, variable in CREDENTIAL_VARIABLES.items()}
+    settings["driver"] = options.jdbc_class
+    given = {name: value for name, value in settings.items() if value is not None}
+    database = Database(spark, options.jdbc_url, given)
+    table = JdbcTable(database, options.table, connections=options.connections)
+    return DatabaseCatalog(table, store)
 
 
 def _run(catalog: Catalog, options: argparse.Namespace) -> Outcome:

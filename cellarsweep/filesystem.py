@@ -3,6 +3,7 @@
 PySpark has no file API of its own, so this module reaches Hadoop's through the session's JVM.
 """
 
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -36,9 +37,15 @@ class Location:
     def make_folder(self) -> None:
         self._file_system().mkdirs(self._path())
 
-    def touch(self) -> None:
-        """Create an empty file; fails if there is one already."""
-        self._file_system().create(self._path(), False).close()
+    def create(self, text: str = "") -> None:
+        """Write a small file; fails if there is one already."""
+        with closing(self._file_system().create(self._path(), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system().open(self._path())) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, target: "Location") -> None:
         if not self._file_system().rename(self._path(), target._path()):

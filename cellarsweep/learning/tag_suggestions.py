@@ -38,8 +38,7 @@ class TagModel:
         mentions = unnest(examples, "terms", "term", "tag")
         together = materialize(mentions.groupBy("term", "tag").count())
         sightings = together.groupBy("term").agg(F.sum("count").alias("sightings"))
-        repeated = together.filter(F.col("count") > 1)
-        counted = spread_join(repeated, sightings, ["term"], spread_by="tag")
+        counted = spread_join(together, sightings, ["term"], spread_by="tag")
         by_chance = F.col("sightings") * (F.col("tagged_rows") / (total or 1))
         vote = (F.col("count") - by_chance) / (F.col("sightings") + NEUTRAL_SIGHTINGS)
         votes = (

@@ -74,9 +74,9 @@ def flag_duplicates(
     """
     first = f"{output}_first"
     complete = has_complete_key(keys, allow_empty)
+    counted = rows if among is None else among
     first_rows = (
-        (among or rows)
-        .filter(complete)
+        counted.filter(complete)
         .groupBy(*keys)
         .agg(F.min(key).alias(key), (F.count("*") > 1).alias(first))
         .select(key, first)

@@ -14,7 +14,7 @@ MAX_SLICES = 8_192
 # A key that is not among the n commonest has less than 1/n of the rows, and needs no splitting.
 MAX_HOT_KEYS = 20_000
 
-_ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -56,14 +56,14 @@ def spread_join(
     ``like``, a table that is cheaper to read and has the same hot keys. None of this is needed, or
     done, if ``table`` is small enough to be broadcast.
     """
-    if how not in _ROW_PRESERVING_JOINS:
+    if how not in _JOIN_TYPES:
         raise ValueError(f"a {how} join would return the repeated rows of the table")
     if rows.select(*on).dtypes != table.select(*on).dtypes:
         raise ValueError(f"both sides need the same types in {', '.join(on)} to hash alike")
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
 
-    hot = F.broadcast(_hot_keys(like or rows, on))
+    hot = F.broadcast(_hot_keys(rows if like is None else like, on))
     is_hot = F.xxhash64(*on) == F.col("_hash")
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, is_hot, "left").select(

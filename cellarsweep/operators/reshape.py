@@ -14,6 +14,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), tables)
 
 
+def before_fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Share rows out among all shuffle partitions by their unique ``key``.
+
+    Spark sizes tasks by their input bytes, and gives too few to rows that are about to multiply.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def unnest(rows: DataFrame, array: ColumnOrName, element: str, *keep: ColumnOrName) -> DataFrame:
     """One row of ``keep`` and ``element`` for each non-null element of ``array``.
 

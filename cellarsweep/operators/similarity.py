@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import ColumnOrName, as_column, constant, jaccard
 from cellarsweep.operators.joins import join_both_ends, spread_join
+from cellarsweep.operators.reshape import before_fan_out
 from cellarsweep.workspace import materialize
 
 # A set with more subsets to sign than this is matched by its rarest elements instead.
@@ -89,7 +90,7 @@ def similar_sets(sets: DataFrame, key: str, elements: str, threshold: float) ->
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and not above 1, but is {threshold}")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    sets = materialize(sets.select(F.col(key).alias("id"), F.col(elements).alias("elements")))
+    sets = materialize(before_fan_out(sets.select(key, elements).toDF("id", "elements"), "id"))
     sets = sets.withColumn("size", F.size("elements")).filter(F.col("size") > 0)
 
     small = _largest_small_set(ratio)

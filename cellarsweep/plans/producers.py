@@ -9,7 +9,7 @@ from cellarsweep.functions.text import fold, is_blank
 from cellarsweep.operators.components import link_to_first, with_clusters
 from cellarsweep.operators.duplicates import flag_duplicate_values, flag_duplicates
 from cellarsweep.operators.joins import spread_join
-from cellarsweep.operators.reshape import unnest, unnest_numbered
+from cellarsweep.operators.reshape import before_fan_out, unnest, unnest_numbered
 from cellarsweep.operators.similarity import one_edit_signatures
 from cellarsweep.operators.vocabulary import Vocabulary
 from cellarsweep.plans import wine
@@ -93,9 +93,8 @@ def producer_spelling_clusters(catalog: DataFrame, min_length: int = 8) -> DataF
     Names shorter than ``min_length`` stay alone, as one letter is too much of them.
     """
     producers = materialize(known_producers(catalog))
-    signed = producers.filter(F.length("producer") >= min_length).select(
-        "first_id", F.inline(one_edit_signatures("producer"))
-    )
+    long_names = before_fan_out(producers.filter(F.length("producer") >= min_length), "first_id")
+    signed = long_names.select("first_id", F.inline(one_edit_signatures("producer")))
     links = link_to_first(signed, "first_id", ["upper", "lower"])
     clustered = with_clusters(producers, links, "first_id", "cluster")
     clusters = clustered.groupBy("cluster").agg(

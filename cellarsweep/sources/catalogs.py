@@ -1,23 +1,25 @@
 """A catalog that jobs read and save back to, kept in files or in a database."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation
 
 from cellarsweep.functions.columns import differs
-from cellarsweep.operators.changes import apply_updates, write_updates
+from cellarsweep.operators.changes import apply_updates
 from cellarsweep.operators.revision import Revision, Totals
 from cellarsweep.sources.jdbc import JdbcTable
 from cellarsweep.sources.store import TableStore, Version
 from cellarsweep.workspace import materialize
 
+_TOTALS_FILE = "totals.json"
+
 
 @dataclass(frozen=True)
 class FileCatalog:
     """A catalog published as the table ``catalog`` of a store; ``initial`` until the first save.
 
-    A saved revision is published together with its ``totals`` and, if it has rules, ``rejects``.
+    A saved revision is published together with its totals and, if it has rules, ``rejects``.
     """
 
     initial: DataFrame
@@ -45,7 +47,11 @@ class FileCatalog:
 
 @dataclass(frozen=True)
 class DatabaseCatalog:
-    """A catalog updated in place in a database. Totals and rejects go to ``store``."""
+    """A catalog updated in place in a database.
+
+    Each run leaves its totals, any ``rejects`` and its ``changes`` in ``store``. The changes
+    are the only record of the values that the run overwrote.
+    """
 
     table: JdbcTable
     store: TableStore
@@ -58,8 +64,9 @@ class DatabaseCatalog:
         """Apply the revision in one transaction, sparing the rows that have their value already."""
         observation = Observation()
         changes = revision.observed(observation).changes().filter(differs("before", "after"))
-        write_updates(changes, self, revision.key, revision.target)
         with self.store.draft() as version:
+            version.write("changes", changes)
+            self.update(version.read("changes", changes.schema), revision.key, revision.target)
             return _record_run(version, revision, Totals(**observation.get), records)
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
@@ -71,13 +78,14 @@ Catalog = FileCatalog | DatabaseCatalog
 
 def last_totals(catalog: Catalog) -> Totals:
     """The totals that the latest run saved. A stopped job goes on above their ``last_id``."""
-    return Totals(*catalog.store.read("totals").first())
+    saved = catalog.store.require_current().folder / _TOTALS_FILE
+    return Totals(**json.loads(saved.read_text()))
 
 
 def _record_run(
     version: Version, revision: Revision, totals: Totals, records: dict[str, DataFrame]
 ) -> Totals:
-    version.write("totals", _as_table(revision.rows.sparkSession, totals))
+    (version.folder / _TOTALS_FILE).create(json.dumps(totals._asdict()))
     if revision.has_rules:
         rejects = revision.rejects()
         # With no failures there is no need to compute the revision again to look for them.
@@ -85,8 +93,3 @@ def _record_run(
     for name, rows in records.items():
         version.write(name, rows)
     return totals
-
-
-def _as_table(spark: SparkSession, totals: Totals) -> DataFrame:
-    fields = (F.lit(value).cast("long").alias(name) for name, value in totals._asdict().items())
-    return spark.range(1, numPartitions=1).select(*fields)

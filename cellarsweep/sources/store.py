@@ -58,12 +58,15 @@ class TableStore:
     def current(self) -> Version | None:
         return next(self.history(), None)
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table of the current version."""
+    def require_current(self) -> Version:
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"nothing has been published in {self.root.uri}")
-        return version.read(name, schema)
+        return version
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A table of the current version."""
+        return self.require_current().read(name, schema)
 
     @contextmanager
     def draft(self, number: int | None = None) -> Iterator[Version]:
@@ -75,7 +78,7 @@ class TableStore:
         yield version
         if self.current() != base:
             raise RuntimeError(f"another run published in {self.root.uri} in the meantime")
-        (version.folder / _MARK).touch()
+        (version.folder / _MARK).create()
         log.info("published %s", version.folder.uri)
 
     def publish(self, **tables: DataFrame) -> Version:

@@ -11,28 +11,13 @@ from cellarsweep.functions.names import FROM_PREFERRED, PREFERRED_SHARED, key_so
 from cellarsweep.functions.text import is_blank, unless_blank
 from cellarsweep.operators.duplicates import flag_duplicate_values
 from cellarsweep.plans import wine
-from cellarsweep.plans.feed import EVENT_ORDER, latest_events
+from cellarsweep.plans.feed import latest_events
 from cellarsweep.plans.runs import backfilled
 from cellarsweep.sources import schemas
 from cellarsweep.streaming.upserts import KeyedTable, UpsertJob, start_writer
 from cellarsweep.workspace import materialize
 
 
-def before_any_event(catalog: DataFrame) -> DataFrame:
-    """Catalog rows with a null ``changed_at`` and ``event_id``, which every event comes after."""
-    nothing = F.lit(None)
-    return catalog.withColumns(
-        {"changed_at": nothing.cast("timestamp"), "event_id": nothing.cast("long")}
-    )
-
-
-def superseding(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events, one per id, that are later than the stored row, with that row as ``old``."""
-    rows = stored.select("id", F.struct(*stored.columns).alias("old"))
-    stored_order = F.struct(*(f"old.{name}" for name in EVENT_ORDER))
-    return events.join(rows, "id", "left").filter(F.struct(*EVENT_ORDER) > stored_order)
-
-
 class Backfill:
     """Fills in missing keys and tag lists as catalog rows arrive, and appends them to a table."""
 
@@ -52,7 +37,7 @@ class KeyRebuild(UpsertJob):
     """Keeps rebuilt keys right as catalog rows arrive, revising a row once its name is shared.
 
     The row that first brought a preferred name keeps it as its ``claim``. A batch therefore finds
-    one stored row for each of its names, however many rows hold that name.
+    one stored row for each of its names, however many rows hold that name. Each id arrives once.
     """
 
     TABLES = {
@@ -97,25 +82,25 @@ class KeyRebuild(UpsertJob):
 
 
 class FeedMerge(UpsertJob):
-    """Keeps a cleaned catalog current from the change log, whatever order events arrive in."""
+    """Keeps a cleaned catalog current from the change log, whatever order events arrive in.
 
-    TABLES = {
-        "catalog": KeyedTable(["id"], f"{schemas.CATALOG}, changed_at TIMESTAMP, event_id BIGINT")
-    }
+    Each id's latest event is kept in Spark's streaming state, so a batch never reads the catalog.
+    """
+
+    TABLES = {"catalog": KeyedTable(["id"], f"{schemas.CATALOG}, event_id BIGINT")}
 
     def __init__(self, folder: Location, catalog: DataFrame):
         super().__init__(folder)
         self.catalog = catalog
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
-        return {"catalog": before_any_event(self.catalog)}
+        return {"catalog": self.catalog}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return latest_events(stream)
 
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        events = latest_events(batch)
-        # Rows that never had an event lose to any, so the scan may skip the files that hold them.
-        stored = self.read("catalog", only=events).select("id", *EVENT_ORDER)
-        stored = stored.filter(F.isnotnull("event_id"))
-        return {"catalog": wine.with_derived_columns(superseding(events, stored).drop("old"))}
+        return {"catalog": wine.with_derived_columns(batch).drop("changed_at")}
 
     def result(self) -> DataFrame:
         return self.read("catalog")

@@ -13,7 +13,6 @@ from cellarsweep.operators.reshape import union_all
 from cellarsweep.operators.selection import filter_complete_keys
 from cellarsweep.plans.feed import EVENT_ORDER, latest_events
 from cellarsweep.plans.wine import GROUP_KEY
-from cellarsweep.streaming.catalog import before_any_event, superseding
 from cellarsweep.streaming.upserts import KeyedTable, UpsertJob
 from cellarsweep.workspace import materialize
 
@@ -39,14 +38,14 @@ class DuplicateGroups(UpsertJob):
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
         members = self.catalog.select("id", *GROUP_KEY)
-        return {"members": before_any_event(members), "groups": _summed(_counting(members, 1))}
+        return {"members": members, "groups": _summed(_counting(members, 1))}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("id", *EVENT_ORDER, *GROUP_KEY)
 
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         events = latest_events(batch, GROUP_KEY)
-        moves = materialize(superseding(events, self.read("members", only=events)))
+        moves = materialize(_superseding(events, self.read("members", only=events)))
         net = _summed(_counting(moves, 1), _counting(moves.select("old.*"), -1))
         net = net.filter(F.col("cnt") != 0)
         return {"members": moves.drop("old"), "groups": _summed(net, self.read("groups", only=net))}
@@ -55,6 +54,16 @@ class DuplicateGroups(UpsertJob):
         return self.read("groups").filter(F.col("cnt") > 1)
 
 
+def _superseding(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The events, one per id, that are later than the stored row, with that row as ``old``.
+
+    Nulls sort first, so any event is later than a row that is missing or has had none.
+    """
+    rows = stored.select("id", F.struct(*stored.columns).alias("old"))
+    stored_order = F.struct(*(f"old.{name}" for name in EVENT_ORDER))
+    return events.join(rows, "id", "left").filter(F.struct(*EVENT_ORDER) > stored_order)
+
+
 def _counting(rows: DataFrame, weight: int) -> DataFrame:
     counted = F.lit(weight).cast("long").alias("cnt")
     return filter_complete_keys(rows, GROUP_KEY).select(*GROUP_KEY, counted)

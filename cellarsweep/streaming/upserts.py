@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellarsweep.filesystem import Location
 from cellarsweep.operators.reshape import union_all
-from cellarsweep.sources.store import TableStore
+from cellarsweep.sources.store import TableStore, Version
 
 BATCHES_PER_FULL_COPY = 32
 
@@ -43,7 +43,7 @@ class UpsertJob(ABC):
         self.store = TableStore(folder / "tables")
 
     def initial_tables(self) -> Mapping[str, DataFrame]:
-        """What all the tables hold before the first batch; by default nothing."""
+        """What all the tables hold at first, if anything. Columns that are left out are null."""
         return {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -74,11 +74,15 @@ class UpsertJob(ABC):
             return
         with self.store.draft(number) as version:
             for name, rows in self.changed_rows(batch).items():
-                if number % BATCHES_PER_FULL_COPY:
-                    version.write(f"delta/{name}", rows)
-                else:
-                    kept = self.read(name).join(rows, list(self.TABLES[name].keys), "left_anti")
-                    version.write(f"full/{name}", rows.unionByName(kept))
+                version.write(f"delta/{name}", rows)
+            if number % BATCHES_PER_FULL_COPY == 0:
+                self._write_full_copies(version)
+
+    def _write_full_copies(self, draft: Version) -> None:
+        for name, table in self.TABLES.items():
+            delta = draft.read(f"delta/{name}", table.schema)
+            kept = self.read(name).join(delta, list(table.keys), "left_anti")
+            draft.write(f"full/{name}", delta.unionByName(kept))
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """A table's current rows; with ``only``, just those whose key occurs there."""

@@ -1,6 +1,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from cellarsweep.operators.changes import write_updates
 from cellarsweep.operators.revision import Totals
 from cellarsweep.plans.runs import run_key_job
 from cellarsweep.plans.search_keys import repair_duplicate_keys
@@ -36,6 +37,14 @@ def test_a_job_updates_the_table_in_place(database, catalog, store):
     assert leftovers(database) == []
 
 
+def test_the_saved_change_set_can_undo_a_run(database, catalog, store):
+    stored = DatabaseCatalog(load_table(database, "wine", catalog), store)
+    run_key_job(stored, "run", all_rows=True)
+    undo = store.read("changes").selectExpr("id", "before AS after")
+    write_updates(undo, stored, "id", "text_search")
+    assert bag(stored.read()) == bag(catalog)
+
+
 def test_every_text_survives_and_staged_copies_do_no_harm(spark, database, catalog):
     wine = load_table(database, "wine", catalog)
     texts = {2: None, 3: "", 4: "trailing  ", 5: "é한😀\x00'", 7: "x" * 100_000}

@@ -70,6 +70,19 @@ def test_keys_are_right_after_every_batch_across_a_full_copy(spark, folder, monk
     assert [version.has("full") for version in versions] == [False, True, False]
 
 
+def test_a_running_job_takes_a_backlog_in_small_batches(folder, catalog):
+    landing, job = folder / "landing", KeyRebuild(folder)
+    catalog.repartition(2).write.parquet(landing.uri)
+    query = job.start(read_arrivals(landing, schemas.CATALOG, bytes_per_batch=1), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert job.store.current().number == 2
+    assert bag(job.result()) == bag(rebuild_search_keys(catalog).changes().drop("before"))
+
+
 def test_late_and_repeated_events_never_undo_later_ones(folder, catalog):
     job = FeedMerge(folder, catalog)
     first = event(1, 2, hour=1, name="first")

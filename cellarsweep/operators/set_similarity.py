@@ -1,4 +1,4 @@
-"""Exact similarity joins. Candidates come from equi-joins on signatures, never from all pairs."""
+"""An exact Jaccard similarity join. Candidates come from equi-joins, never from all pairs."""
 
 import math
 from collections.abc import Iterator
@@ -8,7 +8,7 @@ from itertools import combinations, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarsweep.functions.columns import ColumnOrName, as_column, constant, jaccard
+from cellarsweep.functions.columns import constant, jaccard
 from cellarsweep.operators.joins import join_both_ends, spread_join
 from cellarsweep.operators.reshape import before_fan_out
 from cellarsweep.workspace import materialize
@@ -17,70 +17,6 @@ from cellarsweep.workspace import materialize
 SUBSETS_PER_SET = 128
 
 
-def one_edit_signatures(text: ColumnOrName) -> Column:
-    """128-bit signatures, one of which two texts share just if they are at most one edit apart.
-
-    A signature stands for the text with a hole in it, in place of one character or between two.
-    All texts with the same signature are within one edit of each other, so none need comparing.
-    """
-    text = as_column(text)
-
-    def holes(width: int) -> Column:
-        def signature(start: Column) -> Column:
-            before, after = F.left(text, start), F.substr(text, start + width + 1)
-            return F.struct(
-                F.xxhash64(start, before, after).alias("upper"),
-                F.xxhash64(after, start, before).alias("lower"),
-            )
-
-        last_start = F.greatest(F.length(text) - width, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last_start), signature)
-
-    return F.concat(holes(0), holes(1))
-
-
-def within_edit_distance(
-    texts: DataFrame, text: str, targets: DataFrame, target: str, max_edits: int
-) -> DataFrame:
-    """Distinct pairs of a row of each table whose texts are at most ``max_edits`` apart.
-
-    Adds ``distance``. A target is cut into ``max_edits + 1`` segments. The edits leave one of them
-    intact and close to its place, so a text looks up only those substrings of its own (Li et al.,
-    "Pass-Join", 2011).
-    """
-    segments = max_edits + 1
-
-    def segment(of: str, shift: Column | int = 0) -> Column:
-        start, end = (F.floor((F.col("_part") + n) * F.col("_length") / segments) for n in (0, 1))
-        return F.when(start + shift >= 0, F.substr(F.col(of), start + shift + 1, end - start))
-
-    # Some intact segment has no more edits before it, and after it, than it has segments there.
-    lookups = [
-        {"_part": part, "_shift": shift, "_surplus": surplus}
-        for part in range(segments)
-        for shift in range(-part, part + 1)
-        for surplus in range(shift - (max_edits - part), shift + (max_edits - part) + 1)
-    ]
-    lookup_list = constant(lookups, "array<struct<_part: int, _shift: int, _surplus: int>>")
-    probes = (
-        texts.select("*", F.inline(lookup_list))
-        .withColumn("_length", F.length(text) - F.col("_surplus"))
-        .withColumn("_segment", segment(text, F.col("_shift")))
-    )
-    index = (
-        targets.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
-        .withColumn("_length", F.length(target))
-        .withColumn("_segment", segment(target))
-    )
-    distance = F.levenshtein(text, target, max_edits).alias("distance")
-    return (
-        spread_join(probes, index, ["_length", "_part", "_segment"], spread_by=text)
-        .select(*texts.columns, *targets.columns, distance)
-        .filter(F.col("distance") >= 0)
-        .distinct()
-    )
-
-
 def similar_sets(sets: DataFrame, key: str, elements: str, threshold: float) -> DataFrame:
     """All pairs ``left_id < right_id`` whose Jaccard ``similarity`` reaches ``threshold``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.columns import commonest
 from cellarsweep.functions.text import fold_or_null, is_blank, loose, tidy, words
 from cellarsweep.operators.selection import filter_complete_keys
-from cellarsweep.operators.similarity import similar_sets
+from cellarsweep.operators.set_similarity import similar_sets
 from cellarsweep.plans import wine
 
 

@@ -8,9 +8,9 @@ from cellarsweep.functions.tags import lowered
 from cellarsweep.functions.text import fold, is_blank
 from cellarsweep.operators.components import link_to_first, with_clusters
 from cellarsweep.operators.duplicates import flag_duplicate_values, flag_duplicates
+from cellarsweep.operators.edit_distance import one_edit_signatures
 from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import before_fan_out, unnest, unnest_numbered
-from cellarsweep.operators.similarity import one_edit_signatures
 from cellarsweep.operators.vocabulary import Vocabulary
 from cellarsweep.plans import wine
 from cellarsweep.workspace import materialize, materialize_measured

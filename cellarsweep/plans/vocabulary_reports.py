@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.tags import is_stop_tag, label_of, tag_set
 from cellarsweep.functions.text import is_blank
 from cellarsweep.operators.chains import chain_ends
+from cellarsweep.operators.edit_distance import within_edit_distance
 from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import unnest
-from cellarsweep.operators.similarity import within_edit_distance
 from cellarsweep.operators.vocabulary import (
     InlineVocabulary,
     TableVocabulary,

@@ -16,6 +16,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+def utc(moment: str) -> str:
+    """An instant as its time in UTC, whatever time zone the connection has."""
+    return f"make_timestamp(epoch_us({moment}))"
+
+
 def tidy(text: str) -> str:
     return f"trim(regexp_replace({text}, '{SPACE}+', ' ', 'g'), ' ')"
 
@@ -136,7 +141,7 @@ def derived(table: str, key: str = "id") -> str:
 def cleaned(table: str) -> str:
     """The catalog's columns after both backfills and the duplicate repair."""
     return f"""
-        SELECT id, winery_name, name, ws_name, ws_url, deleted_at,
+        SELECT id, winery_name, name, ws_name, ws_url, {utc("deleted_at")} AS deleted_at,
                CASE WHEN id <= 0 THEN text_search
                     WHEN count(winery_name || ws_name || ws_url) OVER same_group > 1 THEN composed
                     ELSE coalesce(text_search, preferred, composed) END AS text_search,

@@ -9,10 +9,11 @@ from cellarsweep.queries.shared_sql import (
     keyed,
     labelled_tags,
     merged_tags,
+    utc,
     with_lists,
 )
 
-READ_TABLE = "SELECT * FROM wine"
+READ_TABLE = f"SELECT * REPLACE ({utc('deleted_at')} AS deleted_at) FROM wine"
 
 PROJECT_INPUTS = "SELECT id, winery_name, name, ws_name FROM wine"
 

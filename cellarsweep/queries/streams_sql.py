@@ -9,6 +9,7 @@ from cellarsweep.queries.shared_sql import (
     derived,
     filled,
     source_tags,
+    utc,
 )
 
 STREAM_BACKFILL = f"""
@@ -21,7 +22,7 @@ UNION ALL SELECT id, text_search, pairing FROM wine WHERE id <= 0
 STREAM_REBUILD_SEARCH_KEYS = f"SELECT id, source, after FROM {REBUILT}"
 
 STREAM_MERGE_FEED = f"""
-SELECT id, event_id, deleted_at,
+SELECT id, event_id, {utc("deleted_at")} AS deleted_at,
        CASE WHEN event_id IS NULL THEN text_search ELSE coalesce(preferred, composed) END
            AS text_search,
        CASE WHEN event_id IS NULL THEN pairing ELSE tags_json END AS pairing
@@ -42,7 +43,7 @@ WHERE {filled("ws_name")} IS NOT NULL
 """
 
 STREAM_DAILY_QUALITY = f"""
-SELECT make_timestamp(epoch_us(changed_at))::DATE AS change_date, count(*) AS events,
+SELECT {utc("changed_at")}::DATE AS change_date, count(*) AS events,
        count(*) FILTER (epoch_us(received_at) - epoch_us(changed_at) > 3600000000) AS late_events,
        count(*) FILTER (preferred IS NULL) AS blank_ws_names,
        count(*) FILTER (preferred IS NULL AND composed IS NULL) AS keyless,
@@ -51,8 +52,8 @@ FROM {derived(EVENTS, "event_id")} GROUP BY change_date
 """
 
 STREAM_UNMAPPED_TAGS = f"""
-SELECT lower(tag) AS tag, count(DISTINCT event_id) AS events, min(changed_at) AS first_seen,
-       max(changed_at) AS last_seen
+SELECT lower(tag) AS tag, count(DISTINCT event_id) AS events,
+       min({utc("changed_at")}) AS first_seen, max({utc("changed_at")}) AS last_seen
 FROM {EVENTS} JOIN {source_tags(EVENTS, "event_id")} USING (event_id)
 WHERE lower(tag) NOT IN {KNOWN_TAGS} GROUP BY lower(tag)
 """

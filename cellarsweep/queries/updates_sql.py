@@ -10,6 +10,7 @@ from cellarsweep.queries.shared_sql import (
     filled,
     keyed,
     named,
+    utc,
 )
 
 MERGE_FEED = f"""
@@ -23,7 +24,7 @@ WITH compared AS (
            (now.ws_url, now.deleted_at)
                IS NOT DISTINCT FROM (was.ws_url, was.deleted_at) AS same_rest
     FROM {CURRENT_ROWS} now LEFT JOIN wine was ON now.id = was.id)
-SELECT id, winery_name, name, ws_name, ws_url, deleted_at,
+SELECT id, winery_name, name, ws_name, ws_url, {utc("deleted_at")} AS deleted_at,
        CASE WHEN same_names THEN text_search END AS text_search, vv_parings, ws_paring,
        CASE WHEN same_tags THEN pairing END AS pairing,
        CASE WHEN is_new THEN 'inserted'
@@ -46,7 +47,8 @@ WHERE now.id > 0 AND (was.id IS NULL OR was.after IS DISTINCT FROM now.after)
 
 SEARCH_KEY_HISTORY = f"""
 WITH marked AS (
-    SELECT id, changed_at, event_id, coalesce(preferred, composed) AS search_key,
+    SELECT id, {utc("changed_at")} AS changed_at, event_id,
+           coalesce(preferred, composed) AS search_key,
            row_number() OVER in_order = 1
                OR lag(search_key) OVER in_order IS DISTINCT FROM search_key AS opens
     FROM {named(EVENTS)} WINDOW in_order AS (PARTITION BY id ORDER BY changed_at, event_id)),

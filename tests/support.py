@@ -54,6 +54,8 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 def _comparable(value):
     if isinstance(value, list):
         return tuple(value)
+    if isinstance(value, datetime) and value.tzinfo:
+        return value.astimezone(UTC).replace(tzinfo=None)
     return round(value, 9) if isinstance(value, float) else value
 
 
@@ -90,6 +92,8 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).to_arrow_table()
     assert result.column_names == expected.column_names
+    for ours, theirs in zip(result.schema.types, expected.schema.types):
+        assert ours.id == theirs.id
     assert bag(result) == bag(expected)
 
 

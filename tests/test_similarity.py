@@ -6,7 +6,8 @@ from itertools import combinations, product
 import pytest
 
 from cellarsweep.operators import containment
-from cellarsweep.operators.similarity import one_edit_signatures, similar_sets, within_edit_distance
+from cellarsweep.operators.edit_distance import one_edit_signatures, within_edit_distance
+from cellarsweep.operators.set_similarity import similar_sets
 from tests.brute_force import edit_distance
 from tests.support import bag, evaluate, table
 

@@ -3,7 +3,6 @@
 import logging
 import time
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from cellarsweep.operators.changes import Rules, preview_changes
 from cellarsweep.operators.reshape import union_all
 from cellarsweep.operators.revision import Revision, Totals
+from cellarsweep.operators.selection import filter_id_range, first_matches
 from cellarsweep.plans.food_tags import backfill_tags
 from cellarsweep.plans.search_keys import (
     backfill_search_keys,
@@ -45,12 +45,11 @@ def run_job(
 
     ``limit`` keeps the lowest accepted ids. Left out, it is 1 in a test and unlimited in a run.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {', '.join(MODES)}, but is {mode!r}")
+    limit = _limit_for(mode, limit)
     started = time.monotonic()
     revision = job(catalog.read()).rejecting(rules or {})
     if mode == "test":
-        return Outcome(preview_changes(revision.changes(), 1 if limit is None else limit), None)
+        return Outcome(preview_changes(revision.changes(), limit), None)
     revision = revision.limited(limit)
     totals = catalog.save(revision)
     log.info("saved %s in %.1f s: %s", revision.target, time.monotonic() - started, totals)
@@ -71,10 +70,26 @@ def run_key_job(
     rules: Rules | None = None,
 ) -> Outcome:
     """The key rebuild if ``all_rows``, else the duplicate repair, which alone heeds the counts."""
-    repair = partial(repair_duplicate_keys, min_count=min_count, max_count=max_count)
-    job = rebuild_search_keys if all_rows else repair
-    in_range = partial(job, start_id=start_id, end_id=end_id, null_as=null_as)
-    return run_job(catalog, in_range, mode, limit, rules)
+    limit = _limit_for(mode, limit)
+
+    def job(rows: DataFrame) -> Revision:
+        if not all_rows:
+            return repair_duplicate_keys(rows, min_count, max_count, start_id, end_id, null_as)
+        last_id = end_id
+        if limit and not rules:
+            # Every row counts towards the limit, so the scan can end early instead of being joined.
+            first_rows = first_matches(filter_id_range(rows, "id", start_id, end_id), "id", limit)
+            last_id = first_rows.agg(F.coalesce(F.max("id"), F.lit(end_id))).first()[0]
+        return rebuild_search_keys(rows, start_id, last_id, null_as)
+
+    return run_job(catalog, job, mode, limit, rules)
+
+
+def _limit_for(mode: str | None, limit: int | None) -> int | None:
+    """Check the mode, and fill in its default limit."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}, but is {mode!r}")
+    return 1 if mode == "test" and limit is None else limit
 
 
 def backfilled(catalog: DataFrame) -> DataFrame:

@@ -38,6 +38,21 @@ def test_a_dry_run_shows_one_row_and_writes_nothing(stored):
     assert not stored.store.root.exists()
 
 
+@pytest.mark.parametrize(
+    "options, expected",
+    [
+        ({"limit": 2}, {1: "Alder Brut NV", 2: "Birch Reserve 2018"}),
+        ({"limit": 2, "rules": {"long": longer_than(13)}}, {1: "Alder Brut NV", 4: "Cedar Rouge"}),
+        ({"limit": 5, "start_id": 13}, {14: "Fir White"}),
+        ({"limit": 5, "start_id": 3, "end_id": 3}, {}),
+        ({"limit": 0}, {}),
+    ],
+)
+def test_a_limited_rebuild_still_sees_duplicates_beyond_its_rows(stored, options, expected):
+    outcome = runs.run_key_job(stored, "test", all_rows=True, **options)
+    assert by_key(outcome.changes, "id", "after") == expected
+
+
 @pytest.mark.parametrize("mode", [None, "", "RUN"])
 def test_a_bad_mode_is_refused_before_the_catalog_is_read(mode):
     with pytest.raises(ValueError, match="mode must be"):

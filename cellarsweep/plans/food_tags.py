@@ -22,9 +22,9 @@ def backfill_tags(
 ) -> Revision:
     """Give rows without a tag list the merge of both sources. A row without tags stays null."""
     return Revision.of(
-        wine.with_tags(catalog, vocabulary),
+        wine.with_tags(catalog, vocabulary, output="_tags"),
         "pairing",
-        to_json_list("tags"),
+        to_json_list("_tags"),
         columns=catalog.columns,
         start_id=start_id,
         end_id=end_id,
@@ -35,11 +35,11 @@ def backfill_tags(
 def rebuild_tags(
     catalog: DataFrame, vocabulary: Vocabulary, start_id: int | None = 0, end_id: int | None = None
 ) -> Revision:
-    """Make every tag list afresh, as after a vocabulary edit. The revision carries ``tags``."""
+    """Make every tag list afresh, as after a vocabulary edit. The revision carries ``_tags``."""
     return Revision.of(
-        wine.with_tags(catalog, vocabulary),
+        wine.with_tags(catalog, vocabulary, output="_tags"),
         "pairing",
-        to_json_list("tags"),
+        to_json_list("_tags"),
         columns=catalog.columns,
         start_id=start_id,
         end_id=end_id,

@@ -33,15 +33,16 @@ def rebuild_search_keys(
 
     Names are compared exactly, unless ``compare_as`` is a text rule such as ``fold`` or ``loose``.
     """
+    compared = catalog.withColumn("_compared", compare_as("ws_name"))
     return Revision.of(
-        flag_duplicate_values(catalog.withColumn("_compared", compare_as("ws_name")), "_compared"),
+        flag_duplicate_values(compared, "_compared", output="_shared"),
         "text_search",
-        unique_or("ws_name", "is_dup", wine.composed_name(null_as)),
+        unique_or("ws_name", "_shared", wine.composed_name(null_as)),
         columns=catalog.columns,
         start_id=start_id,
         end_id=end_id,
-        source=key_source("ws_name", "is_dup"),
-        first_duplicate=F.col("is_dup_first"),
+        source=key_source("ws_name", "_shared"),
+        first_duplicate=F.col("_shared_first"),
     )
 
 
@@ -59,8 +60,8 @@ def repair_duplicate_keys(
     also carries ``group_size``. Without, the sizes need not travel to the rows.
     """
     if min_count is None and max_count is None:
-        rows = flag_duplicates(catalog, wine.GROUP_KEY)
-        is_member, is_first = F.col("is_dup"), F.col("is_dup_first")
+        rows = flag_duplicates(catalog, wine.GROUP_KEY, output="_member")
+        is_member, is_first = F.col("_member"), F.col("_member_first")
     else:
         rows = with_group_size(catalog, wine.GROUP_KEY)
         is_member = in_size_band("group_size", min_count, max_count)
@@ -99,9 +100,9 @@ def backfill_search_keys_by_range(
 
     Where ranges overlap, a row belongs to the one that starts lowest.
     """
-    covered = with_covering_ranges(catalog, worker_ranges, "worker_name")
+    covered = with_covering_ranges(catalog, worker_ranges, "worker_name", output="_covering")
     return Revision.of(
-        covered.withColumn("worker_name", F.get("covering", 0)),
+        covered.select("*", F.get("_covering", 0).alias("worker_name")),
         "text_search",
         wine.first_choice_key(null_as),
         columns=catalog.columns,

@@ -91,7 +91,7 @@ def with_tags(
 def with_derived_columns(rows: DataFrame) -> DataFrame:
     """Make ``text_search`` and ``pairing`` afresh from each row's own source columns."""
     keyed = rows.withColumn("text_search", first_choice_key())
-    return tags_to_json(with_tags(keyed), "tags", output="pairing").drop("tags")
+    return tags_to_json(with_tags(keyed, output="pairing"), "pairing", output="pairing")
 
 
 IDENTITY_RULES = ("composed_name", "ws_url", "ws_name")

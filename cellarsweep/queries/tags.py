@@ -41,7 +41,7 @@ def rebuild_tags_with_vocabulary(spark: SparkSession, data_dir: str) -> DataFram
     catalog = open_catalog(spark, data_dir, "rebuilt-tags")
     revision = food_tags.rebuild_tags(catalog.read(), Tables(spark, data_dir).vocabulary())
     catalog.save(revision)
-    return revision.changes("tags").select("id", "tags", "after")
+    return revision.changes(F.col("_tags").alias("tags")).select("id", "tags", "after")
 
 
 def publish_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A database table that Spark reads in parallel and updates in one transaction."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -106,12 +107,14 @@ class JdbcTable:
 
     def read_id_ranges(self, ranges: Sequence[IdRange]) -> DataFrame:
         """Scan disjoint id ranges, given in ascending order, with one task for each."""
-        if not ranges:
-            raise ValueError("give at least one id range")
-        for (_, end_id), (start_id, _) in pairwise(ranges):
-            if end_id is None or start_id is None or start_id < end_id:
-                raise ValueError("id ranges must ascend without overlap, or rows are read twice")
-        return self.database.read(self.name, [self._predicate(*bounds) for bounds in ranges])
+        bounds = [
+            open_end if bound is None else bound
+            for span in ranges
+            for bound, open_end in zip(span, (-math.inf, math.inf))
+        ]
+        if not bounds or bounds != sorted(bounds):
+            raise ValueError("give one or more id ranges that ascend without overlap")
+        return self.database.read(self.name, [self._predicate(*span) for span in ranges])
 
     def balanced_ranges(self) -> list[IdRange]:
         """Ranges that cover every id and are cut at quantiles, since ids may have huge gaps."""
@@ -133,7 +136,7 @@ class JdbcTable:
         """
         database, dialect = self.database, self.database.dialect
         staging = f"staged_changes_{uuid.uuid4().hex[:12]}"
-        staged = changes.select(key, F.when(F.isnotnull("after"), F.col("after")).alias("after"))
+        staged = changes.select(key, "after")
         key, target, after = map(dialect.quoted, (key, target, "after"))
 
         database.append(staging, staged.limit(0))

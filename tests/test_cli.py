@@ -21,7 +21,7 @@ def run(spark, monkeypatch, capsys):
 
 @pytest.fixture
 def places(catalog, folder, store):
-    extra = {"ws_paring": F.lit("Pasta"), "price": F.lit(12)}
+    extra = {"ws_paring": F.lit("Pasta"), "tags": F.lit("on sale"), "is_dup": F.lit("unchecked")}
     catalog.withColumns(extra).write.parquet((folder / "wine").uri)
     return f"--catalog {(folder / 'wine').uri} --store {store.root.uri}"
 
@@ -38,7 +38,7 @@ def test_runs_build_on_each_other_and_keep_other_columns(run, places, store):
     assert [(each["updated"], each["failed"]) for each in totals] == [(3, 0), (5, 4), (4, 0)]
     row = store.read("catalog").filter("id = 4").first()
     assert (row.text_search, row.pairing) == ("Cedar Rouge", '["Tomato-based Dishes"]')
-    assert row.price == 12
+    assert (row.tags, row.is_dup) == ("on sale", "unchecked")
 
 
 def test_a_database_is_updated_in_place(spark, run, catalog, store):

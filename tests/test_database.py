@@ -74,7 +74,7 @@ def test_id_ranges_are_read_by_one_task_each(database, catalog):
     rows = wine.read_id_ranges([(0, 2), (2, 3), (12, None)])
     assert ids(rows) == [1, 2, 3, 13, 14]
     assert rows.rdd.getNumPartitions() == 3
-    for ranges in ([], [(0, 5), (4, 9)], [(0, None), (20, 30)]):
+    for ranges in ([], [(0, 5), (4, 9)], [(0, None), (20, 30)], [(0, 9), (9, 2), (2, 5)]):
         with pytest.raises(ValueError):
             wine.read_id_ranges(ranges)
 

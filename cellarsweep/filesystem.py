@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def full_uri(self) -> str:
+        """The address with its scheme and absolute path, for readers other than Spark's."""
+        return self._file_system().makeQualified(self._path()).toString()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 
@@ -37,10 +41,10 @@ class Location:
     def make_folder(self) -> None:
         self._file_system().mkdirs(self._path())
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a small file; fails if there is one already."""
         with closing(self._file_system().create(self._path(), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def read_text(self) -> str:
         """The content of a small file."""

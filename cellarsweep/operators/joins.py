@@ -26,13 +26,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame) -> DataFrame:
     """Hash and slice count of the commonest keys: two numbers each, for a bounded list."""
     slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
     return (
-        rows.groupBy(F.xxhash64(*on).alias("_hash"))
-        .count()
-        .filter(F.col("count") > ROWS_PER_SLICE)
+        counts.filter(F.col("count") > ROWS_PER_SLICE)
         .orderBy(F.desc("count"), "_hash")
         .limit(MAX_HOT_KEYS)
         .select("_hash", slices.alias("_slices"))
@@ -47,14 +45,16 @@ def spread_join(
     *,
     spread_by: str,
     like: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)``, with each hot key of ``rows`` shared out among many tasks.
 
     The rows of a hot key are dealt into slices by the column ``spread_by``, which should vary
     within a key, and the key's rows in ``table`` are repeated for each slice. Other keys are not
     repeated. Finding the hot keys costs one more pass over the key columns of ``rows``, or of
-    ``like``, a table that is cheaper to read and has the same hot keys. None of this is needed, or
-    done, if ``table`` is small enough to be broadcast.
+    ``like``, a table that is cheaper to read and has the same hot keys. That pass is saved if
+    the column ``counted_in`` of ``table`` already tells how many rows each key has. None of this is
+    needed, or done, if ``table`` is small enough to be broadcast.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a {how} join would return the repeated rows of the table")
@@ -63,7 +63,13 @@ def spread_join(
     if fits_broadcast(table):
         return rows.join(table, list(on), how)
 
-    hot = F.broadcast(_hot_keys(rows if like is None else like, on))
+    key_hash = F.xxhash64(*on).alias("_hash")
+    if counted_in:
+        counts = table.filter(F.col(counted_in) > ROWS_PER_SLICE).groupBy(key_hash)
+        counts = counts.agg(F.max(counted_in).alias("count"))
+    else:
+        counts = (rows if like is None else like).groupBy(key_hash).count()
+    hot = F.broadcast(_hot_keys(counts))
     is_hot = F.xxhash64(*on) == F.col("_hash")
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, is_hot, "left").select(

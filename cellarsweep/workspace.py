@@ -4,14 +4,22 @@ Jobs cut their lineage by writing Parquet under ``spark.checkpoint.dir``. Unlike
 a table outlives any executor, and Spark knows its true size when it plans the next join.
 """
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cellarsweep.filesystem import Location
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_temporary_folders: ContextVar[list["ScratchFolder"] | None] = ContextVar("folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The session's checkpoint folder. Only a single machine may fall back to a temporary one."""
@@ -19,7 +27,7 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cellarsweep-"))
     return Location(spark, context.getCheckpointDir())
@@ -30,11 +38,43 @@ class ScratchFolder(Location):
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").uri)
+        if (folders := _temporary_folders.get()) is not None:
+            folders.append(self)
 
     def remove(self) -> None:
         self._file_system().delete(self._path(), True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that were made inside it.
+
+    Whatever is needed afterwards must be written to a folder that was named before the block.
+    """
+    folders: list[ScratchFolder] = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+
+    A job whose steps all store their result then needs local disk for its largest step only.
+    """
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     """Write ``rows`` to a folder that does not exist yet, and return a scan of it."""
     rows.write.parquet(folder.uri)

@@ -1,12 +1,15 @@
 """The corpus operators with production settings, as functions of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsweep.filesystem import Location
 from cellarsweep.llm.columns import text_or_empty, word_count
+from cellarsweep.llm.jaccard_join import Similarity, similar_documents
 from cellarsweep.llm.mixing import Recipe, allocate_copies, repeating_weights
 from cellarsweep.llm.packing import Limits, pack_examples
+from cellarsweep.llm.pii import CERTAIN_KINDS, find_personal_data, fit_span_model
+from cellarsweep.llm.quality_grades import fit_grader, grade_documents
 from cellarsweep.llm.quality_rules import screen_documents
 from cellarsweep.llm.sharding import assign_shards, shard_of
 from cellarsweep.llm.token_counts import count_tokens
@@ -20,12 +23,20 @@ SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 SEQUENCE = Limits(tokens=2048, segments=128, loss_tokens=2048)
 SHARDS = 8
 LONG_DOCUMENT_TOKENS = 1024
+JUNK, TOXIC, CLEAN = range(3)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet((Location(spark, data_dir) / f"{table}.parquet").uri)
 
 
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels as three grades: junk, well written but toxic, and clean."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    grade = F.when(quality == 0, JUNK).when(toxic == 1, TOXIC).when(quality == 1, CLEAN)
+    return read_input(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of plain documents in sequences of 2,048 tokens, with their ids and a checksum."""
     pieces = pack_examples(docs, tokenizer_file(TOKENIZER), SEQUENCE, end_id=1, max_padding=8)
@@ -90,6 +101,38 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a checksum of the certain ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(entries, ",")
+
+    docs = read_input(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of being clean, and whether that keeps it."""
+    docs = read_input(spark, data_dir, "documents")
+    graded = grade_documents(docs, fit_grader(docs, read_ratings(spark, data_dir)), CLEAN)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at 85% of its four-word shingles."""
+    docs = read_input(spark, data_dir, "documents")
+    return similar_documents(docs, Similarity(words=4, at_least=0.85))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest integer inner product."""
     embeddings = read_input(spark, data_dir, "embeddings")

@@ -67,6 +67,12 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which is several times slower on hashes."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries end to end, and their offsets, without a copy."""
     strings = strings.cast(pa.large_binary())

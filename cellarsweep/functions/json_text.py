@@ -4,8 +4,11 @@ Spark's own reader forgives much: it turns numbers into strings and ignores what
 first value. Imports and audits have to notice exactly these things.
 """
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ _STRING_ARRAY = rf"\A{_GAP}\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}{_STRING}{_GAP})*
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_digest_of_the_preceding_item"
 
+# Spark's parser gives up beyond 1,000 digits or levels, so it only gets texts this short.
+LONGEST_FOR_SPARK = 1_000
+
 
 def to_json_list(tags: ColumnOrName) -> Column:
     """The stored form of a tag list: a JSON array with ``", "`` between items, null if empty."""
@@ -37,7 +43,7 @@ def from_json_list(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(_STRING_ARRAY), F.from_json(text, "array<string>"))
 
 
-def is_json_object(text: ColumnOrName) -> Column:
+def _is_json_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one valid JSON object; never null.
 
     The text is parsed as the first item of an array whose second item holds the text's own digest.
@@ -56,7 +62,15 @@ def string_fields(text: ColumnOrName, fields: Sequence[str]) -> Column:
     """A struct of the named top-level fields, or null unless ``text`` is exactly one JSON object.
 
     Its last field, ``has_other_types``, says whether any of them is neither a string nor null.
+    No length, depth or size of number makes valid JSON fail.
     """
+    text = as_column(text)
+    is_long = F.length(text) > LONGEST_FOR_SPARK
+    by_python = _fields_of_long_text(F.when(is_long, text), fields)
+    return F.when(is_long, by_python).otherwise(_fields_of_short_text(text, fields))
+
+
+def _fields_of_short_text(text: Column, fields: Sequence[str]) -> Column:
     # Spark returns other types as their JSON text, so true strings, keys included, get a mark.
     marked = F.regexp_replace(text, rf'"({_STRING_CONTENT})"', '"_$1"')
     schema = ", ".join(f"`_{name}` STRING" for name in fields)
@@ -69,4 +83,43 @@ def string_fields(text: ColumnOrName, fields: Sequence[str]) -> Column:
             F.array_contains(F.array(*other_types), True).alias("has_other_types"),
         )
 
-    return F.when(is_json_object(text), let(F.from_json(marked, schema), unmarked))
+    return F.when(_is_json_object(text), let(F.from_json(marked, schema), unmarked))
+
+
+def _fields_of_long_text(text: Column, fields: Sequence[str]) -> Column:
+    # Nested functions are shipped by value, so executors do not need this package installed.
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def parse_flat(pieces: list[str]) -> object:
+        return json.loads("".join(pieces), parse_int=len, parse_float=len, parse_constant=refuse)
+
+    def parse(document: str) -> object:
+        """Each inner array or object is checked when it closes and then emptied, so none nests."""
+        levels = [[]]
+        for piece in re.findall(r'"(?:[^"\\]++|\\.?)*+"?|[][{}]|[^][{}"]+', document, re.DOTALL):
+            if piece in ("[", "{"):
+                levels.append([])
+            levels[-1].append(piece)
+            if piece in ("]", "}") and len(levels) > 2:
+                parse_flat(levels.pop())
+                levels[-1].append("[]")
+        return parse_flat(levels[0] + levels[1]) if len(levels) == 2 else None
+
+    def fields_of(document: str | None) -> dict | None:
+        try:
+            parsed = parse(document or "")
+        except ValueError:
+            return None
+        if not isinstance(parsed, dict):
+            return None
+        given = {name: parsed[name] for name in fields if parsed.get(name) is not None}
+        texts = {k: v.encode(errors="replace") for k, v in given.items() if isinstance(v, str)}
+        return {**texts, "has_other_types": len(texts) < len(given)}
+
+    def parse_all(documents: pa.Array) -> pa.Array:
+        columns = [*((name, pa.string()) for name in fields), ("has_other_types", pa.bool_())]
+        return pa.array(map(fields_of, documents.to_pylist()), pa.struct(columns))
+
+    schema = "".join(f"`{name}` STRING, " for name in fields) + "has_other_types BOOLEAN"
+    return F.arrow_udf(parse_all, schema)(text)

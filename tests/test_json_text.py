@@ -3,6 +3,9 @@
 import json
 import random
 
+import pytest
+
+from cellarsweep.functions import json_text
 from cellarsweep.functions.json_text import from_json_list, to_json_list
 from cellarsweep.plans.imports import FIELDS, import_lines, parse_lines
 from cellarsweep.sources import schemas
@@ -50,7 +53,9 @@ def test_only_arrays_of_strings_are_read(spark):
     assert evaluate(spark, from_json_list, texts) == [expected(text) for text in texts]
 
 
-def test_lines_are_judged_as_a_strict_parser_would(spark):
+@pytest.mark.parametrize("longest_for_spark", [0, 1000])
+def test_lines_are_judged_as_a_strict_parser_would(spark, monkeypatch, longest_for_spark):
+    monkeypatch.setattr(json_text, "LONGEST_FOR_SPARK", longest_for_spark)
     objects = [
         '{"name": "a", "ws_name": null}',
         '{"name": 1, "name": "b"}',
@@ -79,6 +84,23 @@ def test_lines_are_judged_as_a_strict_parser_would(spark):
     assert dict(judged.collect()) == {text: expected(text) for text in payloads}
 
 
+def test_no_size_or_depth_changes_a_status(spark):
+    digits, nested = "9" * 5_000, "[" * 100_000 + "]" * 100_000
+    expected = {
+        f'{{"name": "a", "x": {digits[:1001]}}}': "ok",
+        f'{{"name": "a", "x": {digits}.{digits}}}': "ok",
+        f'{{"name": "a", "x": {nested}}}': "ok",
+        f'{{"name": "a", "{"k" * 50_000}": 1}}': "ok",
+        f'{{"name": "\\ud800", "x": {digits}}}': "ok",
+        f'{{"name": {digits}}}': "bad_type",
+        f'{{"name": {nested}}}': "bad_type",
+        f'{{"name": "a", "x": [{nested}}}': "malformed",
+        f'{{"name": "a", "x": 0{digits}}}': "malformed",
+    }
+    lines = table(spark, schemas.IMPORT_LINES, [(n, "f", text) for n, text in enumerate(expected)])
+    assert by_key(parse_lines(lines), "line_id", "status") == dict(enumerate(expected.values()))
+
+
 def test_importing_again_adds_no_second_copy(spark, store):
     good = '{"winery_name": "Alder", "name": "Brut", "ws_paring": "Pasta"}'
     lines = table(spark, schemas.IMPORT_LINES, [(1, "f", good), (2, "f", "{")])

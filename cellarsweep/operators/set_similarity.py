@@ -11,36 +11,59 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.columns import constant, jaccard
 from cellarsweep.operators.joins import join_both_ends, spread_join
 from cellarsweep.operators.reshape import before_fan_out
-from cellarsweep.workspace import materialize
+from cellarsweep.workspace import materialize, materialize_measured
 
-# A set with more subsets to sign than this is matched by its rarest elements instead.
+# A set with more subsets to sign than this is large.
 SUBSETS_PER_SET = 128
+# A large set whose rarest elements average more holders than this is matched by its parts.
+HOLDERS_PER_RARE_ELEMENT = 8
+
+_HASH_BITS = 63
 
 
 def similar_sets(sets: DataFrame, key: str, elements: str, threshold: float) -> DataFrame:
     """All pairs ``left_id < right_id`` whose Jaccard ``similarity`` reaches ``threshold``.
 
-    ``elements`` is a sorted array without repeats, and ``key`` is unique. No pair is missed: two
-    small sets meet at the subset they share, and a large set meets others at a rare element.
+    ``elements`` is a sorted array without repeats, and ``key`` is unique. No pair is missed.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and not above 1, but is {threshold}")
-    ratio = Fraction(threshold).limit_denominator(10**6)
     sets = materialize(before_fan_out(sets.select(key, elements).toDF("id", "elements"), "id"))
-    sets = sets.withColumn("size", F.size("elements")).filter(F.col("size") > 0)
+    pairs = materialize(candidate_pairs(sets, threshold).distinct())
+    return (
+        join_both_ends(pairs, sets, "elements")
+        .select("left_id", "right_id", jaccard("left", "right").alias("similarity"))
+        .filter(F.col("similarity") >= threshold)
+    )
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``left_id < right_id``, with repeats, that include all similar ``id, elements``.
 
+    Two small sets meet at the subset they share. A large set meets others at a rare element or, if
+    it has too few of those, at a subset of one of its parts.
+    """
+    ratio = Fraction(threshold).limit_denominator(10**6)
     small = _largest_small_set(ratio)
-    candidates = _meet_at_subsets(sets, ratio, small).union(_meet_at_rarest(sets, ratio, small))
-    pairs = materialize(
+    hashes = F.transform("elements", lambda x: F.shiftrightunsigned(F.xxhash64(x), 64 - _HASH_BITS))
+    sets = sets.withColumns({"size": F.size("elements"), "hashes": hashes})
+    signed = _subsets(sets.filter(F.col("size").between(1, small)), ratio, small)
+    own, partner = F.col("own"), F.col("partner")
+    candidates = _meet(signed.filter(own >= partner), signed.filter(own <= partner))
+
+    near_large = sets.filter(F.col("size") >= math.ceil(ratio * (small + 1)))
+    prefixes = _prefixes(near_large, ratio, small)
+    prefixes, any_crowded = materialize_measured(prefixes, F.max("crowded"))
+    candidates = candidates.union(_meet_at_rarest(prefixes, ratio, small))
+    if any_crowded:
+        parts = materialize(before_fan_out(_parts(near_large, ratio, small), "id"))
+        crowded = parts.join(prefixes.filter("crowded"), "id", "left_semi")
+        sides = (_subsets(side, ratio, small) for side in (crowded, parts))
+        candidates = candidates.union(_meet(*sides))
+    return (
         candidates.filter(F.col("id") != F.col("other"))
         .select(F.least("id", "other"), F.greatest("id", "other"))
         .toDF("left_id", "right_id")
-        .distinct()
-    )
-    return (
-        join_both_ends(pairs, sets, "elements")
-        .select("left_id", "right_id", jaccard("left", "right").alias("similarity"))
-        .filter(F.col("similarity") >= threshold)
     )
 
 
@@ -64,66 +87,95 @@ def _meetings(size: int, ratio: Fraction) -> Iterator[dict]:
                 yield {"places": places, "own": own, "partner": partner}
 
 
-def _meet_at_subsets(sets: DataFrame, ratio: Fraction, small: int) -> DataFrame:
-    """Candidates ``id, other`` among sets of up to ``small`` elements.
+def _subsets(sets: DataFrame, ratio: Fraction, small: int) -> DataFrame:
+    """The join keys of sets of up to ``small`` ``hashes``.
 
-    The join key is a subset and the number of elements each side left out to reach it. Only counts
-    that meet the threshold are offered, so the join emits similar pairs and nothing else.
+    A key is a subset and the number of elements each side left out to reach it. Only counts that
+    meet the threshold are offered, so two sets share a key just if they are similar.
     """
     by_size = constant(
         [list(_meetings(size, ratio)) for size in range(small + 1)],
         "array<array<struct<places: array<int>, own: int, partner: int>>>",
     )
-    hashes = F.transform("elements", lambda element: F.xxhash64(element))
     whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda xor, one: xor.bitwiseXOR(one))
     subset = F.aggregate("places", "whole", lambda xor, at: xor.bitwiseXOR(F.get("hashes", at)))
-    signed = (
-        sets.filter(F.col("size") <= small)
-        .withColumn("hashes", hashes)
-        .withColumn("whole", whole)
-        .select("id", "hashes", "whole", F.inline(F.get(by_size, "size")))
+    return (
+        sets.withColumn("whole", whole)
+        .select("id", "hashes", "whole", F.inline(F.get(by_size, F.size("hashes"))))
         .select("id", subset.alias("subset"), "own", "partner")
     )
-    larger = signed.filter(F.col("own") >= F.col("partner"))
-    smaller = signed.filter(F.col("own") <= F.col("partner"))
-    smaller = smaller.toDF("other", "subset", "partner", "own")
-    met = spread_join(larger, smaller, ["subset", "own", "partner"], spread_by="id")
+
+
+def _meet(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+    offered = offered.toDF("other", "subset", "partner", "own")
+    met = spread_join(seeking, offered, ["subset", "own", "partner"], spread_by="id")
     return met.select("id", "other")
 
 
-def _meet_at_rarest(sets: DataFrame, ratio: Fraction, small: int) -> DataFrame:
-    """Candidates ``id, other`` in which ``id`` has more than ``small`` elements and is the larger.
+def _parts(sets: DataFrame, ratio: Fraction, small: int) -> DataFrame:
+    """Small parts of each set, such that a similar set has a similar part.
 
-    With all elements ordered by rarity, similar sets share one among their first few (the prefix
-    filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    If two sets are similar and both are halved by a bit of their hashes, one pair of halves is
+    similar too. So halves are halved by further bits for as long as they, or a partner, could be
+    large.
     """
+    fewest = math.ceil(ratio * (small + 1))
+    # That many hashes agree down to some bit just if that many neighbours in sorted order do.
+    spans = F.col("size") - fewest + 1
+    ends = (F.slice(F.sort_array("hashes"), start, spans) for start in (1, fewest))
+    closest = F.array_min(F.zip_with(*ends, lambda low, high: low.bitwiseXOR(high)))
 
-    def reaches(part: Column, share: Fraction, whole: Column) -> Column:
-        return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+    def bits_above(bit: Column) -> Column:
+        return F.call_function("shiftright", F.col("hash"), bit)
 
-    postings = sets.filter(F.col("size") >= math.ceil(ratio * (small + 1))).select(
-        "id", "size", F.explode("elements").alias("element")
+    is_upper = bits_above(F.col("bit") - 1) % 2 == 1
+    halves = (F.collect_list(F.when(side, F.col("hash"))) for side in (is_upper, ~is_upper))
+    return (
+        sets.withColumn("bit", F.explode(F.sequence(F.length(F.bin(closest)), F.lit(_HASH_BITS))))
+        .select("id", "bit", F.explode("hashes").alias("hash"))
+        .groupBy("id", "bit", bits_above(F.col("bit")))
+        .agg(F.count("*").alias("size"), F.array(*halves).alias("halves"))
+        .filter(F.col("size") >= fewest)
+        .select("id", F.explode("halves").alias("hashes"))
+        .filter(F.size("hashes").between(1, small))
     )
-    holders = postings.groupBy("element").count()
-    ordered = (
-        spread_join(postings, holders, ["element"], spread_by="id")
+
+
+def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
+    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+
+
+def _prefixes(sets: DataFrame, ratio: Fraction, small: int) -> DataFrame:
+    """Each set's rarest elements, and whether it is large and they are ``crowded`` all the same.
+
+    With all elements ordered by rarity, similar sets share one among their first few (the prefix
+    filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    postings = sets.select("id", "size", F.explode("elements").alias("element"))
+    holders, size = postings.groupBy("element").count(), F.col("size")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "element")))
+    load = F.aggregate("prefix.count", F.lit(0).cast("long"), lambda total, one: total + one)
+    bearable = HOLDERS_PER_RARE_ELEMENT * F.size("prefix")
+    return (
+        spread_join(postings, holders, ["element"], spread_by="id", counted_in="count")
         .groupBy("id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("by_rarity"))
-        .select("id", "size", F.posexplode("by_rarity").alias("place", "entry"))
-        .withColumn("rest", F.col("size") - F.col("place"))
-    )
-    prefixes = materialize(
-        ordered.filter(F.col("entry.count") > 1)
-        .filter(reaches(F.col("rest"), ratio, F.col("size")))
-        .select("entry.element", "id", "size", "rest")
+        .agg(F.filter(by_rarity, lambda _, at: _reaches(size - at, ratio, size)).alias("prefix"))
+        .withColumn("crowded", (size > small) & (load > bearable))
+        .select("id", "size", "crowded", F.posexplode("prefix").alias("place", "entry"))
+        .filter(F.col("entry.count") > 1)
+        .select("entry.element", "id", "size", (size - F.col("place")).alias("rest"), "crowded")
     )
-    larger = prefixes.filter(F.col("size") > small)
-    smaller = prefixes.filter(reaches(F.col("rest"), 2 * ratio / (1 + ratio), F.col("size")))
-    smaller = smaller.toDF("element", "other", "other_size", "other_rest")
+
+
+def _meet_at_rarest(prefixes: DataFrame, ratio: Fraction, small: int) -> DataFrame:
+    """Candidates ``id, other`` in which ``id`` is large, not crowded, and the larger of the two."""
+    larger = prefixes.filter((F.col("size") > small) & ~F.col("crowded"))
+    smaller = prefixes.filter(_reaches(F.col("rest"), 2 * ratio / (1 + ratio), F.col("size")))
+    smaller = smaller.drop("crowded").toDF("element", "other", "other_size", "other_rest")
     most_shared = F.least("rest", "other_rest")
     return (
         spread_join(larger, smaller, ["element"], spread_by="id")
         .filter(F.col("other_size") <= F.col("size"))
-        .filter(reaches(most_shared, ratio, F.col("size") + F.col("other_size") - most_shared))
+        .filter(_reaches(most_shared, ratio, F.col("size") + F.col("other_size") - most_shared))
         .select("id", "other")
     )

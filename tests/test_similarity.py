@@ -5,7 +5,7 @@ from itertools import combinations, product
 
 import pytest
 
-from cellarsweep.operators import containment
+from cellarsweep.operators import containment, set_similarity
 from cellarsweep.operators.edit_distance import one_edit_signatures, within_edit_distance
 from cellarsweep.operators.set_similarity import similar_sets
 from tests.brute_force import edit_distance
@@ -40,7 +40,9 @@ def test_within_edit_distance(spark, max_edits):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_similar_sets_of_every_size(spark, threshold):
+@pytest.mark.parametrize("holders", [0, 8])
+def test_similar_sets_of_every_size(spark, monkeypatch, threshold, holders):
+    monkeypatch.setattr(set_similarity, "HOLDERS_PER_RARE_ELEMENT", holders)
     chance = random.Random(8)
     vocabulary = [f"w{n}" for n in range(400)]
     sets = [set()]
@@ -58,6 +60,14 @@ def test_similar_sets_of_every_size(spark, threshold):
     assert bag(similar_sets(rows, "id", "words", threshold)) == bag(expected)
 
 
+@pytest.mark.parametrize("words", [16, 40])
+def test_long_sets_without_rare_words_have_few_candidates(spark, words):
+    chance, vocabulary = random.Random(10), [f"w{n}" for n in range(200)]
+    sets = [(n, sorted(chance.sample(vocabulary, words))) for n in range(4_000)]
+    rows = table(spark, WORD_SETS, sets).toDF("id", "elements")
+    assert set_similarity.candidate_pairs(rows, 0.8).count() < len(sets)
+
+
 @pytest.mark.parametrize("queries_per_word", [0, 8, 1000])
 def test_containment_however_queries_are_filed(spark, monkeypatch, queries_per_word):
     monkeypatch.setattr(containment, "QUERIES_PER_WORD", queries_per_word)

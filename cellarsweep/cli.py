@@ -5,19 +5,16 @@ import json
 import logging
 import os
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from cellarsweep.filesystem import Location
 from cellarsweep.operators.changes import longer_than
-from cellarsweep.plans.food_tags import backfill_tags
-from cellarsweep.plans.runs import MODES, Outcome, run_job, run_key_job
-from cellarsweep.plans.search_keys import backfill_search_keys
+from cellarsweep.plans import runs
 from cellarsweep.queries.registry import named_queries
 from cellarsweep.session import build_session
 from cellarsweep.sources.catalogs import Catalog, DatabaseCatalog, FileCatalog
-from cellarsweep.sources.jdbc import Database, JdbcTable
+from cellarsweep.sources.jdbc import Database, JdbcTable, TimeLimits
 from cellarsweep.sources.store import TableStore
 
 # Credentials come from the environment, as other users can read a command line.
@@ -25,15 +22,20 @@ CREDENTIAL_VARIABLES = {"user": "DB_USER", "password": "DB_PASSWORD"}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--mode", choices=MODES, required=True, help="test writes nothing; run saves")
-    place = job.add_mutually_exclusive_group(required=True)
+    stored = argparse.ArgumentParser(add_help=False)
+    place = stored.add_mutually_exclusive_group(required=True)
     place.add_argument("--catalog", help="Parquet catalog to start from while the store is empty")
     place.add_argument("--jdbc-url", help="database whose table is updated in place")
-    job.add_argument("--table", default="wine", help="table in that database (default: wine)")
-    job.add_argument("--jdbc-class", help="JDBC class to load, if its jar came with --jars")
-    job.add_argument("--connections", type=int, default=8, help="most open at a time (default: 8)")
-    job.add_argument("--store", required=True, help="folder for published catalogs and run records")
+    stored.add_argument("--store", required=True, help="folder for catalogs and run records")
+    stored.add_argument("--table", default="wine", help="table in that database (default: wine)")
+    stored.add_argument("--jdbc-class", help="JDBC class to load, if its jar came with --jars")
+    stored.add_argument("--connections", type=int, default=8, help="most at a time (default: 8)")
+    for name, seconds in TimeLimits()._asdict().items():
+        explanation = f"seconds that the database may take (default: {seconds})"
+        stored.add_argument(f"--{name}-timeout", type=int, default=seconds, help=explanation)
+
+    job = argparse.ArgumentParser(add_help=False, parents=[stored])
+    job.add_argument("--mode", choices=runs.MODES, required=True, help="test writes nothing")
     job.add_argument("--limit", type=int, help="rows to handle (default: 1 in test, all in run)")
     job.add_argument("--start-id", type=int, default=0, help="handle ids above this (default: 0)")
     job.add_argument("--end-id", type=int, help="handle ids up to and including this")
@@ -50,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     keys.add_argument("--max-count", type=int, help="repair only groups of at most this size")
     commands.add_parser("backfill-keys", parents=[key_job], help="fill in missing search keys")
     commands.add_parser("backfill-tags", parents=[job], help="fill in missing tag lists")
+    undo = commands.add_parser("undo", parents=[stored], help="take back a job's latest run")
+    undo.add_argument("job", choices=[job.name for job in runs.JOBS])
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
@@ -83,25 +87,28 @@ def _open_catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     settings = {name: os.environ.get(variable) for name, variable in CREDENTIAL_VARIABLES.items()}
     settings["driver"] = options.jdbc_class
     given = {name: value for name, value in settings.items() if value is not None}
-    database = Database(spark, options.jdbc_url, given)
+    limits = TimeLimits(options.connect_timeout, options.send_timeout, options.answer_timeout)
+    database = Database(spark, options.jdbc_url, given, limits)
     table = JdbcTable(database, options.table, connections=options.connections)
     return DatabaseCatalog(table, store)
 
 
-def _run(catalog: Catalog, options: argparse.Namespace) -> Outcome:
+def _run(catalog: Catalog, options: argparse.Namespace) -> runs.Outcome:
+    if options.command == "undo":
+        return runs.undo_last_run(catalog, options.job)
     rules = {} if options.max_length is None else {"too_long": longer_than(options.max_length)}
     how = {"mode": options.mode, "limit": options.limit, "rules": rules}
     ids = {"start_id": options.start_id, "end_id": options.end_id}
     if options.command == "backfill-tags":
-        return run_job(catalog, partial(backfill_tags, **ids), **how)
+        return runs.run_job(catalog, runs.TAG_BACKFILL, **how, **ids)
     keys = {**ids, "null_as": options.null_as}
     if options.command == "backfill-keys":
-        return run_job(catalog, partial(backfill_search_keys, **keys), **how)
+        return runs.run_job(catalog, runs.KEY_BACKFILL, **how, **keys)
     sizes = {"min_count": options.min_count, "max_count": options.max_count}
-    return run_key_job(catalog, all_rows=options.all, **how, **keys, **sizes)
+    return runs.run_key_job(catalog, all_rows=options.all, **how, **keys, **sizes)
 
 
-def _report(outcome: Outcome) -> None:
+def _report(outcome: runs.Outcome) -> None:
     """Print a run's totals, or the rows of a dry run, as JSON lines."""
     if outcome.totals:
         print(json.dumps(outcome.totals._asdict()))

@@ -26,11 +26,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system().exists(self._path())
 
-    def file_size(self) -> int | None:
-        """The size in bytes, or None unless this is a single file."""
-        file_system, path = self._file_system(), self._path()
-        return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else None
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -13,6 +13,8 @@ ROWS_PER_SLICE = 1_000
 MAX_SLICES = 8_192
 # A key that is not among the n commonest has less than 1/n of the rows, and needs no splitting.
 MAX_HOT_KEYS = 20_000
+# The bit set of :func:`prefilter` has this many 64-bit words at most, whatever it stands for.
+FILTER_WORDS = 1 << 20
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -81,6 +83,20 @@ def spread_join(
     return dealt.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most of the ``rows`` whose key is not ``wanted``, without shuffling them.
+
+    The wanted keys set bits in a broadcast set of bounded size. A few other keys pass by chance,
+    with all their rows, and more of them as the wanted keys run into tens of millions.
+    """
+    key_hash = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def join_both_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add ``table``'s ``column`` for ``left_id`` as ``left``, and for ``right_id`` as ``right``.
 

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import ColumnOrName
 from cellarsweep.operators.changes import Rules, first_broken_rule
-from cellarsweep.operators.selection import first_matches, in_id_range
+from cellarsweep.operators.selection import in_id_range, within_limit
+
+# The struct column in which a stored table tells what its latest run did to each row.
+NOTES = "_notes"
 
 
 class Totals(NamedTuple):
@@ -22,6 +25,39 @@ class Totals(NamedTuple):
     duplicate_keys: int | None
 
 
+@dataclass(frozen=True)
+class Revised:
+    """A table with a job's values in place, and its decision on each scanned row in ``NOTES``.
+
+    Once these rows are stored, everything about the run can be read from a few of their columns.
+    """
+
+    rows: DataFrame
+    key: str
+    target: str
+
+    def changes(self) -> DataFrame:
+        """Key, ``source``, ``before``, ``after`` and the carried columns of every accepted row."""
+        noted = self.rows.filter(f"{NOTES}.accepted").withColumnRenamed(self.target, "after")
+        carried = [f"{NOTES}.{name}" for name in noted.schema[NOTES].dataType.names[4:]]
+        return noted.select(self.key, f"{NOTES}.source", f"{NOTES}.before", "after", *carried)
+
+    def rejects(self) -> DataFrame:
+        """The rejected rows as they stand, with the broken rule's name in ``error``."""
+        error = F.col(f"{NOTES}.error")
+        return self.rows.filter(error.isNotNull()).withColumn("error", error).drop(NOTES)
+
+    def totals_by(self, carried: str) -> DataFrame:
+        """The counts of :class:`Totals` and the ``last_id`` by a carried column."""
+        notes = self.rows.filter(F.isnotnull(NOTES)).select(self.key, f"{NOTES}.*")
+        return notes.groupBy(carried).agg(
+            F.count("*").alias("scanned"),
+            F.count_if("accepted").alias("updated"),
+            F.count("error").alias("failed"),
+            F.max(self.key).alias("last_id"),
+        )
+
+
 @dataclass(frozen=True)
 class Revision:
     """A whole table with a job's decision beside each row.
@@ -30,8 +66,10 @@ class Revision:
     Writing the updated table therefore needs no join with the change set.
     """
 
+    job: str
     rows: DataFrame
     columns: Sequence[str]
+    carried: Sequence[str]
     key: str
     target: str
     start_id: int | None
@@ -40,11 +78,13 @@ class Revision:
     @classmethod
     def of(
         cls,
+        job: str,
         rows: DataFrame,
         target: str,
         after: Column,
         *,
         columns: Sequence[str] | None = None,
+        carried: Sequence[str] = (),
         key: str = "id",
         start_id: int | None = 0,
         end_id: int | None = None,
@@ -57,8 +97,8 @@ class Revision:
 
         A row is scanned if it lies in the id range and meets ``scan_if``, and selected if it meets
         ``select_if`` too. ``columns`` names the table's own columns where ``rows`` has helper
-        columns as well. ``source`` labels the rule used, and ``first_duplicate`` marks one row for
-        each duplicate key that the job found.
+        columns as well, and ``carried`` the helpers that are stored with each decision. ``source``
+        labels the rule used, and ``first_duplicate`` marks one row for each duplicate key found.
         """
         scanned = in_id_range(key, start_id, end_id) & scan_if
         selected = scanned & select_if
@@ -71,7 +111,8 @@ class Revision:
         }
         if first_duplicate is not None:
             decisions["_first_duplicate"] = first_duplicate
-        return cls(rows.withColumns(decisions), columns or rows.columns, key, target, start_id)
+        own = columns or rows.columns
+        return cls(job, rows.withColumns(decisions), own, carried, key, target, start_id)
 
     def rejecting(self, rules: Rules) -> "Revision":
         """Skip the selected rows whose new value breaks a rule; the job goes on without them."""
@@ -87,11 +128,7 @@ class Revision:
         """
         if limit is None:
             return self
-        kept = first_matches(self.changes().select(self.key), self.key, limit)
-        count, last_id = kept.agg(F.count("*"), F.max(self.key)).first()
-        if count < limit:
-            return self
-        reached = F.col(self.key) <= last_id if limit else F.lit(False)
+        reached = within_limit(self.changes(), self.key, limit)
         cut = {name: F.col(name) & reached for name in ("_scanned", "_selected")}
         return replace(self, rows=self.rows.withColumns(cut))
 
@@ -107,36 +144,60 @@ class Revision:
 
     def rejects(self) -> DataFrame:
         """The rejected rows as they stand, with the broken rule's name in ``error``."""
-        return self.rows.filter(_failed()).select(*self.columns, F.col("_error").alias("error"))
+        return self.applied().rejects()
 
     def table(self) -> DataFrame:
         """The whole table with the accepted values in place, nulls included."""
-        value = F.when(_accepted(), F.col("_after")).otherwise(F.col(self.target))
-        return self.rows.withColumn(self.target, value).select(*self.columns)
+        return self.applied().rows.drop(NOTES)
+
+    def applied(self) -> Revised:
+        """:meth:`table` with the decisions beside its rows, as they are stored."""
+        old = F.col(self.target)
+        notes = F.struct(
+            _accepted().alias("accepted"),
+            F.col("_error").alias("error"),
+            F.when(F.col("_selected"), F.col("_source")).alias("source"),
+            F.when(F.col("_selected"), old).alias("before"),
+            *self.carried,
+        )
+        values = {
+            self.target: F.when(_accepted(), F.col("_after")).otherwise(old),
+            NOTES: F.when(F.col("_scanned"), notes),
+        }
+        rows = self.rows.withColumns(values).select(*self.columns, NOTES)
+        return Revised(rows, self.key, self.target)
 
     def totals(self) -> DataFrame:
         """The fields of :class:`Totals` as a table of one row."""
-        return self.rows.agg(*self._measures())
-
-    def totals_by(self, column: str) -> DataFrame:
-        """The totals for each value that ``column`` has among the scanned rows."""
-        return self.rows.filter("_scanned").groupBy(column).agg(*self._measures())
+        return self.rows.agg(*self._named_measures())
 
     def observed(self, observation: Observation) -> "Revision":
-        """Gather the totals in ``observation`` while :meth:`table` is being written."""
-        return replace(self, rows=self.rows.observe(observation, *self._measures()))
+        """Gather the totals in ``observation`` while the table is being written."""
+        return replace(self, rows=self.rows.observe(observation, *self._named_measures()))
+
+    def tally(self) -> Column:
+        """What one of these rows adds to the totals."""
+        counts_duplicates = "_first_duplicate" in self.rows.columns
+        return F.struct(
+            F.col("_scanned").alias("scanned"),
+            _accepted().alias("updated"),
+            _failed().alias("failed"),
+            (F.col("_first_duplicate") if counts_duplicates else F.lit(False)).alias("duplicate"),
+        )
 
-    def _measures(self) -> list[Column]:
-        last_id = F.max(F.when(F.col("_scanned"), F.col(self.key)))
+    def measures(self, tally: Column) -> dict[str, Column]:
+        """The fields of :class:`Totals` as aggregates of the rows' ``tally``."""
+        last_id = F.max(F.when(tally["scanned"], F.col(self.key)))
         counts_duplicates = "_first_duplicate" in self.rows.columns
-        duplicate_keys = F.count_if("_first_duplicate") if counts_duplicates else F.lit(None)
-        return [
-            F.count_if("_scanned").alias("scanned"),
-            F.count_if(_accepted()).alias("updated"),
-            F.count_if(_failed()).alias("failed"),
-            F.coalesce(last_id, F.lit(self.start_id)).cast("long").alias("last_id"),
-            duplicate_keys.cast("long").alias("duplicate_keys"),
-        ]
+        duplicate_keys = F.count_if(tally["duplicate"]) if counts_duplicates else F.lit(None)
+        return {
+            **{name: F.count_if(tally[name]) for name in ("scanned", "updated", "failed")},
+            "last_id": F.coalesce(last_id, F.lit(self.start_id)).cast("long"),
+            "duplicate_keys": duplicate_keys.cast("long"),
+        }
+
+    def _named_measures(self) -> list[Column]:
+        return [measure.alias(name) for name, measure in self.measures(self.tally()).items()]
 
 
 def _accepted() -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarsweep.operators.joins import spread_join
 from cellarsweep.workspace import materialize
 
 
@@ -16,16 +15,12 @@ def sample_per_stratum(
     ``stratum_rows``, the number drawn from, and ``sample_no``, counted from 1 in key order.
     """
     rows = materialize(rows)
-    counts = materialize(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")))
-    lot = F.xxhash64(key, F.lit(seed))
-    # Only low lots can win, so only these are ranked. The chance that fewer than ``size`` of them
-    # are this low is below e**-100, however large the stratum.
-    can_win = (lot / 2.0**64 + 0.5) * F.col("stratum_rows") <= 4 * size + 400
-    per_stratum = Window.partitionBy(stratum)
+    counts = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
+    per_stratum, lot = Window.partitionBy(stratum), F.xxhash64(key, F.lit(seed))
+    # Every task cuts this ranking to its first places before the shuffle, which loses no winner.
     return (
-        spread_join(rows, counts, [stratum], spread_by=key)
-        .filter(can_win)
-        .withColumn("sample_no", F.row_number().over(per_stratum.orderBy(lot, key)))
+        rows.withColumn("sample_no", F.row_number().over(per_stratum.orderBy(lot, key)))
         .filter(F.col("sample_no") <= size)
         .withColumn("sample_no", F.row_number().over(per_stratum.orderBy(key)))
+        .join(counts, stratum)
     )

@@ -7,6 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarsweep.operators.ordered import cut_into_chunks, with_preceding
+from cellarsweep.workspace import temporary_tables
+
+# Spark's own top-k ends in one task. Beyond this many rows, ranges of keys are counted instead.
+TOP_K_ROWS = 10_000
+
 
 def project_inputs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the columns that a job reads, and name all that are missing at once."""
@@ -49,10 +55,29 @@ def filter_complete_keys(
     return rows.filter(has_complete_key(keys, allow_empty))
 
 
+def nth_lowest(rows: DataFrame, key: str, n: int) -> int | None:
+    """The ``n``-th lowest of the unique keys, counted from 1; None if there are fewer."""
+    keys = rows.select(key)
+    if n <= TOP_K_ROWS:
+        lowest = keys.orderBy(key).limit(n)
+        return lowest.agg(F.when(F.count("*") == n, F.max(key))).first()[0]
+    with temporary_tables():
+        chunks = cut_into_chunks(keys, [], [key])
+        ranked = with_preceding(chunks, [], [key], _earlier=(F.sum, F.lit(1)))
+        return ranked.filter(F.zeroifnull("_earlier") == n - 1).agg(F.max(key)).first()[0]
+
+
+def within_limit(rows: DataFrame, key: str, limit: int) -> Column:
+    """Whether a key is no higher than the ``limit`` lowest of ``rows``. This runs a Spark job."""
+    if limit < 0:
+        raise ValueError(f"limit must not be negative, but is {limit}")
+    return in_id_range(key, None, nth_lowest(rows, key, limit)) if limit else F.lit(False)
+
+
 def first_matches(rows: DataFrame, key: str, limit: int | None) -> DataFrame:
-    """The ``limit`` rows with the lowest key, found without a global sort. None keeps all."""
+    """The ``limit`` rows with the lowest unique key, however many that is. None keeps all."""
     if limit is None:
         return rows
-    if limit < 0:
-        raise ValueError(f"limit must not be negative, but is {limit}")
-    return rows.orderBy(key).limit(limit)
+    if 0 <= limit <= TOP_K_ROWS:
+        return rows.orderBy(key).limit(limit)
+    return rows.filter(within_limit(rows, key, limit))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import differs
 from cellarsweep.functions.text import is_blank
+from cellarsweep.operators.joins import prefilter
 from cellarsweep.operators.ordered import cut_into_chunks, with_preceding
 from cellarsweep.plans import wine
 from cellarsweep.plans.search_keys import rebuild_search_keys
@@ -60,17 +61,16 @@ def incremental_key_rebuild(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     """
     names = catalog.select("id", *wine.NAME_COLUMNS)
     new_rows = materialize(latest_events(feed, wine.NAME_COLUMNS).select(*names.columns))
-    old_rows = materialize(names.join(new_rows, "id", "left_semi"))
-    touched_names = old_rows.union(new_rows).select("ws_name").distinct()
-    witness_ids = (
-        names.filter(~is_blank("ws_name"))
+    old_rows = materialize(prefilter(names, new_rows, ["id"]).join(new_rows, "id", "left_semi"))
+    # An untouched name that passes by chance has the same keys before and after, and drops out.
+    row = F.struct(*names.columns)
+    witnesses = materialize(
+        prefilter(names.filter(~is_blank("ws_name")), old_rows.union(new_rows), ["ws_name"])
         .join(new_rows, "id", "left_anti")
         .groupBy("ws_name")
-        .agg(F.array_distinct(F.array(F.min("id"), F.max("id"))).alias("ids"))
-        .join(touched_names, "ws_name", "left_semi")
-        .select(F.explode("ids").alias("id"))
+        .agg(F.array_distinct(F.array(F.min(row), F.max(row))).alias("rows"))
+        .select(F.inline_outer("rows"))
     )
-    witnesses = materialize(names.join(witness_ids, "id", "left_semi"))
 
     def keys_with(changed_rows: DataFrame) -> DataFrame:
         own = changed_rows.withColumn("cause", F.lit("own_event"))

@@ -22,6 +22,7 @@ def backfill_tags(
 ) -> Revision:
     """Give rows without a tag list the merge of both sources. A row without tags stays null."""
     return Revision.of(
+        "backfill_tags",
         wine.with_tags(catalog, vocabulary, output="_tags"),
         "pairing",
         to_json_list("_tags"),
@@ -37,10 +38,12 @@ def rebuild_tags(
 ) -> Revision:
     """Make every tag list afresh, as after a vocabulary edit. The revision carries ``_tags``."""
     return Revision.of(
+        "rebuild_tags",
         wine.with_tags(catalog, vocabulary, output="_tags"),
         "pairing",
         to_json_list("_tags"),
         columns=catalog.columns,
+        carried=["_tags"],
         start_id=start_id,
         end_id=end_id,
     )

@@ -1,13 +1,17 @@
 """Taking in delivered product files, whose lines are meant to be JSON objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.json_text import string_fields
-from cellarsweep.operators.joins import spread_join
+from cellarsweep.functions.text import fold, is_blank
+from cellarsweep.operators.joins import prefilter, spread_join
+from cellarsweep.operators.ordered import cut_into_chunks, with_preceding
 from cellarsweep.plans import wine
+from cellarsweep.plans.search_keys import rebuild_search_keys
+from cellarsweep.sources.catalogs import FileCheckout
 from cellarsweep.sources.store import TableStore, Version
-from cellarsweep.workspace import materialize
+from cellarsweep.workspace import materialize, temporary_tables
 
 FIELDS = (*wine.NAME_COLUMNS, "ws_url", *wine.TAG_COLUMNS)
 
@@ -37,13 +41,16 @@ def import_lines(lines: DataFrame, store: TableStore) -> Version:
 def match_to_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each good line, the most telling rule that finds catalog rows, and the first of these."""
     parsed = materialize(parse_lines(lines).drop("payload"))
-    delivered = parsed.filter(F.col("status") == "ok")
+    return _best_matches(parsed.filter(F.col("status") == "ok"), catalog)
+
+
+def _best_matches(delivered: DataFrame, catalog: DataFrame) -> DataFrame:
+    asked = wine.identities(delivered, "line_id")
     holders = (
-        wine.identities(catalog, "id")
+        prefilter(wine.identities(catalog, "id"), asked, ["rule", "value"])
         .groupBy("rule", "value")
         .agg(F.count("*").alias("candidates"), F.min("id").alias("wine_id"))
     )
-    asked = wine.identities(delivered, "line_id")
     best = (
         spread_join(asked, holders, ["rule", "value"], spread_by="line_id")
         .groupBy("line_id")
@@ -56,3 +63,67 @@ def match_to_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         F.zeroifnull("candidates").alias("candidates"),
         "wine_id",
     )
+
+
+def _identity() -> Column:
+    """The folded composed name if it has both parts, else all three folded names on a line each."""
+    lines = F.concat_ws("\n", *(F.coalesce(fold(name), F.lit("")) for name in wine.NAME_COLUMNS))
+    is_partial = is_blank("winery_name") | is_blank("name")
+    return F.when(is_partial, lines).otherwise(F.lower(wine.composed_name())).alias("identity")
+
+
+def _actions(delivered: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``line_id``, ``action`` and ``matched_on`` of the good lines."""
+    lines = delivered.select("line_id", _identity())
+    known = prefilter(catalog.select(_identity()), lines, ["identity"]).distinct()
+    known = known.withColumn("is_known", F.lit(True))
+    action = F.when(F.col("is_known"), "known").when(F.col("candidates") > 0, "held")
+    judged = materialize(
+        spread_join(lines, known, ["identity"], "left", spread_by="line_id")
+        .join(_best_matches(delivered, catalog), "line_id")
+        .select("line_id", "identity", "matched_on", action.alias("action"))
+    )
+    firsts = (
+        judged.filter(F.isnull("action"))
+        .groupBy("identity")
+        .agg(F.min("line_id").alias("line_id"), F.lit("inserted").alias("as_first"))
+    )
+    action = F.coalesce("action", "as_first", F.lit("repeat")).alias("action")
+    return judged.join(firsts, "line_id", "left").select("line_id", action, "matched_on")
+
+
+def _as_products(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The lines with the next free ids, and with keys as a rebuild would give them afterwards."""
+    last_id = catalog.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+    chunks = cut_into_chunks(lines.select("line_id", *FIELDS), [], ["line_id"])
+    ranked = with_preceding(chunks, [], ["line_id"], earlier=(F.sum, F.lit(1)))
+    new_id = (F.zeroifnull("earlier") + last_id + 1).alias("id")
+    products = materialize(wine.with_derived_columns(ranked.select(new_id, "line_id", *FIELDS)))
+    enlarged = catalog.unionByName(products, allowMissingColumns=True)
+    keys = rebuild_search_keys(enlarged, start_id=last_id, small_range=True).changes()
+    return products.drop("text_search").join(keys.selectExpr("id", "after AS text_search"), "id")
+
+
+def load_new_products(lines: DataFrame, checkout: FileCheckout) -> None:
+    """Publish the catalog with the products that it certainly lacks; other rows stay as they are.
+
+    Beside it go ``actions``, what became of each line, and ``set_aside``, the lines that are broken
+    or that resemble a product without being it.
+    """
+    with temporary_tables():
+        parsed = materialize(parse_lines(lines))
+        is_ok = F.col("status") == "ok"
+        judged = materialize(
+            parsed.join(_actions(parsed.filter(is_ok), checkout.rows), "line_id", "left")
+            .fillna({"action": "rejected"})
+        )
+        inserted = judged.filter(F.col("action") == "inserted")
+        products = materialize(_as_products(inserted, checkout.rows))
+        new_ids = products.select("line_id", F.col("id").alias("new_id"))
+        reason = F.coalesce(F.concat(F.lit("same_"), "matched_on"), "status").alias("reason")
+        doubtful = judged.filter(F.col("action").isin("rejected", "held"))
+        checkout.replace(
+            checkout.rows.unionByName(products, allowMissingColumns=True),
+            actions=judged.select("line_id", "action").join(new_ids, "line_id", "left"),
+            set_aside=doubtful.select("line_id", "file_name", "payload", reason),
+        )

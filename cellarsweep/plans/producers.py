@@ -96,7 +96,7 @@ def producer_spelling_clusters(catalog: DataFrame, min_length: int = 8) -> DataF
     long_names = before_fan_out(producers.filter(F.length("producer") >= min_length), "first_id")
     signed = long_names.select("first_id", F.inline(one_edit_signatures("producer")))
     links = link_to_first(signed, "first_id", ["upper", "lower"])
-    clustered = with_clusters(producers, links, "first_id", "cluster")
+    clustered = materialize(with_clusters(producers, links, "first_id", "cluster"))
     clusters = clustered.groupBy("cluster").agg(
         commonest("producer", "row_count").alias("main_producer"), F.count("*").alias("spellings")
     )

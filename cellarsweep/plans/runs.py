@@ -3,28 +3,49 @@
 import logging
 import time
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarsweep.functions.columns import differs
 from cellarsweep.operators.changes import Rules, preview_changes
-from cellarsweep.operators.reshape import union_all
+from cellarsweep.operators.reshape import labelled_totals
 from cellarsweep.operators.revision import Revision, Totals
-from cellarsweep.operators.selection import filter_id_range, first_matches
+from cellarsweep.plans import wine
 from cellarsweep.plans.food_tags import backfill_tags
 from cellarsweep.plans.search_keys import (
     backfill_search_keys,
     rebuild_search_keys,
     repair_duplicate_keys,
 )
-from cellarsweep.sources.catalogs import Catalog
+from cellarsweep.sources.catalogs import Catalog, Scan, saved_runs
+from cellarsweep.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
 MODES = ("test", "run")
 
-Job = Callable[[DataFrame], Revision]
+
+class Job(NamedTuple):
+    """How to ``revise`` a catalog, what that must ``scan``, and whether it selects all it scans."""
+
+    revise: Callable[..., Revision]
+    scan: Scan
+    selects_all: bool = True
+
+    @property
+    def name(self) -> str:
+        return self.revise.__name__
+
+
+KEY_REBUILD = Job(rebuild_search_keys, Scan("text_search", wine.NAME_COLUMNS, ["ws_name"]))
+KEY_REPAIR = Job(
+    repair_duplicate_keys, Scan("text_search", wine.NAME_COLUMNS, wine.GROUP_KEY), selects_all=False
+)
+KEY_BACKFILL = Job(backfill_search_keys, Scan("text_search", wine.NAME_COLUMNS, only_pending=True))
+TAG_BACKFILL = Job(backfill_tags, Scan("pairing", wine.TAG_COLUMNS, only_pending=True))
+JOBS = (KEY_REBUILD, KEY_REPAIR, KEY_BACKFILL, TAG_BACKFILL)
 
 
 class Outcome(NamedTuple):
@@ -40,20 +61,38 @@ def run_job(
     mode: str | None,
     limit: int | None = None,
     rules: Rules | None = None,
+    start_id: int | None = 0,
+    end_id: int | None = None,
+    **options: Any,
 ) -> Outcome:
-    """Run ``job`` in mode ``run``, or in mode ``test``, which writes nothing.
+    """Run ``job`` with its ``options`` in mode ``run``, or in mode ``test``, which writes nothing.
 
     ``limit`` keeps the lowest accepted ids. Left out, it is 1 in a test and unlimited in a run.
     """
-    limit = _limit_for(mode, limit)
-    started = time.monotonic()
-    revision = job(catalog.read()).rejecting(rules or {})
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}, but is {mode!r}")
+    if mode == "test" and limit is None:
+        limit = 1
+    if start_id is not None and end_id is not None:
+        end_id = max(start_id, end_id)
+    scan = job.scan._replace(start_id=start_id, end_id=end_id)
+    if limit and limit > 0 and job.selects_all and not rules:
+        # Every scanned row counts towards the limit, so the limit is just a shorter range.
+        last_id, limit = catalog.nth_id(limit, scan), None
+        scan = scan if last_id is None else scan._replace(end_id=last_id)
+
+    def revise(rows: DataFrame) -> Revision:
+        revision = job.revise(rows, start_id=start_id, end_id=scan.end_id, **options)
+        return revision.rejecting(rules or {})
+
     if mode == "test":
-        return Outcome(preview_changes(revision.changes(), limit), None)
-    revision = revision.limited(limit)
-    totals = catalog.save(revision)
-    log.info("saved %s in %.1f s: %s", revision.target, time.monotonic() - started, totals)
-    return Outcome(revision.changes(), totals)
+        return Outcome(preview_changes(revise(catalog.checkout(scan).rows).changes(), limit), None)
+    started = time.monotonic()
+    with temporary_tables():
+        checkout = catalog.checkout(scan)
+        run = checkout.save(revise(checkout.rows).limited(limit))
+    log.info("saved %s in %.1f s: %s", job.name, time.monotonic() - started, run.totals)
+    return Outcome(run.changes, run.totals)
 
 
 def run_key_job(
@@ -61,35 +100,47 @@ def run_key_job(
     mode: str | None = None,
     *,
     all_rows: bool = False,
-    limit: int | None = None,
     min_count: int | None = None,
     max_count: int | None = None,
-    start_id: int | None = 0,
-    end_id: int | None = None,
-    null_as: str = "",
-    rules: Rules | None = None,
+    **options: Any,
 ) -> Outcome:
-    """The key rebuild if ``all_rows``, else the duplicate repair, which alone heeds the counts."""
-    limit = _limit_for(mode, limit)
+    """The key rebuild if ``all_rows``, else the duplicate repair, which alone heeds the counts.
 
-    def job(rows: DataFrame) -> Revision:
-        if not all_rows:
-            return repair_duplicate_keys(rows, min_count, max_count, start_id, end_id, null_as)
-        last_id = end_id
-        if limit and not rules:
-            # Every row counts towards the limit, so the scan can end early instead of being joined.
-            first_rows = first_matches(filter_id_range(rows, "id", start_id, end_id), "id", limit)
-            last_id = first_rows.agg(F.coalesce(F.max("id"), F.lit(end_id))).first()[0]
-        return rebuild_search_keys(rows, start_id, last_id, null_as)
+    Other ``options`` are those of :func:`run_job`.
+    """
+    if all_rows:
+        return run_job(catalog, KEY_REBUILD, mode, small_range=mode == "test", **options)
+    return run_job(catalog, KEY_REPAIR, mode, min_count=min_count, max_count=max_count, **options)
 
-    return run_job(catalog, job, mode, limit, rules)
 
+def undo_last_run(catalog: Catalog, job: str) -> Outcome:
+    """Put back the values that the latest run of ``job`` overwrote, unless they changed since.
 
-def _limit_for(mode: str | None, limit: int | None) -> int | None:
-    """Check the mode, and fill in its default limit."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {', '.join(MODES)}, but is {mode!r}")
-    return 1 if mode == "test" and limit is None else limit
+    The note ``_status`` says ``restored`` or ``kept`` for each row that the run changed. A second
+    undo changes nothing, and neither does undoing a run that never reached its database.
+    """
+    run = next(saved_runs(catalog, job), None)
+    if run is None:
+        raise LookupError(f"no run of {job} is saved in {catalog.store.root.uri}")
+    made = run.changes.filter(differs("before", "after"))
+    made = made.select("id", F.struct("before", "after").alias("_made"))
+    is_intact = ~differs(run.target, "_made.after")
+    with temporary_tables():
+        checkout = catalog.checkout(Scan(run.target))
+        rows = checkout.rows.join(made, "id", "left")
+        revision = Revision.of(
+            f"undo_{job}",
+            rows.withColumn("_status", F.when(is_intact, "restored").otherwise("kept")),
+            run.target,
+            F.col("_made.before"),
+            columns=checkout.rows.columns,
+            carried=["_status"],
+            start_id=None,
+            scan_if=F.isnotnull("_made"),
+            select_if=is_intact,
+        )
+        undone = checkout.save(revision)
+    return Outcome(undone.changes, undone.totals)
 
 
 def backfilled(catalog: DataFrame) -> DataFrame:
@@ -105,9 +156,14 @@ def cleaned(catalog: DataFrame) -> DataFrame:
 
 
 def run_summary(catalog: DataFrame, rules: Rules) -> DataFrame:
-    """The totals that each of the four jobs would reach on this catalog, one row per ``job``."""
-    jobs = (rebuild_search_keys, repair_duplicate_keys, backfill_search_keys, backfill_tags)
-    return union_all(
-        job(catalog).rejecting(rules).totals().select(F.lit(job.__name__).alias("job"), "*")
-        for job in jobs
-    )
+    """The totals that each of the four jobs would reach on this catalog, one row per ``job``.
+
+    Two narrow scans count the duplicates, and one more gathers all four jobs' tallies.
+    """
+    rows, measures = catalog, {}
+    for job in JOBS:
+        options = {"among": catalog} if job is KEY_REPAIR else {}
+        revision, tally = job.revise(rows, **options).rejecting(rules), f"_{job.name}"
+        rows = revision.rows.select(*rows.columns, revision.tally().alias(tally))
+        measures[job.name] = revision.measures(F.col(tally))
+    return labelled_totals(rows, "job", measures)

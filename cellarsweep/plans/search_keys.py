@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.names import FORCED, key_source, unique_or
-from cellarsweep.operators.duplicates import (
-    flag_duplicate_values,
-    flag_duplicates,
-    in_size_band,
-    with_group_size,
-)
+from cellarsweep.operators.duplicates import flag_duplicates, in_size_band, with_group_size
+from cellarsweep.operators.joins import prefilter
 from cellarsweep.operators.ranges import with_covering_ranges
-from cellarsweep.operators.revision import Revision
+from cellarsweep.operators.revision import Revised, Revision
+from cellarsweep.operators.selection import filter_id_range
 from cellarsweep.plans import wine
 
 
@@ -28,14 +25,21 @@ def rebuild_search_keys(
     end_id: int | None = None,
     null_as: str = "",
     compare_as: Callable[[str], Column] = F.col,
+    small_range: bool = False,
 ) -> Revision:
     """Give every row its preferred name if no other row has it, else its composed name.
 
     Names are compared exactly, unless ``compare_as`` is a text rule such as ``fold`` or ``loose``.
+    For a ``small_range``, only the names that occur in it are counted. The keys are the same, but
+    the total of duplicate keys then no longer covers the catalog.
     """
-    compared = catalog.withColumn("_compared", compare_as("ws_name"))
+    compared = counted = catalog.withColumn("_compared", compare_as("ws_name"))
+    if small_range:
+        in_range = filter_id_range(compared, "id", start_id, end_id)
+        counted = prefilter(compared, in_range, ["_compared"])
     return Revision.of(
-        flag_duplicate_values(compared, "_compared", output="_shared"),
+        "rebuild_search_keys",
+        flag_duplicates(compared, ["_compared"], "id", "_shared", allow_empty=False, among=counted),
         "text_search",
         unique_or("ws_name", "_shared", wine.composed_name(null_as)),
         columns=catalog.columns,
@@ -53,24 +57,29 @@ def repair_duplicate_keys(
     start_id: int | None = 0,
     end_id: int | None = None,
     null_as: str = "",
+    among: DataFrame | None = None,
 ) -> Revision:
     """Give the members of duplicate groups their composed names, which can tell them apart.
 
     With ``min_count`` or ``max_count`` only groups of such a size are repaired, and the revision
-    also carries ``group_size``. Without, the sizes need not travel to the rows.
+    also carries ``group_size``. Without, the sizes need not travel to the rows, and ``among`` may
+    give the same catalog by a plan that is cheaper to count.
     """
-    if min_count is None and max_count is None:
-        rows = flag_duplicates(catalog, wine.GROUP_KEY, output="_member")
+    any_size = min_count is None and max_count is None
+    if any_size:
+        rows = flag_duplicates(catalog, wine.GROUP_KEY, output="_member", among=among)
         is_member, is_first = F.col("_member"), F.col("_member_first")
     else:
         rows = with_group_size(catalog, wine.GROUP_KEY)
         is_member = in_size_band("group_size", min_count, max_count)
         is_first = F.col("id") == F.col("first_member")
     return Revision.of(
+        "repair_duplicate_keys",
         rows,
         "text_search",
         wine.composed_name(null_as),
         columns=catalog.columns,
+        carried=[] if any_size else ["group_size"],
         start_id=start_id,
         end_id=end_id,
         select_if=is_member,
@@ -84,6 +93,7 @@ def backfill_search_keys(
 ) -> Revision:
     """Give rows without a key their preferred name, shared or not, else their composed name."""
     return Revision.of(
+        "backfill_search_keys",
         catalog,
         "text_search",
         wine.first_choice_key(null_as),
@@ -102,18 +112,20 @@ def backfill_search_keys_by_range(
     """
     covered = with_covering_ranges(catalog, worker_ranges, "worker_name", output="_covering")
     return Revision.of(
+        "backfill_search_keys_by_range",
         covered.select("*", F.get("_covering", 0).alias("worker_name")),
         "text_search",
         wine.first_choice_key(null_as),
         columns=catalog.columns,
+        carried=["worker_name"],
         start_id=None,
         scan_if=F.isnull("text_search") & F.isnotnull("worker_name"),
     )
 
 
-def worker_totals(revision: Revision, worker_ranges: DataFrame) -> DataFrame:
+def worker_totals(revised: Revised, worker_ranges: DataFrame) -> DataFrame:
     """The totals of a backfill by range for every worker, idle ones included."""
     counts = (F.zeroifnull(name).alias(name) for name in ("scanned", "updated", "failed"))
-    return worker_ranges.join(revision.totals_by("worker_name"), "worker_name", "left").select(
+    return worker_ranges.join(revised.totals_by("worker_name"), "worker_name", "left").select(
         "worker_name", *counts, F.coalesce("last_id", "start_id").alias("last_id")
     )

@@ -1,22 +1,20 @@
 """Jobs that compute search keys and store the catalog with them."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import differs
 from cellarsweep.functions.text import fold
 from cellarsweep.operators.changes import longer_than
 from cellarsweep.operators.reshape import union_all
-from cellarsweep.plans import food_tags, runs, search_keys, wine
+from cellarsweep.plans import edits, runs, search_keys, wine
 from cellarsweep.plans.workload import halfway_id
 from cellarsweep.queries.outputs import new_store, open_catalog
-from cellarsweep.sources.catalogs import DatabaseCatalog, FileCatalog, last_totals
+from cellarsweep.sources.catalogs import DatabaseCatalog, last_totals, saved_runs
 from cellarsweep.sources.csv_export import export_csv, read_csv_export
 from cellarsweep.sources.embedded_database import embedded_database, load_table
 from cellarsweep.sources.tables import Tables
-from cellarsweep.workspace import materialize
+from cellarsweep.workspace import ScratchFolder, materialize
 
 FITS_COLUMN = {"too_long": longer_than(255)}
 USABLE_KEY = {"no_key": F.isnull, **FITS_COLUMN}
@@ -40,8 +38,7 @@ def rebuild_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_search_keys_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuild, with names that differ only in case or white space counted as shared."""
     catalog = open_catalog(spark, data_dir, "rebuilt-keys")
-    job = partial(search_keys.rebuild_search_keys, compare_as=fold)
-    return runs.run_job(catalog, job, "run").changes
+    return runs.run_job(catalog, runs.KEY_REBUILD, "run", compare_as=fold).changes
 
 
 def preview_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,76 +55,81 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_duplicate_keys_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair only groups of 3 to 100 rows, sparing mere pairs and catch-all listings."""
     catalog = open_catalog(spark, data_dir, "repaired-keys")
-    revision = search_keys.repair_duplicate_keys(catalog.read(), min_count=3, max_count=100)
-    catalog.save(revision)
-    return revision.changes("group_size").select("id", "group_size", "before", "after")
+    changes = runs.run_key_job(catalog, "run", min_count=3, max_count=100).changes
+    return changes.select("id", "group_size", "before", "after")
 
 
 def backfill_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store keys for the products that have none, and return them."""
     catalog = open_catalog(spark, data_dir, "backfilled-keys")
-    changes = runs.run_job(catalog, search_keys.backfill_search_keys, "run").changes
+    changes = runs.run_job(catalog, runs.KEY_BACKFILL, "run").changes
     return changes.select("id", "after")
 
 
 def backfill_search_keys_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill keys within the workers' id ranges, and record each worker's totals."""
-    catalog = open_catalog(spark, data_dir, "backfilled-keys")
+    checkout = open_catalog(spark, data_dir, "backfilled-keys").checkout()
     ranges = Tables(spark, data_dir).worker_ranges()
-    revision = search_keys.backfill_search_keys_by_range(catalog.read(), ranges)
-    catalog.save(revision, worker_totals=search_keys.worker_totals(revision, ranges))
-    return revision.changes("worker_name").select("id", "worker_name", "after")
+    run = checkout.save(
+        search_keys.backfill_search_keys_by_range(checkout.rows, ranges),
+        worker_totals=lambda stored: search_keys.worker_totals(stored, ranges),
+    )
+    return run.changes.select("id", "worker_name", "after")
 
 
 def rebuild_keys_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild keys, but set aside the rows whose key would be missing or too long."""
     catalog = open_catalog(spark, data_dir, "rebuilt-keys")
-    revision = search_keys.rebuild_search_keys(catalog.read()).rejecting(USABLE_KEY)
-    catalog.save(revision)
-    errors = catalog.store.read("rejects", "id BIGINT, error STRING")
-    stored = wine.products(catalog.read()).join(errors, "id", "left")
-    return stored.select("id", "error", "text_search")
+    runs.run_key_job(catalog, "run", all_rows=True, rules=USABLE_KEY)
+    return wine.products(catalog.read_with_notes()).select("id", "error", "text_search")
 
 
 def resume_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild keys in two runs, of which the second knows only what the first one saved."""
     catalog = open_catalog(spark, data_dir, "rebuilt-keys")
     runs.run_key_job(catalog, "run", all_rows=True, end_id=halfway_id(catalog.read()))
-    stopped_at = last_totals(catalog).last_id
+    stopped_at = last_totals(catalog, "rebuild_search_keys").last_id
     runs.run_key_job(catalog, "run", all_rows=True, start_id=stopped_at)
-    run_no = F.when(F.col("id") <= stopped_at, 1).otherwise(2).alias("run_no")
-    return wine.products(catalog.read()).select("id", run_no, "text_search")
+    written = union_all(
+        run.changes.select("id", F.lit(run.version.number + 1).alias("run_no"))
+        for run in saved_runs(catalog, "rebuild_search_keys")
+    )
+    return written.join(catalog.read().select("id", "text_search"), "id")
+
+
+def undo_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild keys, apply the hand edits, then take the rebuild back without losing the edits."""
+    catalog = open_catalog(spark, data_dir, "undone-keys")
+    runs.run_key_job(catalog, "run", all_rows=True)
+    rebuilt = catalog.checkout()
+    rebuilt.replace(edits.apply_last_edits(rebuilt.rows, Tables(spark, data_dir).edits()).catalog)
+    runs.undo_last_run(catalog, "rebuild_search_keys")
+    status = F.coalesce("_status", F.lit("untouched")).alias("status")
+    return catalog.read_with_notes().select("id", status, "text_search", "pairing")
 
 
 def key_job_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try each step of a rollout on the original catalog; count what it selects and changes."""
 
     def effects(call_no: int, options: dict) -> DataFrame:
-        catalog = open_catalog(spark, data_dir, "rollout")
-        selected = runs.run_key_job(catalog, **options).changes.select("id")
-        return selected.agg(
+        changes, totals = runs.run_key_job(open_catalog(spark, data_dir, "rollout"), **options)
+        was_stored = F.lit(totals is not None)
+        return changes.agg(
             F.lit(call_no).alias("call_no"),
             F.count("*").alias("selected"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
-        ).withColumn("changed", _changed_keys(catalog))
+            F.count_if(was_stored & differs("before", "after")).alias("changed"),
+        )
 
     return union_all(effects(*call) for call in enumerate(ROLLOUT, start=1))
 
 
-def _changed_keys(catalog: FileCatalog) -> Column:
-    """How many of the stored keys differ from the original ones."""
-    if catalog.store.current() is None:
-        return F.lit(0).cast("long")
-    stored = catalog.read().select("id", F.col("text_search").alias("stored"))
-    compared = catalog.initial.join(stored, "id")
-    return compared.agg(F.count_if(differs("text_search", "stored"))).scalar()
-
-
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill keys, repair duplicates and backfill tags; publish once and read it back."""
     catalog = open_catalog(spark, data_dir, "clean-catalog")
-    catalog.replace(runs.cleaned(catalog.read()))
+    checkout = catalog.checkout()
+    checkout.replace(runs.cleaned(checkout.rows))
     return catalog.read()
 
 
@@ -139,7 +141,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_change_set_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rebuild's change set for a bulk loader, and return what the files hold."""
     changes = search_keys.rebuild_search_keys(Tables(spark, data_dir).catalog()).changes()
-    return read_csv_export(export_csv(changes, new_store(spark, "change-set")), changes.schema)
+    return read_csv_export(export_csv(changes, ScratchFolder(spark, "change-set")), changes.schema)
 
 
 def update_catalog_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +149,20 @@ def update_catalog_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
     with embedded_database(spark) as database:
         table = load_table(database, "wine", Tables(spark, data_dir).catalog())
         catalog = DatabaseCatalog(table, new_store(spark, "database-runs"))
-        for job in (search_keys.rebuild_search_keys, food_tags.backfill_tags):
+        for job in (runs.KEY_REBUILD, runs.TAG_BACKFILL):
             runs.run_job(catalog, job, "run")
         return materialize(table.read().select("id", "ws_name", "text_search", "pairing"))
+
+
+def backfill_pending_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse both backfills on an embedded database; list the rows fetched and what they hold."""
+    with embedded_database(spark) as database:
+        table = load_table(database, "wine", Tables(spark, data_dir).catalog())
+        catalog = DatabaseCatalog(table, new_store(spark, "database-runs"))
+
+        def backfill(job: runs.Job) -> DataFrame:
+            fetched = runs.run_job(catalog, job, "run").changes.select("id")
+            stored = table.read().select("id", F.col(job.scan.target).alias("stored"))
+            return fetched.join(stored, "id").select(F.lit(job.name).alias("job"), "id", "stored")
+
+        return materialize(union_all(map(backfill, (runs.KEY_BACKFILL, runs.TAG_BACKFILL))))

@@ -7,26 +7,27 @@ from cellarsweep.operators.reshape import union_all
 from cellarsweep.plans import food_tags, runs, tag_reports, vocabulary_reports
 from cellarsweep.plans.workload import halfway_id
 from cellarsweep.queries.outputs import new_store, open_catalog
+from cellarsweep.sources.catalogs import saved_runs
 from cellarsweep.sources.tables import Tables
 
 
 def backfill_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store merged tag lists for the products that have none, and return them."""
     catalog = open_catalog(spark, data_dir, "backfilled-tags")
-    return runs.run_job(catalog, food_tags.backfill_tags, "run").changes.select("id", "after")
+    return runs.run_job(catalog, runs.TAG_BACKFILL, "run").changes.select("id", "after")
 
 
 def resume_tag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the tag backfill halfway and start it over; show which run handled which row."""
     catalog = open_catalog(spark, data_dir, "backfilled-tags")
-    for run_no, end_id in enumerate((halfway_id(catalog.read()), None), start=1):
-        revision = food_tags.backfill_tags(catalog.read(), end_id=end_id)
-        handled = revision.changes().select("id", F.lit(run_no).alias("run_no"))
-        catalog.save(revision, handled=handled)
-    visits = (
-        union_all(run.read("handled", "id BIGINT, run_no INT") for run in catalog.store.history())
-        .groupBy("id")
-        .agg(F.count("*").cast("int").alias("visits"), F.max("run_no").alias("last_run"))
+    for end_id in (halfway_id(catalog.read()), None):
+        runs.run_job(catalog, runs.TAG_BACKFILL, "run", end_id=end_id)
+    handled = union_all(
+        run.changes.select("id", F.lit(run.version.number + 1).alias("run_no"))
+        for run in saved_runs(catalog, "backfill_tags")
+    )
+    visits = handled.groupBy("id").agg(
+        F.count("*").cast("int").alias("visits"), F.max("run_no").alias("last_run")
     )
     return catalog.read().select("id", "pairing").join(visits, "id")
 
@@ -38,10 +39,9 @@ def sample_tag_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_tags_with_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every product's tag list afresh, by the editors' vocabulary and stop list."""
-    catalog = open_catalog(spark, data_dir, "rebuilt-tags")
-    revision = food_tags.rebuild_tags(catalog.read(), Tables(spark, data_dir).vocabulary())
-    catalog.save(revision)
-    return revision.changes(F.col("_tags").alias("tags")).select("id", "tags", "after")
+    checkout = open_catalog(spark, data_dir, "rebuilt-tags").checkout()
+    run = checkout.save(food_tags.rebuild_tags(checkout.rows, Tables(spark, data_dir).vocabulary()))
+    return run.changes.select("id", F.col("_tags").alias("tags"), "after")
 
 
 def publish_tag_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,16 @@ from cellarsweep.sources.tables import Tables
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with the change log merged in; return it with the action on each row."""
     catalog = open_catalog(spark, data_dir, "merged-feed")
-    merged = feed.merge_feed(catalog.read(), Tables(spark, data_dir).feed())
-    catalog.replace(merged)
-    return merged
+    checkout = catalog.checkout()
+    checkout.replace(feed.merge_feed(checkout.rows, Tables(spark, data_dir).feed()), ["action"])
+    return catalog.read_with_notes()
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log and clean the result, all in one publication, and read it back."""
     catalog = open_catalog(spark, data_dir, "refreshed-catalog")
-    merged = feed.merge_feed(catalog.read(), Tables(spark, data_dir).feed())
-    catalog.replace(runs.cleaned(merged))
+    checkout = catalog.checkout()
+    checkout.replace(runs.cleaned(feed.merge_feed(checkout.rows, Tables(spark, data_dir).feed())))
     return catalog.read()
 
 
@@ -39,16 +39,17 @@ def search_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with the last hand edit of each value; set invalid edits aside."""
     catalog = open_catalog(spark, data_dir, "edited-catalog")
-    edited = edits.apply_last_edits(catalog.read(), Tables(spark, data_dir).edits())
-    catalog.replace(edited.catalog, set_aside=edited.set_aside())
-    return edited.catalog.select("id", *edits.EDITABLE_COLUMNS, "edited_columns")
+    checkout = catalog.checkout()
+    edited = edits.apply_last_edits(checkout.rows, Tables(spark, data_dir).edits())
+    checkout.replace(edited.catalog, ["edited_columns"], set_aside=edited.set_aside())
+    return catalog.read_with_notes().select("id", *edits.EDITABLE_COLUMNS, "edited_columns")
 
 
 def apply_updates_if_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store only the hand edits whose author saw the current value; return each edit's fate."""
-    catalog = open_catalog(spark, data_dir, "edited-catalog")
-    edited = edits.apply_edits_if_current(catalog.read(), Tables(spark, data_dir).edits())
-    catalog.replace(edited.catalog, set_aside=edited.set_aside())
+    checkout = open_catalog(spark, data_dir, "edited-catalog").checkout()
+    edited = edits.apply_edits_if_current(checkout.rows, Tables(spark, data_dir).edits())
+    checkout.replace(edited.catalog, set_aside=edited.set_aside())
     return edited.edits.select("edit_id", "status", "value_after")
 
 
@@ -65,3 +66,13 @@ def match_imports_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered products the catalog has already, so that loading adds no duplicates."""
     tables = Tables(spark, data_dir)
     return imports.match_to_catalog(tables.import_lines(), tables.catalog())
+
+
+def load_imports_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the really new delivered products to the catalog, once each; hold doubtful lines back."""
+    catalog = open_catalog(spark, data_dir, "loaded-imports")
+    imports.load_new_products(Tables(spark, data_dir).import_lines(), catalog.checkout())
+    actions = catalog.store.read("actions")
+    stored = catalog.read().select(F.col("id").alias("new_id"), "text_search", "pairing")
+    inserted, others = actions.join(stored, "new_id"), actions.filter(F.isnull("new_id"))
+    return others.unionByName(inserted, allowMissingColumns=True)

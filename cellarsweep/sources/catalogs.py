@@ -1,73 +1,182 @@
-"""A catalog that jobs read and save back to, kept in files or in a database."""
+"""A catalog that jobs read and save back to, kept in files or in a database.
+
+A job works on a checkout, which remembers the version it was read from. Saving is refused if
+another run has published since, so no run can silently undo another.
+"""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import differs
 from cellarsweep.operators.changes import apply_updates
-from cellarsweep.operators.revision import Revision, Totals
+from cellarsweep.operators.revision import NOTES, Revised, Revision, Totals
+from cellarsweep.operators.selection import filter_id_range, filter_pending, nth_lowest
 from cellarsweep.sources.jdbc import JdbcTable
 from cellarsweep.sources.store import TableStore, Version
 from cellarsweep.workspace import materialize
 
-_TOTALS_FILE = "totals.json"
+_RUN_FILE = "totals.json"
+_APPLIED_MARK = "_APPLIED"
 
 
-@dataclass(frozen=True)
-class FileCatalog:
-    """A catalog published as the table ``catalog`` of a store; ``initial`` until the first save.
+class Scan(NamedTuple):
+    """What a job needs of the catalog to revise ``target``.
 
-    A saved revision is published together with its totals and, if it has rules, ``rejects``.
+    It reads ``inputs`` from the rows in its id range, or from just those whose target is null if it
+    handles ``only_pending`` rows. Of all other rows it needs the ``compared`` columns, if any.
     """
 
+    target: str
+    inputs: Sequence[str] = ()
+    compared: Sequence[str] = ()
+    only_pending: bool = False
+    start_id: int | None = None
+    end_id: int | None = None
+
+    @property
+    def pending(self) -> str | None:
+        return self.target if self.only_pending else None
+
+
+class Run(NamedTuple):
+    """A saved run. Its ``changes`` are read from the store, and hold the values it overwrote."""
+
+    version: Version
+    target: str
+    totals: Totals
+    changes: DataFrame
+
+    @property
+    def is_applied(self) -> bool:
+        """False if the run failed while updating a database, before or after the commit."""
+        return self.version.has("catalog") or self.version.has(_APPLIED_MARK)
+
+
+@dataclass(frozen=True)
+class FileCheckout:
+    """The whole catalog as it was read, and the right to publish its next version."""
+
+    rows: DataFrame
+    store: TableStore
+    next_number: int
+
+    def save(self, revision: Revision, **records: Callable[[Revised], DataFrame]) -> Run:
+        """Publish the revised catalog with its decisions and totals, all computed in one pass.
+
+        Rejects, if the revision has rules, and other ``records`` are made from what was written.
+        """
+        observation = Observation()
+        revised = revision.observed(observation).applied()
+        with self.store.draft(self.next_number) as version:
+            version.write("catalog", revised.rows)
+            stored = replace(revised, rows=version.read("catalog", revised.rows.schema))
+            totals = _record_run(version, revision, stored, observation)
+            for name, make in records.items():
+                version.write(name, make(stored))
+        return Run(version, revision.target, totals, stored.changes())
+
+    def replace(self, rows: DataFrame, notes: Sequence[str] = (), **records: DataFrame) -> None:
+        """Publish ``rows`` as the whole catalog. Of their other columns, ``notes`` are kept."""
+        noted = [F.struct(*notes).alias(NOTES)] if notes else []
+        tables = {"catalog": rows.select(*self.rows.columns, *noted), **records}
+        with self.store.draft(self.next_number) as version:
+            for name, table in tables.items():
+                version.write(name, table)
+
+
+@dataclass(frozen=True)
+class FileCatalog:
+    """A catalog published as the table ``catalog`` of a store; ``initial`` until the first save."""
+
     initial: DataFrame
     store: TableStore
 
     def read(self) -> DataFrame:
-        version = self.store.current()
-        return version.read("catalog", self.initial.schema) if version else self.initial
+        return self.checkout().rows
 
-    def save(self, revision: Revision, **records: DataFrame) -> Totals:
-        """Publish the revised catalog, counting the totals in the same pass."""
-        observation = Observation()
-        with self.store.draft() as version:
-            version.write("catalog", revision.observed(observation).table())
-            return _record_run(version, revision, Totals(**observation.get), records)
+    def read_with_notes(self) -> DataFrame:
+        """The published catalog, followed by what its run noted about each row."""
+        return self.store.read("catalog").select("*", f"{NOTES}.*").drop(NOTES)
 
-    def replace(self, rows: DataFrame, **records: DataFrame) -> None:
-        """Publish ``rows`` as the whole catalog."""
-        self.store.publish(catalog=rows.select(*self.initial.columns), **records)
+    def checkout(self, scan: Scan | None = None) -> FileCheckout:
+        """All rows, whatever the ``scan``: files are rewritten whole, and Spark prunes dry runs."""
+        initial, version = self.initial.drop(NOTES), self.store.current()
+        if version is None:
+            return FileCheckout(initial, self.store, 0)
+        return FileCheckout(version.read("catalog", initial.schema), self.store, version.number + 1)
+
+    def nth_id(self, n: int, scan: Scan) -> int | None:
+        """The ``n``-th lowest id of the rows that ``scan`` handles; None if they are fewer."""
+        rows = filter_id_range(self.read(), "id", scan.start_id, scan.end_id)
+        return nth_lowest(filter_pending(rows, scan.pending) if scan.pending else rows, "id", n)
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
         """Publish the catalog with a checked change set applied; see ``write_updates``."""
-        self.replace(apply_updates(self.read(), changes, key, target))
+        checkout = self.checkout()
+        checkout.replace(apply_updates(checkout.rows, changes, key, target))
 
 
 @dataclass(frozen=True)
-class DatabaseCatalog:
-    """A catalog updated in place in a database.
-
-    Each run leaves its totals, any ``rejects`` and its ``changes`` in ``store``. The changes
-    are the only record of the values that the run overwrote.
-    """
+class DatabaseCheckout:
+    """A copy of what a job needs of a database table, and the right to make its next update."""
 
+    rows: DataFrame
     table: JdbcTable
     store: TableStore
+    next_number: int
 
-    def read(self) -> DataFrame:
-        """A copy in the shared folder: jobs scan the catalog twice, and both scans must agree."""
-        return materialize(self.table.read())
+    def save(self, revision: Revision) -> Run:
+        """Publish the change set, apply it in one transaction, and then mark it as applied.
 
-    def save(self, revision: Revision, **records: DataFrame) -> Totals:
-        """Apply the revision in one transaction, sparing the rows that have their value already."""
+        The old values are thus on record before the database loses them, whatever fails later.
+        Rows that have their new value already are spared.
+        """
         observation = Observation()
-        changes = revision.observed(observation).changes().filter(differs("before", "after"))
-        with self.store.draft() as version:
-            version.write("changes", changes)
-            self.update(version.read("changes", changes.schema), revision.key, revision.target)
-            return _record_run(version, revision, Totals(**observation.get), records)
+        revised = revision.observed(observation).applied()
+        is_selected = F.col(f"{NOTES}.accepted") | F.isnotnull(f"{NOTES}.error")
+        stored = replace(revised, rows=materialize(revised.rows.filter(is_selected)))
+        with self.store.draft(self.next_number) as version:
+            version.write("changes", stored.changes())
+            totals = _record_run(version, revision, stored, observation)
+        changes = version.read("changes", stored.changes().schema)
+        self.table.update(changes.filter(differs("before", "after")), revision.key, revision.target)
+        (version.folder / _APPLIED_MARK).create()
+        return Run(version, revision.target, totals, changes)
+
+
+@dataclass(frozen=True)
+class DatabaseCatalog:
+    """A catalog updated in place in a database. Each run leaves its records in ``store``."""
+
+    table: JdbcTable
+    store: TableStore
+
+    def read(self, scan: Scan | None = None) -> DataFrame:
+        """The whole table, or only the rows and columns of a ``scan``, with null for the rest."""
+        if scan is None:
+            return self.table.read()
+        key, span = self.table.key, (scan.start_id, scan.end_id)
+        inputs = dict.fromkeys([*scan.inputs, *scan.compared])
+        target = F.lit(None).cast("string") if scan.only_pending else F.col(scan.target)
+        rows = self.table.read(span, scan.pending).select(key, *inputs, target.alias(scan.target))
+        for outside in [(None, scan.start_id), (scan.end_id, None)]:
+            if scan.compared and outside != (None, None):
+                others = self.table.read(outside).select(key, *scan.compared)
+                rows = rows.unionByName(others, allowMissingColumns=True)
+        return rows
+
+    def checkout(self, scan: Scan | None = None) -> DatabaseCheckout:
+        """A copy in the shared folder: a job may scan its rows twice, and both scans must agree."""
+        number = self.store.next_number()
+        return DatabaseCheckout(materialize(self.read(scan)), self.table, self.store, number)
+
+    def nth_id(self, n: int, scan: Scan) -> int | None:
+        return self.table.nth_id(n, (scan.start_id, scan.end_id), scan.pending)
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
         self.table.update(changes, key, target)
@@ -76,20 +185,36 @@ class DatabaseCatalog:
 Catalog = FileCatalog | DatabaseCatalog
 
 
-def last_totals(catalog: Catalog) -> Totals:
-    """The totals that the latest run saved. A stopped job goes on above their ``last_id``."""
-    saved = catalog.store.require_current().folder / _TOTALS_FILE
-    return Totals(**json.loads(saved.read_text()))
+def saved_runs(catalog: Catalog, job: str) -> Iterator[Run]:
+    """The runs of one job, newest first."""
+    for version in catalog.store.history():
+        if not version.has(_RUN_FILE):
+            continue
+        record = json.loads((version.folder / _RUN_FILE).read_text())
+        if record.pop("job") != job:
+            continue
+        key, target = record.pop("key"), record.pop("target")
+        if version.has("changes"):
+            changes = version.read("changes")
+        else:
+            changes = Revised(version.read("catalog"), key, target).changes()
+        yield Run(version, target, Totals(**record), changes)
+
+
+def last_totals(catalog: Catalog, job: str) -> Totals:
+    """The totals of a job's latest finished run. A stopped job goes on above their ``last_id``."""
+    for run in saved_runs(catalog, job):
+        if run.is_applied:
+            return run.totals
+    raise LookupError(f"no run of {job} has finished in {catalog.store.root.uri}")
 
 
 def _record_run(
-    version: Version, revision: Revision, totals: Totals, records: dict[str, DataFrame]
+    version: Version, revision: Revision, stored: Revised, observation: Observation
 ) -> Totals:
-    (version.folder / _TOTALS_FILE).create(json.dumps(totals._asdict()))
+    totals = Totals(**observation.get)
+    record = {"job": revision.job, "key": revision.key, "target": revision.target}
+    (version.folder / _RUN_FILE).create(json.dumps(record | totals._asdict()))
     if revision.has_rules:
-        rejects = revision.rejects()
-        # With no failures there is no need to compute the revision again to look for them.
-        version.write("rejects", rejects if totals.failed else rejects.limit(0))
-    for name, rows in records.items():
-        version.write(name, rows)
+        version.write("rejects", stored.rejects())
     return totals

@@ -5,12 +5,12 @@ empty field is null and ``""`` is empty text, so no text can be mistaken for nul
 """
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cellarsweep.filesystem import Location
-from cellarsweep.sources.store import TableStore
 
 _FORMAT = {
     "header": True,
@@ -23,12 +23,20 @@ _FORMAT = {
 }
 
 
-def export_csv(rows: DataFrame, store: TableStore) -> Location:
-    """Publish ``rows`` as one folder of CSV files that replaces the store's previous export."""
-    with store.draft() as version:
-        folder = version.folder / "csv"
-        rows.write.options(**_FORMAT).csv(folder.uri)
-    return folder
+def export_csv(rows: DataFrame, folder: Location) -> Location:
+    """Make ``rows`` the whole content of ``<folder>/current``, the path to give a loader.
+
+    The files are written aside and then moved there, so a failed export leaves the last one in
+    place. The export that is replaced is kept under ``<folder>/earlier``.
+    """
+    name = uuid.uuid4().hex
+    draft, current, earlier = folder / "drafts" / name, folder / "current", folder / "earlier"
+    rows.write.options(**_FORMAT).csv(draft.uri)
+    if current.exists():
+        earlier.make_folder()
+        current.move_to(earlier / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{name}")
+    draft.move_to(current)
+    return current
 
 
 def read_csv_export(folder: Location, schema: StructType | str) -> DataFrame:

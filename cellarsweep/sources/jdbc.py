@@ -2,14 +2,15 @@
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from cellarsweep.operators.selection import filter_id_range, filter_pending
 
 # ``start_id < id <= end_id``, where None leaves that side open.
 IdRange = tuple[int | None, int | None]
@@ -17,14 +18,24 @@ IdRange = tuple[int | None, int | None]
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 
 
+class TimeLimits(NamedTuple):
+    """Seconds to wait for a connection, for sending, and for any statement's answer."""
+
+    connect: int = 10
+    send: int = 30
+    answer: int = 120
+
+
 class Dialect(NamedTuple):
-    """How a database quotes names, and how it updates one table from another.
+    """How a database quotes names, skips rows and updates one table from another; and its options.
 
     A retried task may stage its rows twice, so the update has to accept exact copies.
     """
 
     quote: str
+    row_after: str
     update: str
+    options: Callable[[TimeLimits], dict[str, str]]
 
     def quoted(self, name: str) -> str:
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
@@ -32,13 +43,24 @@ class Dialect(NamedTuple):
 
 MYSQL = Dialect(
     "`",
+    "LIMIT 1 OFFSET {skipped:d}",
     "UPDATE {table} t JOIN {staging} s ON s.{key} = t.{key} SET t.{target} = s.{after}",
+    lambda limits: {
+        "connectTimeout": str(1000 * limits.connect),
+        "socketTimeout": str(1000 * limits.answer),
+        "sessionVariables": f"net_read_timeout={limits.send}",
+        # A server's default character set may not hold Hangul or emoji.
+        "characterEncoding": "UTF-8",
+        "createTableOptions": "DEFAULT CHARACTER SET utf8mb4",
+    },
 )
 STANDARD = Dialect(
     '"',
+    "OFFSET {skipped:d} ROWS FETCH FIRST 1 ROW ONLY",
     "UPDATE {table} t SET {target} ="
     " (SELECT s.{after} FROM {staging} s WHERE s.{key} = t.{key} FETCH FIRST 1 ROW ONLY)"
     " WHERE t.{key} IN (SELECT s.{key} FROM {staging} s)",
+    lambda limits: {},
 )
 
 
@@ -49,48 +71,59 @@ class Database:
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    limits: TimeLimits = TimeLimits()
 
     @property
     def dialect(self) -> Dialect:
         return MYSQL if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else STANDARD
 
+    def settings(self) -> dict[str, str]:
+        """All options in force. The caller's own win over those that follow from the limits."""
+        timeout = {"queryTimeout": str(self.limits.answer)}
+        return {**_TRANSFER_OPTIONS, **timeout, **self.dialect.options(self.limits), **self.options}
+
     def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(
-            self.url, table, predicates=predicates, properties=self._spark_options()
+            self.url, table, predicates=predicates, properties=self.settings()
         )
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows in parallel, creating the table if need be. Each task commits by itself."""
-        rows.write.jdbc(self.url, table, mode="append", properties=self._spark_options())
+        rows.write.jdbc(self.url, table, mode="append", properties=self.settings())
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction: all are committed, or all are rolled back."""
-        with self._transaction() as connection, closing(connection.createStatement()) as runner:
+        with self._transaction() as runner:
             for statement in statements:
                 runner.execute(statement)
 
+    def number(self, query: str) -> int | None:
+        """The whole number in the first row of a query's answer; None if it has no row."""
+        with self._transaction() as runner, closing(runner.executeQuery(query)) as answer:
+            return answer.getLong(1) if answer.next() else None
+
     def connect(self) -> Any:
         """Open a plain ``java.sql.Connection``, as Spark's JDBC source cannot update rows."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.options.items():
+        for name, value in self.settings().items():
             properties.setProperty(name, value)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
+        """A ``java.sql.Statement`` under the time limit, on a connection of its own."""
         with closing(self.connect()) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection
+                with closing(connection.createStatement()) as runner:
+                    runner.setQueryTimeout(int(self.settings()["queryTimeout"]))
+                    yield runner
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
 
-    def _spark_options(self) -> dict[str, str]:
-        return {**_TRANSFER_OPTIONS, **self.options}
-
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -101,9 +134,13 @@ class JdbcTable:
     key: str = "id"
     connections: int = 8
 
-    def read(self) -> DataFrame:
-        """The whole table, in id ranges of about equal row counts."""
-        return self.read_id_ranges(self.balanced_ranges())
+    def read(self, span: IdRange = (None, None), pending: str | None = None) -> DataFrame:
+        """The rows in ``span``, or those whose column ``pending`` is null, in even id ranges.
+
+        The database applies both conditions, and sends only the columns that are selected later.
+        """
+        rows = self.read_id_ranges(self.balanced_ranges(span, pending))
+        return filter_id_range(filter_pending(rows, pending) if pending else rows, self.key, *span)
 
     def read_id_ranges(self, ranges: Sequence[IdRange]) -> DataFrame:
         """Scan disjoint id ranges, given in ascending order, with one task for each."""
@@ -116,17 +153,29 @@ class JdbcTable:
             raise ValueError("give one or more id ranges that ascend without overlap")
         return self.database.read(self.name, [self._predicate(*span) for span in ranges])
 
-    def balanced_ranges(self) -> list[IdRange]:
-        """Ranges that cover every id and are cut at quantiles, since ids may have huge gaps."""
-        key = self.database.dialect.quoted(self.key)
-        bounds = f"(SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {self.name}) bounds"
-        low, high = self.database.read(bounds).first()
-        shares = [part / self.connections for part in range(1, self.connections)]
-        if low is None or not shares:
-            return [(None, None)]
-        equally_wide = _between([int(low) + int(share * int(high - low)) for share in shares])
-        quantiles = F.percentile_approx(self.key, shares)
-        return _between(self.read_id_ranges(equally_wide).agg(quantiles).first()[0])
+    def balanced_ranges(
+        self, span: IdRange = (None, None), pending: str | None = None
+    ) -> list[IdRange]:
+        """Ranges that cover ``span`` and hold equally many rows, since ids may have huge gaps.
+
+        The database finds the cuts by walking its key once; no other id leaves it.
+        """
+        start_id, end_id = span
+        if None not in span and start_id >= end_id:
+            return [(start_id, start_id)]
+        rows = self.database.number(f"SELECT COUNT(*) {self._rows_in(span, pending)}")
+        step, cuts = max(1, math.ceil(rows / self.connections)), [start_id]
+        for _ in range(step, rows, step):
+            if (cut := self.nth_id(step, (cuts[-1], end_id), pending)) is not None:
+                cuts.append(cut)
+        return list(pairwise([*cuts, end_id]))
+
+    def nth_id(self, n: int, span: IdRange, pending: str | None = None) -> int | None:
+        """The ``n``-th lowest id that :meth:`read` would give; None if there are fewer."""
+        dialect = self.database.dialect
+        key, nth = dialect.quoted(self.key), dialect.row_after.format(skipped=n - 1)
+        rows = self._rows_in(span, pending)
+        return self.database.number(f"SELECT {key} {rows} ORDER BY {key} {nth}")
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
         """Set ``target`` to ``after`` by key, and touch nothing else.
@@ -151,12 +200,12 @@ class JdbcTable:
         finally:
             database.execute(f"DROP TABLE {staging}")
 
+    def _rows_in(self, span: IdRange, pending: str | None) -> str:
+        is_pending = f" AND {self.database.dialect.quoted(pending)} IS NULL" if pending else ""
+        return f"FROM {self.name} WHERE {self._predicate(*span)}{is_pending}"
+
     def _predicate(self, start_id: int | None, end_id: int | None) -> str:
         key = self.database.dialect.quoted(self.key)
         bounds = {">": start_id, "<=": end_id}
         tests = [f"{key} {test} {bound:d}" for test, bound in bounds.items() if bound is not None]
         return " AND ".join(tests) or "1 = 1"
-
-
-def _between(cuts: Sequence[int]) -> list[IdRange]:
-    return list(pairwise([None, *sorted({int(cut) for cut in cuts}), None]))

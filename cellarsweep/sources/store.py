@@ -1,14 +1,15 @@
 """Publishing a run's tables all at once or not at all.
 
-Each run writes a new version folder and marks it as its last act. Readers take the newest marked
-version, so they never see half a run, and a failed run needs no cleanup before it is retried.
-Nothing is overwritten or removed: a run may read the version it replaces, and old versions stay
-until the owner's retention policy expires them.
+Each run writes a new version folder and, as its last act, a small numbered file that points to it.
+Readers follow the highest number, so they never see half a run, and a failed run needs no cleanup
+before it is retried. A number can be taken only once, which stops a run that another has overtaken.
+Nothing is overwritten or removed: a run may read the version it replaces, and old version folders
+stay until the owner's retention policy expires them.
 """
 
 import logging
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,8 +21,9 @@ from cellarsweep.filesystem import Location
 
 log = logging.getLogger(__name__)
 
-_MARK = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]+")
+
+class StaleVersionError(RuntimeError):
+    """The version that a run started from is no longer the current one."""
 
 
 @dataclass(frozen=True)
@@ -44,16 +46,25 @@ class Version:
 
 @dataclass(frozen=True)
 class TableStore:
-    """A folder of versions, for one writer at a time and any number of readers."""
+    """A folder of versions, numbered from 0 without gaps."""
 
     root: Location
 
+    def next_number(self) -> int:
+        """How many versions there are, found in logarithmic time without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self._pointer(number).exists()
+
+        free = 0
+        while not is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, lo=(free + 1) // 2, key=is_free)
+
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for name in reversed(self.root.names()):
-            match = _VERSION_NAME.fullmatch(name)
-            if match and (self.root / name / _MARK).exists():
-                yield Version(int(match[1]), self.root / name)
+        for number in reversed(range(self.next_number())):
+            yield Version(number, self.root / self._pointer(number).read_text())
 
     def current(self) -> Version | None:
         return next(self.history(), None)
@@ -70,15 +81,22 @@ class TableStore:
 
     @contextmanager
     def draft(self, number: int | None = None) -> Iterator[Version]:
-        """A new version to write into, published if the block ends without an error."""
-        base = self.current()
+        """A new version to write into, published if the block ends without an error.
+
+        A run that builds on a version it read earlier gives the ``number`` after that one's.
+        """
         if number is None:
-            number = base.number + 1 if base else 0
-        version = Version(number, self.root / f"v{number:010d}-{uuid.uuid4().hex[:12]}")
+            number = self.next_number()
+        self._require_next(number)
+        name = f"v{number:010d}-{uuid.uuid4().hex[:12]}"
+        version = Version(number, self.root / name)
         yield version
-        if self.current() != base:
-            raise RuntimeError(f"another run published in {self.root.uri} in the meantime")
-        (version.folder / _MARK).create()
+        # Written aside and then moved, so that no reader meets an empty pointer.
+        pointer = version.folder / "_pointer"
+        pointer.create(name)
+        (self.root / "published").make_folder()
+        self._require_next(number)
+        pointer.move_to(self._pointer(number))
         log.info("published %s", version.folder.uri)
 
     def publish(self, **tables: DataFrame) -> Version:
@@ -87,3 +105,10 @@ class TableStore:
             for name, rows in tables.items():
                 version.write(name, rows)
         return version
+
+    def _pointer(self, number: int) -> Location:
+        return self.root / "published" / f"{number:010d}"
+
+    def _require_next(self, number: int) -> None:
+        if number != self.next_number():
+            raise StaleVersionError(f"another run published in {self.root.uri} in the meantime")

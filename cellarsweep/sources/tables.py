@@ -8,22 +8,10 @@ from cellarsweep.filesystem import Location
 from cellarsweep.operators.vocabulary import TableVocabulary
 from cellarsweep.sources import schemas
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
-
-def read_table(spark: SparkSession, path: str, schema: str, key: str | None = None) -> DataFrame:
-    """Read a Parquet file or folder with a declared schema.
-
-    Spark cannot split a row group, so one small file would leave most cores idle during the text
-    work. Given its unique ``key``, such a table is shared out among all cores. Folders and large
-    files are read as they lie.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    size = Location(spark, path).file_size() if key else None
-    cores = spark.sparkContext.defaultParallelism
-    if size is not None and size / _ROW_GROUP_BYTES < cores / 2:
-        return rows.repartition(cores, key)
-    return rows
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet file or folder with a declared schema."""
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -34,7 +22,7 @@ class Tables:
     folder: str
 
     def catalog(self) -> DataFrame:
-        return self._read("wine", schemas.CATALOG, key="id")
+        return self._read("wine", schemas.CATALOG)
 
     def feed(self) -> DataFrame:
         return self._read("wine_feed", schemas.FEED)
@@ -43,7 +31,7 @@ class Tables:
         return self._read("wine_edits", schemas.EDITS)
 
     def import_lines(self) -> DataFrame:
-        return self._read("wine_import", schemas.IMPORT_LINES, key="line_id")
+        return self._read("wine_import", schemas.IMPORT_LINES)
 
     def lookups(self) -> DataFrame:
         return self._read("search_lookups", schemas.LOOKUPS)
@@ -55,7 +43,7 @@ class Tables:
         return self._read("worker_ranges", schemas.WORKER_RANGES)
 
     def documents(self) -> DataFrame:
-        return self._read("documents", schemas.DOCUMENTS, key="doc_id")
+        return self._read("documents", schemas.DOCUMENTS)
 
     def synonyms(self) -> DataFrame:
         return self._read("tag_synonyms", schemas.SYNONYMS)
@@ -63,6 +51,6 @@ class Tables:
     def vocabulary(self) -> TableVocabulary:
         return TableVocabulary(self.synonyms(), self._read("tag_stop_list", schemas.STOP_LIST))
 
-    def _read(self, name: str, schema: str, key: str | None = None) -> DataFrame:
+    def _read(self, name: str, schema: str) -> DataFrame:
         path = Location(self.spark, self.folder) / f"{name}.parquet"
-        return read_table(self.spark, path.uri, schema, key)
+        return read_table(self.spark, path.uri, schema)

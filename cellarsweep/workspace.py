@@ -63,7 +63,7 @@ def temporary_tables() -> Iterator[None]:
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+    """Have Spark drop each query's shuffle files when it ends, not at a later garbage collection.
 
     A job whose steps all store their result then needs local disk for its largest step only.
     """

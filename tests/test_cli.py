@@ -47,6 +47,8 @@ def test_a_database_is_updated_in_place(spark, run, catalog, store):
         place = f"--jdbc-url {database.url} --table bottles"
         run(f"keys --mode run --all {place} --store {store.root.uri}")
         assert by_key(wine.read(), "id", "text_search")[14] == "Fir White"
+        run(f"undo rebuild_search_keys {place} --store {store.root.uri} --answer-timeout 60")
+        assert by_key(wine.read(), "id", "text_search")[14] is None
 
 
 def test_the_mode_is_required(run):

@@ -1,13 +1,17 @@
+import re
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from cellarsweep.operators.changes import write_updates
 from cellarsweep.operators.revision import Totals
+from cellarsweep.plans import runs
 from cellarsweep.plans.runs import run_key_job
 from cellarsweep.plans.search_keys import repair_duplicate_keys
 from cellarsweep.sources.catalogs import DatabaseCatalog, last_totals
 from cellarsweep.sources.embedded_database import embedded_database, load_table
-from cellarsweep.sources.jdbc import MYSQL, Database
+from cellarsweep.sources.jdbc import MYSQL, Database, JdbcTable, TimeLimits
 from tests.support import bag, by_key, catalog_of, ids, table
 
 CHANGES = "id BIGINT, after STRING"
@@ -33,7 +37,7 @@ def test_a_job_updates_the_table_in_place(database, catalog, store):
     assert bag(stored.read()) == bag(catalog)
     run_key_job(stored, "run")
     assert bag(stored.read()) == bag(repair_duplicate_keys(catalog).table())
-    assert last_totals(stored) == Totals(14, 7, 0, 14, 3)
+    assert last_totals(stored, "repair_duplicate_keys") == Totals(14, 7, 0, 14, 3)
     assert leftovers(database) == []
 
 
@@ -92,3 +96,66 @@ def test_settings_choose_the_dialect_and_stay_out_of_logs(spark):
     assert database.dialect is MYSQL
     assert database.dialect.quoted("odd`name") == "`odd``name`"
     assert "not-a-secret" not in repr(database)
+
+
+def test_mysql_gets_time_limits_and_full_unicode_unless_the_caller_says_otherwise(spark):
+    # The address is made up for the test.
+    settings = Database(spark, "jdbc:mysql://db.example/cellar", {"socketTimeout": "0"}).settings()
+    assert "utf8mb4" in settings["createTableOptions"]
+    limits = "connectTimeout", "sessionVariables", "queryTimeout", "socketTimeout"
+    assert [settings[name] for name in limits] == ["10000", "net_read_timeout=30", "120", "0"]
+
+
+def test_a_statement_that_takes_too_long_is_stopped_and_rolled_back(database, catalog):
+    wine = load_table(database, "wine", catalog)
+    tables = ", ".join(f"SYS.SYSCOLUMNS {alias}" for alias in "abcde")
+    endless = f'INSERT INTO wine ("id") SELECT COUNT(*) FROM {tables}'
+    with pytest.raises(Py4JJavaError, match="timed out"):
+        replace(database, limits=TimeLimits(answer=1)).execute("DELETE FROM wine", endless)
+    assert wine.read().count() == 15 and leftovers(database) == []
+
+
+@pytest.mark.parametrize(
+    "job, columns, fetched",
+    [
+        (runs.KEY_BACKFILL, ["id", "winery_name", "name", "ws_name"], [3, 4, 7]),
+        (runs.TAG_BACKFILL, ["id", "vv_parings", "ws_paring"], [3, 4, 5, 6, 7]),
+    ],
+)
+def test_a_backfill_fetches_only_its_rows_and_columns(
+    database, catalog, store, capsys, job, columns, fetched
+):
+    stored = DatabaseCatalog(load_table(database, "wine", catalog), store)
+    rows = stored.read(job.scan._replace(start_id=2, end_id=7))
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall(r"(\w+):", re.search("ReadSchema: (.*)", plan)[1]) == columns
+    pushed = f"*IsNull({job.scan.target})", "*GreaterThan(id,2)", "*LessThanOrEqual(id,7)"
+    assert all(condition in plan for condition in pushed) and not re.search(r"\) Filter", plan)
+    assert ids(rows) == fetched
+
+
+@pytest.mark.parametrize("job", runs.JOBS, ids=lambda job: job.name)
+def test_a_limited_run_in_a_range_does_what_it_would_do_to_files(database, catalog, store, job):
+    stored = DatabaseCatalog(load_table(database, "wine", catalog), store)
+    outcome = runs.run_job(stored, job, "run", limit=2, start_id=2, end_id=9)
+    expected = job.revise(catalog, start_id=2, end_id=9).limited(2)
+    assert bag(stored.read()) == bag(expected.table())
+    assert outcome.totals == expected.totals().first()
+
+
+def test_the_undo_record_survives_a_failure_after_the_commit(database, catalog, store, monkeypatch):
+    stored, update = DatabaseCatalog(load_table(database, "wine", catalog), store), JdbcTable.update
+
+    def commit_and_crash(*arguments):
+        update(*arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(JdbcTable, "update", commit_and_crash)
+        run_key_job(stored, "run", all_rows=True)
+    assert bag(stored.read()) != bag(catalog)
+    with pytest.raises(LookupError):
+        last_totals(stored, "rebuild_search_keys")
+    runs.undo_last_run(stored, "rebuild_search_keys")
+    assert bag(stored.read()) == bag(catalog)

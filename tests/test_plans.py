@@ -4,16 +4,21 @@ import re
 
 import pytest
 
+from cellarsweep import workspace
+from cellarsweep.operators import selection
+from cellarsweep.operators.joins import prefilter
 from cellarsweep.plans import food_tags, runs, search_keys
-from cellarsweep.sources import schemas
-from cellarsweep.sources.tables import Tables, read_table
-from tests.support import as_on_a_cluster
+from cellarsweep.queries.registry import named_queries
+from cellarsweep.sources.store import Version
+from cellarsweep.sources.tables import Tables
+from tests.support import as_on_a_cluster, ids
+
+QUERIES = named_queries()
 
 
 @pytest.fixture
-def stored(spark, catalog, folder):
-    catalog.write.parquet((folder / "wine").uri)
-    return read_table(spark, (folder / "wine").uri, schemas.CATALOG, key="id")
+def stored(spark, sample_tables):
+    return Tables(spark, sample_tables).catalog()
 
 
 @pytest.fixture
@@ -54,3 +59,87 @@ def test_whole_catalog_jobs_join_once_by_id_and_stay_in_the_jvm(stored, plan_of,
     assert re.findall(r"Left keys \[\d\]: \[(\w+)", plan) == ["id"]
     assert "partial_count" in plan
     assert not re.search("Python|Arrow|Window|Broadcast|Cartesian", plan)
+
+
+def catalog_scans(plan: str) -> int:
+    return plan.count("wine.parquet]")
+
+
+def steps_above_catalog_scans(plan: str) -> list[str]:
+    """For each scan of the catalog, the first join, aggregate or exchange that its rows reach."""
+    tree = re.findall(r"^([ :]*)(?:[+:]- )?(\w+).* \((\d+)\)$", plan, re.MULTILINE)
+    scans = re.findall(r"\((\d+)\) Scan parquet.*\n.*\n.*\nLocation.*wine.parquet]", plan)
+    above, found = {}, []
+    for indent, step, number in tree:
+        is_barrier = re.search("Join|Aggregate|Exchange", step)
+        above[len(indent)] = step if is_barrier else above.get(len(indent) - 3)
+        found += [above[len(indent)]] * (number in scans)
+    return found
+
+
+@pytest.mark.parametrize("name", ["backfill_search_keys", "backfill_tags"])
+def test_registered_backfills_write_in_one_pass_without_a_shuffle(
+    spark, sample_tables, plan_of, monkeypatch, name
+):
+    written, write = [], Version.write
+    monkeypatch.setattr(Version, "write", lambda *call: (written.append(call[2]), write(*call)))
+    result = QUERIES[name](spark, sample_tables)
+    plans = "".join(map(plan_of, [*written, result]))
+    assert catalog_scans(plans) == 1 and "Exchange" not in plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rebuild_search_keys",
+        "rebuild_search_keys_ignoring_case",
+        "repair_duplicate_keys",
+        "repair_duplicate_keys_by_size",
+        "backfill_search_keys_by_range",
+        "rebuild_keys_with_rejects",
+        "rebuild_tags_with_vocabulary",
+        "merge_feed",
+        "apply_updates",
+    ],
+)
+def test_the_result_of_a_stored_job_is_only_read_back(spark, sample_tables, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, sample_tables))
+    assert catalog_scans(plan) == 0
+    assert not re.search("Aggregate|Join|Exchange|RLIKE|regexp", plan)
+
+
+@pytest.mark.parametrize(
+    "name, scans", [("run_summary", 3), ("duplicate_clusters", 1), ("key_job_entry_point", 5)]
+)
+def test_reports_scan_the_catalog_only_as_needed(spark, sample_tables, plan_of, name, scans):
+    assert catalog_scans(plan_of(QUERIES[name](spark, sample_tables))) == scans
+
+
+def test_a_preview_counts_only_its_own_names(spark, sample_tables, plan_of):
+    plan = plan_of(QUERIES["preview_key_rebuild"](spark, sample_tables))
+    is_bounded = ["LessThanOrEqual(id" in pushed for pushed in re.findall("PushedFilters.*", plan)]
+    steps = zip(steps_above_catalog_scans(plan), is_bounded, strict=True)
+    assert [step for step, bounded in steps if not bounded] == ["BroadcastHashJoin"]
+
+
+def test_an_incremental_rebuild_never_shuffles_the_catalog(
+    spark, sample_tables, plan_of, monkeypatch
+):
+    stored, store = [], workspace.write_and_read
+    monkeypatch.setattr(workspace, "write_and_read", lambda *x: stored.append(x[0]) or store(*x))
+    stored.append(QUERIES["incremental_key_rebuild"](spark, sample_tables))
+    steps = [step for rows in stored for step in steps_above_catalog_scans(plan_of(rows))]
+    assert steps == ["BroadcastHashJoin"] * 2
+
+
+def test_a_prefilter_keeps_all_wanted_keys_and_hardly_any_other(spark):
+    kept = ids(prefilter(spark.range(-50_000, 50_000), spark.range(-9_000, 9_000, 9), ["id"]))
+    assert set(range(-9_000, 9_000, 9)) <= set(kept) and len(kept) < 2_020
+
+
+def test_a_large_limit_does_not_end_in_one_task(spark, plan_of):
+    limit = selection.TOP_K_ROWS + 7
+    with as_on_a_cluster(spark):
+        first = selection.first_matches(spark.range(90_000, 0, -3), "id", limit)
+    assert not re.search("TakeOrdered|Limit|SinglePartition", plan_of(first))
+    assert ids(first) == list(range(3, 3 * limit + 1, 3))

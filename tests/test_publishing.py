@@ -6,13 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cellarsweep.filesystem import Location
 from cellarsweep.operators.changes import longer_than, write_updates
 from cellarsweep.operators.revision import Totals
-from cellarsweep.plans import edits, feed, food_tags, runs, search_keys
+from cellarsweep.plans import edits, feed, food_tags, imports, runs, search_keys
 from cellarsweep.sources.catalogs import FileCatalog, last_totals
 from cellarsweep.sources.csv_export import export_csv, read_csv_export
+from cellarsweep.sources.store import StaleVersionError
 from cellarsweep.sources.tables import Tables
-from cellarsweep.workspace import LoopTable, materialize, shared_folder
+from cellarsweep.workspace import LoopTable, materialize, shared_folder, temporary_tables
 from tests.support import bag, by_key, ids, table
 
 CHANGES = "id BIGINT, after STRING"
@@ -25,7 +27,7 @@ def stored(catalog, store):
 
 def test_a_run_publishes_catalog_totals_and_rejects_together(stored):
     outcome = runs.run_key_job(stored, "run", all_rows=True, rules={"long": longer_than(13)})
-    assert outcome.totals == last_totals(stored) == Totals(14, 12, 2, 14, 3)
+    assert outcome.totals == last_totals(stored, "rebuild_search_keys") == Totals(14, 12, 2, 14, 3)
     assert ids(stored.store.read("rejects")) == [2, 3]
     assert by_key(stored.read(), "id", "text_search")[4] == "Cedar Rouge"
     assert stored.read().dtypes == stored.initial.dtypes
@@ -61,11 +63,52 @@ def test_a_bad_mode_is_refused_before_the_catalog_is_read(mode):
 
 def test_limited_runs_resume_from_their_saved_id(stored):
     runs.run_key_job(stored, "run", limit=4)
-    rest = runs.run_key_job(stored, "run", start_id=last_totals(stored).last_id)
+    stopped_at = last_totals(stored, "repair_duplicate_keys").last_id
+    rest = runs.run_key_job(stored, "run", start_id=stopped_at)
     assert ids(rest.changes) == [6, 9, 10]
     assert bag(stored.read()) == bag(search_keys.repair_duplicate_keys(stored.initial).table())
 
 
+def test_a_job_resumes_at_its_own_id_after_other_jobs(stored):
+    with pytest.raises(LookupError):
+        last_totals(stored, "rebuild_search_keys")
+    runs.run_key_job(stored, "run", all_rows=True, limit=3)
+    runs.run_job(stored, runs.TAG_BACKFILL, "run")
+    stored.checkout().replace(stored.read())
+    assert last_totals(stored, "rebuild_search_keys").last_id == 3
+    assert last_totals(stored, "backfill_tags").last_id == 14
+
+
+def test_a_checkout_that_was_overtaken_can_neither_save_nor_replace(stored):
+    stale = stored.checkout()
+    revision = search_keys.backfill_search_keys(stale.rows)
+    runs.run_key_job(stored, "run")
+    repaired = bag(stored.read())
+    with pytest.raises(StaleVersionError):
+        stale.save(revision)
+    with pytest.raises(StaleVersionError):
+        stale.replace(revision.table())
+    assert bag(stored.read()) == repaired
+
+
+def test_an_undo_spares_later_edits_and_can_be_repeated(spark, stored):
+    runs.run_key_job(stored, "run", all_rows=True)
+    write_updates(table(spark, CHANGES, [(4, "by hand")]), stored, "id", "text_search")
+    expected = {**by_key(stored.initial, "id", "text_search"), 4: "by hand"}
+    for restored in (12, 0):
+        assert runs.undo_last_run(stored, "rebuild_search_keys").totals.updated == restored
+        assert by_key(stored.read(), "id", "text_search") == expected
+
+
+def test_loading_the_same_lines_again_inserts_nothing(spark, awkward_tables, store):
+    tables = Tables(spark, awkward_tables)
+    catalog, sizes = FileCatalog(tables.catalog(), store), []
+    for _ in range(2):
+        imports.load_new_products(tables.import_lines(), catalog.checkout())
+        sizes.append(catalog.read().count())
+    assert catalog.initial.count() < sizes[0] == sizes[1]
+
+
 RERUNNABLE = {
     "rebuild": lambda rows, _: search_keys.rebuild_search_keys(rows).table(),
     "repair": lambda rows, _: search_keys.repair_duplicate_keys(rows).table(),
@@ -81,9 +124,9 @@ RERUNNABLE = {
 def test_a_rerun_changes_nothing(spark, awkward_tables, store, job):
     tables = Tables(spark, awkward_tables)
     catalog = FileCatalog(tables.catalog(), store)
-    catalog.replace(RERUNNABLE[job](catalog.read(), tables))
+    catalog.checkout().replace(RERUNNABLE[job](catalog.read(), tables))
     once = bag(catalog.read())
-    catalog.replace(RERUNNABLE[job](catalog.read(), tables))
+    catalog.checkout().replace(RERUNNABLE[job](catalog.read(), tables))
     assert bag(catalog.read()) == once != bag(catalog.initial)
 
 
@@ -120,20 +163,29 @@ def test_a_run_that_was_overtaken_does_not_publish(catalog, store):
     assert store.read("rows").count() == 1
 
 
+def test_versions_are_found_without_listing_them(store, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    for number in range(18):
+        assert store.next_number() == number
+        assert store.publish() == store.current()
+
+
 def test_an_empty_store_says_so(store):
     with pytest.raises(FileNotFoundError):
         store.read("catalog")
 
 
-def test_csv_loses_nothing_and_a_new_export_replaces_the_old(spark, store):
+def test_csv_loses_nothing_and_a_new_export_replaces_the_old(spark, folder):
     chance = random.Random(4)
     marks = [*'",\\\r\n \ta#\x00\ufeff😀\u2028', "\r\n", "\\N", "null"]
     texts = ["".join(chance.choices(marks, k=chance.randrange(6))) for _ in range(3000)]
     records = list(enumerate([None, "", "x" * 100_000, *texts]))
-    export_csv(table(spark, CHANGES, [(-1, "stale")]), store)
-    exported = export_csv(table(spark, CHANGES, records), store)
+    first = export_csv(table(spark, CHANGES, [(-1, "stale")]), folder)
+    exported = export_csv(table(spark, CHANGES, records), folder)
+    with pytest.raises(Exception, match="disk full"):
+        export_csv(spark.range(1).select(F.raise_error("disk full").cast("string")), folder)
 
-    assert exported.uri.startswith(store.current().folder.uri)
+    assert exported == first
     assert bag(read_csv_export(exported, CHANGES)) == bag(records)
     seen = []
     for path in Path(exported.uri).glob("*.csv"):
@@ -147,8 +199,9 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, catalog):
     assert all(configured in path for path in materialize(catalog).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -159,3 +212,11 @@ def test_a_loop_keeps_only_its_latest_table(spark, catalog):
         catalog = loop.replace(catalog)
     assert len(set(shared_folder(spark).names()) - before) == 1
     assert catalog.count() == 15
+
+
+def test_temporary_tables_go_even_after_an_error_and_others_stay(spark, catalog):
+    kept, before = materialize(catalog), shared_folder(spark).names()
+    with pytest.raises(OSError, match="power cut"), temporary_tables():
+        materialize(kept)
+        raise OSError("power cut")
+    assert shared_folder(spark).names() == before and kept.count() == 15

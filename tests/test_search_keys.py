@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cellarsweep.operators import selection
 from cellarsweep.operators.changes import longer_than
 from cellarsweep.operators.duplicates import duplicate_groups, duplicate_values
 from cellarsweep.operators.revision import Totals
@@ -86,7 +87,7 @@ def test_backfill_by_range_accounts_for_every_worker(spark, catalog):
     bounds = [("b", 0, 7), ("a", 3, 10), ("idle", 4, 6), ("open", 12, None)]
     ranges = table(spark, schemas.WORKER_RANGES, bounds)
     revision = backfill_search_keys_by_range(catalog, ranges)
-    assert bag(worker_totals(revision, ranges)) == bag(
+    assert bag(worker_totals(revision.applied(), ranges)) == bag(
         [("b", 4, 4, 0, 7), ("a", 2, 2, 0, 10), ("idle", 0, 0, 0, 4), ("open", 2, 2, 0, 14)]
     )
     assert ids(revision.table().filter(F.isnull("text_search"))) == [0, 11, 12]
@@ -121,7 +122,9 @@ def test_repair(catalog, options, expected):
     assert (totals.updated, totals.duplicate_keys) == (len(expected), 3)
 
 
-def test_a_limit_stops_the_scan_at_the_last_match(catalog):
+@pytest.mark.parametrize("top_k_rows", [0, 1000])
+def test_a_limit_stops_the_scan_at_the_last_match(catalog, monkeypatch, top_k_rows):
+    monkeypatch.setattr(selection, "TOP_K_ROWS", top_k_rows)
     repair = repair_duplicate_keys(catalog)
     assert ids(repair.limited(3).changes()) == [2, 3, 4]
     assert totals_of(repair.limited(3)) == Totals(4, 3, 0, last_id=4, duplicate_keys=3)

@@ -1,7 +1,9 @@
 """Streams of Parquet files that land in a folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,11 +27,16 @@ def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
     """Keep the first copy of each row, however late another arrives.
 
     Spark's streaming deduplication has no map-side step. Copies are therefore first dropped within
-    their own input split, so that a flood of one row does not meet in a single task.
+    each task's blocks of rows, which needs no state, so a flood of one row does not meet in one
+    task.
     """
-    split = F.xxhash64(F.input_file_name(), F.input_file_block_start())
-    within_split = stream.withColumn("_split", split).dropDuplicates([key, "_split"])
-    return within_split.drop("_split").dropDuplicates([key])
+
+    # A nested function is shipped by value, so executors do not need this package installed.
+    def first_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks:
+            yield rows.take(pc.index_in(rows[key].unique(), rows[key]))
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([key])
 
 
 def replay(

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellarsweep.filesystem import Location
-from cellarsweep.functions.names import FROM_PREFERRED, PREFERRED_SHARED, key_source, unique_or
-from cellarsweep.functions.text import is_blank, unless_blank
-from cellarsweep.operators.duplicates import flag_duplicate_values
+from cellarsweep.functions.names import key_source, unique_or
+from cellarsweep.functions.text import is_blank
 from cellarsweep.plans import wine
 from cellarsweep.plans.feed import latest_events
 from cellarsweep.plans.runs import backfilled
 from cellarsweep.sources import schemas
 from cellarsweep.streaming.upserts import KeyedTable, UpsertJob, start_writer
-from cellarsweep.workspace import materialize
 
 
 class Backfill:
@@ -36,49 +34,35 @@ class Backfill:
 class KeyRebuild(UpsertJob):
     """Keeps rebuilt keys right as catalog rows arrive, revising a row once its name is shared.
 
-    The row that first brought a preferred name keeps it as its ``claim``. A batch therefore finds
-    one stored row for each of its names, however many rows hold that name. Each id arrives once.
+    Spark's streaming state keeps, for each preferred name, how many rows have it and which came
+    first. Only that row can ever have held the name alone, so a batch never reads the stored keys.
+    Each id arrives once.
     """
 
-    TABLES = {
-        "keys": KeyedTable(
-            ["id"], "id BIGINT, source STRING, after STRING, claim STRING, fallback STRING"
-        )
-    }
+    TABLES = {"keys": KeyedTable(["id"], "id BIGINT, source STRING, after STRING")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("id", *wine.NAME_COLUMNS)
-
-    def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        names = (
-            batch.filter(~is_blank("ws_name"))
-            .groupBy(F.col("ws_name").alias("claim"))
-            .agg(F.min("id").alias("newcomer"))
-        )
-        claimants = materialize(self.read("keys").join(names, "claim"))
-        revised = claimants.filter(F.col("source") == FROM_PREFERRED).select(
-            "id", F.lit(PREFERRED_SHARED).alias("source"), F.col("fallback").alias("after"), "claim"
+        rows = stream.select("id", "ws_name", wine.composed_name().alias("composed"))
+        # In a stream, the current time is that of the batch, also when the batch is repeated.
+        first = F.min(F.struct("arrived", "id", "composed"))
+        first_holders = (
+            rows.filter(~is_blank("ws_name"))
+            .withColumn("arrived", F.current_timestamp())
+            .groupBy("ws_name")
+            .agg(first.alias("first"), F.count("*").alias("holders"))
+            .select("first.id", "ws_name", "first.composed", "holders")
         )
+        return rows.unionByName(first_holders, allowMissingColumns=True)
 
-        too_late = claimants.select(F.col("newcomer").alias("id"), F.lit(True).alias("too_late"))
-        is_shared = F.col("is_dup") | F.isnotnull("too_late")
-        is_claimant = (~F.col("is_dup") | F.col("is_dup_first")) & F.isnull("too_late")
-        arrived = (
-            flag_duplicate_values(batch, "ws_name")
-            .join(too_late, "id", "left")
-            .withColumn("composed", wine.composed_name())
-            .select(
-                "id",
-                key_source("ws_name", is_shared).alias("source"),
-                unique_or("ws_name", is_shared, F.col("composed")).alias("after"),
-                F.when(is_claimant, unless_blank("ws_name")).alias("claim"),
-                F.when(~is_shared, F.col("composed")).alias("fallback"),
-            )
-        )
-        return {"keys": arrived.unionByName(revised, allowMissingColumns=True)}
+    def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
+        rows = batch.groupBy("id", "ws_name", "composed").agg(F.max("holders").alias("holders"))
+        is_shared = ~F.col("holders").eqNullSafe(1)
+        source = key_source("ws_name", is_shared)
+        key = unique_or("ws_name", is_shared, F.col("composed"))
+        return {"keys": rows.select("id", source.alias("source"), key.alias("after"))}
 
     def result(self) -> DataFrame:
-        return wine.products(self.read("keys")).select("id", "source", "after")
+        return wine.products(self.read("keys"))
 
 
 class FeedMerge(UpsertJob):

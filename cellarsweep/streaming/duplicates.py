@@ -1,10 +1,10 @@
 """Streaming jobs that watch the change log for duplicates."""
 
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cellarsweep.filesystem import Location
 from cellarsweep.functions.text import is_blank
@@ -13,6 +13,8 @@ from cellarsweep.operators.reshape import union_all
 from cellarsweep.operators.selection import filter_complete_keys
 from cellarsweep.plans.feed import EVENT_ORDER, latest_events
 from cellarsweep.plans.wine import GROUP_KEY
+from cellarsweep.sources.parts import PartedTable
+from cellarsweep.sources.store import TableStore, Version
 from cellarsweep.streaming.upserts import KeyedTable, UpsertJob
 from cellarsweep.workspace import materialize
 
@@ -27,9 +29,13 @@ class DuplicateGroups(UpsertJob):
 
     TABLES = {
         "members": KeyedTable(
-            ["id"], f"id BIGINT, {_GROUP_COLUMNS}, changed_at TIMESTAMP, event_id BIGINT"
+            ["id"],
+            f"id BIGINT, {_GROUP_COLUMNS}, changed_at TIMESTAMP, event_id BIGINT",
+            looked_up=True,
+        ),
+        "groups": KeyedTable(
+            GROUP_KEY, f"{_GROUP_COLUMNS}, cnt BIGINT", looked_up=True, keep_if="cnt > 0"
         ),
-        "groups": KeyedTable(GROUP_KEY, f"{_GROUP_COLUMNS}, cnt BIGINT"),
     }
 
     def __init__(self, folder: Location, catalog: DataFrame):
@@ -44,10 +50,10 @@ class DuplicateGroups(UpsertJob):
         return stream.select("id", *EVENT_ORDER, *GROUP_KEY)
 
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        events = latest_events(batch, GROUP_KEY)
+        events = materialize(latest_events(batch, GROUP_KEY))
         moves = materialize(_superseding(events, self.read("members", only=events)))
         net = _summed(_counting(moves, 1), _counting(moves.select("old.*"), -1))
-        net = net.filter(F.col("cnt") != 0)
+        net = materialize(net.filter(F.col("cnt") != 0))
         return {"members": moves.drop("old"), "groups": _summed(net, self.read("groups", only=net))}
 
     def result(self) -> DataFrame:
@@ -74,39 +80,54 @@ def _summed(*counts: DataFrame) -> DataFrame:
 
 
 class DuplicateAlerts(UpsertJob):
-    """Appends one alert for each event that gives a product a preferred name already in use."""
+    """Appends one alert for each event that gives a product a preferred name already in use.
+
+    The catalog's names are counted and filed once, when the job first starts.
+    """
 
     TABLES = {
         "alerts": KeyedTable(
             ["event_id"],
             "event_id BIGINT, id BIGINT, ws_name STRING, holders BIGINT, first_holder BIGINT",
+            looked_up=True,
         )
     }
 
     def __init__(self, folder: Location, catalog: DataFrame):
         super().__init__(folder)
-        self.names = catalog.filter(~is_blank("ws_name")).select("id", "ws_name")
-
-    @cached_property
-    def holders(self) -> DataFrame:
-        """The catalog's names, counted once for all batches."""
-        return materialize(
-            self.names.groupBy("ws_name").agg(
-                F.count("*").alias("holders"), F.min("id").alias("first_holder")
-            )
-        )
+        self.catalog = catalog
+        self.filed_names = TableStore(folder / "names")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.filed_names.current() is None:
+            names = self.catalog.filter(~is_blank("ws_name")).select("id", "ws_name")
+            totals = F.count("*").alias("holders"), F.min("id").alias("first_holder")
+            with self.filed_names.draft() as version:
+                _own_names(version).write(names)
+                _holders(version).write(names.groupBy("ws_name").agg(*totals))
+        return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.filter(~is_blank("ws_name")).select("event_id", "id", "ws_name")
 
     def changed_rows(self, batch: DataFrame) -> Mapping[str, DataFrame]:
         # Each pair of product and name is judged once, however many events repeat it.
-        claim = ["id", "ws_name"]
-        renames = batch.select(*claim).distinct()
-        renames = renames.join(self.names.join(renames, claim, "left_semi"), claim, "left_anti")
-        taken = spread_join(renames, self.holders, ["ws_name"], spread_by="id", like=batch)
-        alerts = spread_join(batch.distinct(), taken, claim, spread_by="event_id", like=batch)
-        return {"alerts": alerts.join(self.read("alerts"), "event_id", "left_anti")}
+        claim, filed = ["id", "ws_name"], self.filed_names.require_current()
+        events = materialize(batch.distinct())
+        own_names, holders = (table(filed).read(around=events) for table in (_own_names, _holders))
+        renames = events.select(*claim).distinct().join(own_names, claim, "left_anti")
+        taken = spread_join(renames, holders, ["ws_name"], spread_by="id", like=events)
+        alerts = materialize(spread_join(events, taken, claim, spread_by="event_id"))
+        return {"alerts": alerts.join(self.read("alerts", only=alerts), "event_id", "left_anti")}
 
     def result(self) -> DataFrame:
         return self.read("alerts")
+
+
+def _own_names(version: Version) -> PartedTable:
+    return PartedTable(version.folder / "own", ["id"], "id BIGINT, ws_name STRING")
+
+
+def _holders(version: Version) -> PartedTable:
+    schema = "ws_name STRING, holders BIGINT, first_holder BIGINT"
+    return PartedTable(version.folder / "holders", ["ws_name"], schema)

@@ -3,6 +3,9 @@
 A batch publishes only the rows it changed, as one version of a store. Readers lay these deltas
 over the last full copy, and now and then a batch writes a new full copy. Since the version number
 follows the batch number, a batch that Spark repeats after a crash is recognized and skipped.
+
+A batch that looks rows up reads the recent deltas and only those parts of the full copy that its
+own keys fall into.
 """
 
 from abc import ABC, abstractmethod
@@ -15,16 +18,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellarsweep.filesystem import Location
 from cellarsweep.operators.reshape import union_all
+from cellarsweep.sources.parts import PartedTable
 from cellarsweep.sources.store import TableStore, Version
+from cellarsweep.workspace import temporary_tables
 
 BATCHES_PER_FULL_COPY = 32
 
 
 class KeyedTable(NamedTuple):
-    """A table's schema, and the non-null columns that identify a row."""
+    """A table's schema, and the non-null columns that identify a row.
+
+    Full copies are split by key if rows are ``looked_up``, and hold only rows that meet
+    ``keep_if``.
+    """
 
     keys: Sequence[str]
     schema: str
+    looked_up: bool = False
+    keep_if: str = "true"
 
 
 def start_writer(writer: DataStreamWriter, folder: Location, every: str | None) -> StreamingQuery:
@@ -59,42 +70,53 @@ class UpsertJob(ABC):
         """The job's output as of its last finished batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        if self.store.current() is None and (initial := self.initial_tables()):
-            self.store.publish(**{f"full/{name}": rows for name, rows in initial.items()})
+        if self.store.current() is None:
+            with self.store.draft(0) as version:
+                for name, rows in self.initial_tables().items():
+                    self._write_full_copy(version, name, rows)
         writer = self.prepare(stream).writeStream.outputMode("update")
         return start_writer(writer.foreachBatch(self.apply_batch), self.folder, every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        number, current = batch_id + 1, self.store.current()
-        if current and current.number > number:
+        number, next_number = batch_id + 1, self.store.next_number()
+        if number < next_number - 1:
             raise RuntimeError(f"the tables in {self.folder.uri} are ahead of the checkpoint")
-        if current and current.number == number:
+        if number < next_number:
             # Stateful operators commit their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.draft(number) as version:
+        with self.store.draft(number) as version, temporary_tables():
             for name, rows in self.changed_rows(batch).items():
                 version.write(f"delta/{name}", rows)
             if number % BATCHES_PER_FULL_COPY == 0:
-                self._write_full_copies(version)
-
-    def _write_full_copies(self, draft: Version) -> None:
-        for name, table in self.TABLES.items():
-            delta = draft.read(f"delta/{name}", table.schema)
-            kept = self.read(name).join(delta, list(table.keys), "left_anti")
-            draft.write(f"full/{name}", delta.unionByName(kept))
+                for name, table in self.TABLES.items():
+                    delta = version.read(f"delta/{name}", table.schema)
+                    kept = self.read(name).join(delta, list(table.keys), "left_anti")
+                    self._write_full_copy(version, name, delta.unionByName(kept))
+
+    def _write_full_copy(self, version: Version, name: str, rows: DataFrame) -> None:
+        table = self.TABLES[name]
+        if table.looked_up:
+            self._full_copy(version, name).write(rows.filter(table.keep_if))
+        else:
+            version.write(f"full/{name}", rows.filter(table.keep_if))
+
+    def _full_copy(self, version: Version, name: str) -> PartedTable:
+        table = self.TABLES[name]
+        return PartedTable(version.folder / "full" / name, table.keys, table.schema)
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """A table's current rows; with ``only``, just those whose key occurs there."""
+        """A table's current rows; for one that is looked up, ``only`` may give the keys wanted."""
         keys, schema = list(self.TABLES[name].keys), self.TABLES[name].schema
         full = self.folder.spark.createDataFrame([], schema).limit(0)
         deltas = [full.withColumn("_version", F.lit(0))]
         for version in self.store.history():
             if version.has("full"):
-                full = version.read(f"full/{name}", schema)
+                full = self._full_copy(version, name).read(around=only)
                 break
-            delta = version.read(f"delta/{name}", schema)
-            deltas.append(delta.withColumn("_version", F.lit(version.number)))
+            if version.has("delta"):
+                delta = version.read(f"delta/{name}", schema)
+                deltas.append(delta.withColumn("_version", F.lit(version.number)))
 
         recent = union_all(deltas)
         if only is not None:

@@ -1,19 +1,20 @@
 """Each job is fed deliveries one by one, restarted for each, and checked after every batch."""
 
 from datetime import date, timedelta
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from cellarsweep.plans.search_keys import rebuild_search_keys
-from cellarsweep.sources import schemas
+from cellarsweep.sources import parts, schemas
 from cellarsweep.streaming import upserts
 from cellarsweep.streaming.arrivals import read_arrivals
 from cellarsweep.streaming.catalog import Backfill, FeedMerge, KeyRebuild
 from cellarsweep.streaming.duplicates import DuplicateAlerts, DuplicateGroups
 from cellarsweep.streaming.monitors import DailyQuality
+from cellarsweep.workspace import shared_folder
 from tests.invented_tables import NEW_YEAR, arrow_schema
 from tests.support import SMALL_CATALOG, bag, by_key, catalog_of, ids
 
@@ -67,7 +68,7 @@ def test_keys_are_right_after_every_batch_across_a_full_copy(spark, folder, monk
         expected = rebuild_search_keys(catalog_of(spark, seen)).changes().drop("before")
         assert bag(KeyRebuild(folder).result()) == bag(expected)
     versions = KeyRebuild(folder).store.history()
-    assert [version.has("full") for version in versions] == [False, True, False]
+    assert [version.has("full") for version in versions] == [False, True, False, False]
 
 
 def test_a_running_job_takes_a_backlog_in_small_batches(folder, catalog):
@@ -122,7 +123,40 @@ def test_streaming_state_survives_a_repeated_batch(folder, monkeypatch):
 
 def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, folder):
     job = KeyRebuild(folder)
-    with job.store.draft(number=7) as version:
-        Path(version.folder.uri).mkdir(parents=True)
+    for _ in range(8):
+        job.store.publish()
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
         job.apply_batch(catalog_of(spark, []), batch_id=0)
+
+
+def test_emptied_groups_leave_the_full_copy(folder, catalog, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_FULL_COPY", 1)
+    job = DuplicateGroups(folder, catalog)
+    deliver(job, [event(1, 2, hour=0, **CEDAR), event(2, 3, hour=0, **CEDAR)])
+    assert job.read("groups").filter("ws_url = 'u2' OR cnt = 0").count() == 0
+
+
+@pytest.mark.parametrize("kind", [KeyRebuild, DuplicateGroups, DuplicateAlerts])
+def test_a_batch_reads_little_and_leaves_no_scratch_tables(spark, folder, monkeypatch, kind):
+    def product(n: int) -> dict:
+        return {"id": n, "winery_name": "Alder", "ws_name": f"Lot {n}", "ws_url": "u"}
+
+    def counting(reader, *paths):
+        rows = read(reader, *paths)
+        stored = (path.removeprefix("file://") for path in rows.inputFiles() if folder.uri in path)
+        rows_read[-1] += sum(pq.read_metadata(path).num_rows for path in stored)
+        return rows
+
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 100)
+    monkeypatch.setattr(upserts, "BATCHES_PER_FULL_COPY", 100)
+    products, read, rows_read = list(map(product, range(4_000))), DataFrameReader.parquet, []
+    job = kind(folder) if kind is KeyRebuild else kind(folder, catalog_of(spark, products))
+    deliver(job, products if kind is KeyRebuild else [])
+    scratch = shared_folder(spark).names()
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    for n in range(8):
+        rows_read.append(0)
+        deliver(job, [product(n) | event(n, 5_000 + n, hour=n)])
+    assert max(rows_read) < 300
+    assert shared_folder(spark).names() == scratch
+    assert job.result().count() == (4_007 if kind is KeyRebuild else 8)

@@ -8,6 +8,7 @@ from cellarsweep.functions.columns import ColumnOrName, as_column
 # White space: the Unicode property plus the four information separators, 29 characters in all.
 # Java matches the property about four times faster than the same characters spelled out.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
+YEAR = r"\b(?:19|20)\d\d\b"
 _ONLY_ASCII_AND_LETTERS = r"\A(?:[ -~]+|\p{L})*+\z"
 
 

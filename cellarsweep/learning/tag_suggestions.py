@@ -18,8 +18,6 @@ from cellarsweep.workspace import materialize, materialize_measured
 
 # A term is treated as if it had also been seen this often with no preference, to damp rare terms.
 NEUTRAL_SIGHTINGS = 5
-# Weaker votes are noise. A term's votes add up to less than 1, so it has under 1 / MIN_VOTE.
-MIN_VOTE = 0.02
 
 
 @dataclass(frozen=True)
@@ -40,11 +38,13 @@ class TagModel:
         sightings = together.groupBy("term").agg(F.sum("count").alias("sightings"))
         counted = spread_join(together, sightings, ["term"], spread_by="tag")
         by_chance = F.col("sightings") * (F.col("tagged_rows") / (total or 1))
-        vote = (F.col("count") - by_chance) / (F.col("sightings") + NEUTRAL_SIGHTINGS)
+        damped = F.col("sightings") + NEUTRAL_SIGHTINGS
+        # A common term meets some rare tag once by accident, so up to one meeting is discounted.
+        surplus = F.col("count") - by_chance - F.col("sightings") / damped
         votes = (
             spread_join(counted, tags, ["tag"], spread_by="term")
-            .select("term", "tag", vote.alias("vote"))
-            .filter(F.col("vote") >= MIN_VOTE)
+            .filter(surplus > 0)
+            .select("term", "tag", (surplus / damped).alias("vote"))
         )
         return cls(materialize(votes), tags)
 

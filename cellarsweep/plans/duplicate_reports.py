@@ -1,13 +1,18 @@
 """Reports on duplicates, including those that exact comparison misses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import commonest
 from cellarsweep.functions.text import fold_or_null, is_blank, loose, tidy, words
-from cellarsweep.operators.selection import filter_complete_keys
+from cellarsweep.operators.joins import join_both_ends
+from cellarsweep.operators.reshape import labelled_totals
+from cellarsweep.operators.selection import filter_complete_keys, has_complete_key
 from cellarsweep.operators.set_similarity import similar_sets
 from cellarsweep.plans import wine
+from cellarsweep.plans.consolidation import duplicate_clusters
+from cellarsweep.plans.search_keys import rebuild_search_keys
+from cellarsweep.workspace import materialize
 
 
 def duplicate_group_sizes(catalog: DataFrame) -> DataFrame:
@@ -104,3 +109,40 @@ def near_duplicate_names(catalog: DataFrame, threshold: float = 0.8) -> DataFram
     folded_name = F.lower(wine.composed_name()).alias("name")
     names = catalog.groupBy(folded_name).agg(F.min("id").alias("id"))
     return similar_sets(names.withColumn("words", words("name")), "id", "words", threshold)
+
+
+def evaluate_duplicate_rules(catalog: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How well each definition of a duplicate agrees with the majority verdict on judged pairs."""
+    ends = F.least("left_id", "right_id"), F.greatest("left_id", "right_id")
+    pairs = materialize(
+        verdicts.filter(F.col("left_id") != F.col("right_id"))
+        .groupBy(*ends)
+        .agg(F.count_if("same_wine") - F.count_if(~F.col("same_wine")))
+        .toDF("left_id", "right_id", "lead")
+        .filter(F.col("lead") != 0)
+    )
+    # Two rows are duplicates by a rule if they have the same value here, and it is not null.
+    rules = {
+        "group": F.when(has_complete_key(wine.GROUP_KEY), F.struct(*wine.GROUP_KEY)),
+        "ws_name": F.nullif("ws_name", F.lit("")),
+        "search_key": F.when(F.col("id") > 0, F.col("text_search")),
+        "cluster": F.col("cluster_id"),
+    }
+    rows = rebuild_search_keys(catalog).table().join(duplicate_clusters(catalog), "id")
+    values = F.struct(*(value.alias(rule) for rule, value in rules.items())).alias("values")
+    compared = join_both_ends(pairs, materialize(rows.select("id", values)), "values")
+
+    def scores(rule: str) -> dict[str, Column]:
+        called = F.coalesce(F.col("left")[rule] == F.col("right")[rule], F.lit(False))
+        is_same = F.col("lead") > 0
+        found = F.count_if(called & is_same)
+        return {
+            "true_pos": found,
+            "false_pos": F.count_if(called & ~is_same),
+            "false_neg": F.count_if(~called & is_same),
+            "true_neg": F.count_if(~called & ~is_same),
+            "pair_precision": F.try_divide(found, F.count_if(called)),
+            "pair_recall": F.try_divide(found, F.count_if(is_same)),
+        }
+
+    return labelled_totals(compared, "duplicate_rule", {rule: scores(rule) for rule in rules})

@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from cellarsweep.filesystem import Location
 from cellarsweep.operators import joins
+from cellarsweep.queries.registry import named_queries
 from cellarsweep.session import build_session
 from cellarsweep.sources.store import TableStore
 from tests import invented_tables
@@ -36,9 +38,37 @@ def eager_splitting():
         yield
 
 
+@pytest.fixture(scope="session")
+def finished_queries() -> dict:
+    return {}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, eager_splitting, finished_queries):
+    """The future result of the query ``name`` on the ``tables`` of each of a module's cases.
+
+    They are small, so several run at a time, and none runs twice in a session.
+    """
+
+    def run(name: str, data_dir: str):
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for item in request.session.items:
+            if item.module is request.module and "results" in item.fixturenames:
+                name, tables = (item.callspec.params[part] for part in ("name", "tables"))
+                if (name, tables) not in finished_queries:
+                    data_dir = request.getfixturevalue(tables)
+                    finished_queries[name, tables] = pool.submit(run, name, data_dir)
+        yield finished_queries
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

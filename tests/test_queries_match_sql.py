@@ -1,9 +1,7 @@
 """Every query that has a DuckDB statement beside it returns exactly that statement's rows."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
-from operator import itemgetter
 
 import pytest
 
@@ -22,23 +20,6 @@ WITH_SQL = [name for name in QUERIES if statement_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not statement_of(name)]
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, eager_splitting):
-    """The future result of each selected case. They are small, so several run at a time."""
-
-    def run(name: str, data_dir: str):
-        return QUERIES[name](spark, data_dir).toArrow()
-
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [itemgetter("name", "tables")(item.callspec.params) for item in selected]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
-        for name, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(request, results, name, tables):

@@ -9,8 +9,10 @@ from cellarsweep.operators import vocabulary
 from cellarsweep.operators.tags import canonicalize_tags, distinct_tags, exclude_tags
 from cellarsweep.operators.vocabulary import InlineVocabulary
 from cellarsweep.plans.food_tags import backfill_tags
+from cellarsweep.plans.wine import SYNONYMS
 from cellarsweep.queries import tags, tags_sql
 from tests import brute_force
+from tests.plain_catalog import FIXED_LABELS
 from tests.support import assert_matches_sql, by_key, catalog_of, evaluate, ids, table
 
 # The listed tags, the single tag, and their merge.
@@ -48,6 +50,14 @@ def test_backfill_stores_the_merged_list(spark):
     assert [stored[row["id"]] for row in rows] == expected
 
 
+def test_every_fixed_synonym_has_its_label(spark):
+    pinned = [(tag, label) for label, synonyms in FIXED_LABELS.items() for tag in synonyms]
+    rows = [{"id": n, "ws_paring": tag.upper()} for n, (tag, _) in enumerate(pinned, start=1)]
+    stored = by_key(backfill_tags(catalog_of(spark, rows)).changes(), "id", "after")
+    assert stored == {n: json.dumps([label]) for n, (_, label) in enumerate(pinned, start=1)}
+    assert len(pinned) == len(SYNONYMS) == 19
+
+
 def test_backfill_leaves_stored_lists_alone_even_if_empty(spark):
     stored = {0: None, 1: "", 2: "broken", 3: None}
     rows = [{"id": n, "ws_paring": "Pasta", "pairing": text} for n, text in stored.items()]

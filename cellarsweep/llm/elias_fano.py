@@ -1,8 +1,9 @@
 """Elias-Fano coding of a non-decreasing sequence (Vigna, "Quasi-Succinct Indices", 2013).
 
 n values that span a range of u take about 2 + log2(u / n) bits each. The low bits of each value are
-packed as they are. Value i's high bits h set bit h + i of a second bit array, so finding the i-th set
-bit ("select") gives them back. The position of every 256th set bit is kept to start that search from.
+packed as they are. Value i's high bits h set bit h + i of a second bit array, so finding the i-th
+set bit ("select") gives them back. The position of every 256th set bit is kept to start that search
+from.
 """
 
 import struct

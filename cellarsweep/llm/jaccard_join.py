@@ -3,10 +3,11 @@
 1. Documents with equal sets become one set with a number of copies.
 2. Sets with too many shingles of their own can have no partner. A fraction of the shingles proves
    that, and in most corpora it rules out most sets.
-3. The shingles of the other sets are counted exactly, and each set chooses its prefix by those counts
-   (see :mod:`cellarsweep.llm.prefix_filter`).
-4. Sets with the same anchor are dealt into bounded blocks, most of them of one or two sets. Prefixes
-   are joined block by block, so a crowd of near copies does not multiply the rows of that join.
+3. The shingles of the other sets are counted exactly, and each set chooses its prefix by those
+   counts (see :mod:`cellarsweep.llm.prefix_filter`).
+4. Sets with the same anchor are dealt into bounded blocks, most of them of one or two sets.
+   Prefixes are joined block by block, so a crowd of near copies does not multiply the rows of that
+   join.
 5. Blocks with enough matches are compared in a task, which reports a count of links and a spanning
    forest instead of pairs. Connected components of those forests are the groups.
 """
@@ -45,7 +46,7 @@ _IDENTITY = ["keyless", "key", "text_hash"]
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if their sets of ``words``-word shingles have a Jaccard index of ``at_least``."""
+    """Texts link if their sets of ``words``-word shingles have a Jaccard index of ``at_least``."""
 
     words: int = 5
     at_least: float = 0.8
@@ -69,7 +70,7 @@ def _identity(key: str, text: str) -> dict[str, Column]:
 
 
 def _pick(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One of the ``rows`` for each identity in ``chosen``. Repeats are dropped before the shuffle."""
+    """One of the ``rows`` for each identity in ``chosen``. Repeats go before the shuffle."""
     return rows.dropDuplicates(_IDENTITY).join(chosen, _IDENTITY)
 
 
@@ -100,7 +101,7 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(summaries: DataFrame) -> DataFrame:
-    """Each set's ``set_id``, ``size``, ``copies`` and ``first`` row, and whether it ``may_link``."""
+    """Each set's ``set_id``, ``size``, ``copies``, ``first`` row and whether it ``may_link``."""
     summaries = summaries.filter(F.col("size") > 0).withColumn("owner", F.xxhash64("digest"))
     private = (
         summaries.select("owner", F.explode("prefix").alias("shingle"))
@@ -304,9 +305,9 @@ def similar_documents(
 ) -> DataFrame:
     """For each row, its ``key``, ``n_shingles``, ``component_id`` and ``n_links``.
 
-    ``n_links`` counts the other rows that are similar to it, and ``component_id`` is the smallest key
-    that links lead to, its own included. A similarity equal to the threshold links. Shingles are
-    compared by 64-bit hashes; nothing else is approximate, and nothing is capped.
+    ``n_links`` counts the other rows that are similar to it, and ``component_id`` is the smallest
+    key that links lead to, its own included. A similarity equal to the threshold links. Shingles
+    are compared by 64-bit hashes; nothing else is approximate, and nothing is capped.
 
     A null or wordless text links with nothing. Repeated rows link with each other, and rows that
     share only their key are unrelated. A null key comes after all others, so ``component_id`` is

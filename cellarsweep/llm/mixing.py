@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-A source whose target is 2.3 times its size gives two certain copies of every document. The other 0.3
-are a sample with unequal probabilities (Rosén, "On Sampling with Probability Proportional to Size",
-1997): each document gets an inclusion probability p in proportion to its priority and a random u, and
-those with the smallest ``(u / (1 - u)) / (p / (1 - p))`` are taken. The size of that sample is fixed in
-the unit of the targets, words by default, so a source misses its target by half a document at most.
+A source whose target is 2.3 times its size gives two certain copies of every document. The other
+0.3 are a sample with unequal probabilities (Rosén, "On Sampling with Probability Proportional to
+Size", 1997): each document gets an inclusion probability p in proportion to its priority and a
+random u, and those with the smallest ``(u / (1 - u)) / (p / (1 - p))`` are taken. The size of that
+sample is fixed in the unit of the targets, words by default, so a source misses its target by half
+a document at most.
 
 The sample is found on a few numbers per document and comes down to one cutoff per source. Texts are
 only compared with that cutoff.
@@ -91,7 +92,8 @@ def _fill_level(vessels: DataFrame) -> DataFrame:
     """For each ``group``, the ``level`` at which sum(min(cap, level * width)) is its ``budget``.
 
     Vessels fill up in the order of cap / width. Taking the first few as full and the rest as open
-    never overrates the level and is right for one cut, so the level is the largest of these guesses.
+    never overrates the level and is right for one cut, so the level is the largest of these
+    guesses.
     """
     merged = (
         vessels.filter(F.col("width") > 0)
@@ -119,7 +121,8 @@ def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     sources = materialize(recipe.weights(sizes))
     cap = F.col("source_size") * float(recipe.max_copies)
     budget = sources.select(F.sum("source_size") * float(recipe.share)).scalar()
-    vessels = sources.select(F.lit(0), budget, cap, "weight").toDF("group", "budget", "cap", "width")
+    vessels = sources.select(F.lit(0), budget, cap, "weight")
+    vessels = vessels.toDF("group", "budget", "cap", "width")
     level = F.coalesce(_fill_level(vessels).select(F.max("level")).scalar(), F.lit(0.0))
     certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     return materialize(
@@ -136,7 +139,7 @@ def _pareto_rank() -> Column:
 
 
 def _plan(draws: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's target, the ``level`` that turns priorities into chances, and the ``cutoff``."""
+    """Each source's target, the ``level`` that turns priorities into chances, and its cutoff."""
     targets = _targets(draws, recipe)
     # A vessel for each priority: the words that it yields at certainty, and per unit of level.
     vessels = (

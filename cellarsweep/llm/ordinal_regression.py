@@ -3,8 +3,9 @@
 One weight vector gives each text a score, and ordered thresholds turn it into all the tail
 probabilities: P(grade > g) = logistic(score - threshold[g]).
 
-Hashed features far outnumber the ratings, so they are admitted in steps (Perkins et al., "Grafting",
-2003): a feature gets a weight only once its score test stands out from what chance would give.
+Hashed features far outnumber the ratings, so they are admitted in steps (Perkins et al.,
+"Grafting", 2003): a feature gets a weight only once its score test stands out from what chance
+would give.
 """
 
 from dataclasses import dataclass

@@ -1,10 +1,10 @@
 """Packing examples into training sequences under three limits at once.
 
-A sequence has room for so many tokens, segments and loss-bearing tokens, which makes this vector bin
-packing. The heuristic is the dot product of Panigrahy et al., "Heuristics for Vector Bin Packing"
-(2011): fill one sequence at a time, always with the piece whose demand has the largest weighted dot
-product with the room that is left. A sequence that is short of room for loss thus draws long
-prompts, and the other way round.
+A sequence has room for so many tokens, segments and loss-bearing tokens, which makes this vector
+bin packing. The heuristic is the dot product of Panigrahy et al., "Heuristics for Vector Bin
+Packing" (2011): fill one sequence at a time, always with the piece whose demand has the largest
+weighted dot product with the room that is left. A sequence that is short of room for loss thus
+draws long prompts, and the other way round.
 
 Each task packs the examples it reads, a bounded pool at a time, so nothing is shuffled.
 """
@@ -158,13 +158,13 @@ def pack_examples(
     ``end_id``, which do. It stays whole unless it exceeds the ``limits`` by itself. Give
     ``max_padding`` for plain documents: a larger gap that nothing fits is then filled by cutting.
 
-    Returns a row per piece: ``key``, ``start`` in its example, ``length``, ``loss_tokens`` (its last
-    ones), ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and ``ids`` as little-endian
-    unsigned 32-bit integers. Sequence ids are unique but not consecutive.
+    Returns a row per piece: ``key``, ``start`` in its example, ``length``, ``loss_tokens`` (its
+    last ones), ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and ``ids`` as
+    little-endian unsigned 32-bit integers. Sequence ids are unique but not consecutive.
 
-    Null texts and prompts are empty, so such an example is its end id alone. Every row is an example
-    of its own, also if its key is null or repeated. Of pieces that score alike, the one read first is
-    placed first. Other columns are ignored, and no rows give no pieces.
+    Null texts and prompts are empty, so such an example is its end id alone. Every row is an
+    example of its own, also if its key is null or repeated. Of pieces that score alike, the one
+    read first is placed first. Other columns are ignored, and no rows give no pieces.
     """
     if min(limits) < 1:
         raise ValueError("every limit of a sequence must be at least 1")

@@ -1,9 +1,9 @@
 """Finding and masking personal data by weak supervision, with no hand-labelled spans.
 
-Four exact patterns give the certain spans. Looser patterns propose more, and regex, checksum, gazetteer
-and context labelers vote on each. Spark counts the patterns of votes over the whole corpus. From those
-counts, expectation-maximisation estimates how reliable each labeler is for each kind, and its soft
-labels train the classifier that decides on every span that some labeler is for.
+Four exact patterns give the certain spans. Looser patterns propose more, and regex, checksum,
+gazetteer and context labelers vote on each. Spark counts the patterns of votes over the whole
+corpus. From those counts, expectation-maximisation estimates how reliable each labeler is for each
+kind, and its soft labels train the classifier that decides on every span that some labeler is for.
 """
 
 import math
@@ -68,7 +68,7 @@ def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
     for kind, *_ in PROPOSED:
         rows = [[*features, count] for found, features, count in patterns if found == kind]
         table = np.array(rows, float).reshape(-1, len(LABELERS) + len(TRAITS) + 1)
-        votes, traits, counts = table[:, : len(LABELERS)], table[:, len(LABELERS) : -1], table[:, -1]
+        (votes, traits), counts = np.hsplit(table[:, :-1], [len(LABELERS)]), table[:, -1]
         reliability = estimate_reliabilities(votes, counts, assumed)
         model.reliabilities[kind] = dict(zip(names, reliability.tolist()))
         model.weights[kind] = train_classifier(votes, traits, counts, reliability).tolist()
@@ -90,10 +90,10 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the spans ``kind, start, end`` of each whole text, in code points with the end excluded.
 
-    They are ordered by start, and then by kind as :mod:`cellarsweep.llm.pii_spans` lists them. Spans
-    of the ``CERTAIN_KINDS`` always stay; the model adds others that are not wholly inside those. Null
-    and empty texts have no spans. Every row stays, repeated or not, and so does every column but an
-    earlier one named ``output``. No rows give no rows.
+    They are ordered by start, and then by kind as :mod:`cellarsweep.llm.pii_spans` lists them.
+    Spans of the ``CERTAIN_KINDS`` always stay; the model adds others that are not wholly inside
+    those. Null and empty texts have no spans. Every row stays, repeated or not, and so does every
+    column but an earlier one named ``output``. No rows give no rows.
     """
     return docs.withColumn(output, _spans(docs, model, text))
 
@@ -114,7 +114,8 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to_mask), ""), rest)
 
     # In UTF-32 a position is found at once; in UTF-8 each would cost a pass over the text.
-    parts = F.struct(F.encode(text, "UTF-32").alias("wide"), F.sort_array(spans["end"]).alias("ends"))
+    wide, ends = F.encode(text, "UTF-32"), F.sort_array(spans["end"])
+    parts = F.struct(wide.alias("wide"), ends.alias("ends"))
     return F.when(F.size(spans) > 0, let(parts, assemble)).otherwise(text)
 
 

@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Gazetteers: common given names, top-level domains, countries with IBANs, and stand-ins for secrets.
+# Gazetteers: common given names, top-level domains, IBAN countries and stand-ins for secrets.
 GIVEN_NAMES = (
     "Ahmed Alice Anna Antonio Barbara Bob Carlos Carmen Catherine Charles Daniel David Elizabeth "
     "Emily Emma Hans Isabel James Jane Jean Jennifer John José Joseph Juan Julia Klaus Laura Linda "
     "Luis Maria Marie Mary Michael Mohammed Patricia Paul Peter Pierre Richard Robert Sabine Sarah "
     "Sophie Susan Thomas Wei William"
 )
-DOMAINS = "at au be br ca ch cn co com de edu es eu fr gov in info io it jp kr mx net nl org ru uk us"
+DOMAINS = "at au be br ca ch cn co com de edu es eu fr gov in io it jp kr mx net nl org ru uk us"
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE TR"
 PLACEHOLDERS = "changeme example false none null password placeholder redacted required string"
 

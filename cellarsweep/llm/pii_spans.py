@@ -181,7 +181,8 @@ def find_spans(texts: pa.Array) -> pa.Array:
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, any_trigger))
     suspect_texts, ranks = texts.take(suspects), defaultdict(list)
     for rank, pattern in enumerate(_PATTERNS):
-        for row in suspects.filter(pc.match_substring_regex(suspect_texts, pattern.trigger)).tolist():
+        is_triggered = pc.match_substring_regex(suspect_texts, pattern.trigger)
+        for row in suspects.filter(is_triggered).tolist():
             ranks[row].append(rank)
-    found = (_findings(text.as_py(), ranks[row]) if row in ranks else [] for row, text in enumerate(texts))
-    return pa.array(found, pa.list_(_FINDING))
+    found = {row: _findings(texts[row].as_py(), triggered) for row, triggered in ranks.items()}
+    return pa.array((found.get(row, []) for row in range(len(texts))), pa.list_(_FINDING))

@@ -22,7 +22,7 @@ _MATRIX_CELLS = 1 << 21
 
 
 def least_overlap(size: int, threshold: Fraction) -> int:
-    """The fewest shingles that a set of ``size`` shares with a partner, which has at least as many."""
+    """The fewest shingles that a set of ``size`` shares with a partner, and that one can have."""
     return -(-size * threshold.numerator // threshold.denominator)
 
 
@@ -39,12 +39,14 @@ class Prefix(NamedTuple):
     anchor: int
 
 
-def choose_prefix(shared: np.ndarray, holders: np.ndarray, size: int, threshold: Fraction) -> Prefix:
+def choose_prefix(
+    shared: np.ndarray, holders: np.ndarray, size: int, threshold: Fraction
+) -> Prefix:
     """The prefix with the lowest estimated cost for a set of ``size`` shingles.
 
-    ``shared`` are those that other sets have too, and ``holders`` how many sets have each. The order
-    is rarest first, by powers of two. The set's other shingles would precede them all and match
-    nothing, so they are left out.
+    ``shared`` are those that other sets have too, and ``holders`` how many sets have each. The
+    order is rarest first, by powers of two. The set's other shingles would precede them all and
+    match nothing, so they are left out.
     """
     rarity = np.frexp(holders)[1]
     order = np.lexsort((shared, rarity))

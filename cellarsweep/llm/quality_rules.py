@@ -1,12 +1,12 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-The procedure is Learn then Test (Angelopoulos et al., 2021). Every rule has a ladder of cutoffs from
-loose to strict. A candidate is one rung for all rules, or for all but one, so that a rule which does
-not suit a language cannot hold back the others. For each stratum and candidate, an exact binomial test
-on the labelled good documents asks whether its false rejection rate could exceed the allowed one.
-Along a ladder the rejections only grow, so the rungs are tested in fixed sequence at no extra cost;
-Bonferroni's correction covers the ladders and strata. Of the candidates that pass, the one with the
-fewest mistakes on the labels is chosen.
+The procedure is Learn then Test (Angelopoulos et al., 2021). Every rule has a ladder of cutoffs
+from loose to strict. A candidate is one rung for all rules, or for all but one, so that a rule
+which does not suit a language cannot hold back the others. For each stratum and candidate, an exact
+binomial test on the labelled good documents asks whether its false rejection rate could exceed the
+allowed one. Along a ladder the rejections only grow, so the rungs are tested in fixed sequence at
+no extra cost; Bonferroni's correction covers the ladders and strata. Of the candidates that pass,
+the one with the fewest mistakes on the labels is chosen.
 
 Everything here is DataFrame operations. No Python runs on executors and nothing is collected.
 """

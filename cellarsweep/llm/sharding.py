@@ -1,8 +1,8 @@
 """Sharding by jump consistent hashing.
 
-The algorithm is that of Lamping and Veach, "A Fast, Minimal Memory, Consistent Hash Algorithm" (2014).
-A row's shard follows from its key and the number of shards alone, with no table. Going from n shards
-to m moves a share of 1 - n / m of the rows, all of them into the new shards.
+The algorithm is that of Lamping and Veach, "A Fast, Minimal Memory, Consistent Hash Algorithm"
+(2014). A row's shard follows from its key and the number of shards alone, with no table. Going from
+n shards to m moves a share of 1 - n / m of the rows, all of them into the new shards.
 """
 
 import numpy as np
@@ -84,6 +84,6 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows whose ``shard`` is not their ``new_shard`` once there are ``new_shards``."""
-    spark = rows.sparkSession
-    both = wrap(rows, shard=shard_of(spark, key, shards), new_shard=shard_of(spark, key, new_shards))
+    old, new = (shard_of(rows.sparkSession, key, count) for count in (shards, new_shards))
+    both = wrap(rows, shard=old, new_shard=new)
     return unwrap(both.filter(F.col("shard") != F.col("new_shard")), "shard", "new_shard")

@@ -48,7 +48,7 @@ def _vocabulary_features(words: Words) -> Features:
 def _shape_counts(words: Words, texts: int) -> np.ndarray:
     """Per text, how many words begin and end with each class of byte, and have each length."""
     data, offsets = bytes_of(words.spellings)
-    first, last = (_BYTE_CLASS[data.take(at, mode="clip")] for at in (offsets[:-1], offsets[1:] - 1))
+    first, last = _BYTE_CLASS[data.take([offsets[:-1], offsets[1:] - 1], mode="clip")]
     length = _CLASSES * _CLASSES + np.digitize(np.diff(offsets), _LENGTH_STEPS)
     cells = words.text * _SHAPES + np.stack([first * _CLASSES + last, length])[:, words.spelling]
     return np.bincount(cells.ravel(), minlength=texts * _SHAPES).reshape(texts, _SHAPES)
@@ -57,7 +57,8 @@ def _shape_counts(words: Words, texts: int) -> np.ndarray:
 def _repeat_counts(words: Words, texts: int) -> np.ndarray:
     """Per text, how many words repeat the one before, and how many word pairs are not new."""
     within = words.text[1:] == words.text[:-1]
-    text, before, after = (x[within] for x in (words.text[1:], words.spelling[:-1], words.spelling[1:]))
+    text = words.text[1:][within]
+    before, after = words.spelling[:-1][within], words.spelling[1:][within]
     spellings = len(words.spellings)
     new_pairs = sorted_distinct((text * spellings + before) * spellings + after) // spellings**2
     stutters, pairs, new = (

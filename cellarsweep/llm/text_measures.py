@@ -92,6 +92,7 @@ def text_measures(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    parts = F.struct(F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"), lines.alias("lines"))
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    parts = F.struct(words.alias("words"), lines.alias("lines"))
     # As a generator this runs once per row, however often later steps mention its columns.
     return F.inline(F.transform(F.array(parts), measure))

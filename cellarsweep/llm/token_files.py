@@ -4,8 +4,9 @@ A data set is a folder of parts, and a Parquet table ``manifest`` that lists the
 
 * ``<part>.ids`` is the ids of its documents end to end, as little-endian unsigned integers of two
   bytes, or four if the vocabulary needs them. It has no header, so a trainer can map it as it is.
-* ``<part>.index`` is a header and two Elias-Fano sequences: the offsets of the documents in the ids,
-  and their keys. Together they take about two bytes a document, where 64-bit tables take sixteen.
+* ``<part>.index`` is a header and two Elias-Fano sequences: the offsets of the documents in the
+  ids, and their keys. Together they take about two bytes a document, where 64-bit tables take
+  sixteen.
 
 Every task attempt writes under names of its own and the manifest is written last, so parts that a
 lost or repeated task leaves behind are never read.
@@ -133,11 +134,11 @@ def write_token_files(
 ) -> DataFrame:
     """Encode each whole text, append ``end_id``, and write the ids in ascending ``key`` order.
 
-    Returns the manifest: ``part, start, n_docs, n_tokens, last_key``, where ``start`` counts the ids
-    of all earlier parts. A part is closed once it holds ``tokens_per_part`` ids; no document is
+    Returns the manifest: ``part, start, n_docs, n_tokens, last_key``, where ``start`` counts the
+    ids of all earlier parts. A part is closed once it holds ``tokens_per_part`` ids; no document is
     split. A null text is empty and gives the end id alone. Null keys come first. Rows with equal
-    keys are all written, in the order of their texts' hashes. Other columns are ignored, and no rows
-    give an empty manifest. A folder that already has a manifest is refused.
+    keys are all written, in the order of their texts' hashes. Other columns are ignored, and no
+    rows give an empty manifest. A folder that already has a manifest is refused.
     """
     if (folder / "manifest").exists():
         raise FileExistsError(f"{folder.uri} already holds token files")

@@ -1,9 +1,9 @@
 """Token ids from the ``tokenizers`` library, asking it once per distinct word.
 
-Byte-level BPE never merges across the borders of its pre-tokens, and two kinds of border show in the
-bytes alone: where white space follows other text, and where a comma or full stop follows a letter.
-Texts are cut there into chunks. Each worker remembers what the library made of the chunks it has
-met, so the ids are the library's own at a fraction of its time.
+Byte-level BPE never merges across the borders of its pre-tokens, and two kinds of border show in
+the bytes alone: where white space follows other text, and where a comma or full stop follows a
+letter. Texts are cut there into chunks. Each worker remembers what the library made of the chunks
+it has met, so the ids are the library's own at a fraction of its time.
 """
 
 import json

@@ -1,14 +1,14 @@
 """Exact top-k inner product search by no-random-access aggregation.
 
-The algorithm is NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2003).
-Each dimension is a list of the candidates' components, largest magnitude first. The lists are read in
-step. A component not yet read is no larger than the list's next one, which bounds every score from
-below and above. A query stops once no outsider's upper bound reaches its k-th lower bound, and only
-its k winners are then scored in full. Sparse or heavy-tailed vectors stop early; dense, even ones need
-most of their lists.
-
-Spark deals queries and candidates into blocks of bounded size, searches each block of candidates with
-each block of queries, and keeps the best k of each query.
+The algorithm is NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
+(2003). Each dimension is a list of the candidates' components, largest magnitude first. The lists
+are read in step. A component not yet read is no larger than the list's next one, which bounds every
+score from below and above. A query stops once no outsider's upper bound reaches its k-th lower
+bound, and only its k winners are then scored in full. Sparse or heavy-tailed vectors stop early;
+dense, even ones need most of their lists.
+
+Spark deals queries and candidates into blocks of bounded size, searches each block of candidates
+with each block of queries, and keeps the best k of each query.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ _HITS = pa.schema([(name, pa.int64()) for name in ("query_row", "query_id", "id"
 
 
 class Reading(NamedTuple):
-    """The components ``seen`` down to some ``depth`` of the lists, and how large others ``may_be``."""
+    """The components ``seen`` down to a ``depth`` of the lists, and how large others ``may_be``."""
 
     depth: int
     seen: np.ndarray
@@ -75,7 +75,8 @@ def find_winners(
         leaders = np.argpartition(lower, count - k, axis=1)[:, count - k :]
         np.put_along_axis(upper, leaders, -np.inf, axis=1)
         winners[running], depths[running] = leaders, depth
-        running = running[upper.max(axis=1) > np.take_along_axis(lower, leaders, axis=1).min(axis=1)]
+        weakest = np.take_along_axis(lower, leaders, axis=1).min(axis=1)
+        running = running[upper.max(axis=1) > weakest]
         if not len(running):
             break
     return winners, depths
@@ -115,7 +116,7 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id:
 
 
 def quantize(vector: str, scale: float) -> Column:
-    """``floor(scale * x)`` of each component, within 64 bits; null where it is null or not finite."""
+    """``floor(scale * x)`` of each component, within 64 bits; null unless it is finite."""
 
     def whole(component: Column) -> Column:
         component = component.cast("double")
@@ -150,8 +151,8 @@ def search_top_k(
     with fewer candidates gets them all. With ``skip_own_id``, no row with a query's key is its
     candidate. Rows whose key, vector or any component is null take no part. Otherwise repeated rows
     each count, as queries and as candidates. A shorter vector is padded with zeros, and a score
-    beyond 64 bits is reported as the nearest that fits. Other columns are ignored, and the result is
-    empty if either table is.
+    beyond 64 bits is reported as the nearest that fits. Other columns are ignored, and the result
+    is empty if either table is.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -1,8 +1,8 @@
 """Learning from labelers that nobody has checked (Ratner et al., "Data Programming", 2016).
 
 A labeler votes 1 or -1, or abstains with 0. Taken as independent given the truth, the labelers'
-agreements reveal how reliable each is. All of this works on counts of distinct patterns of votes, so
-its size does not depend on the corpus.
+agreements reveal how reliable each is. All of this works on counts of distinct patterns of votes,
+so its size does not depend on the corpus.
 """
 
 import numpy as np
@@ -21,7 +21,9 @@ def _log_odds(chances: np.ndarray) -> np.ndarray:
     return np.log(chances / (1 - chances))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray
+) -> np.ndarray:
     """Each labeler's chance of being right when it votes, by expectation-maximisation."""
     reliability = assumed
     for _ in range(_MAX_ITERATIONS):

@@ -33,7 +33,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or drop it, so that the sources meet their weights."""
+    """Repeat each document up to three times, or drop it, so that sources meet their weights."""
     return mix_sources(docs, Recipe(SOURCE_WEIGHTS))
 
 

@@ -14,7 +14,7 @@ CLASHING_NAMES = ("row", "key", "size", "rank", "lot", "level", "serial", "ids",
 
 _MARKS = [
     *"ab.,'s 1é\n\t\r\x0b\x1f\x7f\x00한😀",
-    *"\x85\xa0 ᠎    　​",
+    *"\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\u200b",
     *("  ", "\n\n", "'ll", " the", "<|endoftext|>", "<|"),
 ]
 

@@ -49,7 +49,7 @@ def assert_meets_targets(rows):
 
 def test_sources_meet_their_capped_targets_in_any_layout(spark):
     chance = random.Random(7)
-    names = chance.choices(["B", "a", "hot", "é", "😀", "￿", None], [1, 3, 60, 6, 9, 9, 9], k=3000)
+    names = chance.choices(["B", "a", "hot", "é", "😀", "\uffff", None], [1, 3, 60, 6, 9, 9, 9], k=3000)
     sized = table(spark, SIZED, [(n, name, chance.randrange(900)) for n, name in enumerate(names)])
     recipe = replace(BY_TURNS, size="words")
     with as_on_a_cluster(spark):

@@ -25,7 +25,9 @@ def test_the_room_left_decides_which_example_comes_next():
     assert [[piece.example for piece in sequence] for sequence in sequences] == [[0, 1], [3, 2]]
 
 
-@pytest.mark.parametrize("limits", [Limits(512, 64, 512), Limits(512, 3, 512), Limits(512, 64, 150)])
+@pytest.mark.parametrize(
+    "limits", [Limits(512, 64, 512), Limits(512, 3, 512), Limits(512, 64, 150)]
+)
 @pytest.mark.parametrize("max_padding", [None, 4])
 def test_whichever_limit_binds_is_nearly_reached(limits, max_padding):
     chance = random.Random(4)

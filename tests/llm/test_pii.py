@@ -22,7 +22,7 @@ from tests.support import bag, by_key
 
 MASKED = {
     "😀 mail ann@mail.example.com, é": "😀 mail [EMAIL], é",
-    "﻿from 10.0.0.7﻿ or 2001:db8::7334": "﻿from [IP]﻿ or [IP_ADDRESS]",
+    "\ufefffrom 10.0.0.7\ufeff or 2001:db8::7334": "\ufefffrom [IP]\ufeff or [IP_ADDRESS]",
     "4111 1111 1111 1111": "[CARD]",
     "4111111111111111 224.1.2.3": "[CARD_NUMBER] [IP]",
     "+1 (415) 555-0132 or (415) 555-0199": "[PHONE] or [PHONE_NUMBER]",

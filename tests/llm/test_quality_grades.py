@@ -26,7 +26,8 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     model = fit_ordinal_model(features, 10 * np.digitize(latent, thresholds))
 
     assert model.grades.tolist() == [0, 10, 20, 30, 40]
-    assert dict(zip(model.features, model.weights)) == pytest.approx(dict(enumerate(weights)), abs=0.1)
+    learned = dict(zip(model.features, model.weights))
+    assert learned == pytest.approx(dict(enumerate(weights)), abs=0.1)
     assert model.thresholds == pytest.approx(thresholds, abs=0.1)
     chances = model.probabilities(features, 20_000)
     assert chances.min() >= 0 and chances.sum(axis=1) == pytest.approx(1)

@@ -56,7 +56,7 @@ def test_p_values_are_exact(spark):
 
 
 def test_the_guarantee_holds_in_all_strata_at_once(spark):
-    # Good scores are uniform from 0 to 1, so a cutoff c truly rejects 1 - c. Bad ones press it down.
+    # Good scores are uniform from 0 to 1, so a cutoff c rejects 1 - c. Bad ones press it down.
     is_good = F.col("id") % 800 < 400
     holdout = spark.range(80_000, numPartitions=4).select(
         F.floor(F.col("id") / 800).alias("stratum"),

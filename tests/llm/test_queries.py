@@ -97,7 +97,8 @@ def test_personal_data_spans(spark, sample_tables, texts):
 
 def test_document_grades(spark, larger_tables):
     graded = queries.document_grades(spark, larger_tables)
-    outcomes = bag(graded.join(queries.read_ratings(spark, larger_tables), "doc_id")["grade", "kept"])
+    rated = graded.join(queries.read_ratings(spark, larger_tables), "doc_id")
+    outcomes = bag(rated.select("grade", "kept"))
     assert graded.count() == len(stored_rows(larger_tables, "documents"))
     assert outcomes[queries.JUNK, True] + outcomes[queries.CLEAN, False] <= 0.01 * outcomes.total()
 

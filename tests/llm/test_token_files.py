@@ -66,7 +66,7 @@ def test_odd_rows_are_all_written(odd_docs, folder, tokenizer_path, encode):
     assert [row.start + row.n_tokens for row in rows[:-1]] == [row.start for row in rows[1:]]
 
 
-def test_no_documents_give_an_empty_data_set_that_is_not_overwritten(no_docs, folder, tokenizer_path):
+def test_an_empty_data_set_is_readable_and_not_overwritten(no_docs, folder, tokenizer_path):
     assert write_token_files(no_docs, folder, tokenizer_path, 0).count() == 0
     assert read_token_files(folder).collect() == []
     with pytest.raises(FileExistsError):

@@ -17,7 +17,8 @@ def by_scoring_all(queries, candidates, k):
 
     hits = []
     for query_id, query in usable(queries):
-        scores = [(sum(map(int.__mul__, query, x)), n) for n, x in usable(candidates) if n != query_id]
+        others = (row for row in usable(candidates) if row[0] != query_id)
+        scores = [(sum(map(int.__mul__, query, vector)), n) for n, vector in others]
         ranked = sorted((-max(min(score, 2**63 - 1), -(2**63)), n) for score, n in scores)[:k]
         hits += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(ranked, 1)]
     return hits
@@ -27,7 +28,8 @@ def by_scoring_all(queries, candidates, k):
 def test_blocks_give_the_exact_ranking_with_ties(spark, monkeypatch, largest, k):
     monkeypatch.setattr(top_k, "CANDIDATES_PER_BLOCK", 150)
     monkeypatch.setattr(top_k, "QUERIES_PER_BLOCK", 40)
-    rows = list(enumerate(np.random.default_rng(15).integers(-largest, largest + 1, (400, 6)).tolist()))
+    vectors = np.random.default_rng(15).integers(-largest, largest + 1, (400, 6))
+    rows = list(enumerate(vectors.tolist()))
     queries, candidates = (spark.createDataFrame(side, VECTORS) for side in (rows[::5], rows))
     assert bag(search_top_k(queries, candidates, k)) == bag(by_scoring_all(rows[::5], rows, k))
 
@@ -58,4 +60,5 @@ def test_odd_vectors(spark):
 def test_quantizing_floors_and_marks_what_is_not_finite(spark):
     components = [0.5, -0.01, 1e30, None, math.nan, -math.inf]
     rows = spark.createDataFrame([(components,)], "embedding ARRAY<FLOAT>")
-    assert rows.select(quantize("embedding", 64)).first()[0] == [32, -1, 2**63 - 1, None, None, None]
+    (quantized,) = rows.select(quantize("embedding", 64)).first()
+    assert quantized == [32, -1, 2**63 - 1, None, None, None]

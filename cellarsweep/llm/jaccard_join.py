@@ -5,13 +5,11 @@
    that, and in most corpora it rules out most sets.
 3. The shingles of the other sets are counted exactly, and each set chooses its prefix by those
    counts (see :mod:`cellarsweep.llm.prefix_filter`).
-4. Sets with the same anchor are dealt into bounded blocks, most of them of one or two sets.
-   Prefixes are joined block by block, so a crowd of near copies does not multiply the rows of that
-   join.
-5. Blocks with enough matches are compared in a task, which reports a count of links and a spanning
-   forest instead of pairs. Connected components of those forests are the groups.
+4. Prefixes are joined, and sets with enough matches are verified (see
+   :mod:`cellarsweep.llm.block_join`). Connected components of the links are the groups.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from cellarsweep.llm.block_join import connecting_links, counted_links, reaches
 from cellarsweep.llm.columns import text_or_empty, unwrap, wrap
-from cellarsweep.llm.prefix_filter import Block, choose_prefix, least_overlap
+from cellarsweep.llm.prefix_filter import choose_prefix, least_overlap
 from cellarsweep.llm.shingles import shingle_sets
 from cellarsweep.llm.tasks import Batches, map_batches, text_blocks
 from cellarsweep.operators.components import connected_components
@@ -35,9 +34,6 @@ from cellarsweep.workspace import (
     write_and_read,
 )
 
-SETS_PER_BLOCK = 1_000
-SHINGLES_PER_BLOCK = 128_000
-
 # The sieve lengthens each prefix by one match for this many shingles.
 _SHINGLES_PER_SIEVE_MATCH = 8
 # What tells rows apart, in the order of their keys with null last. No part is ever null.
@@ -59,9 +55,6 @@ class Similarity:
     def threshold(self) -> Fraction:
         return Fraction(self.at_least).limit_denominator(10**6)
 
-    def reached(self, part: Column, whole: Column) -> Column:
-        return part.cast("long") * self.threshold.denominator >= whole * self.threshold.numerator
-
 
 def _identity(key: str, text: str) -> dict[str, Column]:
     number = F.col(key).cast("long")
@@ -149,7 +142,7 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, similarity: Similarity)
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("shingle", "holders")).alias("shared"))
         .join(sets.select("set_id", "size", "copies"), "set_id")
-        .filter(similarity.reached(F.size("shared"), F.col("size")))
+        .filter(reaches(F.size("shared"), F.col("size"), similarity.threshold))
     )
 
 
@@ -172,93 +165,6 @@ def _with_prefixes(sharing: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(sharing, choose_all, f"{schema}, prefix array<long>, shingles binary")
 
 
-def _blocks(prefixed: DataFrame) -> DataFrame:
-    """Bounded blocks of sets with one anchor, each with the union of its members' prefixes."""
-    load = F.greatest(F.length("shingles") / 8 / SHINGLES_PER_BLOCK, F.lit(1 / SETS_PER_BLOCK))
-    crowded = materialize(
-        prefixed.groupBy("anchor")
-        .agg(F.ceil(F.sum(load)).alias("blocks"), F.count("*").alias("sets"))
-        .filter(F.col("blocks") > 1)
-    )
-    prefix_length = F.size("prefix").alias("prefix_length")
-    member = F.struct("set_id", "copies", "size", "matches", prefix_length, "shingles")
-    return (
-        spread_join(prefixed, crowded, ["anchor"], "left", spread_by="set_id", counted_in="sets")
-        .groupBy("anchor", F.pmod(F.xxhash64("set_id"), "blocks").alias("part"))
-        .agg(
-            F.min("set_id").alias("block"),
-            F.sum("size").alias("bulk"),
-            F.min("matches").alias("matches"),
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefix"),
-            F.collect_list(member).alias("members"),
-        )
-    )
-
-
-def _candidate_pairs(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a ``light`` and a ``heavy`` block whose sizes and prefixes allow a link."""
-    summary = F.struct("bulk", "block", "matches", "smallest", "largest")
-    index = blocks.select(F.explode("prefix").alias("shingle"), summary.alias("light"))
-    light, heavy = F.col("light"), F.col("heavy")
-    return (
-        spread_join(index, index.toDF("shingle", "heavy"), ["shingle"], spread_by="light")
-        .filter(light < heavy)
-        .filter(similarity.reached(light["largest"], heavy["smallest"]))
-        .filter(similarity.reached(heavy["largest"], light["smallest"]))
-        .groupBy(light["block"].alias("light"), heavy["block"].alias("heavy"))
-        .agg((F.count("*") >= F.min(F.least(light["matches"], heavy["matches"]))).alias("enough"))
-        .filter("enough")
-    )
-
-
-def _lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    root = np.arange(nodes)
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
-def _compare(light: pa.ListScalar, heavy: pa.ListScalar, threshold: Fraction) -> np.ndarray:
-    """Rows ``set_id, root, links`` for two blocks, or for one with itself if ``heavy`` is null."""
-    left = Block(light.values)
-    right = Block(heavy.values) if heavy.is_valid else left
-    here, there = left.links_to(right, threshold)
-    set_ids, copies = left.set_ids, left.copies
-    if right is not left:
-        there = there + len(set_ids)
-        here, there = np.append(here, there), np.append(there, here)
-        set_ids, copies = np.append(set_ids, right.set_ids), np.append(copies, right.copies)
-    links = np.bincount(here, copies[there], len(set_ids)).astype(np.int64)
-    roots = set_ids[_lowest_connected(len(set_ids), here, there)]
-    return np.stack([set_ids, roots, links])[:, links > 0]
-
-
-def _forests(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per comparison and linked set: a ``root`` that it is connected to, and its ``links`` there."""
-
-    def compare_all(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [_compare(*pair, threshold) for pair in zip(batch["light"], batch["heavy"])]
-            yield pa.record_batch(list(np.hstack(found)), names=["set_id", "root", "links"])
-
-    threshold, members = similarity.threshold, blocks.select("block", "members")
-    # The heavy block joins last, so it is shuffled once and not once for each of its partners.
-    between = (
-        _candidate_pairs(blocks, similarity)
-        .join(members.toDF("light", "light_members"), "light")
-        .join(members.toDF("heavy", "heavy_members"), "heavy")
-        .select(F.col("light_members").alias("light"), F.col("heavy_members").alias("heavy"))
-    )
-    within = blocks.filter(F.size("members") > 1).select(F.col("members").alias("light"))
-    pairs = between.unionByName(within, allowMissingColumns=True)
-    return map_batches(pairs, compare_all, "set_id long, root long, links long")
-
-
 def _grouped_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
     """Each set's ``digest`` with the first row of its group, the ``leader``, and ``n_links``."""
     components = connected_components(forests, "set_id", "root").toDF("set_id", "component")
@@ -279,8 +185,14 @@ def _grouped_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
-    """A stored table of each row's identity, ``size``, ``leader`` and ``n_links``."""
+def _grouped_rows(
+    docs: DataFrame,
+    similarity: Similarity,
+    key: str,
+    text: str,
+    find_links: Callable[[DataFrame, Fraction], DataFrame],
+) -> DataFrame:
+    """A stored table of each row's identity, ``size``, ``leader`` and ``n_links`` found."""
     spark = docs.sparkSession
     texts = wrap(docs, **_identity(key, text), text=text_or_empty(text)).drop("row")
     result = ScratchFolder(spark, "groups")
@@ -288,8 +200,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str)
         summaries = materialize(_summaries(texts, similarity))
         sets = materialize(_distinct_sets(summaries))
         sharing = _shared_shingles(texts, sets.filter("may_link"), similarity)
-        blocks = materialize(_blocks(materialize(_with_prefixes(sharing, similarity))))
-        grouped = materialize(_grouped_sets(sets, materialize(_forests(blocks, similarity))))
+        prefixed = materialize(_with_prefixes(sharing, similarity))
+        grouped = materialize(_grouped_sets(sets, find_links(prefixed, similarity.threshold)))
 
         rows = summaries.select(*_IDENTITY, "size", "digest")
         with_words = rows.filter(F.col("size") > 0)
@@ -313,7 +225,7 @@ def similar_documents(
     share only their key are unrelated. A null key comes after all others, so ``component_id`` is
     null only in a group without keys. Other columns are ignored, and no rows give no rows.
     """
-    return _grouped_rows(docs, similarity, key, text).select(
+    return _grouped_rows(docs, similarity, key, text, counted_links).select(
         F.when(~F.col("keyless"), F.col("key")).alias(key),
         F.col("size").alias("n_shingles"),
         F.when(~F.col("leader.keyless"), F.col("leader.key")).alias("component_id"),
@@ -326,8 +238,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group of :func:`similar_documents`: that with the smallest key.
 
-    Of rows with the same key and text only one stays, even if they have no words.
+    Links need no counting here, so even a huge crowd of near copies takes about linear time. Of
+    rows with the same key and text only one stays, even if they have no words.
     """
-    grouped = _grouped_rows(docs, similarity, key, text)
+    grouped = _grouped_rows(docs, similarity, key, text, connecting_links)
     leaders = grouped.select("leader.*").distinct()
     return unwrap(_pick(wrap(docs, **_identity(key, text)), leaders))

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cellarsweep.llm import jaccard_join
+from cellarsweep.llm import block_join
 from cellarsweep.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from cellarsweep.llm.prefix_filter import choose_prefix
 from cellarsweep.operators import joins
@@ -50,13 +50,33 @@ def families():
 
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(), Similarity(1, 0.5)])
 def test_groups_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, similarity):
-    monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 12)
+    monkeypatch.setattr(block_join, "SETS_PER_BLOCK", 12)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
     with as_on_a_cluster(spark):
         found = similar_documents(documents(spark, families()), similarity)
     assert bag(found) == bag(by_all_pairs(families(), similarity))
 
 
+def test_skipping_connected_blocks_loses_no_group(spark, monkeypatch):
+    monkeypatch.setattr(block_join, "SETS_PER_BLOCK", 4)
+    kept = drop_near_duplicates(documents(spark, families()))
+    leaders = {group for _, _, group, _ in by_all_pairs(families(), Similarity())}
+    assert bag(kept.select("doc_id")) == bag(zip(leaders))
+
+
+def test_a_crowd_is_deduplicated_without_comparing_all_its_blocks(spark, monkeypatch):
+    def counting(blocks, pairs, *others):
+        compared.append(pairs.count())
+        return forests(blocks, pairs, *others)
+
+    compared, forests, passage = [], block_join._forests, prose(random.Random(17), 100)
+    monkeypatch.setattr(block_join, "SETS_PER_BLOCK", 20)
+    monkeypatch.setattr(block_join, "_forests", counting)
+    crowd = documents(spark, [(n, f"{passage} {n}") for n in range(2_000)])
+    assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0]
+    assert sum(compared) <= 2_000 / 20
+
+
 def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     words = [f"w{n}" for n in range(20)]
     other = [f"x{n}" for n in range(19)]

@@ -22,6 +22,8 @@ from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.ordered import CHUNK, cut_into_chunks, with_preceding
 from cellarsweep.workspace import ScratchFolder, materialize, temporary_tables, write_and_read
 
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
+
 # Adds a column ``weight`` to a table with one row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -83,11 +85,17 @@ def _measured(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return rows.withColumns(
         {
             "priority": F.when(is_usable, priority).otherwise(0.0),
+            "origin": F.spark_partition_id(),
             "lot": (F.shiftrightunsigned(random_bits, 12) + 0.5) / float(1 << 52),
         }
     )
 
 
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add each row's entry in ``sources``, which is broadcast only if it is known to be small."""
+    return spread_join(rows, sources, ["source"], spread_by="origin", counted_in="documents")
+
+
 def _fill_level(vessels: DataFrame) -> DataFrame:
     """For each ``group``, the ``level`` at which sum(min(cap, level * width)) is its ``budget``.
 
@@ -117,7 +125,8 @@ def _fill_level(vessels: DataFrame) -> DataFrame:
 
 def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's size, target and certain copies, and the ``remainder`` to be sampled."""
-    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
+    sizes = draws.groupBy("source").agg(*totals)
     sources = materialize(recipe.weights(sizes))
     cap = F.col("source_size") * float(recipe.max_copies)
     budget = sources.select(F.sum("source_size") * float(recipe.share)).scalar()
@@ -127,7 +136,7 @@ def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     return materialize(
         sources.withColumn("target", F.least(cap, level * F.greatest("weight", F.lit(0.0))))
-        .select("source", "source_size", "target", certain.alias("certain"))
+        .select("source", "source_size", "documents", "target", certain.alias("certain"))
         .withColumn("remainder", F.col("target") - F.col("certain") * F.col("source_size"))
     )
 
@@ -143,7 +152,7 @@ def _plan(draws: DataFrame, recipe: Recipe) -> DataFrame:
     targets = _targets(draws, recipe)
     # A vessel for each priority: the words that it yields at certainty, and per unit of level.
     vessels = (
-        spread_join(draws, targets, ["source"], spread_by="lot")
+        _with_source(draws, targets)
         .groupBy(F.col("source").alias("group"), F.col("remainder").alias("budget"), "priority")
         .agg(F.sum("size").alias("cap"))
         .withColumn("width", F.col("cap") * F.col("priority"))
@@ -152,15 +161,17 @@ def _plan(draws: DataFrame, recipe: Recipe) -> DataFrame:
     sources = materialize(targets.join(levels, "source", "left").fillna(0.0, "level"))
 
     ranks = (
-        spread_join(draws, sources, ["source"], spread_by="lot")
+        _with_source(draws, sources)
         .groupBy("source", "remainder", _pareto_rank().alias("rank"))
-        .agg(F.sum("size").alias("size"))
-        .dropna(subset="rank")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("tied"))
+        .filter(F.isnotnull("rank") & (F.col("size") > 0))
     )
     chunks = cut_into_chunks(ranks, ["source"], ["rank"])
     running = with_preceding(chunks, ["source"], ["rank"], before=(F.sum, F.col("size")))
-    comes_nearer = F.coalesce("before", F.lit(0)) + F.col("size") / 2 <= F.col("remainder")
-    cutoffs = running.filter(comes_nearer).groupBy("source").agg(F.max("rank").alias("cutoff"))
+    missing, tied = F.col("remainder") - F.zeroifnull("before"), F.col("tied")
+    # Of the documents at the last rank, as a rule just one, this share comes nearest to the target.
+    cutoff = F.struct("rank", (F.round(missing / F.col("size") * tied) / tied).alias("share"))
+    cutoffs = running.filter(missing > 0).groupBy("source").agg(F.max(cutoff).alias("cutoff"))
     return sources.join(cutoffs, "source", "left")
 
 
@@ -170,19 +181,22 @@ def _with_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rows, folder = _measured(docs, recipe), ScratchFolder(docs.sparkSession, "mix")
     with temporary_tables():
         plan = write_and_read(_plan(materialize(rows.drop("row")), recipe), folder)
-    sampled = F.when(_pareto_rank() <= F.col("cutoff"), 1).otherwise(0)
-    planned = spread_join(rows, plan, ["source"], spread_by="lot")
+    # Repeated rows tie. Multiples of the golden ratio pick an even share of them.
+    turn = F.monotonically_increasing_id() % 1_000_003 * _GOLDEN_RATIO % 1
+    place = F.struct(_pareto_rank().alias("rank"), F.col("turn").alias("share"))
+    sampled = F.when(place["rank"].isNotNull() & (place < F.col("cutoff")), 1).otherwise(0)
+    planned = _with_source(rows.withColumn("turn", turn), plan)
     return planned.withColumn("copies", (F.col("certain") + sampled).cast("int"))
 
 
 def allocate_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each row's ``size``, its source's ``source_size`` and ``target``, and its ``copies``.
 
-    The result depends on the rows and the seed, not on their order or partitioning. A null text or
-    size counts 0, and null is a source of its own; a source of size 0 gets no copies. A row whose
-    priority is not a positive number gets its certain copies only. Rows with the same key, null
-    included, and size draw the same lot, so they are sampled together. Every row and column stays,
-    but for earlier columns of those four names. No rows give no rows.
+    The result depends on the rows and the seed, not on their order or partitioning. Only rows with
+    the same key, null included, and the same size tie, and their places decide among them. A null
+    text or size counts 0, and null is a source of its own; a source of size 0 gets no copies. A row
+    whose priority is not a positive number gets its certain copies only. Every row and column
+    stays, but for earlier columns of those four names. No rows give no rows.
     """
     return unwrap(_with_copies(docs, recipe), "size", "source_size", "target", "copies")
 

@@ -41,15 +41,15 @@ def assert_meets_targets(rows):
         assert {row.source_size for row in members} == {sizes[name]}
         assert [row.target for row in members] == pytest.approx([targets[name]] * len(members))
         taken = sum(row.size * row.copies for row in members)
-        lots = grouped(members, lambda row: (row.doc_id, row.size))
-        assert abs(taken - targets[name]) <= max(size * len(x) for (_, size), x in lots.items()) / 2
+        assert abs(taken - targets[name]) <= max(row.size for row in members) / 2
         copies = {row.copies for row in members}
         assert max(copies) <= min(3, min(copies) + 1)
 
 
 def test_sources_meet_their_capped_targets_in_any_layout(spark):
     chance = random.Random(7)
-    names = chance.choices(["B", "a", "hot", "é", "😀", "\uffff", None], [1, 3, 60, 6, 9, 9, 9], k=3000)
+    shares = {"B": 1, "a": 3, "hot": 60, "é": 6, "😀": 9, "\uffff": 9, None: 9}
+    names = chance.choices(list(shares), shares.values(), k=3000)
     sized = table(spark, SIZED, [(n, name, chance.randrange(900)) for n, name in enumerate(names)])
     recipe = replace(BY_TURNS, size="words")
     with as_on_a_cluster(spark):
@@ -72,6 +72,14 @@ def test_chances_follow_priorities_up_to_certainty(spark):
     assert means == pytest.approx([1, 1, 1.25, 1.75, 2], abs=0.025)
 
 
+def test_a_source_of_one_repeated_row_still_meets_its_target(spark):
+    sized = table(spark, SIZED, [(None, "a", 10)] * 1_000 + [(n, "b", 10) for n in range(1_100)])
+    mixed = mix_sources(sized, replace(BY_TURNS, size="words"))
+    assert dict(mixed.groupBy("source").count().collect()) == pytest.approx(
+        {"a": 1_500, "b": 600}, abs=6
+    )
+
+
 def test_odd_rows_are_mixed_unchanged(odd_docs):
     rows = allocate_copies(odd_docs, BY_TURNS).collect()
     assert [row.size for row in rows] == [len(words_of(row.text)) for row in rows]

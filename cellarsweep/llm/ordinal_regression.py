@@ -3,9 +3,9 @@
 One weight vector gives each text a score, and ordered thresholds turn it into all the tail
 probabilities: P(grade > g) = logistic(score - threshold[g]).
 
-Hashed features far outnumber the ratings, so they are admitted in steps (Perkins et al.,
-"Grafting", 2003): a feature gets a weight only once its score test stands out from what chance
-would give.
+The few features of a text's shape all get a weight. Hashed words far outnumber the ratings, so they
+are admitted in steps (Perkins et al., "Grafting", 2003), once their score test stands out from
+chance.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ import numpy as np
 
 from cellarsweep.llm.newton import Objective, logistic, minimize
 from cellarsweep.llm.tasks import sorted_distinct
-from cellarsweep.llm.text_features import FEATURES, Features
+from cellarsweep.llm.text_features import FEATURES, FIRST_SHAPE_FEATURE, Features
 
 RIDGE = 0.3
 # The chi-squared value that admits a feature; chance gives it to one in some millions.
@@ -88,17 +88,15 @@ def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
     grades, ranks = np.unique(ratings, return_inverse=True)
     at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     thresholds = np.log(at_most / (1 - at_most))
+    if len(grades) == 1:
+        return OrdinalModel(grades, thresholds, np.empty(0, int), np.empty(0))
     known = sorted_distinct(present.feature)
     present = Features(present.text, np.searchsorted(known, present.feature))
     admitted, weights, design = np.empty(0, int), np.empty(0), np.empty((len(ranks), 0))
+    holders = np.bincount(present.feature)
+    new = np.flatnonzero((known >= FIRST_SHAPE_FEATURE) & (holders < len(ranks)))
 
     for _ in range(MAX_STEPS):
-        tests = _score_tests(present, design @ weights, ranks, thresholds)
-        tests[admitted] = 0
-        passing = np.flatnonzero(tests > ADMISSION_SCORE)
-        new = np.sort(passing[np.argsort(-tests[passing], kind="stable")[:ADMITTED_PER_STEP]])
-        if not len(new):
-            break
         hits = np.isin(present.feature, new)
         columns = np.zeros((len(ranks), len(new)))
         columns[present.text[hits], np.searchsorted(new, present.feature[hits])] = 1
@@ -106,4 +104,11 @@ def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
         start = np.concatenate([weights, np.zeros(len(new)), thresholds])
         fitted = minimize(_likelihood(design, ranks, len(grades)), start)
         weights, thresholds = np.split(fitted, [len(admitted)])
+
+        tests = _score_tests(present, design @ weights, ranks, thresholds)
+        tests[admitted] = 0
+        passing = np.flatnonzero(tests > ADMISSION_SCORE)
+        new = np.sort(passing[np.argsort(-tests[passing], kind="stable")[:ADMITTED_PER_STEP]])
+        if not len(new):
+            break
     return OrdinalModel(grades, thresholds, known[admitted], weights)

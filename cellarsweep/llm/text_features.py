@@ -25,7 +25,8 @@ _SHAPES = _CLASSES * _CLASSES + len(_LENGTH_STEPS) + 1
 # A share is told by which of these steps it exceeds.
 _SHARE_STEPS = np.array([0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9])
 
-FEATURES = (1 << HASH_BITS) + (_SHAPES + 2) * len(_SHARE_STEPS)
+FIRST_SHAPE_FEATURE = 1 << HASH_BITS
+FEATURES = FIRST_SHAPE_FEATURE + (_SHAPES + 2) * len(_SHARE_STEPS)
 
 
 class Features(NamedTuple):
@@ -76,4 +77,4 @@ def hashed_features(texts: pa.Array) -> Features:
     shares = counts / np.maximum(np.bincount(words.text, minlength=len(texts)), 1)[:, None]
     text, step = np.nonzero((shares[:, :, None] > _SHARE_STEPS).reshape(len(texts), -1))
     used = _vocabulary_features(words)
-    return Features(np.append(used.text, text), np.append(used.feature, (1 << HASH_BITS) + step))
+    return Features(np.append(used.text, text), np.append(used.feature, FIRST_SHAPE_FEATURE + step))

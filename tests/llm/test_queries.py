@@ -5,12 +5,13 @@ import math
 import zlib
 from itertools import accumulate
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cellarsweep.llm import queries
+from cellarsweep.llm import queries, queries_sql
 from cellarsweep.llm.jaccard_join import Similarity
 from cellarsweep.workspace import materialize
 from tests.brute_force import grouped
@@ -103,11 +104,6 @@ def test_document_grades(spark, larger_tables):
     assert outcomes[queries.JUNK, True] + outcomes[queries.CLEAN, False] <= 0.01 * outcomes.total()
 
 
-def test_near_duplicate_groups(spark, sample_tables, texts):
-    expected = by_all_pairs(list(texts.items()), Similarity(4, 0.85))
-    assert bag(queries.near_duplicate_groups(spark, sample_tables)) == bag(expected)
-
-
 def test_nearest_embeddings(spark, sample_tables):
     stored = stored_rows(sample_tables, "embeddings")
     rows = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in stored]
@@ -115,6 +111,18 @@ def test_nearest_embeddings(spark, sample_tables):
     assert bag(queries.nearest_embeddings(spark, sample_tables)) == bag(expected)
 
 
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "nearest_embeddings"])
+def test_query_matches_its_sql(spark, larger_tables, name):
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{larger_tables}/{table}.parquet").create_view(table)
+        expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    result = getattr(queries, name)(spark, larger_tables).toArrow()
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
+    assert bag(result) == bag(expected)
+
+
 def stage_by_stage(spark, docs, data_dir) -> list[list]:
     results = []
     for _, stage in corpus_pipeline.STAGES:

@@ -7,7 +7,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty(text: str) -> Column:
-    return F.coalesce(F.col(text).cast("string"), F.lit(""))
+    """The text with null as empty, and with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit(""))
 
 
 def word_count(text: str) -> Column:

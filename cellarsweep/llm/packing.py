@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,9 +170,11 @@ def pack_examples(
     vocabulary = examples.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
     def pack(batches: Batches) -> Batches:
-        encoder = worker_encoder(vocabulary.value)
-        next_id = TaskContext.get().partitionId() << 32
-        for pool in _pools(chain.from_iterable(_encode(rows, encoder, end_id) for rows in batches)):
+        if (first := next(batches, None)) is None:
+            return
+        encoder, next_id = worker_encoder(vocabulary.value), first["partition"][0].as_py() << 32
+        encoded = (_encode(batch, encoder, end_id) for batch in chain([first], batches))
+        for pool in _pools(chain.from_iterable(encoded)):
             sizes = [(len(example.ids), example.loss) for example in pool]
             sequences = list(plan_sequences(sizes, limits, max_padding))
             yield _as_batch(pool, sequences, next_id)
@@ -183,6 +184,7 @@ def pack_examples(
         F.col(key).cast("long").alias("key"),
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
         text_or_empty(text).alias("text"),
+        F.spark_partition_id().alias("partition"),
     )
     schema = "".join(f"{name} long, " for name in _NUMBERS) + "ids binary"
     return map_batches(inputs, pack, schema).withColumnRenamed("key", key)

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellarsweep.filesystem import Location
 from cellarsweep.llm.columns import unwrap, wrap
 from cellarsweep.llm.tasks import ship_package
 from cellarsweep.operators.joins import spread_join
-from cellarsweep.workspace import materialize
+from cellarsweep.workspace import materialize, temporary_tables
 
 # The multiplier of the paper's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -58,12 +59,12 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Rows with equal keys, null included, share a shard and get neighbouring slots. Every row and
     column stays, but for earlier columns named ``shard`` or ``slot``. No rows give no rows.
     """
-    order = ["shard", "key_hash", "arrival"]
+    order = ["shard", "key_hash", "origin"]
     keyed = wrap(
         rows,
         shard=shard_of(rows.sparkSession, key, shards),
         key_hash=_key_hash(key),
-        arrival=F.monotonically_increasing_id(),
+        origin=F.spark_partition_id(),
     )
     # Stored, because Spark samples the ranges and might cut them differently a second time.
     numbered = materialize(
@@ -82,6 +83,12 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     return unwrap(shifted.withColumn("slot", F.col("serial") + F.col("shift")), "shard", "slot")
 
 
+def write_shards(rows: DataFrame, folder: Location, shards: int, key: str = "doc_id") -> None:
+    """Write the rows of :func:`assign_shards` to a new folder, as Parquet under ``shard=<n>``."""
+    with temporary_tables():
+        assign_shards(rows, shards, key).write.partitionBy("shard").parquet(folder.uri)
+
+
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows whose ``shard`` is not their ``new_shard`` once there are ``new_shards``."""
     old, new = (shard_of(rows.sparkSession, key, count) for count in (shards, new_shards))

@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on blocks of bounded size."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -19,6 +20,7 @@ from cellarsweep.workspace import shared_folder
 BLOCK_BYTES = 6 << 20
 
 _ARCHIVE = "cellarsweep-tasks.zip"
+_shipping = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,15 +28,16 @@ Batches = Iterator[pa.RecordBatch]
 def ship_package(spark: SparkSession) -> None:
     """Put this library on the path of the executors' Python workers, once per application."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = shared_folder(spark) / f"code-{uuid.uuid4().hex}" / _ARCHIVE
-    target.create(content.getvalue())
-    context.addPyFile(target.full_uri())
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        target = shared_folder(spark) / f"code-{uuid.uuid4().hex}" / _ARCHIVE
+        target.create(content.getvalue())
+        context.addPyFile(target.full_uri())
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:

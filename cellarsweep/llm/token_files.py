@@ -112,11 +112,11 @@ def _write_part(
 
 
 def _in_key_order(docs: DataFrame, key: str, text: str) -> DataFrame:
-    # The last two columns order equal keys, and let the rows of a hot key span many tasks.
-    order = ["key", "text_hash", "serial"]
+    # The last two let the rows of a hot key span many tasks, and come out the same in a retry.
+    order = ["key", "text_hash", "origin"]
     return (
         docs.select(F.col(key).cast("long").alias("key"), text_or_empty(text).alias("text"))
-        .withColumns({"text_hash": F.xxhash64("text"), "serial": F.monotonically_increasing_id()})
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("key", "text")

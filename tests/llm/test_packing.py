@@ -72,7 +72,7 @@ def test_only_answers_bear_loss(spark, tokenizer_path, encode):
 
 def test_odd_rows_are_all_packed(odd_docs, no_docs, tokenizer_path, encode):
     limits = Limits(2048, 8, 2048)
-    pieces = pack_examples(odd_docs, tokenizer_path, limits, 1, max_padding=0).collect()
+    pieces = pack_examples(odd_docs, tokenizer_path, limits, 1, max_padding=0).coalesce(1).collect()
     assert_within_limits(pieces, limits)
     placed = [(piece.doc_id, token) for piece in pieces for token in unpack(piece.ids)]
     assert bag(placed) == bag((key, x) for key, text, *_ in odd_rows() for x in [*encode(text), 1])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellarsweep.llm.sharding import assign_shards, jump_hash, rows_to_move
+from cellarsweep.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
 from tests.brute_force import grouped
 from tests.support import as_on_a_cluster, bag
 
@@ -52,6 +52,12 @@ def test_a_hot_key_is_numbered_across_tasks(spark):
     assert len(rows) == 3_000 and len({row.shard for row in rows if row.doc_id is None}) == 1
 
 
+def test_each_shard_is_written_to_its_own_folder(spark, folder):
+    write_shards(spark.range(100), folder / "shards", 2, key="id")
+    second = assign_shards(spark.range(100), 2, key="id").filter("shard = 1").drop("shard")
+    assert bag(spark.read.parquet((folder / "shards/shard=1").uri)) == bag(second)
+
+
 def test_odd_rows_and_columns_stay(odd_docs, no_docs):
     sharded = assign_shards(odd_docs.withColumn("Shard", F.lit("stale")), 3)
     assert sharded.columns == [*odd_docs.columns, "shard", "slot"]

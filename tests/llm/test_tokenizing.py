@@ -1,4 +1,3 @@
-import json
 from itertools import pairwise
 
 import pyarrow as pa
@@ -54,7 +53,7 @@ def test_a_vocabulary_string_that_the_merges_miss_is_not_counted_as_one(spark, t
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     tokenizer.enable_truncation(2)
     path = tmp_path / "tokenizer.json"
-    path.write_text(json.dumps(json.loads(tokenizer.to_str())))
+    path.write_text(tokenizer.to_str())
 
     assert set(strings) - prove_whole_tokens(path.read_text()) == {"abc"}
     counted = count_tokens(documents(spark, [(1, "abc"), (2, "bc"), (3, "abc ab")]), str(path))
@@ -67,3 +66,10 @@ def test_counting_keeps_odd_rows_and_columns(odd_docs, no_docs, tokenizer_path,
     expected = [(key, len(encode(text))) for key, text, *_ in odd_rows()]
     assert bag(counted.select("doc_id", "n_tokens")) == bag(expected)
     assert count_tokens(no_docs, tokenizer_path).collect() == []
+
+
+def test_broken_bytes_count_as_replacement_characters(spark, tokenizer_path, encode):
+    # The bytes are corrupted on purpose.
+    docs = spark.sql("SELECT CAST(X'61FF2062' AS STRING) AS text")
+    counted = count_tokens(docs, tokenizer_path).select("n_tokens")
+    assert counted.first()[0] == len(encode("a\ufffd b"))

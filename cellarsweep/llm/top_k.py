@@ -3,15 +3,16 @@
 The algorithm is NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
 (2003). Each dimension is a list of the candidates' components, largest magnitude first. The lists
 are read in step. A component not yet read is no larger than the list's next one, which bounds every
-score from below and above. A query stops once no outsider's upper bound reaches its k-th lower
-bound, and only its k winners are then scored in full. Sparse or heavy-tailed vectors stop early;
-dense, even ones need most of their lists.
+score from below and above. Candidates whose upper bound falls below the k-th lower bound are
+dropped. A query stops once no outsider is left, and only its k winners are then scored in full.
+Sparse or heavy-tailed vectors stop early; dense, even ones need most of their lists.
 
 Spark deals queries and candidates into blocks of bounded size, searches each block of candidates
 with each block of queries, and keeps the best k of each query.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import tee
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ CANDIDATES_PER_BLOCK = 8_192
 QUERIES_PER_BLOCK = 1_024
 
 # The shares of the lists after which the bounds are tested.
-_STOPS = (1 / 16, 1 / 4, 3 / 4, 1)
+_STOPS = (1 / 16, 1 / 4, 3 / 4, 7 / 8, 1)
 _QUERIES_PER_STEP = 32
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_row", "query_id", "id", "score")])
@@ -56,7 +57,7 @@ def read_lists(vectors: np.ndarray) -> Iterator[Reading]:
 
 
 def find_winners(
-    readings: list[Reading], queries: np.ndarray, barred: np.ndarray, k: int
+    readings: Iterable[Reading], queries: np.ndarray, barred: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions of each query's ``k`` best candidates, and the depth at which it stopped.
 
@@ -64,19 +65,21 @@ def find_winners(
     """
     count = barred.shape[1]
     # Scaled like this, no two candidates' bounds tie.
-    queries, handicap = queries * count, np.arange(count).astype(queries.dtype)
+    queries = queries * count
     winners, depths = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
-    running = np.arange(len(queries))
+    running, contenders = np.arange(len(queries)), np.arange(count)
     for depth, seen, may_be in readings:
-        known = queries[running] @ seen.T - handicap
-        doubt = np.abs(queries[running]) @ may_be.T
+        known = queries[running] @ seen[contenders].T - contenders
+        known[barred[running][:, contenders]] = -np.inf
+        doubt = np.abs(queries[running]) @ may_be[contenders].T
         lower, upper = known - doubt, known + doubt
-        lower[barred[running]] = upper[barred[running]] = -np.inf
-        leaders = np.argpartition(lower, count - k, axis=1)[:, count - k :]
-        np.put_along_axis(upper, leaders, -np.inf, axis=1)
-        winners[running], depths[running] = leaders, depth
-        weakest = np.take_along_axis(lower, leaders, axis=1).min(axis=1)
-        running = running[upper.max(axis=1) > weakest]
+
+        leaders = np.argpartition(lower, -k, axis=1)[:, -k:]
+        winners[running], depths[running] = contenders[leaders], depth
+        could_win = upper > np.take_along_axis(lower, leaders, axis=1).min(axis=1, keepdims=True)
+        np.put_along_axis(could_win, leaders, True, axis=1)
+        undecided = could_win.sum(axis=1) > k
+        running, contenders = running[undecided], contenders[could_win[undecided].any(axis=0)]
         if not len(running):
             break
     return winners, depths
@@ -102,8 +105,9 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id:
     asked, offered = asked.astype(number_type), offered.astype(number_type)
 
     rows, query_ids, ids = (x.to_numpy() for x in (queries["row"], queries["id"], candidates["id"]))
-    readings, hits = list(read_lists(offered)), []
-    for start in range(0, len(asked), _QUERIES_PER_STEP):
+    starts, hits = range(0, len(asked), _QUERIES_PER_STEP), []
+    # The lists are read once for all queries, and only as deep as some query needs.
+    for start, readings in zip(starts, tee(read_lists(offered), len(starts))):
         step = slice(start, start + _QUERIES_PER_STEP)
         barred = (query_ids[step, None] == ids) & skip_own_id
         winners, _ = find_winners(readings, asked[step], barred, min(k, len(ids)))

@@ -133,7 +133,8 @@ def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     vessels = sources.select(F.lit(0), budget, cap, "weight")
     vessels = vessels.toDF("group", "budget", "cap", "width")
     level = F.coalesce(_fill_level(vessels).select(F.max("level")).scalar(), F.lit(0.0))
-    certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    # Rounded, since a target of exactly one copy may come out a hair below it.
+    certain = F.zeroifnull(F.floor(F.round(F.try_divide("target", "source_size"), 14)))
     return materialize(
         sources.withColumn("target", F.least(cap, level * F.greatest("weight", F.lit(0.0))))
         .select("source", "source_size", "documents", "target", certain.alias("certain"))

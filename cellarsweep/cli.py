@@ -113,5 +113,5 @@ def _report(outcome: runs.Outcome) -> None:
     if outcome.totals:
         print(json.dumps(outcome.totals._asdict()))
         return
-    for change in outcome.changes.toLocalIterator():
+    for change in outcome.changes.orderBy("id").toLocalIterator():
         print(json.dumps(change.asDict(), ensure_ascii=False))

@@ -22,6 +22,8 @@ ADMISSION_SCORE = 24.0
 ADMITTED_PER_STEP = 16
 MAX_STEPS = 32
 
+_SLICES = 16
+
 
 @dataclass(frozen=True, eq=False)
 class OrdinalModel:
@@ -34,9 +36,10 @@ class OrdinalModel:
 
     def probabilities(self, present: Features, texts: int) -> np.ndarray:
         """The chance of each grade for each text. A text without features has the lowest."""
-        weights = np.zeros(FEATURES)
-        weights[self.features] = self.weights
-        scores = np.bincount(present.text, weights[present.feature], texts)
+        slots = np.zeros(FEATURES, np.uint16)
+        slots[self.features] = np.arange(1, len(self.features) + 1)
+        weights = np.append(0.0, self.weights)[slots[present.feature]]
+        scores = np.bincount(present.text, weights, texts)
         has_features = np.bincount(present.text, minlength=texts) > 0
         above = logistic(scores[:, None] - self.thresholds) * has_features[:, None]
         return -np.diff(above, prepend=1, append=0)
@@ -72,6 +75,14 @@ def _likelihood(design: np.ndarray, ranks: np.ndarray, grades: int) -> Objective
     return Objective(loss, slopes)
 
 
+def _sums_by_feature(present: Features, values: np.ndarray) -> np.ndarray:
+    """For each feature, the sum of its texts' ``values``. Slices keep the temporaries small."""
+    sums = np.zeros(present.feature.max(initial=-1) + 1)
+    for text, feature in zip(*(np.array_split(column, _SLICES) for column in present)):
+        sums += np.bincount(feature, values[text], len(sums))
+    return sums
+
+
 def _score_tests(
     present: Features, scores: np.ndarray, ranks: np.ndarray, thresholds: np.ndarray
 ) -> np.ndarray:
@@ -79,8 +90,7 @@ def _score_tests(
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     too_high, too_low = logistic(scores - edges[ranks + 1]), logistic(edges[ranks] - scores)
     slope, curvature = too_high - too_low, too_high * (1 - too_high) + too_low * (1 - too_low)
-    slope, curvature = (np.bincount(present.feature, x[present.text]) for x in (slope, curvature))
-    return slope**2 / (curvature + 1)
+    return _sums_by_feature(present, slope) ** 2 / (_sums_by_feature(present, curvature) + 1)
 
 
 def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
@@ -91,13 +101,15 @@ def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
     if len(grades) == 1:
         return OrdinalModel(grades, thresholds, np.empty(0, int), np.empty(0))
     known = sorted_distinct(present.feature)
-    present = Features(present.text, np.searchsorted(known, present.feature))
+    numbers = np.zeros(FEATURES, np.int32)
+    numbers[known] = np.arange(len(known))
+    present = Features(present.text, numbers[present.feature])
     admitted, weights, design = np.empty(0, int), np.empty(0), np.empty((len(ranks), 0))
-    holders = np.bincount(present.feature)
+    holders = _sums_by_feature(present, np.ones(len(ranks)))
     new = np.flatnonzero((known >= FIRST_SHAPE_FEATURE) & (holders < len(ranks)))
 
     for _ in range(MAX_STEPS):
-        hits = np.isin(present.feature, new)
+        hits = np.isin(np.arange(len(known)), new)[present.feature]
         columns = np.zeros((len(ranks), len(new)))
         columns[present.text[hits], np.searchsorted(new, present.feature[hits])] = 1
         admitted, design = np.append(admitted, new), np.hstack([design, columns])

@@ -51,15 +51,16 @@ def fit_grader(
         .select("key", "grade", features.alias("features"))
         .toArrow()
     )
-    if not sample.num_rows:
-        return None
+    return _fit(sample) if sample.num_rows else None
+
+
+def _fit(sample: pa.Table) -> OrdinalModel:
     # Numbering the texts by key makes the fit independent of the order of the rows.
     order = pc.sort_indices(sample["key"]).to_numpy()
-    lengths = pc.list_value_length(sample["features"]).to_numpy()
-    present = Features(
-        np.repeat(np.argsort(order), lengths), pc.list_flatten(sample["features"]).to_numpy()
-    )
-    return fit_ordinal_model(present, sample["grade"].to_numpy()[order])
+    numbers = np.argsort(order).astype(np.min_scalar_type(len(order)))
+    texts = np.repeat(numbers, pc.list_value_length(sample["features"]).to_numpy())
+    features = np.concatenate([chunk.flatten().to_numpy() for chunk in sample["features"].chunks])
+    return fit_ordinal_model(Features(texts, features), sample["grade"].to_numpy()[order])
 
 
 def _graded(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.filesystem import Location
 from cellarsweep.llm.columns import unwrap, wrap
-from cellarsweep.llm.tasks import ship_package
+from cellarsweep.llm.tasks import prepare_workers
 from cellarsweep.operators.joins import spread_join
 from cellarsweep.workspace import materialize, temporary_tables
 
@@ -42,7 +42,7 @@ def shard_of(spark: SparkSession, key: str, shards: int) -> Column:
     """The shard, from 0 to ``shards - 1``, of the column ``key``. Null is a key like any other."""
     if not 0 < shards < 1 << 31:
         raise ValueError("the number of shards must be a positive 32-bit integer")
-    ship_package(spark)
+    prepare_workers(spark)
 
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))

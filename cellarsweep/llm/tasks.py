@@ -17,15 +17,26 @@ from pyspark.sql import functions as F
 from cellarsweep.workspace import shared_folder
 
 # A task works on about this much text at a time. A longer text is never cut.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "cellarsweep-tasks.zip"
 _shipping = threading.Lock()
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library, and keep batches for Python small unless the session sets their size.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Put this library on the path of the executors' Python workers, once per application."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _shipping:
@@ -41,19 +52,26 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that needs this library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    """``mapInArrow`` for a function that needs this library. Idle workers are left lean."""
+    prepare_workers(rows.sparkSession)
+
+    def then_release_memory(batches: Batches) -> Batches:
+        yield from compute(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(then_release_memory, schema)
 
 
 def map_texts(
     spark: SparkSession, text: Column, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Column:
     """The column that ``compute`` makes of each block of ``text``, which must not be null."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[block]) for block in text_blocks(texts)])
+        values = pa.concat_arrays([compute(texts[block]) for block in text_blocks(texts)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(by_block, returns)(text)
 

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -23,8 +24,8 @@ from cellarsweep.llm.tasks import binaries_of, bytes_of, offsets_of
 # Ids travel between operators as binaries of this type.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED_CHUNKS = 800_000
-MAX_REMEMBERED_BYTES = 48 << 20
+MAX_REMEMBERED_CHUNKS = 600_000
+MAX_REMEMBERED_BYTES = 32 << 20
 
 _CHUNKS_PER_CALL = 256
 _LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -97,11 +98,17 @@ class ChunkMemo:
 
     def look_up(self, chunks: pa.Array) -> pa.Array:
         """The value of each chunk."""
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        values = pa.concat_arrays([self._values, self._compute(coded.dictionary[known:])])
-        self._remember(coded.dictionary, values)
-        return values.take(coded.indices[known:])
+        coded = chunks.dictionary_encode()
+        # The remembered chunks look themselves up in the block, whose hash table is far smaller.
+        places = pc.index_in(self._chunks, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._chunks) + np.arange(len(new))
+
+        values = pa.concat_arrays([self._values, self._compute(new)])
+        self._remember(pa.concat_arrays([self._chunks, new]), values)
+        return values.take(slots).take(coded.indices)
 
     def _remember(self, chunks: pa.Array, values: pa.Array) -> None:
         # Common chunks turn up early, so the latest are the ones to forget.

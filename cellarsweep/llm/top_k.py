@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarsweep.llm.tasks import ship_package
+from cellarsweep.llm.tasks import prepare_workers
 from cellarsweep.workspace import materialize
 
 CANDIDATES_PER_BLOCK = 8_192
@@ -160,7 +160,7 @@ def search_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked, query_blocks = _in_blocks(queries, key, vector, QUERIES_PER_BLOCK)
     offered, candidate_blocks = _in_blocks(candidates, key, vector, CANDIDATES_PER_BLOCK)
     # A tile is little data but much work, so Spark must not merge tasks by their size.

@@ -3,13 +3,14 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarsweep.llm.columns import text_or_empty, unwrap, wrap
 from cellarsweep.llm.ordinal_regression import OrdinalModel, fit_ordinal_model
 from cellarsweep.llm.tasks import map_texts, offsets_of
 from cellarsweep.llm.text_features import FEATURES, Features, hashed_features
+from cellarsweep.workspace import materialize, temporary_tables
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
@@ -19,38 +20,40 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, by_text.astype(np.int32))
 
 
+def _rated_sample(texts: DataFrame, grades: DataFrame, max_examples: int) -> DataFrame:
+    lowest = grades.dropna().groupBy("key").agg(F.min("grade").alias("grade"))
+    known = lowest.join(texts.select("key").distinct(), "key")
+    chosen = known.orderBy(F.xxhash64("key"), "key").limit(max_examples)
+    rated = texts.join(F.broadcast(chosen), "key")
+    return rated.groupBy("key", "grade").agg(F.min("text").alias("text"))
+
+
 def fit_grader(
     docs: DataFrame,
     ratings: DataFrame,
     max_examples: int = 10_000,
+    max_features: int = 8_000_000,
     key: str = "doc_id",
     text: str = "text",
     grade: str = "grade",
 ) -> OrdinalModel | None:
-    """Fit to the whole texts of at most ``max_examples`` rated documents; None if none is rated.
+    """Fit to the whole texts of a bounded sample of the rated documents; None if none is rated.
+
+    Documents are drawn by a hash of their key, until there are ``max_examples`` or until they have
+    ``max_features`` between them. Only those features are collected.
 
-    The sample is drawn by a hash of the key, and only its features reach the coordinating process.
     Ratings with a null key or grade, or without a document, are ignored. A document with several
     ratings has the lowest, and one with several rows has the least of their texts.
     """
-    texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    chosen = (
-        ratings.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade"))
-        .dropna()
-        .groupBy("key")
-        .agg(F.min("grade").alias("grade"))
-        .join(texts.select("key").distinct(), "key")
-        .orderBy(F.xxhash64("key"), "key")
-        .limit(max_examples)
-    )
+    texts = docs.select(F.col(key).cast("long"), text_or_empty(text)).toDF("key", "text")
+    grades = ratings.select(F.col(key).cast("long"), F.col(grade).cast("int")).toDF("key", "grade")
     features = map_texts(docs.sparkSession, F.col("text"), _feature_lists, "array<int>")
-    sample = (
-        texts.join(F.broadcast(chosen), "key")
-        .groupBy("key", "grade")
-        .agg(F.min("text").alias("text"))
-        .select("key", "grade", features.alias("features"))
-        .toArrow()
-    )
+    with temporary_tables():
+        examples = _rated_sample(texts, grades, max_examples).withColumn("features", features)
+        examples = materialize(examples.withColumn("size", F.size("features")).drop("text"))
+        drawn_before = F.sum("size").over(Window.orderBy(F.xxhash64("key"), "key")) - F.col("size")
+        fitting = examples.select("key", (drawn_before < max_features).alias("fits")).filter("fits")
+        sample = examples.join(F.broadcast(fitting), "key", "left_semi").toArrow()
     return _fit(sample) if sample.num_rows else None
 
 

@@ -156,14 +156,15 @@ def screen_documents(
     with a repeated key are each judged, but are one piece of evidence. Other columns are ignored,
     and no rows give no rows.
     """
-    texts = docs.select(key, group_key(F.col(stratum)), text_or_empty(text))
+    texts = docs.select(F.col(key).cast("long"), group_key(F.col(stratum)), text_or_empty(text))
     measured = materialize(
         texts.toDF("key", "stratum", "text")
         .select("key", "stratum", text_measures(F.col("text")))
         .withColumn("base_failed", policy.fails_outright())
     )
     verdicts = (
-        labels.select(F.col(key).alias("key"), (F.col(label).cast("double") > 0).alias("is_good"))
+        labels.select(F.col(key).cast("long"), F.col(label).cast("double") > 0)
+        .toDF("key", "is_good")
         .dropna()
         .groupBy("key")
         .agg(F.max("is_good").alias("is_good"))

@@ -59,6 +59,7 @@ def rated(spark):
 def test_the_sample_is_bounded_and_independent_of_the_layout(rated):
     docs, ratings = rated
     assert len(fit_grader(docs, ratings, max_examples=1).grades) == 1
+    assert len(fit_grader(docs, ratings, max_features=1).grades) == 1
     first, second = (fit_grader(rows, ratings, 200) for rows in (docs, docs.repartition(7)))
     assert first.grades.tolist() == [0, 1]
     assert first.weights.tolist() == second.weights.tolist() != []

@@ -30,5 +30,5 @@ def test_query_matches_its_sql(request, results, name, tables):
 @pytest.mark.parametrize("tables", ["empty_tables"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_queries_accept_empty_tables(results, name, tables):
-    one_per_column = 5 if name == "approx_catalog_profile" else 0
-    assert results[name, tables].result().num_rows == one_per_column
+    one_per_column_or_rule = {"approx_catalog_profile": 5, "evaluate_duplicate_rules": 4}
+    assert results[name, tables].result().num_rows == one_per_column_or_rule.get(name, 0)

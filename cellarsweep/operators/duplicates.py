@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.operators.joins import spread_join
+from cellarsweep.operators.reshape import before_fan_out
 from cellarsweep.operators.selection import filter_complete_keys, has_complete_key
 
 
@@ -81,7 +82,8 @@ def flag_duplicates(
         .agg(F.min(key).alias(key), (F.count("*") > 1).alias(first))
         .select(key, first)
     )
-    return rows.join(first_rows, key, "left").select(
+    # This is the shuffle that the join needs. Asking for it also spreads the work that follows.
+    return before_fan_out(rows, key).join(first_rows, key, "left").select(
         *rows.columns,
         (complete & F.coalesce(first, F.lit(True))).alias(output),
         F.coalesce(first, F.lit(False)).alias(first),

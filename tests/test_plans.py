@@ -57,7 +57,7 @@ def test_a_small_edited_vocabulary_needs_no_shuffle(spark, stored, plan_of, awkw
 def test_whole_catalog_jobs_join_once_by_id_and_stay_in_the_jvm(stored, plan_of, job):
     plan = plan_of(job(stored))
     assert re.findall(r"Left keys \[\d\]: \[(\w+)", plan) == ["id"]
-    assert "partial_count" in plan
+    assert "partial_count" in plan and plan.count(") Exchange") == 3
     assert not re.search("Python|Arrow|Window|Broadcast|Cartesian", plan)
 
 

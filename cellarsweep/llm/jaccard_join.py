@@ -25,7 +25,7 @@ from cellarsweep.llm.prefix_filter import choose_prefix, least_overlap
 from cellarsweep.llm.shingles import shingle_sets
 from cellarsweep.llm.tasks import Batches, map_batches, text_blocks
 from cellarsweep.operators.components import connected_components
-from cellarsweep.operators.joins import spread_join
+from cellarsweep.operators.joins import prefilter, spread_join
 from cellarsweep.workspace import (
     ScratchFolder,
     materialize,
@@ -130,7 +130,8 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, similarity: Similarity)
                 whole = pa.array(shingle_sets(rows["text"], similarity.words), pa.list_(pa.int64()))
                 yield pa.record_batch({"set_id": rows["set_id"], "shingles": whole})
 
-    chosen = _pick(texts, sets.select("set_id", "first.*")).select("set_id", "text")
+    wanted = sets.select("set_id", "first.*")
+    chosen = _pick(prefilter(texts, wanted, _IDENTITY), wanted).select("set_id", "text")
     whole = materialize(map_batches(chosen, shingle, "set_id long, shingles array<long>"))
     postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
     counts = materialize(

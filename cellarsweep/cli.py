@@ -16,6 +16,7 @@ from cellarsweep.session import build_session
 from cellarsweep.sources.catalogs import Catalog, DatabaseCatalog, FileCatalog
 from cellarsweep.sources.jdbc import Database, JdbcTable, TimeLimits
 from cellarsweep.sources.store import TableStore
+from cellarsweep.workspace import temporary_tables
 
 # Credentials come from the environment, as other users can read a command line.
 CREDENTIAL_VARIABLES = {"user": "DB_USER", "password": "DB_PASSWORD"}
@@ -71,13 +72,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
     elif options.command == "query":
-        result = named_queries()[options.name](build_session(), options.tables)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=60)
+        with temporary_tables():
+            result = named_queries()[options.name](build_session(), options.tables)
+            if options.output:
+                result.write.parquet(options.output)
+            else:
+                result.show(truncate=60)
     else:
-        _report(_run(_open_catalog(build_session(), options), options))
+        with temporary_tables():
+            _report(_run(_open_catalog(build_session(), options), options))
 
 
 def _open_catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:

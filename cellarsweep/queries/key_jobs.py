@@ -14,7 +14,7 @@ from cellarsweep.sources.catalogs import DatabaseCatalog, last_totals, saved_run
 from cellarsweep.sources.csv_export import export_csv, read_csv_export
 from cellarsweep.sources.embedded_database import embedded_database, load_table
 from cellarsweep.sources.tables import Tables
-from cellarsweep.workspace import ScratchFolder, materialize
+from cellarsweep.workspace import materialize, new_folder
 
 FITS_COLUMN = {"too_long": longer_than(255)}
 USABLE_KEY = {"no_key": F.isnull, **FITS_COLUMN}
@@ -141,7 +141,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_change_set_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rebuild's change set for a bulk loader, and return what the files hold."""
     changes = search_keys.rebuild_search_keys(Tables(spark, data_dir).catalog()).changes()
-    return read_csv_export(export_csv(changes, ScratchFolder(spark, "change-set")), changes.schema)
+    return read_csv_export(export_csv(changes, new_folder(spark, "change-set")), changes.schema)
 
 
 def update_catalog_in_database(spark: SparkSession, data_dir: str) -> DataFrame:

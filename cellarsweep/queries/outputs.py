@@ -5,12 +5,12 @@ from pyspark.sql import SparkSession
 from cellarsweep.sources.catalogs import FileCatalog
 from cellarsweep.sources.store import TableStore
 from cellarsweep.sources.tables import Tables
-from cellarsweep.workspace import ScratchFolder
+from cellarsweep.workspace import new_folder
 
 
 def new_store(spark: SparkSession, purpose: str) -> TableStore:
     """An empty store whose folder name begins with ``purpose``."""
-    return TableStore(ScratchFolder(spark, purpose))
+    return TableStore(new_folder(spark, purpose))
 
 
 def open_catalog(spark: SparkSession, data_dir: str, purpose: str) -> FileCatalog:

@@ -7,19 +7,19 @@ from cellarsweep.streaming.arrivals import replay
 from cellarsweep.streaming.catalog import Backfill, FeedMerge, KeyRebuild
 from cellarsweep.streaming.duplicates import DuplicateAlerts, DuplicateGroups
 from cellarsweep.streaming.monitors import DailyQuality, UnmappedTags
-from cellarsweep.workspace import ScratchFolder
+from cellarsweep.workspace import new_folder
 
 
 def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in missing keys and tag lists as catalog rows arrive."""
-    job = Backfill(ScratchFolder(spark, "stream-backfill"))
+    job = Backfill(new_folder(spark, "stream-backfill"))
     replay(Tables(spark, data_dir).catalog(), job.start)
     return job.result().select("id", "text_search", "pairing")
 
 
 def stream_rebuild_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep rebuilt keys right as catalog rows arrive and preferred names become shared."""
-    job = KeyRebuild(ScratchFolder(spark, "stream-keys"))
+    job = KeyRebuild(new_folder(spark, "stream-keys"))
     replay(Tables(spark, data_dir).catalog(), job.start)
     return job.result()
 
@@ -27,7 +27,7 @@ def stream_rebuild_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a cleaned catalog current from late and repeated change events."""
     tables = Tables(spark, data_dir)
-    job = FeedMerge(ScratchFolder(spark, "stream-catalog"), tables.catalog())
+    job = FeedMerge(new_folder(spark, "stream-catalog"), tables.catalog())
     replay(tables.feed(), job.start)
     return job.result().select("id", "event_id", "deleted_at", "text_search", "pairing")
 
@@ -35,7 +35,7 @@ def stream_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the duplicate groups and their sizes current from the change log."""
     tables = Tables(spark, data_dir)
-    job = DuplicateGroups(ScratchFolder(spark, "stream-groups"), tables.catalog())
+    job = DuplicateGroups(new_folder(spark, "stream-groups"), tables.catalog())
     replay(tables.feed(), job.start)
     return job.result()
 
@@ -43,14 +43,14 @@ def stream_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flag_duplicate_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a change gives a product a preferred name that catalog rows already have."""
     tables = Tables(spark, data_dir)
-    job = DuplicateAlerts(ScratchFolder(spark, "stream-alerts"), tables.catalog())
+    job = DuplicateAlerts(new_folder(spark, "stream-alerts"), tables.catalog())
     replay(tables.feed(), job.start)
     return job.result()
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the incoming changes that are late or lack a name, a key or tags."""
-    job = DailyQuality(ScratchFolder(spark, "stream-quality"))
+    job = DailyQuality(new_folder(spark, "stream-quality"))
     replay(Tables(spark, data_dir).feed(), job.start)
     return job.result()
 
@@ -58,6 +58,6 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unmapped_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a list of the incoming tags that the editors' vocabulary lacks."""
     tables = Tables(spark, data_dir)
-    job = UnmappedTags(ScratchFolder(spark, "stream-tags"), tables.vocabulary())
+    job = UnmappedTags(new_folder(spark, "stream-tags"), tables.vocabulary())
     replay(tables.feed(), job.start)
     return job.result()

@@ -33,11 +33,16 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
+def new_folder(spark: SparkSession, purpose: str) -> Location:
+    """A uniquely named folder in the shared one, for output that is meant to stay."""
+    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+
+
 class ScratchFolder(Location):
-    """A new, uniquely named folder in the shared one: the only kind this library ever removes."""
+    """A new folder for intermediate results: the only kind this library ever removes."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, (shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}").uri)
+        super().__init__(spark, new_folder(spark, purpose).uri)
         if (folders := _temporary_folders.get()) is not None:
             folders.append(self)
 

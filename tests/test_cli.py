@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep import cli
 from cellarsweep.sources.embedded_database import embedded_database, load_table
+from cellarsweep.workspace import shared_folder
 from tests.support import by_key
 
 
@@ -60,3 +61,10 @@ def test_queries_can_be_listed_and_run(spark, run, sample_tables, folder):
     assert any(line.startswith("profile_blanks: For each") for line in run("list"))
     run(f"query profile_blanks --tables {sample_tables} --output {(folder / 'out').uri}")
     assert spark.read.parquet((folder / "out").uri).count() == 8
+
+
+def test_a_query_leaves_its_store_but_no_intermediate_tables(spark, run, sample_tables):
+    before = set(shared_folder(spark).names())
+    run(f"query incremental_key_rebuild --tables {sample_tables}")
+    (left,) = set(shared_folder(spark).names()) - before
+    assert left.startswith("change-set")

@@ -214,7 +214,11 @@ def _grouped_rows(
 
 
 def similar_documents(
-    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    key: str = "doc_id",
+    text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row, its ``key``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -222,15 +226,20 @@ def similar_documents(
     key that links lead to, its own included. A similarity equal to the threshold links. Shingles
     are compared by 64-bit hashes; nothing else is approximate, and nothing is capped.
 
+    Counting visits every link between different sets, and a crowd of near copies has the square of
+    its size. Without ``count_links`` that column is left out, and the same groups take about linear
+    time.
+
     A null or wordless text links with nothing. Repeated rows link with each other, and rows that
     share only their key are unrelated. A null key comes after all others, so ``component_id`` is
     null only in a group without keys. Other columns are ignored, and no rows give no rows.
     """
-    return _grouped_rows(docs, similarity, key, text, counted_links).select(
+    find_links = counted_links if count_links else connecting_links
+    return _grouped_rows(docs, similarity, key, text, find_links).select(
         F.when(~F.col("keyless"), F.col("key")).alias(key),
         F.col("size").alias("n_shingles"),
         F.when(~F.col("leader.keyless"), F.col("leader.key")).alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 

@@ -16,7 +16,7 @@ from cellarsweep.llm.token_counts import count_tokens
 from cellarsweep.llm.token_files import read_token_files, write_token_files
 from cellarsweep.llm.tokenizing import tokenizer_file
 from cellarsweep.llm.top_k import quantize, search_top_k
-from cellarsweep.workspace import ScratchFolder, materialize
+from cellarsweep.workspace import materialize, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
@@ -48,7 +48,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back."""
-    docs, folder = read_input(spark, data_dir, "documents"), ScratchFolder(spark, "tokens")
+    docs, folder = read_input(spark, data_dir, "documents"), new_folder(spark, "tokens")
     write_token_files(docs, folder, tokenizer_file(TOKENIZER), end_id=0)
     stored = read_token_files(folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -59,9 +59,8 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch, sim
 
 def test_skipping_connected_blocks_loses_no_group(spark, monkeypatch):
     monkeypatch.setattr(block_join, "SETS_PER_BLOCK", 4)
-    kept = drop_near_duplicates(documents(spark, families()))
-    leaders = {group for _, _, group, _ in by_all_pairs(families(), Similarity())}
-    assert bag(kept.select("doc_id")) == bag(zip(leaders))
+    found = similar_documents(documents(spark, families()), count_links=False)
+    assert bag(found) == bag(row[:3] for row in by_all_pairs(families(), Similarity()))
 
 
 def test_a_crowd_is_deduplicated_without_comparing_all_its_blocks(spark, monkeypatch):

@@ -127,13 +127,12 @@ def _forests(blocks: DataFrame, pairs: DataFrame, inside: Column, threshold: Fra
             found = [_compare(*pair, threshold) for pair in zip(batch["light"], batch["heavy"])]
             yield pa.record_batch(list(np.hstack(found)), names=["set_id", "root", "links"])
 
-    members = blocks.select("block", "members")
-    # The heavy block joins last, so it is shuffled once and not once for each of its partners.
-    between = (
-        pairs.join(members.toDF("light", "light_members"), "light")
-        .join(members.toDF("heavy", "heavy_members"), "heavy")
-        .select(F.col("light_members").alias("light"), F.col("heavy_members").alias("heavy"))
-    )
+    # The heavy block joins last, so it is not shuffled once for each of its partners.
+    between = pairs = materialize(pairs.select("light", "heavy"))
+    for end, partner in (("light", "heavy"), ("heavy", "light")):
+        members = blocks.select("block", "members").toDF(end, f"{end}_members")
+        between = spread_join(between, members, [end], spread_by=partner, like=pairs)
+    between = between.select("light_members", "heavy_members").toDF("light", "heavy")
     alone = blocks.filter(inside & (F.size("members") > 1)).select(F.col("members").alias("light"))
     tiles = between.unionByName(alone, allowMissingColumns=True)
     return map_batches(tiles, compare_all, "set_id long, root long, links long")

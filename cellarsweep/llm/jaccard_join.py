@@ -205,12 +205,14 @@ def _grouped_rows(
         grouped = materialize(_grouped_sets(sets, find_links(prefixed, similarity.threshold)))
 
         rows = summaries.select(*_IDENTITY, "size", "digest")
-        with_words = rows.filter(F.col("size") > 0)
-        joined = spread_join(with_words, grouped, ["digest"], spread_by="key", counted_in="copies")
+        with_words = rows.filter(F.col("size") > 0).withColumn("origin", F.spark_partition_id())
+        joined = spread_join(
+            with_words, grouped, ["digest"], spread_by="origin", counted_in="copies"
+        ).drop("origin", "copies")
         alone = rows.filter(F.col("size") == 0).withColumns(
             {"leader": F.struct(*_IDENTITY), "n_links": F.lit(0)}
         )
-        return write_and_read(joined.drop("copies").unionByName(alone).drop("digest"), result)
+        return write_and_read(joined.unionByName(alone).drop("digest"), result)
 
 
 def similar_documents(

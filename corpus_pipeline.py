@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns they were given. The
-operators' docstrings say what becomes of nulls, repeats and ties; no documents give no rows.
+works on all that the stage before it kept. Texts are handled whole, however long. All but the last
+stage return the columns they were given, extra ones of any name included. No documents give no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,47 @@ from cellarsweep.workspace import LoopTable
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the graded labels takes for junk or toxic; without labels, nothing."""
+    """Drop what a model of the graded labels takes for junk or toxic; without labels, nothing.
+
+    Null and wordless texts get the lowest grade. Repeated rows and null keys are judged by their
+    text like any other, and a chance of exactly a half keeps a row.
+    """
     return select_by_grade(docs, fit_grader(docs, read_ratings(spark, sf_dir)), CLEAN)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group of exact and near copies."""
+    """Keep the lowest ``doc_id`` of each group of exact and near copies.
+
+    A null key loses to any other, and a repeated row stays once. Null and wordless texts are copies
+    of nothing, so they stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, at_least=0.8))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by masks such as ``[EMAIL]``, and count the characters anew."""
+    """Replace personal data by masks such as ``[EMAIL]``, and count the characters anew.
+
+    Every row stays. A null text stays null, and so does its ``n_chars``.
+    """
     masked = mask_personal_data(docs, fit_span_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or drop it, so that sources meet their weights."""
+    """Repeat each document up to three times, or drop it, so that sources meet their weights.
+
+    Copies keep their ``doc_id``. Null is the last source, a null text has no words, and rows that
+    tie are sampled by their place.
+    """
     return mix_sources(docs, Recipe(SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the token ids of every row, repeats included, into sequences of 2,048."""
+    """Lay the token ids of every row, repeats included, into sequences of 2,048.
+
+    A null or empty text is its end id alone, and the pieces of a row with a null key have a null
+    key.
+    """
     return pack_documents(docs)
 
 

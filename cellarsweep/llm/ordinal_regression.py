@@ -39,7 +39,7 @@ class OrdinalModel:
         slots = np.zeros(FEATURES, np.uint16)
         slots[self.features] = np.arange(1, len(self.features) + 1)
         weights = np.append(0.0, self.weights)[slots[present.feature]]
-        scores = np.bincount(present.text, weights, texts)
+        scores = np.bincount(present.text, weights * present.value, texts)
         has_features = np.bincount(present.text, minlength=texts) > 0
         above = logistic(scores[:, None] - self.thresholds) * has_features[:, None]
         return -np.diff(above, prepend=1, append=0)
@@ -75,11 +75,14 @@ def _likelihood(design: np.ndarray, ranks: np.ndarray, grades: int) -> Objective
     return Objective(loss, slopes)
 
 
-def _sums_by_feature(present: Features, values: np.ndarray) -> np.ndarray:
-    """For each feature, the sum of its texts' ``values``. Slices keep the temporaries small."""
+def _sums_by_feature(present: Features, terms: np.ndarray, power: int) -> np.ndarray:
+    """For each feature, the sum of its texts' ``terms``, each times a ``power`` of its value.
+
+    Slices keep the temporaries small.
+    """
     sums = np.zeros(present.feature.max(initial=-1) + 1)
-    for text, feature in zip(*(np.array_split(column, _SLICES) for column in present)):
-        sums += np.bincount(feature, values[text], len(sums))
+    for text, feature, value in zip(*(np.array_split(column, _SLICES) for column in present)):
+        sums += np.bincount(feature, terms[text] * value**power, len(sums))
     return sums
 
 
@@ -90,7 +93,7 @@ def _score_tests(
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
     too_high, too_low = logistic(scores - edges[ranks + 1]), logistic(edges[ranks] - scores)
     slope, curvature = too_high - too_low, too_high * (1 - too_high) + too_low * (1 - too_low)
-    return _sums_by_feature(present, slope) ** 2 / (_sums_by_feature(present, curvature) + 1)
+    return _sums_by_feature(present, slope, 1) ** 2 / (_sums_by_feature(present, curvature, 2) + 1)
 
 
 def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
@@ -103,15 +106,16 @@ def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
     known = sorted_distinct(present.feature)
     numbers = np.zeros(FEATURES, np.int32)
     numbers[known] = np.arange(len(known))
-    present = Features(present.text, numbers[present.feature])
+    present = present._replace(feature=numbers[present.feature])
     admitted, weights, design = np.empty(0, int), np.empty(0), np.empty((len(ranks), 0))
-    holders = _sums_by_feature(present, np.ones(len(ranks)))
+    holders = _sums_by_feature(present, np.ones(len(ranks)), 0)
     new = np.flatnonzero((known >= FIRST_SHAPE_FEATURE) & (holders < len(ranks)))
 
     for _ in range(MAX_STEPS):
         hits = np.isin(np.arange(len(known)), new)[present.feature]
+        text, feature, value = (column[hits] for column in present)
         columns = np.zeros((len(ranks), len(new)))
-        columns[present.text[hits], np.searchsorted(new, present.feature[hits])] = 1
+        columns[text, np.searchsorted(new, feature)] = value
         admitted, design = np.append(admitted, new), np.hstack([design, columns])
         start = np.concatenate([weights, np.zeros(len(new)), thresholds])
         fitted = minimize(_likelihood(design, ranks, len(grades)), start)

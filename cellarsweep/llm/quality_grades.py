@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from cellarsweep.llm.columns import text_or_empty, unwrap, wrap
 from cellarsweep.llm.ordinal_regression import OrdinalModel, fit_ordinal_model
 from cellarsweep.llm.tasks import map_texts, offsets_of
-from cellarsweep.llm.text_features import FEATURES, Features, hashed_features
+from cellarsweep.llm.text_features import Features, hashed_features
 from cellarsweep.workspace import materialize, temporary_tables
 
+_FEATURE_LISTS = "feature array<int>, value array<float>"
+
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
     present = hashed_features(texts)
-    by_text = np.sort(present.text * FEATURES + present.feature) % FEATURES
+    by_text = np.argsort(present.text, kind="stable")
     offsets = offsets_of(np.bincount(present.text, minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets, by_text.astype(np.int32))
+    columns = present.feature.astype(np.int32), present.value.astype(np.float32)
+    lists = [pa.ListArray.from_arrays(offsets, column[by_text]) for column in columns]
+    return pa.StructArray.from_arrays(lists, names=["feature", "value"])
 
 
 def _rated_sample(texts: DataFrame, grades: DataFrame, max_examples: int) -> DataFrame:
@@ -47,23 +51,27 @@ def fit_grader(
     """
     texts = docs.select(F.col(key).cast("long"), text_or_empty(text)).toDF("key", "text")
     grades = ratings.select(F.col(key).cast("long"), F.col(grade).cast("int")).toDF("key", "grade")
-    features = map_texts(docs.sparkSession, F.col("text"), _feature_lists, "array<int>")
+    features = map_texts(docs.sparkSession, F.col("text"), _feature_lists, _FEATURE_LISTS)
     with temporary_tables():
         examples = _rated_sample(texts, grades, max_examples).withColumn("features", features)
-        examples = materialize(examples.withColumn("size", F.size("features")).drop("text"))
+        examples = examples.select("key", "grade", "features.*")
+        examples = materialize(examples.withColumn("size", F.size("feature")))
         drawn_before = F.sum("size").over(Window.orderBy(F.xxhash64("key"), "key")) - F.col("size")
         fitting = examples.select("key", (drawn_before < max_features).alias("fits")).filter("fits")
-        sample = examples.join(F.broadcast(fitting), "key", "left_semi").toArrow()
-    return _fit(sample) if sample.num_rows else None
+        present, given = _collect(examples.join(F.broadcast(fitting), "key", "left_semi"))
+    pa.default_memory_pool().release_unused()
+    return fit_ordinal_model(present, given) if len(given) else None
 
 
-def _fit(sample: pa.Table) -> OrdinalModel:
+def _collect(examples: DataFrame) -> tuple[Features, np.ndarray]:
+    """The features and the grades of a bounded number of ``examples``."""
+    sample = examples.toArrow()
     # Numbering the texts by key makes the fit independent of the order of the rows.
     order = pc.sort_indices(sample["key"]).to_numpy()
     numbers = np.argsort(order).astype(np.min_scalar_type(len(order)))
-    texts = np.repeat(numbers, pc.list_value_length(sample["features"]).to_numpy())
-    features = np.concatenate([chunk.flatten().to_numpy() for chunk in sample["features"].chunks])
-    return fit_ordinal_model(Features(texts, features), sample["grade"].to_numpy()[order])
+    texts = np.repeat(numbers, pc.list_value_length(sample["feature"]).to_numpy())
+    columns = (pc.list_flatten(sample[name]).to_numpy() for name in ("feature", "value"))
+    return Features(texts, *columns), sample["grade"].to_numpy()[order]
 
 
 def _graded(

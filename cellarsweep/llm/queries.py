@@ -23,7 +23,7 @@ SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 SEQUENCE = Limits(tokens=2048, segments=128, loss_tokens=2048)
 SHARDS = 8
 LONG_DOCUMENT_TOKENS = 1024
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,9 +31,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels as three grades: junk, well written but toxic, and clean."""
+    """The labels as three grades: toxic however well written, harmless junk, and clean."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(quality == 0, JUNK).when(toxic == 1, TOXIC).when(quality == 1, CLEAN)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK).when(quality == 1, CLEAN)
     return read_input(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
 
 

@@ -12,6 +12,10 @@ from cellarsweep.llm.words import Words, hash_strings, split_words
 
 HASH_BITS = 22
 STEM_LETTERS = 5
+# In a text of more words than this, each use of a word counts less, by the root of the length.
+FULL_WEIGHT_WORDS = 100
+# Further uses of a word tell nothing new.
+MAX_USES = 3
 
 # Bytes fall into these classes, and into one more for all others.
 _BYTE_GROUPS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>=+~^_/\\")
@@ -30,20 +34,26 @@ FEATURES = FIRST_SHAPE_FEATURE + (_SHAPES + 2) * len(_SHARE_STEPS)
 
 
 class Features(NamedTuple):
-    """Which ``text`` has which ``feature``. A text has features if and only if it has words."""
+    """Which ``text`` has which ``feature``, with what ``value``. Only wordless texts have none."""
 
     text: np.ndarray
     feature: np.ndarray
+    value: np.ndarray
 
 
-def _vocabulary_features(words: Words) -> Features:
-    """The words and their stems, in lower case and without punctuation around them."""
+def _vocabulary_features(words: Words, lengths: np.ndarray) -> Features:
+    """The uses of words and their stems, in lower case and without punctuation around them.
+
+    A long text holds almost any word somewhere, so uses are discounted by the text's length.
+    """
     forms = pc.ascii_trim(pc.utf8_lower(words.spellings), string.punctuation)
     # Stems take other bits of the hash, so a short word and its equal stem are two features.
     stems = hash_strings(pc.utf8_slice_codeunits(forms, 0, STEM_LETTERS)) >> HASH_BITS
     buckets = (np.stack([hash_strings(forms), stems]) % (1 << HASH_BITS)).astype(np.int64)
-    pairs = sorted_distinct((words.text << HASH_BITS | buckets[:, words.spelling]).ravel())
-    return Features(pairs >> HASH_BITS, pairs % (1 << HASH_BITS))
+    pairs = words.text << HASH_BITS | buckets[:, words.spelling]
+    pairs, uses = np.unique(pairs, return_counts=True)
+    text, discount = pairs >> HASH_BITS, np.sqrt(np.maximum(lengths / FULL_WEIGHT_WORDS, 1))
+    return Features(text, pairs % (1 << HASH_BITS), np.minimum(uses / discount[text], MAX_USES))
 
 
 def _shape_counts(words: Words, texts: int) -> np.ndarray:
@@ -69,12 +79,13 @@ def _repeat_counts(words: Words, texts: int) -> np.ndarray:
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """Which words each text uses, and what shares of them have which shape or are repeats."""
+    """How much each text uses which words, and what shares of them have which shape or repeat."""
     words = split_words(texts)
     if not len(words.text):
-        return Features(words.text, words.text)
+        return Features(words.text, words.text, np.empty(0))
+    lengths = np.bincount(words.text, minlength=len(texts))
     counts = np.hstack([_shape_counts(words, len(texts)), _repeat_counts(words, len(texts))])
-    shares = counts / np.maximum(np.bincount(words.text, minlength=len(texts)), 1)[:, None]
+    shares = counts / np.maximum(lengths, 1)[:, None]
     text, step = np.nonzero((shares[:, :, None] > _SHARE_STEPS).reshape(len(texts), -1))
-    used = _vocabulary_features(words)
-    return Features(np.append(used.text, text), np.append(used.feature, FIRST_SHAPE_FEATURE + step))
+    shapes = Features(text, FIRST_SHAPE_FEATURE + step, np.ones(len(text)))
+    return Features(*map(np.append, _vocabulary_features(words, lengths), shapes))

@@ -21,8 +21,9 @@ RATINGS = "doc_id BIGINT, grade BIGINT"
 def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     chance = np.random.default_rng(12)
     present, weights, thresholds = chance.random((20_000, 40)) < 0.3, [2, -1.5, 1], [-1, 0.5, 1, 3]
-    latent = present[:, :3] @ weights + chance.logistic(size=20_000)
-    features = Features(*np.nonzero(present))
+    values = present * chance.uniform(0.5, 2, present.shape)
+    latent = values[:, :3] @ weights + chance.logistic(size=20_000)
+    features = Features(*np.nonzero(present), values[present])
     model = fit_ordinal_model(features, 10 * np.digitize(latent, thresholds))
 
     assert model.grades.tolist() == [0, 10, 20, 30, 40]
@@ -33,7 +34,7 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert chances.min() >= 0 and chances.sum(axis=1) == pytest.approx(1)
 
 
-def test_held_out_junk_goes_and_clean_documents_stay(spark, data_root):
+def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     docs, ratings = read_input(spark, data_dir, "documents"), read_ratings(spark, data_dir)
     held_out = F.col("doc_id") % 4 == 0
@@ -42,11 +43,21 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark, data_root):
     by_grade = grouped(graded.drop("text").collect(), lambda row: row.grade)
 
     kept = {grade: mean(row.kept for row in rows) for grade, rows in by_grade.items()}
-    assert kept[JUNK] < 0.05 and kept[TOXIC] < 0.5 and kept[CLEAN] > 0.99
-    expected = [mean(row.expected_grade for row in by_grade[n]) for n in (JUNK, TOXIC, CLEAN)]
+    assert kept[JUNK] < 0.05 and kept[TOXIC] < 0.05 and kept[CLEAN] > 0.99
+    expected = [mean(row.expected_grade for row in by_grade[n]) for n in (TOXIC, JUNK, CLEAN)]
     assert expected == sorted(expected)
 
 
+def test_a_telling_word_condemns_a_note_but_not_a_book_that_happens_to_hold_it(spark):
+    chance, insults = random.Random(18), " zork" * 3
+    texts = [prose(chance, 40) + ("" if n % 4 else insults) for n in range(400)]
+    ratings = table(spark, RATINGS, [(n, min(n % 4, 1)) for n in range(400)])
+    model = fit_grader(documents(spark, enumerate(texts)), ratings)
+    unseen = [prose(chance, 40) + insults, prose(chance, 40), prose(chance, 20_000) + insults]
+    kept = select_by_grade(documents(spark, enumerate(unseen)), model, 1)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 @pytest.fixture
 def rated(spark):
     chance = random.Random(13)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarsweep.llm.cliques import proven_cliques
 from cellarsweep.llm.prefix_filter import Block
 from cellarsweep.llm.tasks import Batches, map_batches
 from cellarsweep.operators.components import connected_components
@@ -29,34 +30,47 @@ def reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
 
 
 def counted_links(prefixed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Forests in which every link is counted once. All blocks of a crowd meet each other."""
-    blocks = materialize(_blocks(_dealt(prefixed)))
-    pairs = _candidate_pairs(_index(blocks, F.lit(True)), threshold)
-    return materialize(_forests(blocks, pairs, F.lit(True), threshold))
+    """Forests in which every link is counted once. Sets of one proven clique are not compared."""
+    by_hubs, others = _hub_links(prefixed, threshold)
+    if others is None:
+        return by_hubs
+    crowds = materialize(others.filter(F.isnotnull("component")).drop("prefix"))
+    cliques = materialize(proven_cliques(crowds, threshold))
+    others = others.drop("component").join(cliques.drop("links"), "set_id", "left")
+    return by_hubs.union(cliques).union(_links_across(others, threshold))
 
 
 def connecting_links(prefixed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Forests that connect the same sets as :func:`counted_links`, without visiting every link.
+    """Forests that connect the same sets as :func:`counted_links`, without counting every link."""
+    by_hubs, others = _hub_links(prefixed, threshold)
+    return by_hubs if others is None else by_hubs.union(_links_across(others, threshold))
+
+
+def _hub_links(prefixed: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame | None]:
+    """The forests of all links that end in a hub, and the sets outside the hubs if there are any.
 
-    First the hubs, one block of each anchor, meet all their candidates. That connects most of a
-    crowd in time proportional to its size. The other blocks are then dealt anew by component, and
-    meet each other unless they are of the same one.
+    The hubs, one block of each anchor, connect most of a crowd in time proportional to its size.
+    The other sets come with the ``component`` that this puts them in, where it is a large one.
     """
     dealt, is_hub = _dealt(prefixed), F.col("part") == 0
     blocks, has_crowd = materialize_measured(_blocks(dealt), F.max(~is_hub))
     pairs = _candidate_pairs(_index(blocks, is_hub), threshold)
     by_hubs = materialize(_forests(blocks, pairs, is_hub, threshold))
     if not has_crowd:
-        return by_hubs
+        return by_hubs, None
 
     members = connected_components(by_hubs, "set_id", "root").toDF("set_id", "component")
     large = members.groupBy("component").count().filter(F.col("count") >= SETS_PER_BLOCK)
     settled = spread_join(
         members, large, ["component"], "left_semi", spread_by="set_id", counted_in="count"
     ).unionByName(large.select("component", F.col("component").alias("set_id")))
-    others = dealt.filter(~is_hub).drop("part").join(settled, "set_id", "left")
-    others = materialize(others.withColumn("anchor", F.xxhash64("anchor", "component")))
-    blocks = materialize(_blocks(_dealt(others), F.min("component")))
+    return by_hubs, dealt.filter(~is_hub).drop("part").join(settled, "set_id", "left")
+
+
+def _links_across(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The forests of all links among ``sets``, but for those within one known ``component``."""
+    sets = materialize(sets.withColumn("anchor", F.xxhash64("anchor", "component")))
+    blocks = materialize(_blocks(_dealt(sets), F.min("component")))
 
     # On each shingle one component only waits to be found, so its blocks never pair up.
     index = _index(blocks, F.lit(True))
@@ -64,7 +78,7 @@ def connecting_links(prefixed: DataFrame, threshold: Fraction) -> DataFrame:
     index = spread_join(index, waiting, ["shingle"], "left", spread_by="own")
     seeks = F.coalesce(F.col("own.component") != F.col("waiting"), F.lit(True)).alias("seeks")
     pairs = _candidate_pairs(materialize(index.select("shingle", "own", seeks)), threshold)
-    return by_hubs.union(materialize(_forests(blocks, pairs, F.isnull("component"), threshold)))
+    return materialize(_forests(blocks, pairs, F.isnull("component"), threshold))
 
 
 def _dealt(prefixed: DataFrame) -> DataFrame:

@@ -228,9 +228,9 @@ def similar_documents(
     key that links lead to, its own included. A similarity equal to the threshold links. Shingles
     are compared by 64-bit hashes; nothing else is approximate, and nothing is capped.
 
-    Counting visits every link between different sets, and a crowd of near copies has the square of
-    its size. Without ``count_links`` that column is left out, and the same groups take about linear
-    time.
+    The links among a crowd's close copies are counted without comparing them, but each of its
+    looser members meets the whole crowd. Without ``count_links`` that column is left out, and
+    nothing is compared that is already connected.
 
     A null or wordless text links with nothing. Repeated rows link with each other, and rows that
     share only their key are unrelated. A null key comes after all others, so ``component_id`` is

@@ -63,19 +63,49 @@ def test_skipping_connected_blocks_loses_no_group(spark, monkeypatch):
     assert bag(found) == bag(row[:3] for row in by_all_pairs(families(), Similarity()))
 
 
-def test_a_crowd_is_deduplicated_without_comparing_all_its_blocks(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of blocks, of twenty sets each, every pass has compared."""
+
     def counting(blocks, pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return forests(blocks, pairs, *others)
 
-    compared, forests, passage = [], block_join._forests, prose(random.Random(17), 100)
+    counts, forests = [], block_join._forests
     monkeypatch.setattr(block_join, "SETS_PER_BLOCK", 20)
     monkeypatch.setattr(block_join, "_forests", counting)
-    crowd = documents(spark, [(n, f"{passage} {n}") for n in range(2_000)])
+    return counts
+
+
+@pytest.fixture
+def crowd(spark):
+    passage = prose(random.Random(17), 100)
+    return documents(spark, [(n, f"{passage} {n}") for n in range(2_000)])
+
+
+def test_a_crowd_is_deduplicated_without_comparing_all_its_blocks(crowd, compared):
     assert [row.doc_id for row in drop_near_duplicates(crowd).collect()] == [0]
     assert sum(compared) <= 2_000 / 20
 
 
+def test_the_links_of_a_crowd_are_counted_without_comparing_all_its_blocks(crowd, compared):
+    assert bag(similar_documents(crowd).select("component_id", "n_links")) == {(0, 1_999): 2_000}
+    assert sum(compared) <= 2_000 / 20
+
+
+def test_links_are_exact_on_both_sides_of_the_edge_of_a_clique(spark, compared):
+    def edited(words: list[str], n: int) -> str:
+        kept = chance.sample(words, len(words) - chance.randrange(7))
+        return " ".join([*kept, *(f"{n % 50}.{extra}" for extra in range(chance.randrange(8)))])
+
+    chance, similarity = random.Random(19), Similarity(1, 0.8)
+    originals = [[f"w{n}" for n in range(first, first + 40)] for first in (0, 9, 100)]
+    texts = [edited(originals[n % 3], n) for n in range(600)]
+    rows = list(enumerate(texts + texts[::7]))
+    found = similar_documents(documents(spark, rows), similarity)
+    assert bag(found) == bag(by_all_pairs(rows, similarity)) and len(compared) == 2
+
+
 def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     words = [f"w{n}" for n in range(20)]
     other = [f"x{n}" for n in range(19)]

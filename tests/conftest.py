@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result that depends on the session's time zone goes wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -40,6 +40,7 @@ RULES = (
     Rule("long_words", "word_chars", "n_words", 30.0, 10.0),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.9, 0.3),
     Rule("repeated_words", "n_repeat_words", "n_words", 0.3, 0.15),
+    Rule("stutters", "n_stutters", "n_words", 0.6, 0.15),
 )
 
 

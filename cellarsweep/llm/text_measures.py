@@ -19,6 +19,10 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _stutters(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
+
+
 def _doubled(hashes: Column, span: int) -> Column:
     """From hashes of the runs of ``span`` words, those of the runs of twice as many."""
 
@@ -71,12 +75,13 @@ def _repeat_words(words: Column) -> Column:
 
 
 def text_measures(text: Column) -> Column:
-    """Select this to get seven counts of a whole ``text``, which must not be null.
+    """Select this to get eight counts of a whole ``text``, which must not be null.
 
     ``n_words`` and ``word_chars`` are its words and their code points. ``n_symbols`` counts the
     characters ``#*$%&|<>`` and ``n_capitals`` the upper-case letters. ``n_lines`` counts the lines
     with a word, and ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words``
-    counts the words inside any window of eight words that occurs twice or more.
+    counts the words inside any window of eight words that occurs twice or more, and ``n_stutters``
+    those that equal the word before them.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
@@ -89,6 +94,7 @@ def text_measures(text: Column) -> Column:
             "n_lines": F.size(parts["lines"]),
             "n_dup_lines": _repeats(parts["lines"]),
             "n_repeat_words": _repeat_words(parts["words"]),
+            "n_stutters": _stutters(parts["words"]),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def measures(text):
     repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
     symbols, capitals = len(re.findall("[#*$%&|<>]", text)), sum(map(str.isupper, text))
     counts = len(words), len("".join(words)), symbols, capitals
-    return *counts, len(lines), len(lines) - len(set(lines)), len(repeated)
+    stutters = sum(before == word for before, word in pairwise(words))
+    return *counts, len(lines), len(lines) - len(set(lines)), len(repeated), stutters
 
 
 def test_measures_match_their_definitions_without_python(spark, capsys):
@@ -76,12 +78,14 @@ def test_each_language_gets_the_cutoffs_that_its_labels_support(spark):
         "plain": lambda: prose(chance, 30),
         "capitals": lambda: prose(chance, 30).upper(),
         "symbols": lambda: prose(chance, 30).replace(" ", " | "),
+        "stutters": lambda: "".join(f"{word} " * 5 for word in prose(chance, 6).split()),
     }
     groups = [
         ("en", "plain", 200, 1, True),
         ("en", "capitals", 20, 0, False),
         ("en", "symbols", 20, 0, False),
         ("en", "symbols", 5, None, False),
+        ("en", "stutters", 20, 0, False),
         (None, "capitals", 200, 1, True),
         (None, "symbols", 20, 0, False),
         ("few labels", "plain", 20, 1, True),

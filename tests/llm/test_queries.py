@@ -77,7 +77,7 @@ def test_source_mix(spark, sample_tables, texts):
 def test_rule_verdicts(spark, larger_tables):
     verdicts = {row.doc_id: row for row in queries.rule_verdicts(spark, larger_tables).collect()}
     for doc in stored_rows(larger_tables, "documents"):
-        words, characters, symbols, _, _, lines, repeated = measures(doc["text"])
+        words, characters, symbols, _, _, lines, repeated, _ = measures(doc["text"])
         failed = words < 20 or 100 * repeated > 30 * words
         assert verdicts[doc["doc_id"]][1:7] == (words, characters, symbols, lines, repeated, failed)
     labelled = [(x["quality"], verdicts[x["doc_id"]]) for x in stored_rows(larger_tables, "labels")]

@@ -1,7 +1,8 @@
 """Small building blocks for column expressions."""
 
 import json
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -33,6 +34,18 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def look_up(key: Column, entries: Mapping[str, str]) -> Column:
+    """The value that ``entries`` has for ``key``, or null, in the same time however many there are.
+
+    Spark searches a map entry by entry, so they are filed in many tiny maps by their checksum.
+    """
+    buckets: list[dict[str, str]] = [{} for _ in range(len(entries) + 1)]
+    for known, value in entries.items():
+        buckets[zlib.crc32(known.encode()) % len(buckets)][known] = value
+    place = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+    return F.get(constant(buckets, "array<map<string,string>>"), place)[key]
+
+
 def or_empty(strings: ColumnOrName) -> Column:
     """An array of strings, with null turned into the empty array."""
     return F.coalesce(strings, F.array().cast("array<string>"))

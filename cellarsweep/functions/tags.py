@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellarsweep.functions.columns import ColumnOrName, as_column, constant, let, or_empty
+from cellarsweep.functions.columns import ColumnOrName, as_column, let, look_up, or_empty
 from cellarsweep.functions.text import strip, tidy
 
 # One regular expression finds the pieces unless brackets nest three deep, which is very rare.
@@ -91,8 +91,7 @@ def tag_set(tags: ColumnOrName) -> Column:
 
 def label_of(tag: ColumnOrName, labels: Mapping[str, str]) -> Column:
     """The label of a tidied tag, looked up by its lower-case form; else the tag itself."""
-    lookup = constant(dict(labels), "map<string,string>")
-    return F.coalesce(F.try_element_at(lookup, F.lower(tag)), tag)
+    return F.coalesce(look_up(F.lower(tag), labels), tag)
 
 
 def is_stop_tag(tag: ColumnOrName, stop_tags: Collection[str]) -> Column:

@@ -14,7 +14,7 @@ from cellarsweep.operators.joins import spread_join
 from cellarsweep.operators.reshape import unnest_numbered
 from cellarsweep.workspace import materialize
 
-# Spark searches a literal map entry by entry, so beyond this size a join is the better lookup.
+# An inlined vocabulary is part of every task's plan, so a larger one than this is joined instead.
 INLINE_ENTRIES = 1_000
 
 

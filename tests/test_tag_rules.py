@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from cellarsweep.functions.tags import listed_tags, open_brackets, split_top_level
+from cellarsweep.functions.tags import label_of, listed_tags, open_brackets, split_top_level
 from cellarsweep.operators import vocabulary
 from cellarsweep.operators.tags import canonicalize_tags, distinct_tags, exclude_tags
 from cellarsweep.operators.vocabulary import InlineVocabulary
@@ -78,6 +78,15 @@ def test_open_brackets_never_go_below_zero(spark):
     assert evaluate(spark, open_brackets, ["", "))(", "(()", "())", "(("]) == [0, 1, 1, 0, 2]
 
 
+@pytest.mark.parametrize("entries", [0, 1, 2, 1_000])
+def test_every_tag_finds_its_own_label_in_a_vocabulary_of_any_size(spark, entries):
+    stems = ["lamb", 'crème "brûlée"', "한우", "😀\\"]
+    labels = {f"{stems[n % 4]} {n}": f"Label {n}" for n in range(entries)}
+    asked = [f"{stem.upper()} {n}" for stem, n in product(stems, range(entries + 1))]
+    found = evaluate(spark, lambda tag: label_of(tag, labels), [*asked, "", None])
+    assert found == [*(labels.get(tag.lower(), tag) for tag in asked), "", None]
+
+
 def test_list_steps_one_by_one(spark):
     words = InlineVocabulary.of([("a  b", " C "), ("A B", "ignored"), ("c", "D"), ("e", None)], [])
     lists = [(1, [" A\tb", "c", "e", "E", "d"]), (2, [])]

@@ -8,7 +8,7 @@ from itertools import combinations, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarsweep.functions.columns import constant, jaccard
+from cellarsweep.functions.columns import ColumnOrName, constant, jaccard
 from cellarsweep.operators.joins import join_both_ends, spread_join
 from cellarsweep.operators.reshape import before_fan_out
 from cellarsweep.workspace import materialize, materialize_measured
@@ -21,14 +21,14 @@ HOLDERS_PER_RARE_ELEMENT = 8
 _HASH_BITS = 63
 
 
-def similar_sets(sets: DataFrame, key: str, elements: str, threshold: float) -> DataFrame:
+def similar_sets(sets: DataFrame, key: str, elements: ColumnOrName, threshold: float) -> DataFrame:
     """All pairs ``left_id < right_id`` whose Jaccard ``similarity`` reaches ``threshold``.
 
     ``elements`` is a sorted array without repeats, and ``key`` is unique. No pair is missed.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and not above 1, but is {threshold}")
-    sets = materialize(before_fan_out(sets.select(key, elements).toDF("id", "elements"), "id"))
+    sets = materialize(before_fan_out(sets, key).select(key, elements).toDF("id", "elements"))
     pairs = materialize(candidate_pairs(sets, threshold).distinct())
     return (
         join_both_ends(pairs, sets, "elements")

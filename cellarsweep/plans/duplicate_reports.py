@@ -108,7 +108,7 @@ def near_duplicate_names(catalog: DataFrame, threshold: float = 0.8) -> DataFram
     """All pairs of composed names, each given by its lowest id, that share most of their words."""
     folded_name = F.lower(wine.composed_name()).alias("name")
     names = catalog.groupBy(folded_name).agg(F.min("id").alias("id"))
-    return similar_sets(names.withColumn("words", words("name")), "id", "words", threshold)
+    return similar_sets(names, "id", words("name"), threshold)
 
 
 def evaluate_duplicate_rules(catalog: DataFrame, verdicts: DataFrame) -> DataFrame:

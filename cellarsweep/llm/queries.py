@@ -11,7 +11,7 @@ from cellarsweep.llm.packing import Limits, pack_examples
 from cellarsweep.llm.pii import CERTAIN_KINDS, find_personal_data, fit_span_model
 from cellarsweep.llm.quality_grades import fit_grader, grade_documents
 from cellarsweep.llm.quality_rules import screen_documents
-from cellarsweep.llm.sharding import assign_shards, shard_of
+from cellarsweep.llm.sharding import shard_of, write_shards
 from cellarsweep.llm.token_counts import count_tokens
 from cellarsweep.llm.token_files import read_token_files, write_token_files
 from cellarsweep.llm.tokenizing import tokenizer_file
@@ -71,16 +71,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard among eight, its slot there, and its shard once a ninth is added."""
+    """Write all documents to eight shards, and list each one's place and checksum as read back.
+
+    ``grown_shard`` is its shard once a ninth is added.
+    """
+    docs, folder = read_input(spark, data_dir, "documents"), new_folder(spark, "shards")
+    write_shards(docs, folder, SHARDS)
+    # No documents leave no files to infer a schema from.
+    schema = docs.select("doc_id", "text").schema.add("slot", "long").add("shard", "integer")
+    stored = spark.read.schema(schema).parquet(folder.uri)
     content = text_or_empty("text").cast("binary")
-    digests = read_input(spark, data_dir, "documents").select(
+    digests = stored.select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
+        *("shard", "slot"),
     )
-    sharded = assign_shards(materialize(digests), SHARDS)
-    return sharded.withColumn("grown_shard", shard_of(spark, "doc_id", SHARDS + 1))
+    return digests.withColumn("grown_shard", shard_of(spark, "doc_id", SHARDS + 1))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

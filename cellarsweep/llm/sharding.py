@@ -14,7 +14,7 @@ from cellarsweep.filesystem import Location
 from cellarsweep.llm.columns import unwrap, wrap
 from cellarsweep.llm.tasks import prepare_workers
 from cellarsweep.operators.joins import spread_join
-from cellarsweep.workspace import materialize, temporary_tables
+from cellarsweep.workspace import materialize, short_lived_shuffles, temporary_tables
 
 # The multiplier of the paper's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -85,7 +85,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 def write_shards(rows: DataFrame, folder: Location, shards: int, key: str = "doc_id") -> None:
     """Write the rows of :func:`assign_shards` to a new folder, as Parquet under ``shard=<n>``."""
-    with temporary_tables():
+    with temporary_tables(), short_lived_shuffles(rows.sparkSession):
         assign_shards(rows, shards, key).write.partitionBy("shard").parquet(folder.uri)
 
 

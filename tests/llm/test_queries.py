@@ -67,6 +67,22 @@ def test_document_shards(spark, sample_tables, texts):
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {8}
 
 
+def test_document_shards_hold_the_texts(spark, sample_tables, texts, folder, monkeypatch):
+    monkeypatch.setattr(queries, "new_folder", lambda spark, purpose: folder / purpose)
+    rows = queries.document_shards(spark, sample_tables).collect()
+    stored = spark.read.parquet((folder / "shards").uri).select("doc_id", "text", "shard", "slot")
+    assert len(rows) == len(texts)
+    assert bag(stored) == bag((x.doc_id, texts[x.doc_id], x.shard, x.slot) for x in rows)
+
+
+def test_document_shards_take_odd_rows_and_none(spark, odd_docs, no_docs, folder):
+    for name, docs in (("odd", odd_docs), ("none", no_docs)):
+        docs.write.parquet((folder / name / "documents.parquet").uri)
+        sharded = queries.document_shards(spark, (folder / name).uri)
+        expected = [(x.doc_id, zlib.crc32((x.text or "").encode())) for x in docs.collect()]
+        assert bag(sharded.select("doc_id", "text_crc32")) == bag(expected)
+
+
 def test_source_mix(spark, sample_tables, texts):
     rows = queries.source_mix(spark, sample_tables).collect()
     assert bag(row[:2] for row in rows) == bag((n, len(words_of(x))) for n, x in texts.items())

@@ -7,25 +7,65 @@ import numpy as np
 
 _MAX_ITERATIONS = 60
 _TOLERANCE = 1e-7
+# A step for a sparse Hessian is close enough once its squared residual has shrunk by this factor.
+_STEP_TOLERANCE = 1e-6
+
+
+class SparseMatrix(NamedTuple):
+    """A matrix that is zero but for a ``value`` at each ``row`` and ``column``."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.value * vector[self.column], self.shape[0])
+
+    def transposed(self) -> "SparseMatrix":
+        return SparseMatrix(self.column, self.row, self.value, self.shape[::-1])
+
+
+class SparseHessian(NamedTuple):
+    """A Hessian that is never written out: its product with any vector, and its diagonal."""
+
+    times: Callable[[np.ndarray], np.ndarray]
+    diagonal: np.ndarray
 
 
 class Objective(NamedTuple):
     """A convex ``loss``, and the function that gives its gradient and Hessian."""
 
     loss: Callable[[np.ndarray], float]
-    slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    slopes: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | SparseHessian]]
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _newton_step(hessian: np.ndarray | SparseHessian, gradient: np.ndarray) -> np.ndarray:
+    """A sparse Hessian is solved by conjugate gradients, preconditioned with its diagonal."""
+    if not isinstance(hessian, SparseHessian):
+        return np.linalg.solve(hessian, gradient)
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient / hessian.diagonal
+    left = at_first = residual @ direction
+    while left > _STEP_TOLERANCE * at_first:
+        bent = hessian.times(direction)
+        length = left / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        scaled = residual / hessian.diagonal
+        before, left = left, residual @ scaled
+        direction = scaled + left / before * direction
+    return step
+
+
 def minimize(objective: Objective, start: np.ndarray) -> np.ndarray:
     """The minimum, by Newton steps that are halved until they lower the loss."""
     point, loss = start, objective.loss(start)
     for _ in range(_MAX_ITERATIONS):
         gradient, hessian = objective.slopes(point)
-        step = np.linalg.solve(hessian, gradient)
+        step = _newton_step(hessian, gradient)
         if gradient @ step < _TOLERANCE * (1 + loss):
             break
         while (new_loss := objective.loss(point - step)) > loss:

@@ -5,14 +5,15 @@ probabilities: P(grade > g) = logistic(score - threshold[g]).
 
 The few features of a text's shape all get a weight. Hashed words far outnumber the ratings, so they
 are admitted in steps (Perkins et al., "Grafting", 2003), once their score test stands out from
-chance.
+chance. The steps go on until no other word does. The fit is sparse, so its memory follows the uses
+of the admitted words in the sample, however many words those are.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from cellarsweep.llm.newton import Objective, logistic, minimize
+from cellarsweep.llm.newton import Objective, SparseHessian, SparseMatrix, logistic, minimize
 from cellarsweep.llm.tasks import sorted_distinct
 from cellarsweep.llm.text_features import FEATURES, FIRST_SHAPE_FEATURE, Features
 
@@ -20,7 +21,6 @@ RIDGE = 0.3
 # The chi-squared value that admits a feature; chance gives it to one in some millions.
 ADMISSION_SCORE = 24.0
 ADMITTED_PER_STEP = 16
-MAX_STEPS = 32
 
 _SLICES = 16
 
@@ -36,7 +36,7 @@ class OrdinalModel:
 
     def probabilities(self, present: Features, texts: int) -> np.ndarray:
         """The chance of each grade for each text. A text without features has the lowest."""
-        slots = np.zeros(FEATURES, np.uint16)
+        slots = np.zeros(FEATURES, np.min_scalar_type(len(self.features)))
         slots[self.features] = np.arange(1, len(self.features) + 1)
         weights = np.append(0.0, self.weights)[slots[present.feature]]
         scores = np.bincount(present.text, weights * present.value, texts)
@@ -45,17 +45,27 @@ class OrdinalModel:
         return -np.diff(above, prepend=1, append=0)
 
 
-def _likelihood(design: np.ndarray, ranks: np.ndarray, grades: int) -> Objective:
+def _errors(design: SparseMatrix, ranks: np.ndarray, grades: int) -> SparseMatrix:
+    """Maps weights and thresholds to how far each score is beyond each threshold of its grade."""
+    below, above, width = ranks < grades - 1, ranks > 0, design.shape[1]
+    sides, entries = ((below, 0, ranks, 1.0), (above, below.sum(), ranks - 1, -1.0)), []
+    for applies, first, threshold, sign in sides:
+        row, hits = first + np.cumsum(applies) - 1, applies[design.row]
+        entries.append((row[design.row[hits]], design.column[hits], sign * design.value[hits]))
+        entries.append((row[applies], width + threshold[applies], np.full(applies.sum(), -sign)))
+    shape = below.sum() + above.sum(), width + grades - 1
+    return SparseMatrix(*map(np.concatenate, zip(*entries)), shape)
+
+
+def _likelihood(design: SparseMatrix, ranks: np.ndarray, grades: int) -> Objective:
     """The penalized negative log likelihood of the weights followed by the thresholds.
 
     The chance of a grade factors into being below its upper threshold, being above its lower one,
     and ``1 - exp(-gap)`` for the gap between them, which keeps the thresholds in order.
     """
     width, which = design.shape[1], np.eye(grades - 1)
-    below, above = ranks < grades - 1, ranks > 0
-    errors = np.block(
-        [[design[below], -which[ranks[below]]], [-design[above], which[ranks[above] - 1]]]
-    )
+    errors = _errors(design, ranks, grades)
+    back, squares = errors.transposed(), errors._replace(value=errors.value**2).transposed()
     gaps = np.hstack([np.zeros((grades - 2, width)), np.diff(which, axis=0)])
     in_gap = np.bincount(ranks)[1:-1]
     ridge = np.append(np.full(width, RIDGE), np.zeros(grades - 1))
@@ -66,11 +76,16 @@ def _likelihood(design: np.ndarray, ranks: np.ndarray, grades: int) -> Objective
         narrowness = -in_gap @ np.log(-np.expm1(-gaps @ point))
         return np.logaddexp(0, errors @ point).sum() + narrowness + ridge @ point**2 / 2
 
-    def slopes(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def slopes(point: np.ndarray) -> tuple[np.ndarray, SparseHessian]:
         chance, push = logistic(errors @ point), 1 / np.expm1(gaps @ point)
-        gradient = errors.T @ chance - gaps.T @ (in_gap * push) + ridge * point
-        hessian = errors.T * (chance * (1 - chance)) @ errors
-        return gradient, hessian + gaps.T * (in_gap * push * (1 + push)) @ gaps + np.diag(ridge)
+        gradient = back @ chance - gaps.T @ (in_gap * push) + ridge * point
+        by_error, by_gap = chance * (1 - chance), in_gap * push * (1 + push)
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            bent = back @ (by_error * (errors @ vector)) + gaps.T @ (by_gap * (gaps @ vector))
+            return bent + ridge * vector
+
+        return gradient, SparseHessian(times, squares @ by_error + gaps.T**2 @ by_gap + ridge)
 
     return Objective(loss, slopes)
 
@@ -96,6 +111,18 @@ def _score_tests(
     return _sums_by_feature(present, slope, 1) ** 2 / (_sums_by_feature(present, curvature, 2) + 1)
 
 
+def _widened(design: SparseMatrix, present: Features, new: np.ndarray) -> SparseMatrix:
+    """The design with one more column for each of the ascending features ``new``."""
+    hits = np.isin(np.arange(present.feature.max(initial=-1) + 1), new)[present.feature]
+    text, feature, value = (column[hits] for column in present)
+    texts, width = design.shape
+    added = text, width + np.searchsorted(new, feature), value
+    # In a fixed order, sums round the same way however the sample was laid out.
+    order = np.lexsort((text, feature))
+    entries = (np.append(old, more[order]) for old, more in zip(design, added))
+    return SparseMatrix(*entries, (texts, width + len(new)))
+
+
 def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
     """Fit to the texts' ``ratings``, each distinct value of which is a grade."""
     grades, ranks = np.unique(ratings, return_inverse=True)
@@ -107,16 +134,13 @@ def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
     numbers = np.zeros(FEATURES, np.int32)
     numbers[known] = np.arange(len(known))
     present = present._replace(feature=numbers[present.feature])
-    admitted, weights, design = np.empty(0, int), np.empty(0), np.empty((len(ranks), 0))
+    admitted, weights = np.empty(0, int), np.empty(0)
+    design = SparseMatrix(np.empty(0, int), np.empty(0, int), np.empty(0), (len(ranks), 0))
     holders = _sums_by_feature(present, np.ones(len(ranks)), 0)
     new = np.flatnonzero((known >= FIRST_SHAPE_FEATURE) & (holders < len(ranks)))
 
-    for _ in range(MAX_STEPS):
-        hits = np.isin(np.arange(len(known)), new)[present.feature]
-        text, feature, value = (column[hits] for column in present)
-        columns = np.zeros((len(ranks), len(new)))
-        columns[text, np.searchsorted(new, feature)] = value
-        admitted, design = np.append(admitted, new), np.hstack([design, columns])
+    while True:
+        admitted, design = np.append(admitted, new), _widened(design, present, new)
         start = np.concatenate([weights, np.zeros(len(new)), thresholds])
         fitted = minimize(_likelihood(design, ranks, len(grades)), start)
         weights, thresholds = np.split(fitted, [len(admitted)])
@@ -126,5 +150,4 @@ def fit_ordinal_model(present: Features, ratings: np.ndarray) -> OrdinalModel:
         passing = np.flatnonzero(tests > ADMISSION_SCORE)
         new = np.sort(passing[np.argsort(-tests[passing], kind="stable")[:ADMITTED_PER_STEP]])
         if not len(new):
-            break
-    return OrdinalModel(grades, thresholds, known[admitted], weights)
+            return OrdinalModel(grades, thresholds, known[admitted], weights)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellarsweep.llm.ordinal_regression import fit_ordinal_model
+from cellarsweep.llm.ordinal_regression import OrdinalModel, fit_ordinal_model
 from cellarsweep.llm.quality_grades import fit_grader, grade_documents, select_by_grade
 from cellarsweep.llm.queries import CLEAN, JUNK, TOXIC, read_input, read_ratings
 from cellarsweep.llm.text_features import Features
@@ -34,6 +34,25 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert chances.min() >= 0 and chances.sum(axis=1) == pytest.approx(1)
 
 
+def test_every_telling_word_gets_a_weight_however_many_there_are():
+    words, bad, texts = 600, 6_000, np.arange(24_000)
+    # Each bad text has one of the telling words, and each good one a word of its own.
+    used = np.where(texts < bad, texts % words, texts)
+    features = Features(texts, used, np.full(len(texts), 3.0))
+    model = fit_ordinal_model(features, (texts >= bad).astype(int))
+
+    assert sorted(model.features) == list(range(words))
+    kept = model.probabilities(features, len(texts))[:, 1] >= 0.5
+    assert (kept == (texts >= bad)).all()
+
+
+def test_a_model_scores_with_any_number_of_weights():
+    words, weights = np.arange(70_000), np.linspace(-3, 3, 70_000)
+    model = OrdinalModel(np.array([0, 1]), np.zeros(1), words, weights)
+    chances = model.probabilities(Features(words, words, np.ones(len(words))), len(words))
+    assert np.allclose(chances[:, 1], 1 / (1 + np.exp(-weights)))
+
+
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     docs, ratings = read_input(spark, data_dir, "documents"), read_ratings(spark, data_dir)

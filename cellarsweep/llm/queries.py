@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.filesystem import Location
 from cellarsweep.llm.columns import text_or_empty, word_count
+from cellarsweep.llm.embedding_dedup import Nearness, similar_embeddings
 from cellarsweep.llm.jaccard_join import Similarity, similar_documents
 from cellarsweep.llm.mixing import Recipe, allocate_copies, repeating_weights
 from cellarsweep.llm.packing import Limits, pack_examples
@@ -12,6 +13,7 @@ from cellarsweep.llm.pii import CERTAIN_KINDS, find_personal_data, fit_span_mode
 from cellarsweep.llm.quality_grades import fit_grader, grade_documents
 from cellarsweep.llm.quality_rules import screen_documents
 from cellarsweep.llm.sharding import shard_of, write_shards
+from cellarsweep.llm.token_alignment import align_documents
 from cellarsweep.llm.token_counts import count_tokens
 from cellarsweep.llm.token_files import read_token_files, write_token_files
 from cellarsweep.llm.tokenizing import tokenizer_file
@@ -19,6 +21,7 @@ from cellarsweep.llm.top_k import quantize, search_top_k
 from cellarsweep.workspace import materialize, new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 SEQUENCE = Limits(tokens=2048, segments=128, loss_tokens=2048)
 SHARDS = 8
@@ -146,3 +149,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_input(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding", 64).alias("vector"))
     return search_top_k(vectors.filter(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group and number of links, at a cosine of 0.98 within its label."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return similar_embeddings(embeddings, Nearness(at_least=0.98), within="label")
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    docs = read_input(spark, data_dir, "documents")
+    return align_documents(docs, tokenizer_file(TOKENIZER), tokenizer_file(PIECE_TOKENIZER))

@@ -10,7 +10,10 @@ from tests.support import table
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 
 # Names that the operators use for their own columns, and some that need quoting.
-CLASHING_NAMES = ("row", "key", "size", "rank", "lot", "level", "serial", "ids", "a.b", "odd`name")
+CLASHING_NAMES = (
+    *("row", "key", "size", "rank", "lot", "level", "serial", "ids", "node", "digest", "pair", "n"),
+    *("n_tokens", "spans", "kept", "copies", "copy", "a.b", "odd`name"),
+)
 
 _MARKS = [
     *"ab.,'s 1é\n\t\r\x0b\x1f\x7f\x00한😀",

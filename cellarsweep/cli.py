@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from cellarsweep.filesystem import Location
 from cellarsweep.operators.changes import longer_than
 from cellarsweep.plans import runs
+from cellarsweep.plans.versions import live_difference
 from cellarsweep.queries.registry import named_queries
 from cellarsweep.session import build_session
 from cellarsweep.sources.catalogs import Catalog, DatabaseCatalog, FileCatalog
@@ -31,6 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     stored.add_argument("--table", default="wine", help="table in that database (default: wine)")
     stored.add_argument("--jdbc-class", help="JDBC class to load, if its jar came with --jars")
     stored.add_argument("--connections", type=int, default=8, help="most at a time (default: 8)")
+    stored.add_argument("--batch-size", type=int, default=1000, help="rows that a statement updates")
+    stored.add_argument("--commit-each-batch", action="store_true", help="keep progress on failure")
     for name, seconds in TimeLimits()._asdict().items():
         explanation = f"seconds that the database may take (default: {seconds})"
         stored.add_argument(f"--{name}-timeout", type=int, default=seconds, help=explanation)
@@ -53,8 +56,17 @@ def build_parser() -> argparse.ArgumentParser:
     keys.add_argument("--max-count", type=int, help="repair only groups of at most this size")
     commands.add_parser("backfill-keys", parents=[key_job], help="fill in missing search keys")
     commands.add_parser("backfill-tags", parents=[job], help="fill in missing tag lists")
-    undo = commands.add_parser("undo", parents=[stored], help="take back a job's latest run")
-    undo.add_argument("job", choices=[job.name for job in runs.JOBS])
+    saved = argparse.ArgumentParser(add_help=False, parents=[stored])
+    saved.add_argument("job", choices=[job.name for job in runs.JOBS])
+    commands.add_parser("undo", parents=[saved], help="take back a job's latest run")
+    commands.add_parser("finish", parents=[saved], help="complete a failed run on a database")
+
+    diff = commands.add_parser("diff", help="compare the live products of two stored versions")
+    diff.add_argument("--catalog", required=True, help="Parquet catalog that the store started from")
+    diff.add_argument("--store", required=True, help="folder of the catalog's versions")
+    diff.add_argument("--old", type=int, help="version to compare from (default: --catalog)")
+    diff.add_argument("--new", type=int, help="version to compare to (default: the current one)")
+    diff.add_argument("--output", required=True, help="store in which to publish the difference")
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
@@ -65,7 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if options.command == "finish" and options.catalog:
+        parser.error("a failed run on files leaves nothing behind; start it again")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cellarsweep").setLevel(logging.INFO)
     if options.command == "list":
@@ -78,6 +93,8 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.write.parquet(options.output)
             else:
                 result.show(truncate=60)
+    elif options.command == "diff":
+        _publish_difference(_open_catalog(build_session(), options), options)
     else:
         with temporary_tables():
             _report(_run(_open_catalog(build_session(), options), options))
@@ -92,13 +109,22 @@ def _open_catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     given = {name: value for name, value in settings.items() if value is not None}
     limits = TimeLimits(options.connect_timeout, options.send_timeout, options.answer_timeout)
     database = Database(spark, options.jdbc_url, given, limits)
-    table = JdbcTable(database, options.table, connections=options.connections)
-    return DatabaseCatalog(table, store)
+    table = JdbcTable(database, options.table, "id", options.connections, options.batch_size)
+    return DatabaseCatalog(table, store, options.commit_each_batch)
+
+
+def _publish_difference(catalog: FileCatalog, options: argparse.Namespace) -> None:
+    """Publish the table ``difference``, and print how many rows each action has."""
+    output = TableStore(Location(catalog.store.root.spark, options.output))
+    stored = output.publish(difference=live_difference(catalog, options.old, options.new))
+    print(json.dumps(dict(sorted(stored.read("difference").groupBy("action").count().collect()))))
 
 
 def _run(catalog: Catalog, options: argparse.Namespace) -> runs.Outcome:
     if options.command == "undo":
         return runs.undo_last_run(catalog, options.job)
+    if options.command == "finish":
+        return runs.finish_last_run(catalog, options.job)
     rules = {} if options.max_length is None else {"too_long": longer_than(options.max_length)}
     how = {"mode": options.mode, "limit": options.limit, "rules": rules}
     ids = {"start_id": options.start_id, "end_id": options.end_id}

@@ -64,6 +64,11 @@ def loose(text: ColumnOrName) -> Column:
     return F.when(as_column(text).isNotNull(), F.regexp_replace(decomposed, r"\p{Mn}+", ""))
 
 
+def utf16_length(text: ColumnOrName) -> Column:
+    """The length in 16-bit units, in which most emoji count twice."""
+    return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+
+
 def words(tidied: ColumnOrName) -> Column:
     """The distinct space-separated pieces of a tidied text, sorted so that equal sets are equal."""
     return F.sort_array(F.array_distinct(F.array_remove(F.split(tidied, " "), "")))

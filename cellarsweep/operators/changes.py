@@ -6,8 +6,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarsweep.operators.key_ranges import KeyRanges, join_by_key
 from cellarsweep.operators.selection import first_matches
-from cellarsweep.workspace import materialize, temporary_tables
+from cellarsweep.workspace import ScratchFolder, materialize, temporary_tables, write_and_read
 
 # Each rule's name, and a test of the new value that is true when the rule is broken.
 Rules = Mapping[str, Callable[[Column], Column]]
@@ -16,12 +17,18 @@ Rules = Mapping[str, Callable[[Column], Column]]
 class UpdatableTable(Protocol):
     """A stored table that takes a change set completely or not at all."""
 
-    def update(self, changes: DataFrame, key: str, target: str) -> None: ...
+    def rules(self, target: str) -> Rules:
+        """What the table itself demands of the values in a column."""
 
+    def update(self, changes: DataFrame, key: str, target: str) -> None:
+        """Set ``target`` to ``after`` in the rows named."""
 
-def longer_than(max_length: int) -> Callable[[Column], Column]:
-    """A rule that values of more than ``max_length`` code points break."""
-    return lambda value: F.length(value) > max_length
+
+def longer_than(
+    max_length: int, length: Callable[[Column], Column] = F.length
+) -> Callable[[Column], Column]:
+    """A rule that values over ``max_length`` break, by default counted in code points."""
+    return lambda value: length(value) > max_length
 
 
 def first_broken_rule(value: Column, rules: Rules) -> Column:
@@ -48,19 +55,45 @@ def require_unique_keys(changes: DataFrame, key: str) -> None:
         raise ValueError(f"the change set names {key} {repeated[key]} more than once")
 
 
+def as_patch(changes: DataFrame, key: str, target: str) -> DataFrame:
+    """A change set in the form that :func:`apply_patch` takes."""
+    return changes.select(key, F.struct("after").alias(target))
+
+
+def apply_patch(
+    rows: DataFrame, patch: DataFrame, key: str, ranges: KeyRanges | None = None
+) -> DataFrame:
+    """Overwrite several columns by the unique ``key``; with ``ranges``, arrange the rows in them.
+
+    Each other column of ``patch`` is a struct of the value ``after``, or null to leave it alone.
+    """
+    cells = {name: F.col("_patch")[name] for name in patch.columns if name != key}
+    values = {
+        name: F.when(cell.isNotNull(), cell["after"]).otherwise(F.col(name))
+        for name, cell in cells.items()
+    }
+    packed = patch.select(key, F.struct(*cells).alias("_patch"))
+    return join_by_key(rows, packed, key, "left", ranges).withColumns(values).select(*rows.columns)
+
+
 def apply_updates(rows: DataFrame, changes: DataFrame, key: str, target: str) -> DataFrame:
     """Set ``target`` to ``after``, even to null, in the rows named. Keys must not repeat."""
-    updates = changes.select(key, F.struct("after").alias("_update"))
-    value = F.when(F.isnotnull("_update"), F.col("_update.after")).otherwise(F.col(target))
-    return rows.join(updates, key, "left").withColumn(target, value).select(*rows.columns)
+    return apply_patch(rows, as_patch(changes, key, target), key)
 
 
 def write_updates(
     changes: DataFrame, sink: UpdatableTable, key: str, target: str, dry_run: bool = False
-) -> None:
-    """Store a change set in ``sink``, completely or not at all. A dry run only checks it."""
+) -> DataFrame:
+    """Store a change set in ``sink``, completely or not at all. A dry run only checks it.
+
+    Values that the sink's column cannot hold are set aside first, and returned with their ``error``.
+    """
+    set_aside = ScratchFolder(changes.sparkSession, "rejects")
     with temporary_tables():
         changes = materialize(changes.select(key, "after"))
         require_unique_keys(changes, key)
+        accepted, rejects = split_rejects(changes, sink.rules(target))
+        rejects = write_and_read(rejects, set_aside)
         if not dry_run:
-            sink.update(changes, key, target)
+            sink.update(accepted, key, target)
+    return rejects

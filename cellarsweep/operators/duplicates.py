@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.operators.joins import spread_join
-from cellarsweep.operators.reshape import before_fan_out
+from cellarsweep.operators.key_ranges import KeyRanges, join_by_key
 from cellarsweep.operators.selection import filter_complete_keys, has_complete_key
 
 
@@ -63,11 +63,13 @@ def flag_duplicates(
     output: str = "is_dup",
     allow_empty: bool = True,
     among: DataFrame | None = None,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """Add ``output``, true where another row has the same complete ``keys``, else false.
 
     ``<output>_first`` is true in one row of each such group, so that groups can be counted.
     ``among`` may give the same rows by a cheaper plan, such as the table before an earlier join.
+    Given ``ranges`` of the ``key``, the result is arranged in them.
 
     Each distinct value reports back to its first row only, by the unique ``key``: a row that hears
     nothing is not the first, and so is a duplicate. However large a group is, the join has no skew
@@ -82,8 +84,7 @@ def flag_duplicates(
         .agg(F.min(key).alias(key), (F.count("*") > 1).alias(first))
         .select(key, first)
     )
-    # This is the shuffle that the join needs. Asking for it also spreads the work that follows.
-    return before_fan_out(rows, key).join(first_rows, key, "left").select(
+    return join_by_key(rows, first_rows, key, "left", ranges).select(
         *rows.columns,
         (complete & F.coalesce(first, F.lit(True))).alias(output),
         F.coalesce(first, F.lit(False)).alias(first),

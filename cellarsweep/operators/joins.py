@@ -28,6 +28,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def reads_one_table(rows: DataFrame) -> bool:
+    """Whether the plan of ``rows`` has a single source, and so no join. This runs no job."""
+    return rows._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+
+
 def _hot_keys(counts: DataFrame) -> DataFrame:
     """Hash and slice count of the commonest keys: two numbers each, for a bounded list."""
     slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))

@@ -7,6 +7,7 @@ and are the same for a task that is tried again.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,29 @@ MAX_SAMPLED = 2_000_000
 _RANGE = "_range"
 
 
+class Placement(Enum):
+    """Where a table's rows are: where its scan put them, arranged in key ranges, or anywhere."""
+
+    AS_READ = auto()
+    IN_RANGES = auto()
+    SCATTERED = auto()
+
+
 @dataclass(frozen=True)
 class KeyRanges:
-    """Range ``n`` holds the keys with ``cuts[n - 1] < key <= cuts[n]``. Both outer ones are open."""
+    """Range ``n`` holds the keys with ``cuts[n - 1] < key <= cuts[n]``. The outer two are open."""
 
     key: str
     cuts: Sequence[int] | Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "KeyRanges":
-        """Ranges with about equally many ``rows``: one for each of the session's shuffle partitions.
+    def of(cls, rows: DataFrame, key: str, count: int | None = None) -> "KeyRanges":
+        """Up to ``count`` ranges of about equally many ``rows``; by default one per shuffle task.
 
         The key must be unique, and an integer or text. A bounded sample of it is collected.
         """
-        wanted = max(MIN_RANGES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = count or max(MIN_RANGES, tasks)
         stride = 1 + rows.count() // min(wanted * SAMPLED_PER_RANGE, MAX_SAMPLED)
         drawn = rows.select(key).filter(F.isnotnull(key) & (F.xxhash64(key) % stride == 0))
         sample = sorted(value for (value,) in drawn.collect())
@@ -52,17 +62,23 @@ class KeyRanges:
             is_beyond = F.get(cuts, passed + step - 1) < F.col(self.key)
             return F.when(is_beyond, passed + step).otherwise(passed)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        # Known not to be null, the number is not computed once more to test a join key for that.
+        return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows in order of their keys, with range ``n`` as partition ``n``."""
-        return rows.repartitionById(len(self.cuts) + 1, self.number()).sortWithinPartitions(self.key)
-
-    def left_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """A left join by the key that leaves the rows as :meth:`arrange` does, in one shuffle."""
-        left, right = (
-            side.withColumn(_RANGE, self.number()).repartitionById(len(self.cuts) + 1, _RANGE)
-            for side in (rows, table)
-        )
-        joined = left.join(right, [_RANGE, self.key], "left")
-        return joined.sortWithinPartitions(_RANGE, self.key).drop(_RANGE)
+        dealt = rows.repartitionById(len(self.cuts) + 1, self.number())
+        return dealt.sortWithinPartitions(self.key)
+
+
+def join_by_key(
+    rows: DataFrame, table: DataFrame, key: str, how: str, ranges: KeyRanges | None = None
+) -> DataFrame:
+    """``rows.join(table, key, how)``. With ``ranges``, its one shuffle also arranges the result."""
+    if ranges is None:
+        return rows.join(table, key, how)
+    left, right = (
+        side.withColumn(_RANGE, ranges.number()).repartitionById(len(ranges.cuts) + 1, _RANGE)
+        for side in (rows, table)
+    )
+    return left.join(right, [_RANGE, key], how).sortWithinPartitions(_RANGE, key).drop(_RANGE)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import ColumnOrName
 from cellarsweep.operators.changes import Rules, first_broken_rule
+from cellarsweep.operators.joins import reads_one_table
+from cellarsweep.operators.key_ranges import Placement
 from cellarsweep.operators.selection import in_id_range, within_limit
 
 # The struct column in which a stored table tells what its latest run did to each row.
@@ -73,6 +75,7 @@ class Revision:
     key: str
     target: str
     start_id: int | None
+    placement: Placement
     has_rules: bool = False
 
     @classmethod
@@ -92,6 +95,7 @@ class Revision:
         select_if: Column | bool = True,
         source: Column | str | None = None,
         first_duplicate: Column | None = None,
+        in_ranges: bool = False,
     ) -> "Revision":
         """Give ``target`` the value ``after`` in the selected rows.
 
@@ -99,6 +103,7 @@ class Revision:
         ``select_if`` too. ``columns`` names the table's own columns where ``rows`` has helper
         columns as well, and ``carried`` the helpers that are stored with each decision. ``source``
         labels the rule used, and ``first_duplicate`` marks one row for each duplicate key found.
+        ``in_ranges`` tells a sink that the rows are arranged by their key already.
         """
         scanned = in_id_range(key, start_id, end_id) & scan_if
         selected = scanned & select_if
@@ -111,8 +116,9 @@ class Revision:
         }
         if first_duplicate is not None:
             decisions["_first_duplicate"] = first_duplicate
-        own = columns or rows.columns
-        return cls(job, rows.withColumns(decisions), own, carried, key, target, start_id)
+        placement = Placement.AS_READ if reads_one_table(rows) else Placement.SCATTERED
+        own, placement = columns or rows.columns, Placement.IN_RANGES if in_ranges else placement
+        return cls(job, rows.withColumns(decisions), own, carried, key, target, start_id, placement)
 
     def rejecting(self, rules: Rules) -> "Revision":
         """Skip the selected rows whose new value breaks a rule; the job goes on without them."""

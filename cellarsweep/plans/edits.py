@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.operators.conditional_edits import compare_and_set
 from cellarsweep.operators.joins import spread_join
+from cellarsweep.operators.key_ranges import KeyRanges, join_by_key
 from cellarsweep.workspace import materialize
 
 EDITABLE_COLUMNS = ("text_search", "pairing")
@@ -25,11 +26,13 @@ class Edited(NamedTuple):
         return self.edits.filter(F.col("status") != "applied")
 
 
-def apply_last_edits(catalog: DataFrame, edits: DataFrame) -> Edited:
+def apply_last_edits(
+    catalog: DataFrame, edits: DataFrame, ranges: KeyRanges | None = None
+) -> Edited:
     """Apply all valid edits in order, so that the last one to each value wins. A null erases."""
     status = F.when(F.isnull("reason"), "applied").otherwise("invalid")
     judged = _checked(catalog, edits).drop("stored").withColumn("status", status)
-    return Edited(_with_last_values(catalog, edits), judged)
+    return Edited(_with_last_values(catalog, edits, ranges), judged)
 
 
 def apply_edits_if_current(catalog: DataFrame, edits: DataFrame) -> Edited:
@@ -68,16 +71,25 @@ def _checked(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     return joined.select(*edits.columns, stored.alias("stored"), reason.alias("reason"))
 
 
-def _with_last_values(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+def last_edits(edits: DataFrame) -> DataFrame:
+    """The last edit of each value, as a patch with a row for each id that has any."""
+
     def last_edit(column: str) -> Column:
-        edit = F.struct(*EDIT_ORDER, "new_value")
+        edit = F.struct(*EDIT_ORDER, F.col("new_value").alias("after"))
         return F.max(F.when(F.col("target_column") == column, edit)).alias(column)
 
-    winners = edits.groupBy("id").agg(F.struct(*map(last_edit, EDITABLE_COLUMNS)).alias("_last"))
+    aimed = edits.filter(F.isnotnull("id") & F.col("target_column").isin(*EDITABLE_COLUMNS))
+    return aimed.groupBy("id").agg(*map(last_edit, EDITABLE_COLUMNS))
+
+
+def _with_last_values(
+    catalog: DataFrame, edits: DataFrame, ranges: KeyRanges | None = None
+) -> DataFrame:
+    winners = last_edits(edits).select("id", F.struct(*EDITABLE_COLUMNS).alias("_last"))
     last = {name: F.col("_last")[name] for name in EDITABLE_COLUMNS}
     values = {
-        name: F.when(edit.isNotNull(), edit["new_value"]).otherwise(F.col(name))
+        name: F.when(edit.isNotNull(), edit["after"]).otherwise(F.col(name))
         for name, edit in last.items()
     }
     values["edited_columns"] = sum(edit.isNotNull().cast("int") for edit in last.values())
-    return catalog.join(winners, "id", "left").withColumns(values).drop("_last")
+    return join_by_key(catalog, winners, "id", "left", ranges).withColumns(values).drop("_last")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.columns import differs
 from cellarsweep.functions.text import is_blank
 from cellarsweep.operators.joins import prefilter
+from cellarsweep.operators.key_ranges import KeyRanges, join_by_key
 from cellarsweep.operators.ordered import cut_into_chunks, with_preceding
 from cellarsweep.plans import wine
 from cellarsweep.plans.search_keys import rebuild_search_keys
@@ -25,7 +26,7 @@ def latest_events(feed: DataFrame, columns: Sequence[str] = wine.SOURCE_COLUMNS)
     return feed.groupBy("id").agg(latest.alias("event")).select("id", "event.*")
 
 
-def merge_feed(catalog: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_feed(catalog: DataFrame, feed: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
     """The catalog after all events, with the ``action`` taken on each row.
 
     A key or tag list whose inputs changed becomes null, so the next backfill makes it afresh.
@@ -49,7 +50,7 @@ def merge_feed(catalog: DataFrame, feed: DataFrame) -> DataFrame:
         .when(changed(wine.SOURCE_COLUMNS), "updated")
         .otherwise("unchanged")
     )
-    return stored.join(events, "id", "full").withColumns(values).select(*values)
+    return join_by_key(stored, events, "id", "full", ranges).withColumns(values).select(*values)
 
 
 def incremental_key_rebuild(catalog: DataFrame, feed: DataFrame) -> DataFrame:

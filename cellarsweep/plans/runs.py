@@ -3,13 +3,15 @@
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import differs
-from cellarsweep.operators.changes import Rules, preview_changes
+from cellarsweep.operators.changes import Rules, preview_changes, split_rejects
+from cellarsweep.operators.key_ranges import KeyRanges, join_by_key
 from cellarsweep.operators.reshape import labelled_totals
 from cellarsweep.operators.revision import Revision, Totals
 from cellarsweep.plans import wine
@@ -19,7 +21,7 @@ from cellarsweep.plans.search_keys import (
     rebuild_search_keys,
     repair_duplicate_keys,
 )
-from cellarsweep.sources.catalogs import Catalog, Scan, saved_runs
+from cellarsweep.sources.catalogs import Catalog, DatabaseCatalog, Run, Scan, saved_runs
 from cellarsweep.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
@@ -68,6 +70,7 @@ def run_job(
     """Run ``job`` with its ``options`` in mode ``run``, or in mode ``test``, which writes nothing.
 
     ``limit`` keeps the lowest accepted ids. Left out, it is 1 in a test and unlimited in a run.
+    Of those rows, any whose new value the catalog's column cannot hold are then set aside too.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, but is {mode!r}")
@@ -86,10 +89,15 @@ def run_job(
         return revision.rejecting(rules or {})
 
     if mode == "test":
-        return Outcome(preview_changes(revise(catalog.checkout(scan).rows).changes(), limit), None)
+        # A job that compares rows scans them twice, and both scans must agree.
+        rows = catalog.checkout(scan).rows if scan.compared else catalog.read(scan)
+        previewed = preview_changes(revise(rows).changes(), limit)
+        return Outcome(split_rejects(previewed, catalog.rules(scan.target))[0], None)
     started = time.monotonic()
     with temporary_tables():
         checkout = catalog.checkout(scan)
+        if scan.compared:
+            options["ranges"] = checkout.ranges
         run = checkout.save(revise(checkout.rows).limited(limit))
     log.info("saved %s in %.1f s: %s", job.name, time.monotonic() - started, run.totals)
     return Outcome(run.changes, run.totals)
@@ -113,21 +121,38 @@ def run_key_job(
     return run_job(catalog, KEY_REPAIR, mode, min_count=min_count, max_count=max_count, **options)
 
 
+def _latest_run(catalog: Catalog, job: str) -> Run:
+    run = next(saved_runs(catalog, job), None)
+    if run is None:
+        raise LookupError(f"no run of {job} is saved in {catalog.store.root.uri}")
+    return run
+
+
+def finish_last_run(catalog: DatabaseCatalog, job: str) -> Outcome:
+    """Commit what a failed run of ``job`` left over, batch by batch, from its saved change set.
+
+    Nothing is computed anew, and the batches that it committed are not written again. A run that
+    has finished is left alone.
+    """
+    run = _latest_run(catalog, job)
+    if not run.is_applied:
+        replace(catalog, commit_each_batch=True).apply(run)
+    return Outcome(run.changes, run.totals)
+
+
 def undo_last_run(catalog: Catalog, job: str) -> Outcome:
     """Put back the values that the latest run of ``job`` overwrote, unless they changed since.
 
     The note ``_status`` says ``restored`` or ``kept`` for each row that the run changed. A second
     undo changes nothing, and neither does undoing a run that never reached its database.
     """
-    run = next(saved_runs(catalog, job), None)
-    if run is None:
-        raise LookupError(f"no run of {job} is saved in {catalog.store.root.uri}")
+    run = _latest_run(catalog, job)
     made = run.changes.filter(differs("before", "after"))
     made = made.select("id", F.struct("before", "after").alias("_made"))
     is_intact = ~differs(run.target, "_made.after")
     with temporary_tables():
         checkout = catalog.checkout(Scan(run.target))
-        rows = checkout.rows.join(made, "id", "left")
+        rows = join_by_key(checkout.rows, made, "id", "left", checkout.ranges)
         revision = Revision.of(
             f"undo_{job}",
             rows.withColumn("_status", F.when(is_intact, "restored").otherwise("kept")),
@@ -138,6 +163,7 @@ def undo_last_run(catalog: Catalog, job: str) -> Outcome:
             start_id=None,
             scan_if=F.isnotnull("_made"),
             select_if=is_intact,
+            in_ranges=checkout.ranges is not None,
         )
         undone = checkout.save(revision)
     return Outcome(undone.changes, undone.totals)
@@ -148,11 +174,10 @@ def backfilled(catalog: DataFrame) -> DataFrame:
     return backfill_tags(backfill_search_keys(catalog).table()).table()
 
 
-def cleaned(catalog: DataFrame) -> DataFrame:
+def cleaned(catalog: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
     """The catalog after key backfill, duplicate repair and tag backfill, as a single plan."""
-    for job in (backfill_search_keys, repair_duplicate_keys, backfill_tags):
-        catalog = job(catalog).table()
-    return catalog
+    keyed = backfill_search_keys(catalog).table()
+    return backfill_tags(repair_duplicate_keys(keyed, ranges=ranges).table()).table()
 
 
 def run_summary(catalog: DataFrame, rules: Rules) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each covers ``start_id < id <= end_id``, soft-deleted rows included. Duplicates are always counted
 over the whole catalog, so runs over adjoining ranges add up to one unbroken run. A null name counts
-as blank unless ``null_as`` gives a text for it.
+as blank unless ``null_as`` gives a text for it. The jobs that shuffle the catalog can be given
+``ranges`` of its ids to shuffle it into, which is how it is best stored.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.names import FORCED, key_source, unique_or
 from cellarsweep.operators.duplicates import flag_duplicates, in_size_band, with_group_size
 from cellarsweep.operators.joins import prefilter
+from cellarsweep.operators.key_ranges import KeyRanges
 from cellarsweep.operators.ranges import with_covering_ranges
 from cellarsweep.operators.revision import Revised, Revision
 from cellarsweep.operators.selection import filter_id_range
@@ -26,6 +28,7 @@ def rebuild_search_keys(
     null_as: str = "",
     compare_as: Callable[[str], Column] = F.col,
     small_range: bool = False,
+    ranges: KeyRanges | None = None,
 ) -> Revision:
     """Give every row its preferred name if no other row has it, else its composed name.
 
@@ -39,7 +42,9 @@ def rebuild_search_keys(
         counted = prefilter(compared, in_range, ["_compared"])
     return Revision.of(
         "rebuild_search_keys",
-        flag_duplicates(compared, ["_compared"], "id", "_shared", allow_empty=False, among=counted),
+        flag_duplicates(
+            compared, ["_compared"], "id", "_shared", allow_empty=False, among=counted, ranges=ranges
+        ),
         "text_search",
         unique_or("ws_name", "_shared", wine.composed_name(null_as)),
         columns=catalog.columns,
@@ -47,6 +52,7 @@ def rebuild_search_keys(
         end_id=end_id,
         source=key_source("ws_name", "_shared"),
         first_duplicate=F.col("_shared_first"),
+        in_ranges=ranges is not None,
     )
 
 
@@ -58,6 +64,7 @@ def repair_duplicate_keys(
     end_id: int | None = None,
     null_as: str = "",
     among: DataFrame | None = None,
+    ranges: KeyRanges | None = None,
 ) -> Revision:
     """Give the members of duplicate groups their composed names, which can tell them apart.
 
@@ -67,7 +74,7 @@ def repair_duplicate_keys(
     """
     any_size = min_count is None and max_count is None
     if any_size:
-        rows = flag_duplicates(catalog, wine.GROUP_KEY, output="_member", among=among)
+        rows = flag_duplicates(catalog, wine.GROUP_KEY, "id", "_member", among=among, ranges=ranges)
         is_member, is_first = F.col("_member"), F.col("_member_first")
     else:
         rows = with_group_size(catalog, wine.GROUP_KEY)
@@ -85,6 +92,7 @@ def repair_duplicate_keys(
         select_if=is_member,
         source=FORCED,
         first_duplicate=is_first,
+        in_ranges=any_size and ranges is not None,
     )
 
 

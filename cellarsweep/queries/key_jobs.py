@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.columns import differs
 from cellarsweep.functions.text import fold
 from cellarsweep.operators.changes import longer_than
+from cellarsweep.operators.key_ranges import Placement
 from cellarsweep.operators.reshape import union_all
 from cellarsweep.plans import edits, runs, search_keys, wine
 from cellarsweep.plans.workload import halfway_id
@@ -129,7 +130,7 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill keys, repair duplicates and backfill tags; publish once and read it back."""
     catalog = open_catalog(spark, data_dir, "clean-catalog")
     checkout = catalog.checkout()
-    checkout.replace(runs.cleaned(checkout.rows))
+    checkout.replace(runs.cleaned(checkout.rows, checkout.ranges), placement=Placement.IN_RANGES)
     return catalog.read()
 
 

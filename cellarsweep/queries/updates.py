@@ -3,25 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarsweep.plans import edits, feed, imports, runs
+from cellarsweep.operators.changes import write_updates
+from cellarsweep.operators.key_ranges import Placement
+from cellarsweep.plans import edits, feed, imports, runs, wine
+from cellarsweep.plans.versions import live_difference
 from cellarsweep.queries.outputs import new_store, open_catalog
+from cellarsweep.sources.catalogs import FileCatalog
 from cellarsweep.sources.tables import Tables
+from cellarsweep.workspace import materialize
 
 
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with the change log merged in; return it with the action on each row."""
     catalog = open_catalog(spark, data_dir, "merged-feed")
     checkout = catalog.checkout()
-    checkout.replace(feed.merge_feed(checkout.rows, Tables(spark, data_dir).feed()), ["action"])
+    merged = feed.merge_feed(checkout.rows, Tables(spark, data_dir).feed(), checkout.ranges)
+    checkout.replace(merged, ["action"], Placement.IN_RANGES)
     return catalog.read_with_notes()
 
 
-def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change log and clean the result, all in one publication, and read it back."""
+def _refreshed(spark: SparkSession, data_dir: str) -> FileCatalog:
     catalog = open_catalog(spark, data_dir, "refreshed-catalog")
     checkout = catalog.checkout()
-    checkout.replace(runs.cleaned(feed.merge_feed(checkout.rows, Tables(spark, data_dir).feed())))
-    return catalog.read()
+    merged = feed.merge_feed(checkout.rows, Tables(spark, data_dir).feed())
+    checkout.replace(runs.cleaned(merged, checkout.ranges), placement=Placement.IN_RANGES)
+    return catalog
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change log and clean the result, all in one publication, and read it back."""
+    return _refreshed(spark, data_dir).read()
+
+
+def diff_catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the catalog, then store and return what that changed among the live products."""
+    difference = live_difference(_refreshed(spark, data_dir), old=None)
+    stored = new_store(spark, "catalog-difference").publish(difference=difference)
+    rows = stored.read("difference", difference.schema)
+    return rows.select("id", "action", "changed_columns", *wine.TEXT_COLUMNS)
 
 
 def incremental_key_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +59,9 @@ def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog with the last hand edit of each value; set invalid edits aside."""
     catalog = open_catalog(spark, data_dir, "edited-catalog")
     checkout = catalog.checkout()
-    edited = edits.apply_last_edits(checkout.rows, Tables(spark, data_dir).edits())
-    checkout.replace(edited.catalog, ["edited_columns"], set_aside=edited.set_aside())
+    edited = edits.apply_last_edits(checkout.rows, Tables(spark, data_dir).edits(), checkout.ranges)
+    set_aside = edited.set_aside()
+    checkout.replace(edited.catalog, ["edited_columns"], Placement.IN_RANGES, set_aside=set_aside)
     return catalog.read_with_notes().select("id", *edits.EDITABLE_COLUMNS, "edited_columns")
 
 
@@ -53,6 +73,24 @@ def apply_updates_if_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return edited.edits.select("edit_id", "status", "value_after")
 
 
+def patch_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog by id range and patch it twice; show each row's file at every step.
+
+    The first patch holds the ten keys of a previewed rebuild, and the second all hand edits.
+    """
+    catalog = open_catalog(spark, data_dir, "patched-catalog")
+    catalog.checkout().replace(catalog.initial)
+    previewed = runs.run_key_job(catalog, "test", all_rows=True, limit=10).changes
+    write_updates(previewed, catalog, "id", "text_search")
+    catalog.patch(materialize(edits.last_edits(Tables(spark, data_dir).edits())))
+
+    names = [f"file_{number}" for number in range(3)]
+    *earlier, rows = (catalog.files(number).read(name) for number, name in enumerate(names))
+    for version, name in zip(earlier, names):
+        rows = rows.join(version.select("id", name), "id")
+    return rows.select("id", *edits.EDITABLE_COLUMNS, *names)
+
+
 def import_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good delivered lines with key and tags, quarantine the rest, and list them all."""
     delivered = Tables(spark, data_dir).import_lines()

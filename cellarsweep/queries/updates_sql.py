@@ -1,5 +1,6 @@
 """The results of :mod:`cellarsweep.queries.updates` in DuckDB SQL."""
 
+from cellarsweep.plans.wine import TEXT_COLUMNS
 from cellarsweep.queries.shared_sql import (
     CURRENT_ROWS,
     EVENTS,
@@ -35,6 +36,22 @@ FROM compared
 
 REFRESH_CATALOG = cleaned(f"({MERGE_FEED})")
 
+_DIFFERING = ", ".join(
+    f"CASE WHEN was.{name} IS DISTINCT FROM now.{name} THEN '{name}' END" for name in TEXT_COLUMNS
+)
+DIFF_CATALOG_VERSIONS = f"""
+SELECT * FROM (
+    SELECT coalesce(now.id, was.id) AS id,
+           CASE WHEN was.id IS NULL THEN 'added' WHEN now.id IS NULL THEN 'removed'
+                ELSE 'changed' END AS action,
+           CASE WHEN was.id = now.id THEN list_sort(list_distinct([{_DIFFERING}]))
+                ELSE [] END AS changed_columns,
+           {", ".join(f"now.{name}" for name in TEXT_COLUMNS)}
+    FROM (SELECT * FROM wine WHERE deleted_at IS NULL) was
+    FULL JOIN (SELECT * FROM ({REFRESH_CATALOG}) WHERE deleted_at IS NULL) now ON now.id = was.id)
+WHERE action <> 'changed' OR len(changed_columns) > 0
+"""
+
 INCREMENTAL_KEY_REBUILD = f"""
 SELECT now.id,
        CASE WHEN was.id IS NULL THEN 'new'

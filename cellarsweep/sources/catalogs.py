@@ -7,19 +7,27 @@ another run has published since, so no run can silently undo another.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellarsweep.functions.columns import differs
-from cellarsweep.operators.changes import apply_updates
+from cellarsweep.operators.changes import Rules, apply_patch, as_patch
+from cellarsweep.operators.key_ranges import KeyRanges, Placement
 from cellarsweep.operators.revision import NOTES, Revised, Revision, Totals
 from cellarsweep.operators.selection import filter_id_range, filter_pending, nth_lowest
+from cellarsweep.sources.batch_log import BatchLog
+from cellarsweep.sources.catalog_files import KEY, FileSet, read_manifest, survey, write_manifest
 from cellarsweep.sources.jdbc import JdbcTable
-from cellarsweep.sources.store import TableStore, Version
+from cellarsweep.sources.store import StaleVersionError, TableStore, Version
 from cellarsweep.workspace import materialize
 
+# A patch rewrites whole files, so they are kept this small however large an id range is.
+ROWS_PER_FILE = 1_000_000
+
 _RUN_FILE = "totals.json"
 _APPLIED_MARK = "_APPLIED"
 
@@ -59,11 +67,21 @@ class Run(NamedTuple):
 
 @dataclass(frozen=True)
 class FileCheckout:
-    """The whole catalog as it was read, and the right to publish its next version."""
+    """The whole catalog as it was read, and the right to publish its next version.
+
+    It is published clustered by id, so that the intervals of its files do not overlap. Only a job
+    that never shuffles leaves an unclustered catalog as it found it.
+    """
 
     rows: DataFrame
     store: TableStore
     next_number: int
+    listed: FileSet | None = None
+
+    @cached_property
+    def ranges(self) -> KeyRanges:
+        """Even id ranges. A job that shuffles the rows into these saves the sink from doing so."""
+        return KeyRanges.of(self.rows, KEY)
 
     def save(self, revision: Revision, **records: Callable[[Revised], DataFrame]) -> Run:
         """Publish the revised catalog with its decisions and totals, all computed in one pass.
@@ -73,52 +91,127 @@ class FileCheckout:
         observation = Observation()
         revised = revision.observed(observation).applied()
         with self.store.draft(self.next_number) as version:
-            version.write("catalog", revised.rows)
-            stored = replace(revised, rows=version.read("catalog", revised.rows.schema))
+            stored = replace(revised, rows=self._write(version, revised.rows, revision.placement))
             totals = _record_run(version, revision, stored, observation)
             for name, make in records.items():
                 version.write(name, make(stored))
         return Run(version, revision.target, totals, stored.changes())
 
-    def replace(self, rows: DataFrame, notes: Sequence[str] = (), **records: DataFrame) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        notes: Sequence[str] = (),
+        placement: Placement = Placement.SCATTERED,
+        **records: DataFrame,
+    ) -> None:
         """Publish ``rows`` as the whole catalog. Of their other columns, ``notes`` are kept."""
         noted = [F.struct(*notes).alias(NOTES)] if notes else []
-        tables = {"catalog": rows.select(*self.rows.columns, *noted), **records}
         with self.store.draft(self.next_number) as version:
-            for name, table in tables.items():
+            self._write(version, rows.select(*self.rows.columns, *noted), placement)
+            for name, table in records.items():
                 version.write(name, table)
 
+    def _write(self, version: Version, rows: DataFrame, placement: Placement) -> DataFrame:
+        """Store the whole catalog, with a manifest if it is clustered, and return a scan of it."""
+        if placement is not Placement.AS_READ:
+            arranged = self.ranges.arrange(rows) if placement is Placement.SCATTERED else rows
+            version.write("catalog", arranged, ROWS_PER_FILE)
+        elif self.listed and self.listed.files and self.listed.is_clustered:
+            # A task may read several files that lie far apart, and must not merge them.
+            numbered = rows.withColumn("id_range", self.listed.ranges().number())
+            in_order = numbered.sortWithinPartitions("id_range", KEY)
+            version.write("catalog", in_order, ROWS_PER_FILE, "id_range")
+        else:
+            version.write("catalog", rows)
+            return version.read("catalog", rows.schema)
+        stored = version.read("catalog", rows.schema)
+        write_manifest(version, survey(stored))
+        return stored
+
 
 @dataclass(frozen=True)
 class FileCatalog:
-    """A catalog published as the table ``catalog`` of a store; ``initial`` until the first save."""
+    """A catalog published in the versions of a store; ``initial`` until the first save."""
 
     initial: DataFrame
     store: TableStore
 
-    def read(self) -> DataFrame:
-        return self.checkout().rows
+    @cached_property
+    def schema(self) -> StructType:
+        return self.initial.drop(NOTES).schema
+
+    def read(self, scan: Scan | None = None) -> DataFrame:
+        """The whole catalog, or the id range of a ``scan`` that compares nothing outside it."""
+        if scan is None or scan.compared:
+            return self.checkout().rows
+        return self.read_range(scan.start_id, scan.end_id)
+
+    def read_range(self, start_id: int | None, end_id: int | None) -> DataFrame:
+        """The rows with ``start_id < id <= end_id``. Files listed for other ids are not opened."""
+        listed = self._listed(self.store.current())
+        rows = listed.meeting(start_id, end_id).read() if listed else self.read()
+        return filter_id_range(rows, KEY, start_id, end_id)
 
     def read_with_notes(self) -> DataFrame:
-        """The published catalog, followed by what its run noted about each row."""
+        """The catalog as a job has just published it, followed by what it noted about each row."""
         return self.store.read("catalog").select("*", f"{NOTES}.*").drop(NOTES)
 
+    def files(self, number: int | None = None) -> FileSet:
+        """The files of a version, by default the current one. Unlisted ones are looked into."""
+        version = self.store.require_current() if number is None else self.store.version(number)
+        if (files := read_manifest(version)) is None:
+            files = survey(version.read("catalog", self.schema))
+        return FileSet(self.store, self.schema, files)
+
     def checkout(self, scan: Scan | None = None) -> FileCheckout:
-        """All rows, whatever the ``scan``: files are rewritten whole, and Spark prunes dry runs."""
-        initial, version = self.initial.drop(NOTES), self.store.current()
+        """All rows, whatever the ``scan``, since a job publishes the whole catalog."""
+        version = self.store.current()
         if version is None:
-            return FileCheckout(initial, self.store, 0)
-        return FileCheckout(version.read("catalog", initial.schema), self.store, version.number + 1)
+            return FileCheckout(self.initial.drop(NOTES), self.store, 0)
+        listed = self._listed(version)
+        rows = listed.read() if listed else version.read("catalog", self.schema)
+        return FileCheckout(rows, self.store, version.number + 1, listed)
 
     def nth_id(self, n: int, scan: Scan) -> int | None:
         """The ``n``-th lowest id of the rows that ``scan`` handles; None if they are fewer."""
-        rows = filter_id_range(self.read(), "id", scan.start_id, scan.end_id)
-        return nth_lowest(filter_pending(rows, scan.pending) if scan.pending else rows, "id", n)
+        span, listed = (scan.start_id, scan.end_id), self._listed(self.store.current())
+        if listed and not scan.pending:
+            rows = filter_id_range(listed.with_lowest(n, scan.start_id).read(), KEY, *span)
+        else:
+            rows = self.read_range(*span)
+        return nth_lowest(filter_pending(rows, scan.pending) if scan.pending else rows, KEY, n)
+
+    def rules(self, target: str) -> Rules:
+        """None: a file holds any value."""
+        return {}
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
         """Publish the catalog with a checked change set applied; see ``write_updates``."""
-        checkout = self.checkout()
-        checkout.replace(apply_updates(checkout.rows, changes, key, target))
+        self.patch(as_patch(changes.withColumn(KEY, F.col(key)), KEY, target))
+
+    def patch(self, patch: DataFrame) -> None:
+        """Publish a version in which only the files that hold the ids of ``patch`` are replaced.
+
+        See ``apply_patch``. It is read three times, so it should be a stored table. Unknown ids are
+        passed over. A store that is still empty gets the whole catalog.
+        """
+        version = self.store.current()
+        if version is None:
+            whole = FileCheckout(self.initial.drop(NOTES), self.store, 0)
+            patched = apply_patch(whole.rows, patch, KEY, whole.ranges)
+            whole.replace(patched, placement=Placement.IN_RANGES)
+            return
+        current = self.files(version.number)
+        touched, rewritten = current.holding(patch), []
+        with self.store.draft(version.number + 1) as draft:
+            if touched.files:
+                draft.write("patch", apply_patch(touched.read(), patch, KEY, touched.ranges()))
+                rewritten = survey(draft.read("patch", self.schema))
+            write_manifest(draft, [*current.without(touched).files, *rewritten])
+
+    def _listed(self, version: Version | None) -> FileSet | None:
+        files = version and read_manifest(version)
+        return None if files is None else FileSet(self.store, self.schema, files)
 
 
 @dataclass(frozen=True)
@@ -126,35 +219,40 @@ class DatabaseCheckout:
     """A copy of what a job needs of a database table, and the right to make its next update."""
 
     rows: DataFrame
-    table: JdbcTable
-    store: TableStore
+    catalog: "DatabaseCatalog"
     next_number: int
+    # The database keeps its rows in an order of its own.
+    ranges: KeyRanges | None = None
 
     def save(self, revision: Revision) -> Run:
-        """Publish the change set, apply it in one transaction, and then mark it as applied.
+        """Publish the change set and the rejects, apply the changes, and mark them as applied.
 
         The old values are thus on record before the database loses them, whatever fails later.
-        Rows that have their new value already are spared.
         """
-        observation = Observation()
+        observation, revision = Observation(), revision.rejecting(self.catalog.rules(revision.target))
         revised = revision.observed(observation).applied()
         is_selected = F.col(f"{NOTES}.accepted") | F.isnotnull(f"{NOTES}.error")
         stored = replace(revised, rows=materialize(revised.rows.filter(is_selected)))
-        with self.store.draft(self.next_number) as version:
+        with self.catalog.store.draft(self.next_number) as version:
             version.write("changes", stored.changes())
             totals = _record_run(version, revision, stored, observation)
         changes = version.read("changes", stored.changes().schema)
-        self.table.update(changes.filter(differs("before", "after")), revision.key, revision.target)
-        (version.folder / _APPLIED_MARK).create()
-        return Run(version, revision.target, totals, changes)
+        run = Run(version, revision.target, totals, changes)
+        self.catalog.apply(run)
+        return run
 
 
 @dataclass(frozen=True)
 class DatabaseCatalog:
-    """A catalog updated in place in a database. Each run leaves its records in ``store``."""
+    """A catalog updated in place in a database. Each run leaves its records in ``store``.
+
+    A run is one transaction, unless it is to ``commit_each_batch``. That holds locks only briefly,
+    and keeps the progress made if the run fails.
+    """
 
     table: JdbcTable
     store: TableStore
+    commit_each_batch: bool = False
 
     def read(self, scan: Scan | None = None) -> DataFrame:
         """The whole table, or only the rows and columns of a ``scan``, with null for the rest."""
@@ -173,7 +271,7 @@ class DatabaseCatalog:
     def checkout(self, scan: Scan | None = None) -> DatabaseCheckout:
         """A copy in the shared folder: a job may scan its rows twice, and both scans must agree."""
         number = self.store.next_number()
-        return DatabaseCheckout(materialize(self.read(scan)), self.table, self.store, number)
+        return DatabaseCheckout(materialize(self.read(scan)), self, number)
 
     def nth_id(self, n: int, scan: Scan) -> int | None:
         return self.table.nth_id(n, (scan.start_id, scan.end_id), scan.pending)
@@ -181,6 +279,23 @@ class DatabaseCatalog:
     def update(self, changes: DataFrame, key: str, target: str) -> None:
         self.table.update(changes, key, target)
 
+    def rules(self, target: str) -> Rules:
+        return self.table.rules(target)
+
+    def batch_log(self, run: Run) -> BatchLog:
+        return BatchLog(self.table, run.version.name)
+
+    def apply(self, run: Run) -> None:
+        """Write the latest published run to the database, or those batches that it still lacks."""
+        if self.store.current() != run.version:
+            raise StaleVersionError("another run has been published since, and would be overwritten")
+        if self.commit_each_batch:
+            rejects = run.version.read("rejects") if run.version.has("rejects") else None
+            self.batch_log(run).commit(run.changes, rejects, run.target)
+        else:
+            self.update(run.changes.filter(differs("before", "after")), self.table.key, run.target)
+        (run.version.folder / _APPLIED_MARK).create()
+
 
 Catalog = FileCatalog | DatabaseCatalog
 

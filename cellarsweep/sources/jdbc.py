@@ -1,21 +1,26 @@
-"""A database table that Spark reads in parallel and updates in one transaction."""
+"""A database table that Spark reads in parallel and updates in statements of bounded size."""
 
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellarsweep.functions.text import utf16_length
+from cellarsweep.operators.changes import Rules, longer_than
 from cellarsweep.operators.selection import filter_id_range, filter_pending
 
 # ``start_id < id <= end_id``, where None leaves that side open.
 IdRange = tuple[int | None, int | None]
 
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
+# What JDBC reports as the size of a text column that has no limit.
+_UNLIMITED = (0, 2**31 - 1)
 
 
 class TimeLimits(NamedTuple):
@@ -26,25 +31,48 @@ class TimeLimits(NamedTuple):
     answer: int = 120
 
 
+class ColumnType(NamedTuple):
+    """A column as its table defines it."""
+
+    type_name: str
+    size: int
+    is_nullable: bool
+
+
 class Dialect(NamedTuple):
     """How a database quotes names, skips rows and updates one table from another; and its options.
 
-    A retried task may stage its rows twice, so the update has to accept exact copies.
+    A retried task may stage its rows twice, so the update has to accept exact copies. A text
+    column's size is counted by ``length``, unless its type has a fixed one among ``byte_limits``.
     """
 
     quote: str
     row_after: str
     update: str
     options: Callable[[TimeLimits], dict[str, str]]
+    length: Callable[[Column], Column] = F.length
+    byte_limits: Mapping[str, int] = {}
 
     def quoted(self, name: str) -> str:
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
 
+    def rules(self, column: ColumnType) -> Rules:
+        """The rules by which the database would refuse a value for this column."""
+        rules, kind = {}, column.type_name.upper()
+        if kind in self.byte_limits:
+            rules["too_long_for_column"] = longer_than(self.byte_limits[kind], F.octet_length)
+        elif ("CHAR" in kind or "CLOB" in kind) and column.size not in _UNLIMITED:
+            rules["too_long_for_column"] = longer_than(column.size, self.length)
+        if not column.is_nullable:
+            rules["null_in_required_column"] = F.isnull
+        return rules
+
 
 MYSQL = Dialect(
     "`",
     "LIMIT 1 OFFSET {skipped:d}",
-    "UPDATE {table} t JOIN {staging} s ON s.{key} = t.{key} SET t.{target} = s.{after}",
+    "UPDATE {table} t JOIN {staging} s ON s.{key} = t.{key} SET t.{target} = s.{after}"
+    " WHERE s.{key} {in_batch} AND s.{rejected} = 0",
     lambda limits: {
         "connectTimeout": str(1000 * limits.connect),
         "socketTimeout": str(1000 * limits.answer),
@@ -53,15 +81,41 @@ MYSQL = Dialect(
         "characterEncoding": "UTF-8",
         "createTableOptions": "DEFAULT CHARACTER SET utf8mb4",
     },
+    byte_limits={"TINYTEXT": 2**8 - 1, "TEXT": 2**16 - 1, "MEDIUMTEXT": 2**24 - 1},
 )
 STANDARD = Dialect(
     '"',
     "OFFSET {skipped:d} ROWS FETCH FIRST 1 ROW ONLY",
     "UPDATE {table} t SET {target} ="
     " (SELECT s.{after} FROM {staging} s WHERE s.{key} = t.{key} FETCH FIRST 1 ROW ONLY)"
-    " WHERE t.{key} IN (SELECT s.{key} FROM {staging} s)",
+    " WHERE t.{key} {in_batch} AND t.{key} IN"
+    " (SELECT s.{key} FROM {staging} s WHERE s.{key} {in_batch} AND s.{rejected} = 0)",
     lambda limits: {},
 )
+DERBY = STANDARD._replace(length=utf16_length)
+_DIALECTS = {"mysql": MYSQL, "mariadb": MYSQL, "derby": DERBY}
+
+
+@dataclass(frozen=True)
+class Transaction:
+    """A ``java.sql.Connection``, and the ``runner`` of its statements under the time limit."""
+
+    connection: Any
+    runner: Any
+
+    def execute(self, statement: str) -> int:
+        """Run a statement, and return the number of rows that it changed."""
+        return self.runner.executeUpdate(statement)
+
+    def numbers(self, query: str) -> list[int | None]:
+        """The whole numbers in the first row of a query's answer; none if it has no row."""
+        with closing(self.runner.executeQuery(query)) as answer:
+            columns = range(1, answer.getMetaData().getColumnCount() + 1) if answer.next() else ()
+            return [None if text is None else int(text) for text in map(answer.getString, columns)]
+
+    def commit(self) -> None:
+        """Make the work so far permanent, and go on in a new transaction."""
+        self.connection.commit()
 
 
 @dataclass(frozen=True)
@@ -75,7 +129,7 @@ class Database:
 
     @property
     def dialect(self) -> Dialect:
-        return MYSQL if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else STANDARD
+        return _DIALECTS.get(self.url.removeprefix("jdbc:").partition(":")[0], STANDARD)
 
     def settings(self) -> dict[str, str]:
         """All options in force. The caller's own win over those that follow from the limits."""
@@ -93,14 +147,29 @@ class Database:
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction: all are committed, or all are rolled back."""
-        with self._transaction() as runner:
+        with self.transaction() as transaction:
             for statement in statements:
-                runner.execute(statement)
+                transaction.execute(statement)
+
+    def numbers(self, query: str) -> list[int | None]:
+        with self.transaction() as transaction:
+            return transaction.numbers(query)
 
-    def number(self, query: str) -> int | None:
-        """The whole number in the first row of a query's answer; None if it has no row."""
-        with self._transaction() as runner, closing(runner.executeQuery(query)) as answer:
-            return answer.getLong(1) if answer.next() else None
+    def has_table(self, name: str) -> bool:
+        """Whether the current schema has a table that was created under this unquoted name."""
+        with closing(self.connect()) as connection:
+            known = connection.getMetaData()
+            stored = name.upper() if known.storesUpperCaseIdentifiers() else name
+            place = connection.getCatalog(), connection.getSchema()
+            with closing(known.getTables(*place, stored, None)) as tables:
+                return tables.next()
+
+    def column_type(self, table: str, column: str) -> ColumnType:
+        query = f"SELECT {self.dialect.quoted(column)} FROM {table} WHERE 1 = 0"
+        with self.transaction() as reading, closing(reading.runner.executeQuery(query)) as answer:
+            known = answer.getMetaData()
+            is_nullable = known.isNullable(1) != 0
+            return ColumnType(known.getColumnTypeName(1), known.getPrecision(1), is_nullable)
 
     def connect(self) -> Any:
         """Open a plain ``java.sql.Connection``, as Spark's JDBC source cannot update rows."""
@@ -111,14 +180,14 @@ class Database:
         return java.sql.DriverManager.getConnection(self.url, properties)
 
     @contextmanager
-    def _transaction(self) -> Iterator[Any]:
-        """A ``java.sql.Statement`` under the time limit, on a connection of its own."""
+    def transaction(self) -> Iterator[Transaction]:
+        """A connection of its own, committed when the block ends or rolled back if it fails."""
         with closing(self.connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as runner:
                     runner.setQueryTimeout(int(self.settings()["queryTimeout"]))
-                    yield runner
+                    yield Transaction(connection, runner)
                 connection.commit()
             except BaseException:
                 connection.rollback()
@@ -127,12 +196,20 @@ class Database:
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table with an integer primary key, used through at most ``connections`` at a time."""
+    """A table with an integer primary key, used through at most ``connections`` at a time.
+
+    No statement updates more than ``batch_size`` rows, so none outgrows the database's time limit.
+    """
 
     database: Database
     name: str
     key: str = "id"
     connections: int = 8
+    batch_size: int = 1_000
+
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError(f"batch_size must be at least 1, but is {self.batch_size}")
 
     def read(self, span: IdRange = (None, None), pending: str | None = None) -> DataFrame:
         """The rows in ``span``, or those whose column ``pending`` is null, in even id ranges.
@@ -163,7 +240,7 @@ class JdbcTable:
         start_id, end_id = span
         if None not in span and start_id >= end_id:
             return [(start_id, start_id)]
-        rows = self.database.number(f"SELECT COUNT(*) {self._rows_in(span, pending)}")
+        (rows,) = self.database.numbers(f"SELECT COUNT(*) {self.rows_in(span, pending)}")
         step, cuts = max(1, math.ceil(rows / self.connections)), [start_id]
         for _ in range(step, rows, step):
             if (cut := self.nth_id(step, (cuts[-1], end_id), pending)) is not None:
@@ -172,35 +249,46 @@ class JdbcTable:
 
     def nth_id(self, n: int, span: IdRange, pending: str | None = None) -> int | None:
         """The ``n``-th lowest id that :meth:`read` would give; None if there are fewer."""
+        return next(iter(self.database.numbers(self.nth_id_query(n, span, pending))), None)
+
+    def nth_id_query(self, n: int, span: IdRange, pending: str | None = None) -> str:
         dialect = self.database.dialect
         key, nth = dialect.quoted(self.key), dialect.row_after.format(skipped=n - 1)
-        rows = self._rows_in(span, pending)
-        return self.database.number(f"SELECT {key} {rows} ORDER BY {key} {nth}")
+        return f"SELECT {key} {self.rows_in(span, pending)} ORDER BY {key} {nth}"
+
+    def rules(self, target: str) -> Rules:
+        """What the table's own definition demands of the values in a column."""
+        return self.database.dialect.rules(self.database.column_type(self.name, target))
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
         """Set ``target`` to ``after`` by key, and touch nothing else.
 
-        Executors fill a staging table, and one statement then applies it. An edit that someone
-        made to the same value since the table was read is overwritten.
+        Executors fill a staging table. One statement for each batch of ascending keys then applies
+        it, all in one transaction. An edit that someone made to the same value since the table was
+        read is overwritten.
         """
-        database, dialect = self.database, self.database.dialect
-        staging = f"staged_changes_{uuid.uuid4().hex[:12]}"
-        staged = changes.select(key, "after")
-        key, target, after = map(dialect.quoted, (key, target, "after"))
+        rows = changes.select(F.col(key).alias(self.key), "after", F.lit(False).alias("rejected"))
+        with self.staged(rows, target) as staged, self.database.transaction() as transaction:
+            for batch in staged.batches(transaction):
+                transaction.execute(staged.update(batch))
 
-        database.append(staging, staged.limit(0))
+    @contextmanager
+    def staged(self, rows: DataFrame, target: str) -> Iterator["StagedChanges"]:
+        """Rows of the key, ``after`` and ``rejected`` in a table that lasts for the block."""
+        database, staging = self.database, f"staged_changes_{uuid.uuid4().hex[:12]}"
+        rows = rows.select(self.key, "after", F.col("rejected").cast("int"))
+        database.append(staging, rows.limit(0))
         try:
-            database.append(staging, staged.coalesce(self.connections))
+            # Indexing the filled table would be one statement that grows with the change set.
+            key = database.dialect.quoted(self.key)
             database.execute(f"CREATE INDEX {staging}_key ON {staging} ({key})")
-            database.execute(
-                dialect.update.format(
-                    table=self.name, staging=staging, key=key, target=target, after=after
-                )
-            )
+            database.append(staging, rows.coalesce(self.connections))
+            yield StagedChanges(self, replace(self, name=staging), target)
         finally:
             database.execute(f"DROP TABLE {staging}")
 
-    def _rows_in(self, span: IdRange, pending: str | None) -> str:
+    def rows_in(self, span: IdRange, pending: str | None = None) -> str:
+        """The FROM and WHERE clauses for the rows that :meth:`read` would give."""
         is_pending = f" AND {self.database.dialect.quoted(pending)} IS NULL" if pending else ""
         return f"FROM {self.name} WHERE {self._predicate(*span)}{is_pending}"
 
@@ -209,3 +297,56 @@ class JdbcTable:
         bounds = {">": start_id, "<=": end_id}
         tests = [f"{key} {test} {bound:d}" for test, bound in bounds.items() if bound is not None]
         return " AND ".join(tests) or "1 = 1"
+
+
+class Batch(NamedTuple):
+    """Consecutive staged ``rows``, of which some may be ``rejected``."""
+
+    first_id: int
+    last_id: int
+    rows: int
+    rejected: int
+
+
+@dataclass(frozen=True)
+class StagedChanges:
+    """New values for the column ``target`` of a ``table``, waiting in ``staging``."""
+
+    table: JdbcTable
+    staging: JdbcTable
+    target: str
+
+    def batches(self, transaction: Transaction) -> Iterator[Batch]:
+        """Batches of ``batch_size`` ascending keys; the last may be smaller. No value is fetched.
+
+        A task that is tried again stages some keys twice, and a batch is then topped up.
+        """
+        size, start_id = self.table.batch_size, None
+        while True:
+            batch = Batch(0, start_id, 0, 0)
+            while batch.rows < size:
+                query = self.staging.nth_id_query(size - batch.rows, (batch.last_id, None))
+                end_id = next(iter(transaction.numbers(query)), None)
+                batch = Batch(*transaction.numbers(self._summary((start_id, end_id))))
+                if end_id is None:
+                    yield from [batch] if batch.rows else []
+                    return
+            yield batch
+            start_id = batch.last_id
+
+    def update(self, batch: Batch) -> str:
+        """The statement that writes the values of one batch, but for the rejected ones."""
+        dialect = self.table.database.dialect
+        names = {"key": self.table.key, "target": self.target, "after": "after"}
+        return dialect.update.format(
+            table=self.table.name,
+            staging=self.staging.name,
+            in_batch=f"BETWEEN {batch.first_id:d} AND {batch.last_id:d}",
+            rejected=dialect.quoted("rejected"),
+            **{role: dialect.quoted(name) for role, name in names.items()},
+        )
+
+    def _summary(self, span: IdRange) -> str:
+        key, rejected = map(self.table.database.dialect.quoted, (self.table.key, "rejected"))
+        rows = f"SELECT DISTINCT {key}, {rejected} {self.staging.rows_in(span)}"
+        return f"SELECT MIN({key}), MAX({key}), COUNT(*), SUM({rejected}) FROM ({rows}) batch"

@@ -21,6 +21,9 @@ from cellarsweep.filesystem import Location
 
 log = logging.getLogger(__name__)
 
+# The name of a version's folder: its number, and a random part that tells attempts apart.
+VERSION_NAME = "v[0-9]{10}-[0-9a-f]{12}"
+
 
 class StaleVersionError(RuntimeError):
     """The version that a run started from is no longer the current one."""
@@ -33,11 +36,19 @@ class Version:
     number: int
     folder: Location
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet((self.folder / name).uri)
+    @property
+    def name(self) -> str:
+        return self.folder.uri.rpartition("/")[2]
+
+    def write(
+        self, name: str, rows: DataFrame, rows_per_file: int | None = None, apart: str | None = None
+    ) -> None:
+        """Rows that differ in the column ``apart``, which is not stored, never share a file."""
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        writer.parquet((self.folder / name).uri, partitionBy=apart)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.folder.spark.read
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(schema) if schema else reader).parquet((self.folder / name).uri)
 
     def has(self, name: str) -> bool:
@@ -63,8 +74,12 @@ class TableStore:
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for number in reversed(range(self.next_number())):
-            yield Version(number, self.root / self._pointer(number).read_text())
+        return map(self.version, reversed(range(self.next_number())))
+
+    def version(self, number: int) -> Version:
+        if not self._pointer(number).exists():
+            raise FileNotFoundError(f"{self.root.uri} has no version {number}")
+        return Version(number, self.root / self._pointer(number).read_text())
 
     def current(self) -> Version | None:
         return next(self.history(), None)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cellarsweep import cli
 from cellarsweep.sources.embedded_database import embedded_database, load_table
+from cellarsweep.sources.store import TableStore
 from cellarsweep.workspace import shared_folder
-from tests.support import by_key
+from tests.support import by_key, ids
 
 
 @pytest.fixture
@@ -68,3 +69,27 @@ def test_a_query_leaves_its_store_but_no_intermediate_tables(spark, run, sample_
     run(f"query incremental_key_rebuild --tables {sample_tables}")
     (left,) = set(shared_folder(spark).names()) - before
     assert left.startswith("change-set")
+
+
+def test_a_new_difference_replaces_the_one_before(run, places, folder):
+    output = TableStore(folder / "difference")
+    run(f"backfill-keys --mode run {places}")
+    run(f"backfill-tags --mode run --end-id 4 {places}")
+    assert run(f"diff {places} --output {output.root.uri}") == ['{"changed": 10}']
+    assert run(f"diff {places} --old 0 --new 1 --output {output.root.uri}") == ['{"changed": 3}']
+    changed = by_key(output.read("difference"), "id", "changed_columns")
+    assert changed == dict.fromkeys([1, 2, 4], ["pairing"])
+
+
+def test_a_failed_database_run_is_finished(spark, run, catalog, store):
+    with embedded_database(spark) as database:
+        wine = load_table(database, "wine", catalog)
+        place = f"--jdbc-url {database.url} --store {store.root.uri} --batch-size 3"
+        refusal = 'CONSTRAINT fault CHECK ("id" < 14 OR "text_search" IS NULL)'
+        database.execute(f"ALTER TABLE wine ADD {refusal}")
+        with pytest.raises(Exception, match="check constraint"):
+            run(f"backfill-keys --mode run --commit-each-batch {place}")
+        assert ids(wine.read(pending="text_search")) == [0, 14]
+        database.execute("ALTER TABLE wine DROP CONSTRAINT fault")
+        assert json.loads(run(f"finish backfill_search_keys {place}")[0])["updated"] == 10
+        assert ids(wine.read(pending="text_search")) == [0]

@@ -4,14 +4,16 @@ from dataclasses import replace
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from cellarsweep.operators.changes import write_updates
+from cellarsweep.operators.changes import split_rejects, write_updates
 from cellarsweep.operators.revision import Totals
 from cellarsweep.plans import runs
 from cellarsweep.plans.runs import run_key_job
-from cellarsweep.plans.search_keys import repair_duplicate_keys
-from cellarsweep.sources.catalogs import DatabaseCatalog, last_totals
+from cellarsweep.plans.search_keys import rebuild_search_keys, repair_duplicate_keys
+from cellarsweep.sources.batch_log import BatchLog, Progress
+from cellarsweep.sources.catalogs import DatabaseCatalog, last_totals, saved_runs
 from cellarsweep.sources.embedded_database import embedded_database, load_table
-from cellarsweep.sources.jdbc import MYSQL, Database, JdbcTable, TimeLimits
+from cellarsweep.sources.jdbc import MYSQL, ColumnType, Database, JdbcTable, TimeLimits, Transaction
+from cellarsweep.sources.store import StaleVersionError
 from tests.support import bag, by_key, catalog_of, ids, table
 
 CHANGES = "id BIGINT, after STRING"
@@ -159,3 +161,111 @@ def test_the_undo_record_survives_a_failure_after_the_commit(database, catalog,
         last_totals(stored, "rebuild_search_keys")
     runs.undo_last_run(stored, "rebuild_search_keys")
     assert bag(stored.read()) == bag(catalog)
+
+
+@pytest.fixture
+def updates(monkeypatch) -> list[tuple[int, int]]:
+    """Derby's id of the transaction in which each UPDATE ran, and the rows that it changed."""
+
+    def recording(transaction, statement):
+        changed = execute(transaction, statement)
+        if statement.startswith("UPDATE"):
+            asking = "SELECT XID FROM SYSCS_DIAG.TRANSACTION_TABLE WHERE SQL_TEXT IS NOT NULL"
+            recorded.append((*transaction.numbers(asking), changed))
+        return changed
+
+    recorded, execute = [], Transaction.execute
+    monkeypatch.setattr(Transaction, "execute", recording)
+    return recorded
+
+
+@pytest.mark.parametrize("count, sizes", [(0, []), (8, [4, 4]), (11, [4, 4, 3])])
+def test_no_statement_outgrows_a_batch_and_all_share_a_transaction(
+    spark, database, updates, count, sizes
+):
+    keys = [-(2**63), 2**63 - 1, *range(0, 300, 10)]
+    wine = replace(load_table(database, "wine", catalog_of(spark, zip(keys))), batch_size=4)
+    changes = [(key, f"key {key}") for key in keys[:count]]
+    wine.update(table(spark, CHANGES, changes + changes[::2]), "id", "text_search")
+    assert [changed for _, changed in updates] == sizes and len(dict(updates)) == bool(count)
+    assert by_key(wine.read(), "id", "text_search") == dict.fromkeys(keys) | dict(changes)
+
+
+def test_a_failure_in_the_last_statement_rolls_back_the_earlier_ones(
+    spark, database, catalog, updates
+):
+    wine = replace(load_table(database, "wine", catalog), batch_size=3)
+    database.execute('ALTER TABLE wine ADD CHECK (LENGTH("text_search") < 20)')
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        wine.update(table(spark, CHANGES, [(n, "x" * 2 * n) for n in range(11)]), "id", "text_search")
+    assert [changed for _, changed in updates] == [3, 3, 3]
+    assert bag(wine.read()) == bag(catalog) and leftovers(database) == []
+
+
+def test_values_that_the_column_cannot_hold_are_set_aside_and_the_rest_commit(spark, database):
+    rows = table(spark, "id BIGINT, text_search STRING", [(n, "old") for n in range(6)])
+    wine = load_table(database, "wine", rows, types={"text_search": "VARCHAR(4) NOT NULL"})
+    values = ["한글한글", "😀😀", "a😀😀", "four ", None, ""]
+    rejects = write_updates(table(spark, CHANGES, enumerate(values)), wine, "id", "text_search")
+    errors = {2: "too_long_for_column", 3: "too_long_for_column", 4: "null_in_required_column"}
+    assert by_key(rejects, "id", "error") == errors
+    expected = {n: "old" if n in errors else value for n, value in enumerate(values)}
+    assert by_key(wine.read(), "id", "text_search") == expected
+
+
+@pytest.mark.parametrize(
+    "type_name, size, refused",
+    [("VARCHAR", 86, [3]), ("TINYTEXT", 63, [1, 2]), ("LONGTEXT", 2**29, []), ("JSON", 9, [])],
+)
+def test_mysql_counts_characters_or_bytes_as_the_type_demands(spark, type_name, size, refused):
+    changes = table(spark, CHANGES, enumerate(["한" * 85, "한" * 86, "😀" * 86, "x" * 87, None]))
+    assert ids(split_rejects(changes, MYSQL.rules(ColumnType(type_name, size, True)))[1]) == refused
+
+
+@pytest.fixture
+def stopped(database, catalog, store) -> DatabaseCatalog:
+    """A table with room for 13 characters, on which a rebuild failed in its third batch of four."""
+    wine = load_table(database, "wine", catalog, types={"text_search": "VARCHAR(13)"})
+    stored = DatabaseCatalog(replace(wine, batch_size=4), store, commit_each_batch=True)
+    database.execute("""ALTER TABLE wine ADD CONSTRAINT fault CHECK ("text_search" <> 'Brut')""")
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        run_key_job(stored, "run", all_rows=True)
+    database.execute("ALTER TABLE wine DROP CONSTRAINT fault")
+    return stored
+
+
+def test_a_failed_run_keeps_its_batches_and_is_finished_from_there(
+    database, catalog, stopped, updates
+):
+    old = by_key(catalog, "id", "text_search")
+    new = by_key(rebuild_search_keys(catalog).table(), "id", "text_search") | {2: old[2], 3: old[3]}
+    assert by_key(stopped.read(), "id", "text_search") == old | {n: new[n] for n in range(9)}
+    assert leftovers(database) == []
+
+    database.execute("""UPDATE wine SET "text_search" = 'by hand' WHERE "id" = 8""")
+    for _ in range(2):
+        assert runs.finish_last_run(stopped, "rebuild_search_keys").totals[:4] == (14, 12, 2, 14)
+    assert [changed for _, changed in updates] == [1, 4, 2]
+    assert by_key(stopped.read(), "id", "text_search") == new | {8: "by hand"}
+    (run,) = saved_runs(stopped, "rebuild_search_keys")
+    logged = [(1, 4, 4, 2, 2), (2, 8, 8, 6, 2), (3, 12, 12, 10, 2), (4, 14, 14, 12, 2)]
+    assert bag(stopped.batch_log(run).read()) == bag(logged) and run.is_applied
+    rejects = run.version.read("rejects").select("id", "winery_name", "error")
+    assert bag(rejects) == bag((n, "Birch", "too_long_for_column") for n in (2, 3))
+
+
+def test_a_half_committed_run_can_be_undone_but_then_not_finished(catalog, stopped):
+    assert ids(run_key_job(stopped, "test", all_rows=True, limit=4).changes) == [1, 4]
+    runs.undo_last_run(stopped, "rebuild_search_keys")
+    with pytest.raises(StaleVersionError):
+        runs.finish_last_run(stopped, "rebuild_search_keys")
+    assert bag(stopped.read()) == bag(catalog)
+
+
+def test_two_jobs_cannot_commit_the_same_batch(spark, database, catalog, monkeypatch):
+    batches = BatchLog(load_table(database, "wine", catalog), "one's run")
+    assert batches.commit(table(spark, CHANGES, [(1, "first")]), None, "pairing") == (1, 1, 1, 1, 0)
+    monkeypatch.setattr(BatchLog, "latest", lambda self: Progress())
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        batches.commit(table(spark, CHANGES, [(1, "second")]), None, "pairing")
+    assert by_key(batches.table.read(), "id", "pairing")[1] == "first"

@@ -1,10 +1,10 @@
 """Finding the links among sets that have chosen their prefixes, a block at a time.
 
-Sets with the same anchor are dealt into bounded blocks, most of them of one or two sets. Prefixes
-are joined block by block, so a crowd of near copies does not multiply the rows of that join. Blocks
-with enough matches are compared in a task, which reports a spanning forest and counts instead of
-pairs: rows of a ``set_id``, a ``root`` that it is connected to, and its ``links`` in that
-comparison.
+Sets with the same anchor are dealt into bounded parts, and those of a part that prove to be near
+copies form a block; most blocks have one or two sets. Keys are joined block by block, so a crowd of
+near copies does not multiply the rows of that join, while unrelated sets that merely share a passage
+each join on their own keys. Blocks with enough matches are compared in a task (see
+:mod:`cellarsweep.llm.forests`).
 """
 
 from fractions import Fraction
@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.llm.cliques import proven_cliques
-from cellarsweep.llm.prefix_filter import Block
-from cellarsweep.llm.tasks import Batches, map_batches
+from cellarsweep.llm.forests import compare_blocks
+from cellarsweep.llm.prefix_filter import COMPOUND, Block
+from cellarsweep.llm.tasks import Batches, map_batches, offsets_of
 from cellarsweep.operators.components import connected_components
 from cellarsweep.operators.joins import spread_join
 from cellarsweep.workspace import materialize, materialize_measured
 
 SETS_PER_BLOCK = 1_000
-SHINGLES_PER_BLOCK = 128_000
+TOKENS_PER_BLOCK = 128_000
 
 
 def reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
@@ -34,9 +35,9 @@ def counted_links(prefixed: DataFrame, threshold: Fraction) -> DataFrame:
     by_hubs, others = _hub_links(prefixed, threshold)
     if others is None:
         return by_hubs
-    crowds = materialize(others.filter(F.isnotnull("component")).drop("prefix"))
+    crowds = materialize(others.filter(F.isnotnull("component")).drop("sought", "offered"))
     cliques = materialize(proven_cliques(crowds, threshold))
-    others = others.drop("component").join(cliques.drop("links"), "set_id", "left")
+    others = others.drop("component").join(cliques.drop("links"), "node", "left")
     return by_hubs.union(cliques).union(_links_across(others, threshold))
 
 
@@ -49,129 +50,124 @@ def connecting_links(prefixed: DataFrame, threshold: Fraction) -> DataFrame:
 def _hub_links(prefixed: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame | None]:
     """The forests of all links that end in a hub, and the sets outside the hubs if there are any.
 
-    The hubs, one block of each anchor, connect most of a crowd in time proportional to its size.
+    The hubs, one part of each anchor, connect most of a crowd in time proportional to its size.
     The other sets come with the ``component`` that this puts them in, where it is a large one.
     """
     dealt, is_hub = _dealt(prefixed), F.col("part") == 0
-    blocks, has_crowd = materialize_measured(_blocks(dealt), F.max(~is_hub))
+    blocks, has_crowd = materialize_measured(_blocks(dealt, threshold), F.max(~is_hub))
     pairs = _candidate_pairs(_index(blocks, is_hub), threshold)
     by_hubs = materialize(_forests(blocks, pairs, is_hub, threshold))
     if not has_crowd:
         return by_hubs, None
 
-    members = connected_components(by_hubs, "set_id", "root").toDF("set_id", "component")
+    members = connected_components(by_hubs, "node", "root")
     large = members.groupBy("component").count().filter(F.col("count") >= SETS_PER_BLOCK)
     settled = spread_join(
-        members, large, ["component"], "left_semi", spread_by="set_id", counted_in="count"
-    ).unionByName(large.select("component", F.col("component").alias("set_id")))
-    return by_hubs, dealt.filter(~is_hub).drop("part").join(settled, "set_id", "left")
+        members, large, ["component"], "left_semi", spread_by="node", counted_in="count"
+    ).unionByName(large.select("component", F.col("component").alias("node")))
+    return by_hubs, dealt.filter(~is_hub).drop("part").join(settled, "node", "left")
 
 
 def _links_across(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The forests of all links among ``sets``, but for those within one known ``component``."""
     sets = materialize(sets.withColumn("anchor", F.xxhash64("anchor", "component")))
-    blocks = materialize(_blocks(_dealt(sets), F.min("component")))
+    blocks = materialize(_blocks(_dealt(sets), threshold, F.min("component")))
 
-    # On each shingle one component only waits to be found, so its blocks never pair up.
+    # On each key one component only waits to be found, so its blocks never pair up.
     index = _index(blocks, F.lit(True))
-    waiting = index.groupBy("shingle").agg(F.min("own.component").alias("waiting")).dropna()
-    index = spread_join(index, waiting, ["shingle"], "left", spread_by="own")
-    seeks = F.coalesce(F.col("own.component") != F.col("waiting"), F.lit(True)).alias("seeks")
-    pairs = _candidate_pairs(materialize(index.select("shingle", "own", seeks)), threshold)
+    waiting = index.groupBy("key").agg(F.min("own.component").alias("waiting")).dropna()
+    index = spread_join(index, waiting, ["key"], "left", spread_by="own")
+    leads = F.coalesce(F.col("own.component") != F.col("waiting"), F.lit(True))
+    pairs = _candidate_pairs(materialize(index.withColumn("leads", leads).drop("waiting")), threshold)
     return materialize(_forests(blocks, pairs, F.isnull("component"), threshold))
 
 
 def _dealt(prefixed: DataFrame) -> DataFrame:
     """Add the ``part``, from 0, that keeps the sets of one anchor within the bounds of a block."""
-    load = F.greatest(F.length("shingles") / 8 / SHINGLES_PER_BLOCK, F.lit(1 / SETS_PER_BLOCK))
+    numbers = F.length("tokens") / 8 + F.size("sought") + F.size("offered")
+    load = F.greatest(numbers / TOKENS_PER_BLOCK, F.lit(1 / SETS_PER_BLOCK))
     crowded = materialize(
         prefixed.groupBy("anchor")
         .agg(F.ceil(F.sum(load)).alias("parts"), F.count("*").alias("sets"))
         .filter(F.col("parts") > 1)
     )
-    part = F.zeroifnull(F.pmod(F.xxhash64("set_id"), "parts")).alias("part")
+    part = F.zeroifnull(F.pmod(F.xxhash64("node"), "parts")).alias("part")
     return spread_join(
-        prefixed, crowded, ["anchor"], "left", spread_by="set_id", counted_in="sets"
+        prefixed, crowded, ["anchor"], "left", spread_by="node", counted_in="sets"
     ).select(*prefixed.columns, part)
 
 
-def _blocks(dealt: DataFrame, component: Column | None = None) -> DataFrame:
-    """Each block's members and the union of their prefixes, and their ``component`` if known."""
-    prefix_length = F.size("prefix").alias("prefix_length")
-    member = F.struct("set_id", "copies", "size", "matches", prefix_length, "shingles")
-    return dealt.groupBy("anchor", "part").agg(
-        F.min("set_id").alias("block"),
+def _blocks(dealt: DataFrame, threshold: Fraction, component: Column | None = None) -> DataFrame:
+    """Each block's members and the union of their keys, and their ``component`` if known."""
+
+    def split_all(batches: Batches) -> Batches:
+        return (_split_by_pivot(parts, threshold) for parts in batches)
+
+    described = "node", "copies", "size", "matches", "length", "tokens", "weights"
+    parts = dealt.groupBy("anchor", "part").agg(
         F.lit(component).cast("long").alias("component"),
-        F.sum("size").alias("bulk"),
-        F.min("matches").alias("matches"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-        F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefix"),
-        F.collect_list(member).alias("members"),
+        F.collect_list(F.struct(*described, "sought", "offered")).alias("members"),
+    )
+    sought, offered = (F.flatten(f"members.{keys}") for keys in ("sought", "offered"))
+    return map_batches(parts, split_all, parts.schema.toDDL()).select(
+        "part",
+        "component",
+        F.array_min("members.node").alias("block"),
+        F.aggregate("members.size", F.lit(0).cast("long"), lambda a, b: a + b).alias("bulk"),
+        F.array_min("members.matches").alias("matches"),
+        F.array_min("members.size").alias("smallest"),
+        F.array_max("members.size").alias("largest"),
+        F.array_distinct(sought).alias("sought"),
+        F.array_except(offered, sought).alias("offered"),
+        F.transform("members", lambda x: x.dropFields("sought", "offered")).alias("members"),
     )
 
 
-def _index(blocks: DataFrame, seeks: Column) -> DataFrame:
-    summary = F.struct("bulk", "block", "matches", "smallest", "largest", "component")
-    return blocks.select(F.explode("prefix"), summary, seeks).toDF("shingle", "own", "seeks")
+def _split_by_pivot(parts: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """A row for each group of near copies among the ``members`` of each part."""
+    sizes, members = parts["members"].value_lengths().to_numpy(), parts["members"].flatten()
+    pivots = offsets_of(sizes)[:-1].repeat(sizes)
+    for start, size in zip(offsets_of(sizes)[:-1][sizes > 1], sizes[sizes > 1]):
+        pivots[start : start + size] += Block(members.slice(start, size)).pivots(threshold)
+    chosen, counts = np.unique(pivots, return_counts=True)
+    grouped = members.take(np.argsort(pivots, kind="stable"))
+    lists = pa.ListArray.from_arrays(offsets_of(counts), grouped, parts["members"].type)
+    owners = np.arange(len(parts)).repeat(sizes)[chosen]
+    return parts.drop_columns("members").take(owners).append_column("members", lists)
+
+
+def _index(blocks: DataFrame, leads: Column) -> DataFrame:
+    """A row for each ``key`` of a block, with whether it ``seeks`` it and whether it ``leads``."""
+    own = F.struct("bulk", "block", "matches", "smallest", "largest", "component").alias("own")
+    keys = F.posexplode(F.concat("sought", "offered")).alias("place", "key")
+    keyed = blocks.select(own, leads.alias("leads"), F.size("sought").alias("sought"), keys)
+    return keyed.select("key", (F.col("place") < F.col("sought")).alias("seeks"), "own", "leads")
 
 
 def _candidate_pairs(index: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a ``light`` and a ``heavy`` block, one of which seeks, that may hold a link."""
+    """Pairs of a ``light`` and a ``heavy`` block, one of which leads, that may hold a link."""
     own, other = F.col("own"), F.col("other")
-    offered = index.toDF("shingle", "other", "seeks_too")
+    # Whether the leading block seeks is part of the join key, so two offers never form a row.
+    met_by = F.when(F.col("seeks"), F.lit([True, False])).otherwise(F.lit([True]))
+    others = index.select("key", F.explode(met_by), "own", "leads")
+    others = others.toDF("key", "seeks", "other", "leads_too")
     light, heavy = (pick(own, other)["block"] for pick in (F.least, F.greatest))
+    is_compound = F.col("key").bitwiseAND(COMPOUND) != 0
+    needed = F.when(is_compound, 1).otherwise(F.least(own["matches"], other["matches"]))
     return (
-        spread_join(index.filter("seeks"), offered, ["shingle"], spread_by="own")
-        .filter((own < other) | ~F.col("seeks_too"))
+        spread_join(index.filter("leads"), others, ["key", "seeks"], spread_by="own")
+        .filter((own < other) | ~F.col("leads_too"))
         .filter(F.coalesce(own["component"] != other["component"], F.lit(True)))
         .filter(reaches(own["largest"], other["smallest"], threshold))
         .filter(reaches(other["largest"], own["smallest"], threshold))
         .groupBy(light.alias("light"), heavy.alias("heavy"))
-        .agg((F.count("*") >= F.min(F.least(own["matches"], other["matches"]))).alias("enough"))
+        .agg((F.count("*") >= F.min(needed)).alias("enough"))
         .filter("enough")
     )
 
 
 def _forests(blocks: DataFrame, pairs: DataFrame, inside: Column, threshold: Fraction) -> DataFrame:
-    """Compare the ``pairs`` of blocks, and the blocks that meet ``inside`` with themselves."""
-
-    def compare_all(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [_compare(*pair, threshold) for pair in zip(batch["light"], batch["heavy"])]
-            yield pa.record_batch(list(np.hstack(found)), names=["set_id", "root", "links"])
-
-    # The heavy block joins last, so it is not shuffled once for each of its partners.
-    between = pairs = materialize(pairs.select("light", "heavy"))
-    for end, partner in (("light", "heavy"), ("heavy", "light")):
-        members = blocks.select("block", "members").toDF(end, f"{end}_members")
-        between = spread_join(between, members, [end], spread_by=partner, like=pairs)
-    between = between.select("light_members", "heavy_members").toDF("light", "heavy")
-    alone = blocks.filter(inside & (F.size("members") > 1)).select(F.col("members").alias("light"))
-    tiles = between.unionByName(alone, allowMissingColumns=True)
-    return map_batches(tiles, compare_all, "set_id long, root long, links long")
-
-
-def _compare(light: pa.ListScalar, heavy: pa.ListScalar, threshold: Fraction) -> np.ndarray:
-    """The forest of two blocks, or of one with itself if ``heavy`` is null."""
-    left = Block(light.values)
-    right = Block(heavy.values) if heavy.is_valid else left
-    here, there = left.links_to(right, threshold)
-    set_ids, copies = left.set_ids, left.copies
-    if right is not left:
-        there = there + len(set_ids)
-        here, there = np.append(here, there), np.append(there, here)
-        set_ids, copies = np.append(set_ids, right.set_ids), np.append(copies, right.copies)
-    links = np.bincount(here, copies[there], len(set_ids)).astype(np.int64)
-    roots = set_ids[_lowest_connected(len(set_ids), here, there)]
-    return np.stack([set_ids, roots, links])[:, links > 0]
-
-
-def _lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    root = np.arange(nodes)
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
+    def verify(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+        return Block(left).links_to(Block(right), threshold)
+
+    return compare_blocks(blocks, pairs, inside, verify)

@@ -17,53 +17,57 @@ from cellarsweep.llm.tasks import Batches, bytes_of, map_batches
 from cellarsweep.operators.joins import spread_join
 from cellarsweep.workspace import materialize
 
-_SET = ["set_id", "component", "size", "copies"]
+_SET = ["node", "component", "size", "copies"]
 
 
 def proven_cliques(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """``set_id, component, links`` of the ``members`` that are near their component's centre.
+    """``node, component, links`` of the ``members`` that are near their component's centre.
 
     ``links`` counts the copies of the component's other such sets, all of which are similar to it.
     """
     postings = _postings(members)
     centres = materialize(_centres(members, postings))
     on_centre = spread_join(
-        postings, centres, ["component", "shingle"], spread_by="set_id", counted_in="holders"
+        postings, centres, ["component", "token"], spread_by="node", counted_in="holders"
     )
     lacking, extra = F.col("centre") - F.col("count"), F.col("size") - F.col("count")
     drift = lacking * threshold.denominator + extra * threshold.numerator
     leeway = F.col("centre") * (threshold.denominator - threshold.numerator)
-    near = materialize(on_centre.groupBy(*_SET, "centre").count().filter(2 * drift <= leeway))
+    overlaps = on_centre.groupBy(*_SET, "centre").agg(F.sum("weight").alias("count"))
+    near = materialize(overlaps.filter(2 * drift <= leeway))
 
     sums = F.sum("copies").alias("all_copies"), F.count("*").alias("sets")
     totals = near.groupBy("component").agg(*sums)
-    return spread_join(near, totals, ["component"], spread_by="set_id", counted_in="sets").select(
-        "set_id", "component", (F.col("all_copies") - F.col("copies")).alias("links")
+    return spread_join(near, totals, ["component"], spread_by="node", counted_in="sets").select(
+        "node", "component", (F.col("all_copies") - F.col("copies")).alias("links")
     )
 
 
 def _postings(members: DataFrame) -> DataFrame:
     def unpack(batches: Batches) -> Batches:
         for batch in batches:
-            data, offsets = bytes_of(batch["shingles"])
-            lists = pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
-            yield batch.select(_SET).append_column("shingles", lists)
+            unpacked = batch.select(_SET)
+            for name in ("token", "weight"):
+                data, offsets = bytes_of(batch[f"{name}s"])
+                lists = pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
+                unpacked = unpacked.append_column(name, lists)
+            yield unpacked
 
-    schema = "".join(f"{name} long, " for name in _SET) + "shingles array<long>"
-    unpacked = map_batches(members.select(*_SET, "shingles"), unpack, schema)
-    return unpacked.select(*_SET, F.explode("shingles").alias("shingle"))
+    schema = "".join(f"{name} long, " for name in _SET) + "token array<long>, weight array<long>"
+    unpacked = map_batches(members.select(*_SET, "tokens", "weights"), unpack, schema)
+    return unpacked.select(*_SET, F.inline(F.arrays_zip("token", "weight")))
 
 
 def _centres(members: DataFrame, postings: DataFrame) -> DataFrame:
-    """The shingles of each component's centre, with their ``holders`` and their number, ``centre``.
+    """The tokens of each component's centre, with their ``holders`` and total weight, ``centre``.
 
-    A centre has less than twice as many shingles as the component's average set.
+    A centre has less than twice as many tokens as the component's average set.
     """
     crowds = materialize(members.groupBy("component").agg(F.count("*").alias("sets")))
-    held = materialize(postings.groupBy("component", "shingle").agg(F.count("*").alias("holders")))
+    held = postings.groupBy("component", "token", "weight").agg(F.count("*").alias("holders"))
     return (
-        spread_join(held, crowds, ["component"], spread_by="shingle")
+        spread_join(materialize(held), crowds, ["component"], spread_by="token")
         .filter(2 * F.col("holders") > F.col("sets"))
-        .withColumn("centre", F.count("*").over(Window.partitionBy("component")))
-        .drop("sets")
+        .withColumn("centre", F.sum("weight").over(Window.partitionBy("component")))
+        .drop("sets", "weight")
     )

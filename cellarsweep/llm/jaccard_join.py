@@ -3,8 +3,8 @@
 1. Documents with equal sets become one set with a number of copies.
 2. Sets with too many shingles of their own can have no partner. A fraction of the shingles proves
    that, and in most corpora it rules out most sets.
-3. The shingles of the other sets are counted exactly, and each set chooses its prefix by those
-   counts (see :mod:`cellarsweep.llm.prefix_filter`).
+3. The shingles of the other sets are counted exactly, those with the same holders are merged, and
+   each set chooses its prefix and keys by the counts (see :mod:`cellarsweep.llm.prefix_filter`).
 4. Prefixes are joined, and sets with enough matches are verified (see
    :mod:`cellarsweep.llm.block_join`). Connected components of the links are the groups.
 """
@@ -21,10 +21,10 @@ from xxhash import xxh3_128_digest
 
 from cellarsweep.llm.block_join import connecting_links, counted_links, reaches
 from cellarsweep.llm.columns import text_or_empty, unwrap, wrap
-from cellarsweep.llm.prefix_filter import choose_prefix, least_overlap
+from cellarsweep.llm.forests import group_nodes
+from cellarsweep.llm.prefix_filter import Prefix, choose_prefix, least_overlap
 from cellarsweep.llm.shingles import shingle_sets
 from cellarsweep.llm.tasks import Batches, map_batches, text_blocks
-from cellarsweep.operators.components import connected_components
 from cellarsweep.operators.joins import prefilter, spread_join
 from cellarsweep.workspace import (
     ScratchFolder,
@@ -94,7 +94,7 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(summaries: DataFrame) -> DataFrame:
-    """Each set's ``set_id``, ``size``, ``copies``, ``first`` row and whether it ``may_link``."""
+    """Each set's ``node``, ``size``, ``copies``, ``first`` row and whether it ``may_link``."""
     summaries = summaries.filter(F.col("size") > 0).withColumn("owner", F.xxhash64("digest"))
     private = (
         summaries.select("owner", F.explode("prefix").alias("shingle"))
@@ -108,7 +108,7 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
         summaries.withColumn("row_number", F.monotonically_increasing_id())
         .groupBy("owner", "digest", "size", "spare")
         .agg(
-            F.min("row_number").alias("set_id"),
+            F.min("row_number").alias("node"),
             F.count("*").alias("copies"),
             F.min(F.struct(*_IDENTITY)).alias("first"),
         )
@@ -117,73 +117,68 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
     is_ambiguous = F.count("*").over(Window.partitionBy("owner")) > 1
     may_link = is_ambiguous | (F.coalesce("private", F.lit(0)) <= F.col("spare"))
     return sets.join(private, "owner", "left").select(
-        "digest", "set_id", "size", "copies", "first", may_link.alias("may_link")
+        "digest", "node", "size", "copies", "first", may_link.alias("may_link")
     )
 
 
-def _shared_shingles(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``sets`` that share enough, each with its ``shared`` shingles and their ``holders``."""
+def _shared_tokens(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``sets`` that share enough, each with its ``shared`` tokens, weights and holders.
+
+    A token is the lowest of the shingles that have the same holders, as a checksum of those tells.
+    """
 
     def shingle(batches: Batches) -> Batches:
         for batch in batches:
             for rows in map(batch.__getitem__, text_blocks(batch["text"])):
                 whole = pa.array(shingle_sets(rows["text"], similarity.words), pa.list_(pa.int64()))
-                yield pa.record_batch({"set_id": rows["set_id"], "shingles": whole})
-
-    wanted = sets.select("set_id", "first.*")
-    chosen = _pick(prefilter(texts, wanted, _IDENTITY), wanted).select("set_id", "text")
-    whole = materialize(map_batches(chosen, shingle, "set_id long, shingles array<long>"))
-    postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
-    counts = materialize(
-        postings.groupBy("shingle").agg(F.count("*").alias("holders")).filter(F.col("holders") > 1)
+                yield pa.record_batch({"node": rows["node"], "shingles": whole})
+
+    wanted = sets.select("node", "first.*")
+    chosen = _pick(prefilter(texts, wanted, _IDENTITY), wanted).select("node", "text")
+    whole = materialize(map_batches(chosen, shingle, "node long, shingles array<long>"))
+    postings = whole.select("node", F.explode("shingles").alias("shingle"))
+    tokens = materialize(
+        postings.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("checksum"))
+        .filter(F.col("holders") > 1)
+        .groupBy("holders", "checksum")
+        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+        .drop("checksum")
     )
+    postings = prefilter(postings, tokens, ["shingle"])
     return (
-        spread_join(postings, counts, ["shingle"], spread_by="set_id", counted_in="holders")
-        .repartition("set_id")
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("shingle", "holders")).alias("shared"))
-        .join(sets.select("set_id", "size", "copies"), "set_id")
-        .filter(reaches(F.size("shared"), F.col("size"), similarity.threshold))
+        spread_join(postings, tokens, ["shingle"], spread_by="node", counted_in="holders")
+        .repartition("node")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("shingle", "weight", "holders")).alias("shared"),
+            F.sum("weight").alias("weight"),
+        )
+        .join(sets.select("node", "size", "copies"), "node")
+        .filter(reaches(F.col("weight"), F.col("size"), similarity.threshold))
     )
 
 
 def _with_prefixes(sharing: DataFrame, similarity: Similarity) -> DataFrame:
-    def choose(shared: pa.ListScalar, size: int) -> tuple[int, int, np.ndarray, bytes]:
-        shingles, holders = (column.to_numpy() for column in shared.values.flatten())
-        ordered, length, matches, anchor = choose_prefix(shingles, holders, size, threshold)
-        return matches, anchor, ordered[:length], ordered.tobytes()
+    def choose(shared: pa.ListScalar, size: int) -> Prefix:
+        columns = (column.to_numpy() for column in shared.values.flatten())
+        prefix = choose_prefix(*columns, size, threshold)
+        return prefix._replace(tokens=prefix.tokens.tobytes(), weights=prefix.weights.tobytes())
 
     def choose_all(batches: Batches) -> Batches:
         for batch in batches:
             columns = zip(*map(choose, batch["shared"], batch["size"].to_pylist()))
             yield pa.record_batch(
-                [batch["set_id"], batch["copies"], batch["size"], *map(pa.array, columns)],
-                names=["set_id", "copies", "size", "matches", "anchor", "prefix", "shingles"],
+                [batch["node"], batch["copies"], batch["size"], *map(pa.array, columns)],
+                names=["node", "copies", "size", *Prefix._fields],
             )
 
     threshold = similarity.threshold
-    schema = "set_id long, copies long, size long, matches long, anchor long"
-    return map_batches(sharing, choose_all, f"{schema}, prefix array<long>, shingles binary")
-
-
-def _grouped_sets(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """Each set's ``digest`` with the first row of its group, the ``leader``, and ``n_links``."""
-    components = connected_components(forests, "set_id", "root").toDF("set_id", "component")
-    linked = materialize(
-        forests.groupBy("set_id")
-        .agg(F.sum("links").alias("links"))
-        .join(sets.select("set_id", "first"), "set_id")
-        .join(components, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = spread_join(linked, leaders, ["component"], spread_by="set_id")
-    return sets.join(led.select("set_id", "links", "leader"), "set_id", "left").select(
-        "digest",
-        "copies",
-        F.coalesce("leader", "first").alias("leader"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    schema = (
+        "node long, copies long, size long, tokens binary, weights binary, length long, "
+        "matches long, anchor long, sought array<long>, offered array<long>"
     )
+    return map_batches(sharing, choose_all, schema)
 
 
 def _grouped_rows(
@@ -200,9 +195,9 @@ def _grouped_rows(
     with temporary_tables(), short_lived_shuffles(spark):
         summaries = materialize(_summaries(texts, similarity))
         sets = materialize(_distinct_sets(summaries))
-        sharing = _shared_shingles(texts, sets.filter("may_link"), similarity)
+        sharing = _shared_tokens(texts, sets.filter("may_link"), similarity)
         prefixed = materialize(_with_prefixes(sharing, similarity))
-        grouped = materialize(_grouped_sets(sets, find_links(prefixed, similarity.threshold)))
+        grouped = materialize(group_nodes(sets, find_links(prefixed, similarity.threshold)))
 
         rows = summaries.select(*_IDENTITY, "size", "digest")
         with_words = rows.filter(F.col("size") > 0).withColumn("origin", F.spark_partition_id())

@@ -1,24 +1,45 @@
 """Adaptive prefix filtering (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 
-Put all shingles in one order. If a set of n must share at least t with a partner, then the first m
-shingles that the two share lie among its first n - t + m. Ordinary prefix filtering takes m = 1. A
-larger m costs more postings but lets fewer pairs through, so each set picks its own. Two sets are
-verified only if their prefixes share as many shingles as the smaller of their two m.
+Shingles that are in exactly the same sets, such as those of a shared paragraph, are one *token*,
+whose weight is their number. Put all tokens in one order. A set can lack only so much weight of what
+it has in common with a partner, so the first m tokens that the two share lie in a prefix of it.
+Ordinary prefix filtering takes m = 1. A larger m costs a longer prefix but lets fewer pairs through,
+so each set picks its own, and one of two ways to demand it:
+
+* Join on single tokens and count the matches. Two sets need as many as the smaller of their two m.
+* Join on *compound* keys, one for each choice of those first m tokens. Where the tokens' lists are
+  long, as in texts that are put together from common paragraphs, this never forms the many pairs
+  that share only one.
+
+Two sets meet on a key if both have it and at least one *seeks* it. Each seeks the keys that it chose
+and *offers* the plainer ones, so that two sets meet by the plainer of their two choices.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from cellarsweep.llm.tasks import bytes_of, sorted_distinct
+from cellarsweep.llm.tasks import bytes_of, offsets_of, sorted_distinct
 
 MAX_MATCHES = 12
-# What verifying one shingle of a candidate costs, if joining one posting costs 1.
+# What verifying one shingle of a candidate and shipping one key cost, if joining a posting costs 1.
 VERIFICATION_COST = 0.1
+KEY_COST = 8
+# The share of candidates expected to pass one more match: of any prefix token, or of a given one.
+PASS_ANY_TOKEN = 1 / 2
+PASS_GIVEN_TOKEN = 1 / 16
+# A compound key that is expected in no more other sets than this takes no further token.
+SHORT_LIST = 1
+KEYS_PER_TOKEN = 16
+# The lowest bit of a key says whether it is compound, and so a sufficient match by itself.
+COMPOUND = 1
 
-_MATRIX_CELLS = 1 << 21
+# An odd constant (2 ** 64 over the golden ratio) that chains tokens in order.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
+_MATRIX_CELLS = 1 << 20
 
 
 def least_overlap(size: int, threshold: Fraction) -> int:
@@ -27,94 +48,153 @@ def least_overlap(size: int, threshold: Fraction) -> int:
 
 
 class Prefix(NamedTuple):
-    """A set's ``shingles`` in the common order, of which the first ``length`` need ``matches``.
+    """A set's ``tokens`` in the common order, of which the first ``length`` need ``matches``.
 
-    Near copies mostly have the same ``anchor``: the first of the commonest shingles that even the
-    shortest prefix has to include.
+    Near copies mostly have the same ``anchor``, which is made of three tokens that they can hardly
+    lack. The set joins on the keys that are ``sought`` and ``offered``.
     """
 
-    shingles: np.ndarray
+    tokens: np.ndarray
+    weights: np.ndarray
     length: int
     matches: int
     anchor: int
+    sought: np.ndarray
+    offered: np.ndarray
+
+
+def _most_lacking(weights: np.ndarray, slack: int) -> int:
+    """How many of these tokens a partner can lack, if it may lack a weight of ``slack``."""
+    return int(np.searchsorted(np.cumsum(np.sort(weights)), slack, "right"))
+
+
+def _compound_keys(
+    tokens: np.ndarray, weights: np.ndarray, holders: np.ndarray, slack: int, most_keys: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """The sought and offered keys of up to one token, two and so on, and the candidates expected."""
+    before, finished, lengthened, settled = offsets_of(weights)[:-1], [], [tokens[:0]], 0.0
+    keys, matched, starts = np.zeros((3, 1), np.int64)
+    expected = None
+    for _ in range(min(MAX_MATCHES, len(tokens) - _most_lacking(weights, slack))):
+        # A token can be the next shared one if all that were passed over fit into the slack.
+        choices = np.searchsorted(before, slack + matched, "right") - starts
+        if (most_keys := most_keys - choices.sum()) < 0 or not len(keys):
+            return
+        parent = np.arange(len(keys)).repeat(choices)
+        place = np.arange(len(parent)) + (starts - offsets_of(choices)[:-1])[parent]
+        keys = (keys[parent] ^ tokens[place]) * _MULTIPLIER
+        expected = holders[place] - 1 if expected is None else expected[parent] * PASS_GIVEN_TOKEN
+        sought = np.concatenate([*finished, keys]) | COMPOUND
+        yield sought, np.concatenate(lengthened) | COMPOUND, settled + expected.sum()
+
+        is_long = expected > SHORT_LIST
+        finished.append(keys[~is_long])
+        lengthened.append(keys[is_long])
+        settled += expected[~is_long].sum()
+        states = keys, matched[parent] + weights[place], place + 1, expected
+        keys, matched, starts, expected = (state[is_long] for state in states)
 
 
 def choose_prefix(
-    shared: np.ndarray, holders: np.ndarray, size: int, threshold: Fraction
+    tokens: np.ndarray, weights: np.ndarray, holders: np.ndarray, size: int, threshold: Fraction
 ) -> Prefix:
-    """The prefix with the lowest estimated cost for a set of ``size`` shingles.
+    """The prefix and keys with the lowest estimated cost for a set of ``size`` shingles.
 
-    ``shared`` are those that other sets have too, and ``holders`` how many sets have each. The
-    order is rarest first, by powers of two. The set's other shingles would precede them all and
-    match nothing, so they are left out.
+    ``tokens`` are those that other sets have too, and ``holders`` how many sets have each. The order
+    is rarest first, by powers of two. The set's other shingles would precede them all and match
+    nothing, so they are left out.
     """
     rarity = np.frexp(holders)[1]
-    order = np.lexsort((shared, rarity))
-    shared, holders, rarity = shared[order], holders[order], rarity[order]
-    slack = len(shared) - least_overlap(size, threshold)
-
-    postings = np.cumsum(holders - 1)[slack : slack + MAX_MATCHES]
-    # A candidate with m matches uses up m postings.
-    candidates = postings / np.arange(1, len(postings) + 1)
-    matches = 1 + int(np.argmin(postings + candidates * size * VERIFICATION_COST))
-    anchor = shared[np.searchsorted(rarity, rarity[slack])]
-    return Prefix(shared, slack + matches, matches, int(anchor))
+    order = np.lexsort((tokens, rarity))
+    tokens, weights, holders, rarity = (x[order] for x in (tokens, weights, holders, rarity))
+    slack, verification = weights.sum() - least_overlap(size, threshold), size * VERIFICATION_COST
+
+    shortest = int(np.searchsorted(np.cumsum(weights), slack, "right")) + 1
+    lengths = np.arange(shortest, min(shortest + MAX_MATCHES, len(tokens) + 1))
+    matches = np.maximum(1, lengths - _most_lacking(weights[: lengths[-1]], slack))
+    postings = np.cumsum(holders - 1)[lengths - 1]
+    costs = postings + verification * postings[0] * PASS_ANY_TOKEN ** (matches - 1)
+    best = int(costs.argmin())
+    sought = singles = tokens[: lengths[best]] & ~COMPOUND
+    offered, lowest = singles[:0], costs[best]
+
+    most_keys = min(size, KEYS_PER_TOKEN * len(tokens), int(lowest / KEY_COST))
+    for keys, plainer, candidates in _compound_keys(tokens, weights, holders, slack, most_keys):
+        cost = KEY_COST * (len(keys) + len(plainer)) + (1 + verification) * candidates
+        if cost < lowest:
+            sought, offered, lowest = keys, np.append(singles, plainer), cost
+
+    core = tokens[np.searchsorted(rarity, rarity[shortest - 1]) :]
+    anchor = int(core[0] ^ np.sort(core[1:])[:2].sum())
+    return Prefix(tokens, weights, int(lengths[best]), int(matches[best]), anchor, sought, offered)
 
 
 class _Postings(NamedTuple):
-    """Which ``holder``, of ``sets`` numbered from 0, has which ``shingle``."""
+    """Which ``holder``, of ``sets`` numbered from 0, has which ``token``, and what that counts."""
 
     sets: int
     holder: np.ndarray
-    shingle: np.ndarray
+    token: np.ndarray
+    weight: np.ndarray
 
     def of_sets(self, chosen: np.ndarray) -> "_Postings":
         kept, numbers = chosen[self.holder], np.cumsum(chosen) - 1
-        return _Postings(int(chosen.sum()), numbers[self.holder[kept]], self.shingle[kept])
+        holder = numbers[self.holder[kept]]
+        return _Postings(int(chosen.sum()), holder, self.token[kept], self.weight[kept])
 
     def incidence(self, columns: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(columns, self.shingle)
-        found = columns.take(places, mode="clip") == self.shingle
-        matrix = np.zeros((self.sets, len(columns)), np.float32)
-        matrix[self.holder[found], places[found]] = 1
+        places = np.searchsorted(columns, self.token)
+        found = columns.take(places, mode="clip") == self.token
+        matrix = np.zeros((self.sets, len(columns)))
+        matrix[self.holder[found], places[found]] = self.weight[found]
         return matrix
 
     def shared_with(self, other: "_Postings") -> np.ndarray:
-        """How many shingles each of these sets has in common with each of the ``other``."""
-        distinct = sorted_distinct(self.shingle), sorted_distinct(other.shingle)
+        """The weight that each of these sets has in common with each of the ``other``."""
+        distinct = sorted_distinct(self.token), sorted_distinct(other.token)
         common = np.intersect1d(*distinct, assume_unique=True)
-        counts = np.zeros((self.sets, other.sets), np.int64)
+        shared = np.zeros((self.sets, other.sets))
         step = _MATRIX_CELLS // max(self.sets, other.sets, 1)
         for start in range(0, len(common), step):
             columns = common[start : start + step]
-            counts += (self.incidence(columns) @ other.incidence(columns).T).astype(np.int64)
-        return counts
+            shared += self.incidence(columns) @ np.sign(other.incidence(columns)).T
+        return shared.astype(np.int64)
 
 
 class Block:
     """A bounded number of sets with their prefixes, as a task holds them."""
 
     def __init__(self, members: pa.StructArray):
-        self.set_ids, self.copies, self._sizes, self._matches, lengths = (
-            members.field(name).to_numpy()
-            for name in ("set_id", "copies", "size", "matches", "prefix_length")
+        self._sizes, self._matches, lengths = (
+            members.field(name).to_numpy() for name in ("size", "matches", "length")
         )
-        data, offsets = bytes_of(members.field("shingles"))
-        shingles, offsets = data.view(np.int64), offsets // 8
-        holder = np.repeat(np.arange(len(members)), np.diff(offsets))
-        in_prefix = np.arange(len(shingles)) < (offsets[:-1] + lengths)[holder]
-        self._whole = _Postings(len(members), holder, shingles)
-        self._prefixes = _Postings(len(members), holder[in_prefix], shingles[in_prefix])
-
-    def links_to(self, other: "Block", threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """The positions here and in ``other`` of the pairs of distinct sets that are similar."""
+        (tokens, offsets), (weights, _) = (bytes_of(members.field(x)) for x in ("tokens", "weights"))
+        tokens, self._offsets = tokens.view(np.int64), offsets // 8
+        holder = np.repeat(np.arange(len(members)), np.diff(self._offsets))
+        in_prefix = np.arange(len(tokens)) < (self._offsets[:-1] + lengths)[holder]
+        self._whole = _Postings(len(members), holder, tokens, weights.view(np.int64))
+        self._prefixes = _Postings(len(members), *(x[in_prefix] for x in (holder, tokens, in_prefix)))
+
+    def pivots(self, threshold: Fraction) -> np.ndarray:
+        """For each set, the position of one that has a ``threshold`` share of its tokens' weight."""
+        sets, holder, token, weight = self._whole
+        distinct, codes = np.unique(token, return_inverse=True)
+        totals, pivots = np.bincount(holder, weight, sets), np.full(sets, -1)
+        for pivot in np.argsort(-totals, kind="stable"):
+            if pivots[pivot] < 0:
+                has = np.zeros(len(distinct), bool)
+                has[codes[self._offsets[pivot] : self._offsets[pivot + 1]]] = True
+                is_near = np.bincount(holder, weight * has[codes], sets) >= float(threshold) * totals
+                pivots[is_near & (pivots < 0)] = pivot
+        return pivots
+
+    def links_to(self, other: "Block", threshold: Fraction) -> np.ndarray:
+        """Which sets here are similar to which of the ``other``."""
         needed = np.minimum.outer(self._matches, other._matches)
-        is_candidate = self._prefixes.shared_with(other._prefixes) >= needed
-        is_candidate &= np.not_equal.outer(self.set_ids, other.set_ids)
-        here, there = is_candidate.any(axis=1), is_candidate.any(axis=0)
+        is_link = self._prefixes.shared_with(other._prefixes) >= needed
+        here, there = is_link.any(axis=1), is_link.any(axis=0)
 
         overlap = self._whole.of_sets(here).shared_with(other._whole.of_sets(there))
         union = np.add.outer(self._sizes[here], other._sizes[there]) - overlap
-        is_similar = overlap * threshold.denominator >= union * threshold.numerator
-        rows, columns = np.nonzero(is_similar & is_candidate[np.ix_(here, there)])
-        return np.flatnonzero(here)[rows], np.flatnonzero(there)[columns]
+        is_link[np.ix_(here, there)] &= overlap * threshold.denominator >= union * threshold.numerator
+        return is_link

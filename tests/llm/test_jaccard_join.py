@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -7,7 +8,7 @@ import pytest
 
 from cellarsweep.llm import block_join
 from cellarsweep.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
-from cellarsweep.llm.prefix_filter import choose_prefix
+from cellarsweep.llm.prefix_filter import COMPOUND, choose_prefix
 from cellarsweep.operators import joins
 from cellarsweep.workspace import shared_folder
 from tests.brute_force import clusters
@@ -117,13 +118,69 @@ def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
 def test_a_prefix_grows_while_its_lists_are_short():
     def matches(rare: int) -> int:
         holders = np.where(np.arange(100) < rare, 2, 50_000)
-        prefix = choose_prefix(np.arange(100), holders, 100, Fraction(4, 5))
+        prefix = choose_prefix(np.arange(100), np.ones(100, int), holders, 100, Fraction(4, 5))
         assert prefix.length == 20 + prefix.matches
         return prefix.matches
 
     assert [matches(rare) for rare in (21, 24, 28)] == [1, 4, 8]
 
 
+def patchwork(count: int, paragraphs: int, typo_rate: float = 0) -> list[tuple]:
+    """Texts of ten paragraphs from a common stock. Every fortieth rearranges the one before."""
+    chance, texts = random.Random(20), []
+    stock = [prose(chance, 30) for _ in range(paragraphs)]
+    for n in range(count):
+        texts.append(texts[-1][3:] + texts[-1][:3] if n % 40 == 39 else chance.sample(stock, 10))
+    words = ([x + "x" * (chance.random() < typo_rate) for x in " ".join(t).split()] for t in texts)
+    return list(enumerate(map(" ".join, words)))
+
+
+@pytest.mark.parametrize("typo_rate", [0, 0.002], ids=["verbatim", "with_typos"])
+def test_texts_that_share_paragraphs_send_few_pairs_to_verification(spark, monkeypatch, typo_rate):
+    def counting(blocks, pairs, *others):
+        sizes = by_key(blocks.selectExpr("block", "size(members) AS sets"), "block", "sets")
+        verified.extend(sizes[pair.light] * sizes[pair.heavy] for pair in pairs.collect())
+        verified.extend(math.comb(size, 2) for size in sizes.values())
+        return forests(blocks, pairs, *others)
+
+    verified, forests, rows = [], block_join._forests, patchwork(4_000, 400, typo_rate)
+    monkeypatch.setattr(block_join, "_forests", counting)
+    found = similar_documents(documents(spark, rows), Similarity(4, 0.85))
+    planted = by_all_pairs([row for row in rows if row[0] % 40 >= 38], Similarity(4, 0.85))
+    assert bag(found.filter("n_links > 0")) == bag(row for row in planted if row[3])
+    assert 90 < sum(verified) < 0.005 * math.comb(len(rows), 2)
+
+
+def test_compound_keys_lose_no_link_in_a_small_stock(spark):
+    rows, similarity = patchwork(500, 16, typo_rate=0.001), Similarity(4, 0.7)
+    expected = by_all_pairs(rows, similarity)
+    assert sum(links for *_, links in expected) > 200
+    assert bag(similar_documents(documents(spark, rows), similarity)) == bag(expected)
+
+
+def test_similar_sets_meet_whichever_keys_each_chose():
+    def meet(one, other) -> bool:
+        keys = set(one.sought) & {*other.sought, *other.offered} | set(one.offered) & set(other.sought)
+        return any(key & COMPOUND for key in keys) or len(keys) >= min(one.matches, other.matches)
+
+    chance, threshold, choices = np.random.default_rng(21), Fraction(3, 4), set()
+    for _ in range(1_500):
+        count = chance.integers(1, 60)
+        tokens, weights = chance.integers(-(2**63), 2**63, count), chance.choice([1, 3, 27], count)
+        holders = chance.choice([2, 9, 300, 90_000][: chance.integers(1, 5)], count)
+        held = chance.random((2, count)) < 0.93
+        sizes = held @ weights + chance.integers(1, 2 + weights.sum() // 8, 2)
+        shared = weights[held.all(axis=0)].sum()
+        if Fraction(int(shared), int(sizes.sum() - shared)) >= threshold:
+            pair = [
+                choose_prefix(tokens[own], weights[own], holders[own], int(size), threshold)
+                for own, size in zip(held, sizes)
+            ]
+            assert meet(*pair)
+            choices.add(sum(prefix.sought[0] & COMPOUND for prefix in pair))
+    assert choices == {0, 1, 2}
+
+
 def test_odd_rows(spark, odd_docs):
     similar_documents(documents(spark, [(1, None)]))
     before = len(shared_folder(spark).names())

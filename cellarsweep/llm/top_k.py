@@ -1,120 +1,61 @@
 """Exact top-k inner product search by no-random-access aggregation.
 
-The algorithm is NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
-(2003). Each dimension is a list of the candidates' components, largest magnitude first. The lists
-are read in step. A component not yet read is no larger than the list's next one, which bounds every
-score from below and above. Candidates whose upper bound falls below the k-th lower bound are
-dropped. A query stops once no outsider is left, and only its k winners are then scored in full.
-Sparse or heavy-tailed vectors stop early; dense, even ones need most of their lists.
-
-Spark deals queries and candidates into blocks of bounded size, searches each block of candidates
-with each block of queries, and keeps the best k of each query.
+Spark deals queries and candidates into blocks of bounded size. Each block of candidates is turned
+into sorted lists once (see :mod:`cellarsweep.llm.sorted_lists`) and searched with each block of
+queries, and the best k of each query are kept. Sparse or heavy-tailed vectors stop early. Dense,
+even ones need most of their lists before the bounds rule anything out.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import tee
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cellarsweep.llm.sorted_lists import SortedLists, find_winners
 from cellarsweep.llm.tasks import prepare_workers
-from cellarsweep.workspace import materialize
+from cellarsweep.workspace import materialize_measured
 
 CANDIDATES_PER_BLOCK = 8_192
-QUERIES_PER_BLOCK = 1_024
+QUERIES_PER_BLOCK = 2_048
 
-# The shares of the lists after which the bounds are tested.
-_STOPS = (1 / 16, 1 / 4, 3 / 4, 7 / 8, 1)
 _QUERIES_PER_STEP = 32
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_row", "query_id", "id", "score")])
 
 
-class Reading(NamedTuple):
-    """The components ``seen`` down to a ``depth`` of the lists, and how large others ``may_be``."""
-
-    depth: int
-    seen: np.ndarray
-    may_be: np.ndarray
-
-
-def read_lists(vectors: np.ndarray) -> Iterator[Reading]:
-    """Read the sorted lists of ``vectors`` from stop to stop. Zeros need no reading."""
-    owners = np.argsort(-np.abs(vectors), axis=0)
-    values = np.take_along_axis(vectors, owners, axis=0)
-    longest = np.count_nonzero(values, axis=0).max(initial=0)
-    seen, unread, depth = np.zeros_like(vectors), np.ones(vectors.shape, bool), 0
-    for stop in sorted({int(np.ceil(share * longest)) for share in _STOPS}):
-        np.put_along_axis(seen, owners[depth:stop], values[depth:stop], axis=0)
-        np.put_along_axis(unread, owners[depth:stop], False, axis=0)
-        depth = stop
-        next_values = np.abs(values[depth : depth + 1]).sum(axis=0)
-        yield Reading(depth, seen.copy(), unread * next_values)
-
-
-def find_winners(
-    readings: Iterable[Reading], queries: np.ndarray, barred: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each query's ``k`` best candidates, and the depth at which it stopped.
-
-    Of equal scores the lower position wins. Candidates ``barred`` for a query come last.
-    """
-    count = barred.shape[1]
-    # Scaled like this, no two candidates' bounds tie.
-    queries = queries * count
-    winners, depths = np.zeros((len(queries), k), np.int64), np.zeros(len(queries), np.int64)
-    running, contenders = np.arange(len(queries)), np.arange(count)
-    for depth, seen, may_be in readings:
-        known = queries[running] @ seen[contenders].T - contenders
-        known[barred[running][:, contenders]] = -np.inf
-        doubt = np.abs(queries[running]) @ may_be[contenders].T
-        lower, upper = known - doubt, known + doubt
-
-        leaders = np.argpartition(lower, -k, axis=1)[:, -k:]
-        winners[running], depths[running] = contenders[leaders], depth
-        could_win = upper > np.take_along_axis(lower, leaders, axis=1).min(axis=1, keepdims=True)
-        np.put_along_axis(could_win, leaders, True, axis=1)
-        undecided = could_win.sum(axis=1) > k
-        running, contenders = running[undecided], contenders[could_win[undecided].any(axis=0)]
-        if not len(running):
-            break
-    return winners, depths
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray, least_width: int = 1) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
+    width = lengths.max(initial=least_width)
     matrix = np.zeros((len(lengths), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
 
 
-def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    if not queries.num_rows or not candidates.num_rows:
-        return _HITS.empty_table()
+def _sort_block(key: tuple[pa.Scalar, ...], candidates: pa.Table) -> pa.Table:
     candidates = candidates.sort_by("id")
-    sides = [queries["vector"], candidates["vector"]]
-    width = max(1, *(pc.max(pc.list_value_length(side)).as_py() for side in sides))
-    asked, offered = (_matrix(side, width) for side in sides)
+    lists = SortedLists.of(candidates["id"].to_numpy(), _matrix(candidates["vector"]))
+    return pa.table({"block": [key[0]], "lists": [lists.to_bytes()]})
+
+
+def _search_block(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    if not queries.num_rows or not block.num_rows:
+        return _HITS.empty_table()
+    lists = SortedLists.from_bytes(block["lists"][0].as_py())
+    asked = _matrix(queries["vector"], lists.width)[:, : lists.width]
     # Doubles are fast, and exact below 2 ** 53. Beyond that, Python's integers take over.
-    reach = np.abs(asked, dtype=float).sum(axis=1).max() * np.abs(offered, dtype=float).max()
-    number_type = float if (reach + 1) * len(offered) < 2**52 else object
-    asked, offered = asked.astype(number_type), offered.astype(number_type)
-
-    rows, query_ids, ids = (x.to_numpy() for x in (queries["row"], queries["id"], candidates["id"]))
-    starts, hits = range(0, len(asked), _QUERIES_PER_STEP), []
-    # The lists are read once for all queries, and only as deep as some query needs.
-    for start, readings in zip(starts, tee(read_lists(offered), len(starts))):
+    largest = np.abs(lists.values, dtype=float).max(initial=1)
+    reach = np.abs(asked, dtype=float).sum(axis=1).max() * largest
+    asked = asked.astype(float if (reach + 1) * len(lists.ids) < 2**52 else object)
+
+    rows, query_ids = queries["row"].to_numpy(), queries["id"].to_numpy()
+    pages, hits = lists.pages(asked.dtype), []
+    for start in range(0, len(asked), _QUERIES_PER_STEP):
         step = slice(start, start + _QUERIES_PER_STEP)
-        barred = (query_ids[step, None] == ids) & skip_own_id
-        winners, _ = find_winners(readings, asked[step], barred, min(k, len(ids)))
-        query, place = np.nonzero(~np.take_along_axis(barred, winners, axis=1))
-        query, winner = start + query, winners[query, place]
-        scores = (asked[query] * offered[winner]).sum(axis=1).clip(_LONG.min, _LONG.max)
-        columns = [rows[query], query_ids[query], ids[winner], scores.astype(np.int64)]
+        barred = (query_ids[step, None] == lists.ids) & skip_own_id
+        query, winner, scores, _ = find_winners(pages, asked[step], barred, k)
+        scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+        columns = [rows[step][query], query_ids[step][query], lists.ids[winner], scores]
         hits.append(pa.record_batch(columns, schema=_HITS))
     return pa.Table.from_batches(hits)
 
@@ -131,14 +72,15 @@ def quantize(vector: str, scale: float) -> Column:
 
 def _in_blocks(rows: DataFrame, key: str, vector: str, per_block: int) -> tuple[DataFrame, int]:
     """The usable rows, each with a unique ``row`` number and a ``block``; and how many blocks."""
-    usable = materialize(
+    usable, count = materialize_measured(
         rows.select(F.col(key).cast("long"), F.col(vector).cast("array<long>"))
         .toDF("id", "vector")
         .filter(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("row", F.monotonically_increasing_id()),
+        F.count("*"),
     )
-    blocks = max(1, -(-usable.count() // per_block))
-    return usable.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")), blocks
+    blocks = max(1, -(-count // per_block))
+    return usable.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))), blocks
 
 
 def search_top_k(
@@ -163,20 +105,21 @@ def search_top_k(
     prepare_workers(queries.sparkSession)
     asked, query_blocks = _in_blocks(queries, key, vector, QUERIES_PER_BLOCK)
     offered, candidate_blocks = _in_blocks(candidates, key, vector, CANDIDATES_PER_BLOCK)
-    # A tile is little data but much work, so Spark must not merge tasks by their size.
+    lists = offered.groupBy("block").applyInArrow(_sort_block, "block long, lists binary")
+    # A tile is little data but much work, so tiles are dealt to the tasks in turn, not by size.
     slots = queries.sparkSession.sparkContext.defaultParallelism
     partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(2 * query_blocks * candidate_blocks, max(4 * slots, partitions))
+    tiles = query_blocks * candidate_blocks
+    tasks = min(tiles, max(4 * slots, partitions))
 
-    def tiled(rows: DataFrame, own: str, other: str, others: int):
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        tiles = rows.withColumnRenamed("block", own).withColumn(other, every_other)
-        tile = ["query_block", "candidate_block"]
-        return tiles.repartition(tasks, *tile).groupBy(*tile)
+    def in_tiles(rows: DataFrame, first: Column, count: int, step: int) -> GroupedData:
+        tile = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
+        dealt = rows.withColumn("tile", tile).withColumn("task", (F.col("tile") % tasks).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
 
     hits = (
-        tiled(asked, "query_block", "candidate_block", candidate_blocks)
-        .cogroup(tiled(offered, "candidate_block", "query_block", query_blocks))
+        in_tiles(asked, F.col("block") * candidate_blocks, candidate_blocks, 1)
+        .cogroup(in_tiles(lists, F.col("block"), query_blocks, candidate_blocks))
         .applyInArrow(
             lambda left, right: _search_block(left, right, k, skip_own_id),
             ", ".join(f"{name} long" for name in _HITS.names),

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from cellarsweep.llm import top_k
-from cellarsweep.llm.top_k import find_winners, quantize, read_lists, search_top_k
+from cellarsweep.llm.sorted_lists import Page, SortedLists, find_winners
+from cellarsweep.llm.top_k import quantize, search_top_k
 from tests.llm.corpora import with_clashing_columns
-from tests.support import bag
+from tests.support import bag, stored_rows
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
@@ -34,15 +35,55 @@ def test_blocks_give_the_exact_ranking_with_ties(spark, monkeypatch, largest, k)
     assert bag(search_top_k(queries, candidates, k)) == bag(by_scoring_all(rows[::5], rows, k))
 
 
+def shares_read(queries, vectors, k) -> np.ndarray:
+    """The share of the lists' entries after which each query stopped with the right winners."""
+    lists = SortedLists.from_bytes(SortedLists.of(np.arange(len(vectors)), vectors).to_bytes())
+    barred = np.zeros((len(queries), len(vectors)), bool)
+    winners = find_winners(lists.pages(float), queries.astype(float), barred, k)
+    best = np.sort(np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :k])
+    assert winners.candidate.tolist() == best.ravel().tolist()
+    assert (winners.score == (queries @ vectors.T)[winners.query, winners.candidate]).all()
+    return winners.depths / np.count_nonzero(vectors)
+
+
+@pytest.fixture
+def embeddings(data_root) -> np.ndarray:
+    stored = stored_rows(data_root / "sf0.1", "embeddings")
+    return np.floor(64 * np.array([row["embedding"] for row in stored])).astype(int)
+
+
 def test_heavy_tailed_lists_are_left_early():
     chance = np.random.default_rng(16)
-    vectors = np.round(10 * chance.standard_t(1.5, (4_000, 8)))
-    queries = chance.integers(-9, 10, (30, 8)).astype(float)
-    barred = np.zeros((30, 4_000), bool)
-    winners, depths = find_winners(list(read_lists(vectors)), queries, barred, 5)
-    best = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]
-    assert np.sort(winners).tolist() == np.sort(best).tolist()
-    assert np.median(depths) <= 1_000
+    vectors = np.round(10 * chance.standard_t(1.5, (4_000, 8))).astype(int)
+    assert np.median(shares_read(chance.integers(-9, 10, (30, 8)), vectors, 5)) <= 1 / 4
+
+
+def test_some_queries_on_dense_embeddings_stop_before_the_end(embeddings):
+    assert shares_read(embeddings[::20], embeddings, 20).min() < 1
+
+
+def test_an_entry_enters_a_querys_bounds_once_and_only_while_its_owner_contends(
+    embeddings, monkeypatch
+):
+    def count(page, query, candidate):
+        owned = np.zeros(embeddings.shape, int)
+        np.add.at(owned, (np.arange(len(owned)).repeat(np.diff(page.offsets)), page.dimensions), 1)
+        np.add.at(entered, (query, candidate), owned[candidate])
+
+    def to_all(page, sums, weights):
+        count(page, *np.indices(sums.shape[1:]))
+        add_to_all(page, sums, weights)
+
+    def to_pairs(page, sums, weights, *pairs):
+        count(page, *pairs)
+        add_to_pairs(page, sums, weights, *pairs)
+
+    entered = np.zeros((10, *embeddings.shape), int)
+    add_to_all, add_to_pairs = Page.add_to_all, Page.add_to_pairs
+    monkeypatch.setattr(Page, "add_to_all", to_all)
+    monkeypatch.setattr(Page, "add_to_pairs", to_pairs)
+    shares_read(embeddings[:10], embeddings, 20)
+    assert entered.max() == 1 and entered.sum() < 0.9 * 10 * np.count_nonzero(embeddings)
 
 
 def test_odd_vectors(spark):

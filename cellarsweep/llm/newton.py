@@ -1,5 +1,6 @@
 """Newton's method for the small convex models that are fitted to aggregates or bounded samples."""
 
+import warnings
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -11,6 +12,10 @@ _TOLERANCE = 1e-7
 _STEP_TOLERANCE = 1e-6
 
 
+class ConvergenceWarning(RuntimeWarning):
+    """A fit ran out of iterations, and returned the best that it had reached."""
+
+
 class SparseMatrix(NamedTuple):
     """A matrix that is zero but for a ``value`` at each ``row`` and ``column``."""
 
@@ -67,8 +72,9 @@ def minimize(objective: Objective, start: np.ndarray) -> np.ndarray:
         gradient, hessian = objective.slopes(point)
         step = _newton_step(hessian, gradient)
         if gradient @ step < _TOLERANCE * (1 + loss):
-            break
+            return point
         while (new_loss := objective.loss(point - step)) > loss:
             step /= 2
         point, loss = point - step, new_loss
+    warnings.warn("Newton's method has not reached the minimum", ConvergenceWarning, stacklevel=2)
     return point

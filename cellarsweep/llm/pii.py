@@ -2,77 +2,148 @@
 
 Four exact patterns give the certain spans. Looser patterns propose more, and regex, checksum,
 gazetteer and context labelers vote on each. Spark counts the patterns of votes over the whole
-corpus. From those counts, expectation-maximisation estimates how reliable each labeler is for each
-kind, and its soft labels train the classifier that decides on every span that some labeler is for.
+corpus. From those counts, expectation-maximisation estimates for each kind how common true spans are
+and how reliable each labeler is. Its soft labels train the span classifier, which weighs the votes
+where there are any. Where all labelers abstain it decides by hashed characters and context, and so
+finds, for one, names that no list has.
 """
 
-import math
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import constant, let
 from cellarsweep.llm.columns import text_or_empty
-from cellarsweep.llm.pii_labelers import LABELERS, TRAITS, span_features
-from cellarsweep.llm.pii_spans import CERTAIN, FINDINGS, PROPOSED, find_spans
+from cellarsweep.llm.newton import SparseMatrix
+from cellarsweep.llm.pii_labelers import FEATURE_BUCKETS, LABELERS, text_features, votes
+from cellarsweep.llm.pii_spans import CERTAIN, CONTEXT_WORDS, FINDINGS, PROPOSED, find_spans
 from cellarsweep.llm.tasks import map_texts
-from cellarsweep.llm.weak_supervision import estimate_reliabilities, train_classifier
+from cellarsweep.llm.weak_supervision import fit_label_model, log_odds, train_classifier
+from cellarsweep.workspace import materialize, temporary_tables
 
 CERTAIN_KINDS = tuple(pattern.kind for pattern in CERTAIN)
 
+# A span without votes starts from its kind's class prior, but from no more than this.
+MAX_UNVOTED_PRIOR = 0.2
+# Most spans without votes are false, so each trains the classifier as this much of a false one.
+UNVOTED_WEIGHT = 0.2
+
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
+class KindModel(NamedTuple):
+    """What was learned about one kind of span."""
+
+    reliabilities: dict[str, float]
+    class_prior: float
+    vote_weights: list[float]
+    text_offset: float
+    text_weights: list[float]
+
+
 @dataclass(frozen=True)
 class SpanModel:
-    """By kind: each labeler's estimated reliability, and the classifier's weights."""
+    """The span classifier of each kind, and how many words around a span it was shown."""
 
-    reliabilities: dict[str, dict[str, float]]
-    weights: dict[str, list[float]]
+    kinds: dict[str, KindModel]
+    context_words: int = CONTEXT_WORDS
     min_probability: float = 0.6
 
     def accepts(self, finding: Column) -> Column:
-        def decide(features: Column) -> Column:
-            weights = constant(self.weights, "map<string, array<double>>")[finding["kind"]]
-            terms = F.zip_with(features, weights, lambda value, weight: value * weight)
-            score = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-            has_support = F.array_contains(F.slice(features, 1, len(LABELERS)), 1)
-            least = math.log(self.min_probability / (1 - self.min_probability))
-            return has_support & (score >= least)
-
-        return let(span_features(finding), decide)
-
-
-def _findings(docs: DataFrame, text: str) -> Column:
-    return map_texts(docs.sparkSession, text_or_empty(text), find_spans, FINDINGS)
+        def of_kind(field: str, data_type: str) -> Column:
+            values = {kind: getattr(model, field) for kind, model in self.kinds.items()}
+            return constant(values, f"map<string, {data_type}>")[finding["kind"]]
+
+        def total(terms: Column) -> Column:
+            return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+        def evidence(buckets: Column) -> Column:
+            weights = of_kind("text_weights", "array<double>")
+            return total(F.transform(buckets, lambda x: weights[x] / F.sqrt(F.size(buckets))))
+
+        def score(cast: Column) -> Column:
+            weighed = F.zip_with(cast, of_kind("vote_weights", "array<double>"), lambda x, y: x * y)
+            by_text = total(F.transform(text_features(finding), evidence))
+            has_votes = F.exists(cast, lambda vote: vote != 0)
+            return F.when(has_votes, total(weighed)).otherwise(of_kind("text_offset", "double") + by_text)
+
+        return let(votes(finding), score) >= float(log_odds(self.min_probability))
+
+
+def _findings(docs: DataFrame, text: str, context_words: int) -> Column:
+    find = partial(find_spans, context_words=context_words)
+    return map_texts(docs.sparkSession, text_or_empty(text), find, FINDINGS)
+
+
+def _fit_kind(counted: dict[tuple, int], examples: pa.Table) -> KindModel:
+    """Fit to the counts of all vote patterns, and to ``examples`` of ``votes`` and ``features``."""
+    patterns = np.array(list(counted), int).reshape(-1, len(LABELERS))
+    counts, assumed = np.array(list(counted.values())), np.array([x.assumed for x in LABELERS])
+    reliabilities, class_prior, labels = fit_label_model(patterns, counts, assumed)
+    by_votes = SparseMatrix(*patterns.nonzero(), patterns[patterns != 0], patterns.shape)
+    vote_weights = train_classifier(by_votes, labels, counts, log_odds(reliabilities))
+
+    # Spelling and context are examples of their own, so that each learns to do without the other.
+    numbers = {pattern: number for number, pattern in enumerate(counted)}
+    pattern = np.array([numbers[tuple(cast)] for cast in examples["votes"].to_pylist()], int).repeat(2)
+    lists, has_votes = pc.list_flatten(examples["features"]), patterns.any(axis=1)[pattern]
+    sizes, buckets = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    rows = np.arange(len(sizes)).repeat(sizes)
+    offset = float(log_odds(min(class_prior, MAX_UNVOTED_PRIOR)))
+    text_weights = train_classifier(
+        SparseMatrix(rows, buckets, sizes[rows] ** -0.5, (len(sizes), FEATURE_BUCKETS)),
+        labels[pattern] * has_votes,
+        np.where(has_votes, 1, UNVOTED_WEIGHT),
+        np.zeros(FEATURE_BUCKETS),
+        offset,
+    )
+    named = dict(zip((labeler.name for labeler in LABELERS), reliabilities.tolist()))
+    return KindModel(named, class_prior, vote_weights.tolist(), offset, text_weights.round(4).tolist())
 
 
-def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
+def fit_span_model(
+    docs: DataFrame,
+    text: str = "text",
+    context_words: int = CONTEXT_WORDS,
+    max_examples: int = 4_000,
+    max_example_length: int = 200,
+) -> SpanModel:
     """Learn from every span proposed in any whole text. A kind with none keeps what was assumed.
 
-    Only a count for each kind and combination of votes and traits is collected, which is at most
-    8 * 3 ** 5 * 2 ** 6 rows.
+    Reliabilities, priors and the votes' weights come from a count for each kind and pattern of votes,
+    which is at most 8 * 3 ** 6 rows. The weights of characters and context are fitted to a sample of
+    about ``max_examples`` spans of each kind that are no longer than ``max_example_length``. A cue is
+    heard within ``context_words`` words. A fit that does not converge gives a warning.
     """
-    finding = F.col("finding")
-    patterns = sorted(
-        docs.select(F.explode_outer(_findings(docs, text)).alias("finding"))
-        .filter(~finding["kind"].isin(*CERTAIN_KINDS))
-        .groupBy(finding["kind"], span_features(finding))
-        .count()
-        .collect()
-    )
-    names, assumed = [x.name for x in LABELERS], np.array([x.assumed for x in LABELERS])
-    model = SpanModel({}, {})
-    for kind, *_ in PROPOSED:
-        rows = [[*features, count] for found, features, count in patterns if found == kind]
-        table = np.array(rows, float).reshape(-1, len(LABELERS) + len(TRAITS) + 1)
-        (votes, traits), counts = np.hsplit(table[:, :-1], [len(LABELERS)]), table[:, -1]
-        reliability = estimate_reliabilities(votes, counts, assumed)
-        model.reliabilities[kind] = dict(zip(names, reliability.tolist()))
-        model.weights[kind] = train_classifier(votes, traits, counts, reliability).tolist()
-    return model
+    finding, kind = F.col("finding"), F.col("finding.kind")
+    with temporary_tables():
+        spans = materialize(
+            docs.select(F.explode_outer(_findings(docs, text, context_words)).alias("finding"))
+            .filter(~kind.isin(*CERTAIN_KINDS))
+            .select(finding.dropFields("start", "end").alias("finding"), votes(finding).alias("votes"))
+        )
+        counted = {pattern.kind: {} for pattern in PROPOSED}
+        for name, cast, count in sorted(spans.groupBy(kind, "votes").count().collect()):
+            counted[name][tuple(cast)] = count
+        totals = constant({name: sum(x.values()) for name, x in counted.items()}, "map<string, long>")
+        lot = F.xxhash64("finding")
+        examples = (
+            spans.filter(F.pmod(lot, totals[kind]) < max_examples)
+            .filter(F.length("finding.value") <= max_example_length)
+            .distinct()
+            .orderBy(lot)
+            .limit(len(PROPOSED) * max_examples)
+            .select(kind, "votes", text_features(finding).alias("features"))
+            .toArrow()
+        )
+    kinds = {x: _fit_kind(counted[x], examples.filter(pc.field("kind") == x)) for x in counted}
+    return SpanModel(kinds, context_words)
 
 
 def _spans(docs: DataFrame, model: SpanModel, text: str) -> Column:
@@ -82,7 +153,7 @@ def _spans(docs: DataFrame, model: SpanModel, text: str) -> Column:
     def span(finding: Column) -> Column:
         return F.struct(*(finding[name].alias(name) for name in ("kind", "start", "end")))
 
-    return F.transform(F.filter(_findings(docs, text), holds), span)
+    return F.transform(F.filter(_findings(docs, text, model.context_words), holds), span)
 
 
 def find_personal_data(

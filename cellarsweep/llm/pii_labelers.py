@@ -1,4 +1,4 @@
-"""The labelers that vote on proposed spans, as expressions over one finding of ``find_spans``."""
+"""The labelers and the features of a proposed span, as expressions over one of ``find_spans``."""
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -6,6 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellarsweep.llm.pii_spans import TITLES
+
+FEATURE_BUCKETS = 1 << 13
+
 # Gazetteers: common given names, top-level domains, IBAN countries and stand-ins for secrets.
 GIVEN_NAMES = (
     "Ahmed Alice Anna Antonio Barbara Bob Carlos Carmen Catherine Charles Daniel David Elizabeth "
@@ -16,6 +20,13 @@ GIVEN_NAMES = (
 DOMAINS = "at au be br ca ch cn co com de edu es eu fr gov in io it jp kr mx net nl org ru uk us"
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE TR"
 PLACEHOLDERS = "changeme example false none null password placeholder redacted required string"
+# Capitalised words that mark the name of a place, an organisation or a thing, or a stock phrase.
+IMPERSONAL_WORDS = (
+    "Airport Avenue Bank Bay City College Company Corporation County Customer Department East "
+    "Foundation Friend Group Hospital Hotel Inc Institute Island Lake License Ltd Madam Manager "
+    "Member Mount Museum National New North Policy Public Reader Republic Reserved Rights River Road "
+    "San School Service Sir Software South Square States Street Team United University User Valley"
+)
 
 # Words that announce each kind, and words that announce some other number or code.
 CUES = {
@@ -26,9 +37,9 @@ CUES = {
     "iban": "account compte cuenta iban konto",
     "national_id": "security ssn tax",
     "secret": "api_key apikey passwd password secret token",
-    "person": "dear dr frau herr madame monsieur mr mrs ms name prof señor señora",
 }
 COUNTER_CUES = "build doi invoice isbn model order part serial sku tracking version"
+SPEECH_VERBS = "asked dijo dit replied sagte said says told wrote"
 
 
 class Labeler(NamedTuple):
@@ -44,7 +55,8 @@ def _one_of(words: str) -> str:
 
 
 def _shortly_after(words: str) -> str:
-    return rf"(?iU)\b{_one_of(words)}\W+(?:\w+\W+){{0,2}}$"
+    """One of the words, then perhaps an aside in brackets, and then two other words at most."""
+    return rf"(?iU)\b{_one_of(words)}(?:[^\w(]*+\([^()]*+\))?\W++(?:\w++\W++){{0,2}}$"
 
 
 def _vote(is_for: Column, is_against: Column) -> Column:
@@ -67,6 +79,7 @@ def _shape(finding: Column) -> Column:
         "phone_number": r"^(\+1\W?)?\(?[2-9]\d\d\W{1,2}\d{3}[.-]\d{4}$|^0[1-9]([ .]\d\d){4}$",
         "national_id": r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)",
         "secret": r"^(?=.*\d)(?=.*[A-Za-z]).{12}",
+        "person": r"\p{Ll} \p{Lu}\. \p{Lu}\p{Ll}| (Ma?c|O['’])\p{Lu}\p{Ll}+$",
     }
     something_else = {
         "phone_number": r"^(\D*\d){0,6}$|^\d{4}\W\d\d\W\d\d\b|^\d\d\W\d\d\W\d{4}\b|^\d+(\.\d+){3}$",
@@ -83,20 +96,30 @@ def _gazetteer(finding: Column) -> Column:
     listed = {
         "email_address": rf"(?i)\W{_one_of(DOMAINS)}$",
         "secret": "^(AKIA|ghp_)",
-        "person": f"^{_one_of(GIVEN_NAMES)} ",
+        "person": f"(?:^| ){_one_of(GIVEN_NAMES)}[ -]",
     }
     ruled_out = {
         "email_address": r"(?i)\.(gif|jpe?g|png|svg)$",
         "card_number": "^[^2-6]",
         "iban": f"^(?!{_one_of(IBAN_COUNTRIES)})",
-        "secret": rf"(?i)^{_one_of(PLACEHOLDERS)}\W*$|^[x*]+$",
     }
     return _vote(_has(finding, "value", listed), _has(finding, "value", ruled_out))
 
 
+def _vocabulary(finding: Column) -> Column:
+    """Votes against ordinary words that stand where a name or a secret could."""
+    ordinary = {
+        "person": rf"(?U)\b{_one_of(IMPERSONAL_WORDS)}\b",
+        "secret": rf"(?i)^{_one_of(PLACEHOLDERS)}\W*$|^[x*]+$",
+    }
+    return _vote(F.lit(False), _has(finding, "value", ordinary))
+
+
 def _context(finding: Column) -> Column:
     cues = {kind: _shortly_after(words) for kind, words in CUES.items()}
-    announced = F.coalesce(_has(finding, "before", cues), F.lit(False))
+    cues["person"] = rf"(?iU)\b(?:{_one_of(TITLES)}\.?|name is|name:) $"
+    speaks = _has(finding, "after", {"person": rf"^ {_one_of(SPEECH_VERBS)}\b"})
+    announced = F.coalesce(_has(finding, "before", cues) | speaks, F.lit(False))
     return _vote(announced, ~announced & finding["before"].rlike(_shortly_after(COUNTER_CUES)))
 
 
@@ -110,15 +133,45 @@ LABELERS = (
     Labeler("shape", 0.8, _shape),
     Labeler("checksum", 0.95, _checksum),
     Labeler("gazetteer", 0.8, _gazetteer),
+    Labeler("vocabulary", 0.95, _vocabulary),
     Labeler("context", 0.8, _context),
     Labeler("boundary", 0.9, _boundary),
 )
 
-# What the final classifier sees of a span besides the votes. The empty pattern is its intercept.
-TRAITS = ("", r"\d", r"\p{Lu}", r"\p{Ll}", " ", r"\p{Punct}", "^.{16}")
 
+def votes(finding: Column) -> Column:
+    return F.array(*(labeler.vote(finding) for labeler in LABELERS))
 
-def span_features(finding: Column) -> Column:
-    """The labelers' votes followed by 0 or 1 for each trait."""
-    votes = [labeler.vote(finding) for labeler in LABELERS]
-    return F.array(*votes, *(finding["value"].rlike(trait).cast("int") for trait in TRAITS))
+
+def text_features(finding: Column) -> Column:
+    """Two lists of hashed features, one of a span's spelling and one of its context.
+
+    A name's first word is left out. The gazetteer has voted by it, and a classifier that saw it would
+    learn that list and nothing else.
+    """
+
+    def found(text: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern))
+
+    def hashed(**families: Column) -> Column:
+        def buckets(family: str) -> Column:
+            return F.transform(
+                families[family], lambda x: F.pmod(F.hash(F.lit(family), x), F.lit(FEATURE_BUCKETS))
+            )
+
+        return F.array_distinct(F.concat(*map(buckets, families)))
+
+    value, before, after = (F.regexp_replace(finding[x], r"\d", "0") for x in ("value", "before", "after"))
+    spelling = F.when(finding["kind"] == "person", F.regexp_replace(value, "^[^ ]+ ", "")).otherwise(value)
+    shape = F.regexp_replace(F.regexp_replace(value, r"\p{Lu}+", "X"), r"\p{Ll}+", "x")
+    earlier, later = F.reverse(found(F.lower(before), r"(?U)(\w+)")), found(F.lower(after), r"(?U)(\w+)")
+    trigrams = found(F.concat(F.lit("^"), spelling, F.lit("$")), "(?=(...))")
+    return F.array(
+        hashed(trigram=trigrams, word=F.split(spelling, " "), shape=F.array(shape)),
+        hashed(
+            previous=F.slice(earlier, 1, 1),
+            following=F.slice(later, 1, 1),
+            earlier=F.slice(earlier, 1, 3),
+            later=F.slice(later, 1, 3),
+        ),
+    )

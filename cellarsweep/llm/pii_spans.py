@@ -14,7 +14,15 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CONTEXT_CHARACTERS = 32
+CONTEXT_WORDS = 12
+
+# Forms of address, capitalised words that often stand beside a name, and the particles of surnames.
+TITLES = "Dear Dr Frau Herr Madame Monsieur Mr Mrs Ms Prof Señor Señora"
+NOT_OF_A_NAME = (
+    "An And As Ask At But By Call Contact Das Der Die El For From Hello Hi If In La Le Les Los Meet "
+    "Of On Please Thanks That The Then This To Today When With Yesterday"
+)
+PARTICLES = "al bin da de del den der di du la le van von"
 
 FINDINGS = (
     "array<struct<start:int, rank:int, end:int, kind:string, covered:boolean, valid:boolean, "
@@ -26,6 +34,19 @@ _FINDING = pa.struct(
     + [(name, pa.string()) for name in ("value", "before", "after")]
 )
 
+_CAPITAL, _SMALL = (
+    f"[{''.join(filter(has_case, map(chr, range(0x530))))}]" for has_case in (str.isupper, str.islower)
+)
+_TITLE, _OTHER, _PARTICLE = (x.replace(" ", "|") for x in (TITLES, NOT_OF_A_NAME, PARTICLES))
+_NAME_WORD = (
+    rf"(?!(?:{_TITLE}|{_OTHER})\b)(?:{_CAPITAL}['’])?"
+    rf"{_CAPITAL}{_SMALL}++(?:-?{_CAPITAL}{_SMALL}++|-{_SMALL}++)*+"
+)
+_NAME_PART = rf"(?:{_NAME_WORD}|{_CAPITAL}\.(?= {_CAPITAL}))"
+_NAME_RUN = re.compile(
+    rf"(?={_CAPITAL})\b((?:{_TITLE})\.? )?({_NAME_PART}(?: (?:(?:{_PARTICLE}) ){{0,2}}{_NAME_PART})*+)"
+)
+_HEX = "[0-9A-Fa-f]{1,4}"
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 
@@ -57,6 +78,11 @@ def _emails(text: str) -> Spans:
         searched = domain.end() if start < domain.start() else domain.start()
 
 
+def _names(text: str) -> Spans:
+    """Whole runs of two or more capitalised words or initials, and single words after a title."""
+    return (run.span(2) for run in _NAME_RUN.finditer(text) if run[1] or " " in run[2])
+
+
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
@@ -74,12 +100,13 @@ def _is_card(value: str) -> bool:
     return sum(term // 10 + term % 10 for term in terms) % 10 == 0
 
 
-def _is_ipv6(value: str) -> bool:
+def _is_ipv6(value: str) -> bool | None:
+    """None for an address so short that it may as well be program code, such as ``1::2``."""
     try:
         ipaddress.IPv6Address(value)
     except ValueError:
         return False
-    return True
+    return bool(_digits(value) and re.search(r"\w{3}", value)) or None
 
 
 def _is_iban(value: str) -> bool:
@@ -127,7 +154,10 @@ PROPOSED = (
     Pattern(
         "ip_address",
         ":[0-9A-Fa-f]*:",
-        _matches(r"\b[0-9][0-9A-Fa-f]{3}(?::[0-9A-Fa-f]{0,4}){2,7}\b"),
+        _matches(
+            rf"(?<!\w)(?:::|{_HEX}::|{_HEX}:{_HEX}::?)(?:{_HEX}::?){{0,6}}"
+            rf"(?:[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}|{_HEX}|(?<=::))(?!\w)"
+        ),
         _is_ipv6,
     ),
     Pattern(
@@ -147,36 +177,39 @@ PROPOSED = (
     ),
     Pattern(
         "person",
-        r"[A-Z]\p{Ll}+ [A-Z]\p{Ll}",
-        _matches(r"\b(?=([A-Z][a-zß-öø-ÿ]{1,24} [A-Z][a-zß-öø-ÿ]{1,24})\b)"),
+        rf"(?:\p{{Lu}}[\p{{Ll}}-]+|(?:\PL\p{{Lu}}|^\p{{Lu}}|{_TITLE})\.) (?:(?:{_PARTICLE}) )*\p{{Lu}}",
+        _names,
     ),
 )
 
 _PATTERNS = CERTAIN + PROPOSED
 
 
-def _findings(text: str, ranks: list[int]) -> list[tuple]:
-    findings, certain = [], bytearray(len(text))
+def _findings(text: str, ranks: list[int], words: re.Pattern) -> list[tuple]:
+    findings, certain, backwards = [], bytearray(len(text)), text[::-1]
     for rank in ranks:
         kind, _, find, is_valid = _PATTERNS[rank]
         for start, end in find(text):
             valid = is_valid(text[start:end])
-            if rank >= len(CERTAIN):
-                covered, before = all(certain[start:end]), max(0, start - CONTEXT_CHARACTERS)
-                around = text[start:end], text[before:start], text[end : end + 2]
-                findings.append((start, rank, end, kind, covered, valid, *around))
-            elif valid is not False:
+            if rank < len(CERTAIN) and valid is not False:
                 certain[start:end] = b"\1" * (end - start)
                 findings.append((start, rank, end, kind, False, True, None, None, None))
+            # Since every proposed span has a word, no text is the context of more than a few.
+            elif rank >= len(CERTAIN) and words.match(text, start, end)[0]:
+                before = words.match(backwards, len(text) - start)[0][::-1]
+                around = text[start:end], before, words.match(text, end)[0]
+                findings.append((start, rank, end, kind, all(certain[start:end]), valid, *around))
     return sorted(findings, key=lambda finding: finding[:2])
 
 
-def find_spans(texts: pa.Array) -> pa.Array:
+def find_spans(texts: pa.Array, context_words: int = CONTEXT_WORDS) -> pa.Array:
     """Each text's certain and proposed spans as ``FINDINGS``, by start and then by ``rank``.
 
     ``rank`` is the place of the span's pattern in the two lists above. A proposed span comes with
-    its text and surroundings, and is ``covered`` if it lies within certain ones.
+    its text and that many whole words on either side, and is ``covered`` if it lies within certain
+    ones.
     """
+    words = re.compile(rf"(?:\W*+\w++){{0,{max(context_words, 1)}}}")
     any_trigger = "|".join(pattern.trigger for pattern in _PATTERNS)
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, any_trigger))
     suspect_texts, ranks = texts.take(suspects), defaultdict(list)
@@ -184,5 +217,5 @@ def find_spans(texts: pa.Array) -> pa.Array:
         is_triggered = pc.match_substring_regex(suspect_texts, pattern.trigger)
         for row in suspects.filter(is_triggered).tolist():
             ranks[row].append(rank)
-    found = {row: _findings(texts[row].as_py(), triggered) for row, triggered in ranks.items()}
+    found = {row: _findings(texts[row].as_py(), ranks[row], words) for row in ranks}
     return pa.array((found.get(row, []) for row in range(len(texts))), pa.list_(_FINDING))

@@ -1,64 +1,90 @@
 """Learning from labelers that nobody has checked (Ratner et al., "Data Programming", 2016).
 
 A labeler votes 1 or -1, or abstains with 0. Taken as independent given the truth, the labelers'
-agreements reveal how reliable each is. All of this works on counts of distinct patterns of votes,
-so its size does not depend on the corpus.
+agreements reveal how reliable each is. That works on counts of distinct patterns of votes, so its
+size does not depend on the corpus. The soft labels that follow then train an ordinary classifier.
 """
 
+import warnings
+from typing import NamedTuple
+
 import numpy as np
 
-from cellarsweep.llm.newton import Objective, logistic, minimize
+from cellarsweep.llm.newton import (
+    ConvergenceWarning,
+    Objective,
+    SparseHessian,
+    SparseMatrix,
+    logistic,
+    minimize,
+)
 
-# The assumed reliabilities count as much as this many votes.
+# What is assumed of a reliability or a class prior counts as much as this many spans.
 PRIOR_VOTES = 20
-RELIABILITY_RANGE = (0.55, 0.99)
 RIDGE = 1.0
+MAX_ITERATIONS = 20_000
+
+_TOLERANCE = 1e-5
+
 
-_MAX_ITERATIONS = 200
+class LabelModel(NamedTuple):
+    """Each labeler's chance of being right, the share of true spans, and each pattern's label."""
 
+    reliabilities: np.ndarray
+    class_prior: float
+    labels: np.ndarray
 
-def _log_odds(chances: np.ndarray) -> np.ndarray:
+
+def log_odds(chances: np.ndarray | float) -> np.ndarray:
     return np.log(chances / (1 - chances))
 
 
-def estimate_reliabilities(
-    votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray
-) -> np.ndarray:
-    """Each labeler's chance of being right when it votes, by expectation-maximisation."""
-    reliability = assumed
-    for _ in range(_MAX_ITERATIONS):
-        truth = logistic(votes @ _log_odds(reliability))[:, None]
-        right = counts @ ((votes > 0) * truth + (votes < 0) * (1 - truth))
-        estimate = (right + PRIOR_VOTES * assumed) / (counts @ (votes != 0) + PRIOR_VOTES)
-        before, reliability = reliability, estimate.clip(*RELIABILITY_RANGE)
-        if np.allclose(before, reliability, rtol=0, atol=1e-7):
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray) -> LabelModel:
+    """Estimate reliabilities and class priors by expectation-maximisation. None is bounded.
+
+    Which labelers vote at all says much about a span, so each such panel has its own class prior.
+    A lone vote can be checked against nothing: it teaches nothing, and is as good as its labeler.
+    """
+
+    def smoothed(hits: np.ndarray, trials: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+        return (hits + PRIOR_VOTES * expected) / (trials + PRIOR_VOTES)
+
+    has_voted = votes != 0
+    checked = counts * (has_voted.sum(axis=1) > 1)
+    panel = has_voted @ (1 << np.arange(votes.shape[1]))
+    reliabilities, priors = assumed, np.full(len(votes), 0.5)
+    for _ in range(MAX_ITERATIONS):
+        labels = logistic(log_odds(priors) + votes @ log_odds(reliabilities))
+        right = (checked * labels) @ (votes > 0) + (checked * (1 - labels)) @ (votes < 0)
+        before = np.append(reliabilities, priors)
+        reliabilities = smoothed(right, checked @ has_voted, assumed)
+        priors = smoothed(np.bincount(panel, checked * labels), np.bincount(panel, checked), 0.5)[panel]
+        if np.abs(np.append(reliabilities, priors) - before).max() < _TOLERANCE:
             break
-    return reliability
+    else:
+        warnings.warn("the labelers' reliabilities have not settled", ConvergenceWarning, stacklevel=2)
+    voted_on = counts * has_voted.any(axis=1)
+    return LabelModel(reliabilities, float(smoothed(voted_on @ labels, voted_on.sum(), 0.5)), labels)
 
 
 def train_classifier(
-    votes: np.ndarray, traits: np.ndarray, counts: np.ndarray, reliability: np.ndarray
+    design: SparseMatrix, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, offset: float = 0
 ) -> np.ndarray:
-    """Logistic weights for the votes followed by the ``traits``, fitted to the votes' soft labels.
-
-    Each example is also shown with one vote hidden, so the traits learn to stand in for a labeler
-    that abstains. Weights that the data says nothing about stay at the labelers' log odds.
-    """
-    prior = np.append(_log_odds(reliability), np.zeros(traits.shape[1]))
-    views = [votes * (np.arange(votes.shape[1]) != hidden) for hidden in range(-1, votes.shape[1])]
-    design = np.vstack([np.hstack([view, traits]) for view in views])
-    weights = np.concatenate([counts * view.any(axis=1) for view in views]) / len(views)
-    labels = np.tile(logistic(votes @ _log_odds(reliability)), len(views))
+    """Logistic weights for soft ``labels``. Those that the data says nothing about stay at ``prior``."""
+    transposed = design.transposed()
+    squared = transposed._replace(value=np.square(design.value))
 
     def loss(point: np.ndarray) -> float:
-        scores = design @ point
+        scores = offset + design @ point
         penalty = RIDGE * np.square(point - prior).sum() / 2
-        return weights @ (np.logaddexp(0, scores) - labels * scores) + penalty
+        return counts @ (np.logaddexp(0, scores) - labels * scores) + penalty
 
-    def slopes(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        chance = logistic(design @ point)
-        gradient = design.T @ (weights * (chance - labels)) + RIDGE * (point - prior)
-        hessian = design.T * (weights * chance * (1 - chance)) @ design
-        return gradient, hessian + RIDGE * np.eye(len(point))
+    def slopes(point: np.ndarray) -> tuple[np.ndarray, SparseHessian]:
+        chance = logistic(offset + design @ point)
+        bend = counts * chance * (1 - chance)
+        gradient = transposed @ (counts * (chance - labels)) + RIDGE * (point - prior)
+        return gradient, SparseHessian(
+            lambda step: transposed @ (bend * (design @ step)) + RIDGE * step, squared @ bend + RIDGE
+        )
 
     return minimize(Objective(loss, slopes), prior)

@@ -8,16 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cellarsweep.llm.newton import logistic
+from cellarsweep.llm import newton, weak_supervision
+from cellarsweep.llm.newton import ConvergenceWarning, SparseMatrix
 from cellarsweep.llm.pii import (
     CERTAIN_KINDS,
     find_personal_data,
     fit_span_model,
     mask_personal_data,
 )
+from cellarsweep.llm.pii_labelers import GIVEN_NAMES
 from cellarsweep.llm.pii_spans import find_spans
-from cellarsweep.llm.weak_supervision import estimate_reliabilities, train_classifier
-from tests.llm.corpora import documents
+from cellarsweep.llm.weak_supervision import fit_label_model, train_classifier
+from tests.llm.corpora import documents, prose
 from tests.support import bag, by_key
 
 MASKED = {
@@ -33,6 +35,14 @@ MASKED = {
     "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
     'token = "0a1b2c3d4e5f6a7b8c9d"': 'token = "[SECRET]"',
     "Contact Maria Quellen or Dr. Xeno Vartan": "Contact [PERSON] or Dr. [PERSON]",
+    "with Mary Ann Walker-Reyes, Mr Okafor": "with [PERSON], Mr [PERSON]",
+    "Ines McAllister, Kai O'Dwyer, Otto F. Brandl": "[PERSON], [PERSON], [PERSON]",
+    "as Élodie van der Hoek said": "as [PERSON] said",
+    "fd12:3456:789a:1::1, fe80::1ff:fe23:4567:890a.": "[IP_ADDRESS], [IP_ADDRESS].",
+    "to ::ffff:192.0.2.1": "to [IP_ADDRESS]",
+    "telephone (our international switchboard, day and night): 030 1234 5678": (
+        "telephone (our international switchboard, day and night): [PHONE_NUMBER]"
+    ),
 }
 CLEAN = [
     "Licensed under the General Public License, version 3.",
@@ -41,6 +51,9 @@ CLEAN = [
     "4111111111111112 and 300.1.2.3",
     "password: required",
     "pi is 3.1415926535897932",
+    "Dear Valued Customer",
+    "The name of New York",
+    "values[1::2] of a::b",
 ]
 
 
@@ -79,27 +92,102 @@ def test_certain_spans_are_those_of_the_plain_patterns():
     assert {span[0] for spans in found for span in spans} == set(CERTAIN_KINDS)
 
 
-@pytest.mark.parametrize("run", ["a", "1", "1.", "a.", "@", "+1(", "key=", "a@b.c ", "1 ", "a:"])
+@pytest.mark.parametrize(
+    "run", ["a", "1", "1.", "a.", "@", "+1(", "key=", "a@b.c ", "1 ", "a:", "Ab ", "A. ", "Ab-", "::"]
+)
 def test_long_runs_take_linear_time(run):
     started = time.process_time()
     find_spans(pa.array([run * 40_000 + " x@y.z 1.2.3.4 +1 123456789012"]))
     assert time.process_time() - started < 2
 
 
-def test_reliabilities_and_traits_are_learned_without_labels():
+def simulated_votes(actual: list[float], prior: float) -> tuple[np.ndarray, np.ndarray]:
     chance = np.random.default_rng(11)
-    truth, actual = chance.choice([-1, 1], (50_000, 1)), np.array([0.95, 0.85, 0.7, 0.6])
-    votes = np.where(chance.random((50_000, 4)) < actual, truth, -truth)
-    votes *= chance.random(votes.shape) < 0.6
-    trait = (truth > 0) ^ (chance.random(truth.shape) < 0.1)
-    patterns, counts = np.unique(np.hstack([votes, truth**2, trait]), axis=0, return_counts=True)
+    truth = np.where(chance.random((50_000, 1)) < prior, 1, -1)
+    votes = np.where(chance.random((50_000, len(actual))) < actual, truth, -truth)
+    return truth.ravel() > 0, votes * (chance.random(votes.shape) < 0.6)
+
+
+@pytest.mark.parametrize("prior", [0.5, 0.15])
+def test_reliabilities_and_the_class_prior_are_learned_without_labels(prior):
+    actual = [0.95, 0.85, 0.7, 0.6, 0.5]
+    _, votes = simulated_votes(actual, prior)
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True), np.full(5, 0.8))
+    assert model.reliabilities == pytest.approx(actual, abs=0.02)
+    assert model.class_prior == pytest.approx(prior, abs=0.03)
+
+
+def test_soft_labels_train_a_classifier_that_beats_the_majority_vote():
+    truth, votes = simulated_votes([0.95, 0.85, 0.7, 0.6], 0.5)
+    trait = truth ^ (np.random.default_rng(12).random(len(truth)) < 0.1)
+    once = np.ones(len(truth))
+    design = SparseMatrix(np.arange(len(truth)), trait.astype(int), once, (len(truth), 2))
+    labels = fit_label_model(votes, once, np.full(4, 0.8)).labels
+    predicted = design @ train_classifier(design, labels, once, np.zeros(2)) > 0
+    assert np.mean(predicted == truth) > np.mean((votes.sum(axis=1) > 0) == truth) + 0.05
+
+
+def test_a_fit_that_does_not_converge_says_so(monkeypatch):
+    monkeypatch.setattr(weak_supervision, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(newton, "_MAX_ITERATIONS", 1)
+    with pytest.warns(ConvergenceWarning, match="reliabilities"):
+        fit_label_model(np.array([[1, 1]]), np.array([50]), np.full(2, 0.8))
+    with pytest.warns(ConvergenceWarning, match="Newton"):
+        first, one = np.zeros(1, int), np.ones(1)
+        train_classifier(SparseMatrix(first, first, one, (1, 1)), one, 50 * one, 0 * one)
+
+
+def annotated(seed: int, count: int) -> list[tuple[str, tuple | None]]:
+    """Sentences with one true span each, or with a harmless look-alike and None."""
+    chance = random.Random(seed)
+
+    def word() -> str:
+        return prose(chance, 1).title()
+
+    def filled(form: str, symbols: str = "23456789") -> str:
+        return re.sub("#", lambda _: chance.choice(symbols), form)
+
+    def iban() -> str:
+        account = filled("#" * 18)
+        return f"DE{98 - int(f'{account}131400') % 97:02d}{account}"
+
+    def name() -> str:
+        return f"{chance.choice([word(), chance.choice(GIVEN_NAMES.split())])} {word()}"
+
+    makers = [
+        *(("person", frame, name) for frame in ("we met {} for lunch", "signed by {}, a nurse") * 2),
+        (None, "a ship sailed to {} in spring", lambda: f"{word()} {word()}"),
+        (None, "they drove along {} at night", lambda: f"{word()} {chance.choice([word(), 'Road'])}"),
+        ("phone_number", "reach us on {} today", lambda: filled("(###) ###-####")),
+        ("phone_number", "phone: {} now", lambda: filled("0## #### ####")),
+        (None, "invoice {} is due", lambda: filled("0## #### ####")),
+        ("ip_address", "seen from {} twice", lambda: filled("fd##:####::##1", "0123456789abcdef")),
+        (None, "it ended at {} sharp", lambda: filled("1#:2#:3#")),
+        ("email_address", "try {} instead", lambda: f"{word()} [at] example [dot] org"),
+        ("national_id", "her number is {} still", lambda: filled("1##-##-####")),
+        ("iban", "pay into {} please", iban),
+        ("secret", "with token={} set", lambda: filled("a1" + "#" * 20, "0123456789abcdef")),
+        (None, "with token={} set", lambda: "placeholder"),
+    ]
+    drawn = ((kind, frame, make()) for kind, frame, make in chance.choices(makers, k=count))
+    return [
+        (frame.format(value), kind and (kind, frame.index("{"), frame.index("{") + len(value)))
+        for kind, frame, value in drawn
+    ]
+
 
-    reliability = estimate_reliabilities(patterns[:, :4], counts, np.full(4, 0.8))
-    assert reliability == pytest.approx(actual, abs=0.02)
-    weights = train_classifier(patterns[:, :4], patterns[:, 4:], counts, reliability)
-    predicted = logistic(np.hstack([votes, truth**2, trait]) @ weights) > 0.5
-    by_majority = votes.sum(axis=1) > 0
-    assert np.mean(predicted == (truth.T > 0)) > np.mean(by_majority == (truth.T > 0)) + 0.05
+def test_held_out_spans_of_every_kind_are_found_and_so_are_unlisted_names(spark):
+    model = fit_span_model(documents(spark, enumerate(text for text, _ in annotated(1, 3_000))))
+    unlisted = "we met Priya Raman for lunch", ("person", 7, 18)
+    texts, spans = zip(unlisted, *annotated(2, 1_500))
+    rows = find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    found = {(row.doc_id, *span) for row in rows for span in row.spans}
+    true = {(n, *span) for n, span in enumerate(spans) if span}
+    assert (0, *unlisted[1]) in found
+    for kind in {span[1] for span in true}:
+        ours, theirs = ({span for span in side if span[1] == kind} for side in (found, true))
+        print(kind, len(ours & theirs), len(ours), len(theirs))
+        assert len(ours & theirs) >= 0.9 * max(len(ours), len(theirs)), kind
 
 
 def test_the_model_adds_spans_and_leaves_clean_text_alone(spark):
@@ -108,7 +196,7 @@ def test_the_model_adds_spans_and_leaves_clean_text_alone(spark):
     model = fit_span_model(docs)
     masked = by_key(mask_personal_data(docs, model), "doc_id", "text")
     assert masked == dict(enumerate(expected.values()))
-    assert model.reliabilities["email_address"]["gazetteer"] > 0.95
+    assert model.kinds["email_address"].reliabilities["gazetteer"] > 0.95
     assert by_key(find_personal_data(docs, model), "doc_id", "spans")[0] == [("email", 7, 27)]
 
 
@@ -116,4 +204,5 @@ def test_odd_rows_without_personal_data_stay_as_they_are(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         model = fit_span_model(docs)
         assert bag(mask_personal_data(docs, model)) == bag(docs)
-        assert bag(find_personal_data(docs, model)) == bag((*row, []) for row in docs.collect())
+        expected = [(row.asDict() | {"spans": []}).values() for row in docs.collect()]
+        assert bag(find_personal_data(docs, model)) == bag(expected)

@@ -9,7 +9,8 @@ draws long prompts, and the other way round.
 Each task packs the examples it reads, a bounded pool at a time, so nothing is shuffled.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -25,7 +26,9 @@ from cellarsweep.llm.tokenizing import Encoder, read_definition, worker_encoder
 POOL_EXAMPLES = 2_048
 POOL_TOKENS = 4 << 20
 
-_NUMBERS = ("key", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset")
+# The copies of one row are made by up to this many tasks.
+_COPYING_TASKS = 1_024
+_NUMBERS = "key", "number", "start", "length", "loss_tokens", "doc_tokens", "sequence_id", "offset"
 
 
 class Limits(NamedTuple):
@@ -37,86 +40,114 @@ class Limits(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """``length`` ids of an ``example`` from ``start`` on, of which the last ``loss`` bear loss."""
+    """``length`` ids of an ``example`` from ``start`` on, of which ``loss`` bear loss."""
 
     example: int
     start: int
     length: int
     loss: int
 
-    def cut(self, tokens: int, loss_tokens: int) -> tuple["Piece", "Piece"]:
-        """The longest head that fits this much room, and the rest. Either may be empty."""
-        free = self.length - self.loss
-        length = min(self.length, tokens, free + loss_tokens)
-        loss = max(0, length - free)
+    def cut(self, tokens: int, loss_tokens: int, mask: np.ndarray) -> tuple["Piece", "Piece"]:
+        """The longest head that fits this much room, and the rest. Either may be empty.
+
+        ``mask`` tells which of the whole example's ids bear loss.
+        """
+        length, loss = min(self.length, tokens), self.loss
+        if length < self.length or loss > loss_tokens:
+            bearing = np.flatnonzero(mask[self.start : self.start + length])
+            loss = min(len(bearing), loss_tokens)
+            length = int(bearing[loss]) if loss < len(bearing) else length
         rest = Piece(self.example, self.start + length, self.length - length, self.loss - loss)
         return Piece(self.example, self.start, length, loss), rest
 
 
-class _Example(NamedTuple):
+class Example(NamedTuple):
+    """A ``key``, a ``number`` that tells its examples apart, the ``ids`` and their loss ``mask``."""
+
     key: int | None
+    number: int | None
     ids: np.ndarray
-    loss: int
+    mask: np.ndarray
 
 
 def _fill_by_dot_product(
-    pieces: list[Piece], limits: Limits, max_padding: int | None
+    pieces: list[Piece],
+    masks: Sequence[np.ndarray],
+    limits: Limits,
+    max_padding: int | None,
+    families: Sequence[int] | None,
 ) -> Iterator[list[Piece]]:
     """Sequences of the ``pieces``, each of which fits an empty sequence."""
     capacity = np.array(limits, float)
     demand = np.array([(piece.length, 1, piece.loss) for piece in pieces], float).T.copy()
+    family = np.array([families[piece.example] for piece in pieces] if families else [])
     # Demand and room count as shares of capacity, and scarcer dimensions weigh more.
     weights = demand.mean(axis=1) / capacity**3
     waiting = len(pieces)
     while waiting:
-        sequence, room = [], capacity.copy()
+        sequence, room, is_new = [], capacity.copy(), np.ones(len(pieces), bool)
         while waiting and room[0] and room[1]:
             scores = (weights * room) @ demand
+            if families and (of_new_families := scores * is_new).any():
+                scores = of_new_families
             fitting = scores * ((demand[0] <= room[0]) & (demand[2] <= room[2]))
             best = fitting.argmax()
             if not fitting[best]:
                 if max_padding is None or room[0] <= max_padding:
                     break
                 best = scores.argmax()
-            head, rest = pieces[best].cut(int(room[0]), int(room[2]))
+            head, rest = pieces[best].cut(int(room[0]), int(room[2]), masks[pieces[best].example])
             if not head.length:
                 break
             sequence.append(head)
             room -= (head.length, 1, head.loss)
             pieces[best], demand[:, best] = rest, (rest.length, rest.length > 0, rest.loss)
             waiting -= not rest.length
+            if families:
+                is_new &= family != family[best]
         yield sequence
 
 
+def loss_at_end(length: int, loss: int) -> np.ndarray:
+    """The mask of an example whose last ``loss`` ids bear loss."""
+    return np.repeat([False, True], [length - loss, loss])
+
+
 def plan_sequences(
-    sizes: Iterable[tuple[int, int]], limits: Limits, max_padding: int | None = None
+    masks: Sequence[np.ndarray],
+    limits: Limits,
+    max_padding: int | None = None,
+    families: Sequence[int] | None = None,
 ) -> Iterator[list[Piece]]:
-    """Sequences for one pool of examples, each given as its tokens and its loss-bearing tokens."""
+    """Sequences for one pool of examples, each given as the mask of its loss-bearing tokens.
+
+    Examples of one of the ``families`` share a sequence only when no others are left.
+    """
     pool = []
-    for example, (length, loss) in enumerate(sizes):
-        rest = Piece(example, 0, length, loss)
+    for example, mask in enumerate(masks):
+        rest = Piece(example, 0, len(mask), int(np.count_nonzero(mask)))
         while rest.length:
-            head, rest = rest.cut(limits.tokens, limits.loss_tokens)
+            head, rest = rest.cut(limits.tokens, limits.loss_tokens, mask)
             if head.length == limits.tokens:
                 yield [head]
             else:
                 pool.append(head)
     if pool:
-        yield from _fill_by_dot_product(pool, limits, max_padding)
+        yield from _fill_by_dot_product(pool, masks, limits, max_padding, families)
 
 
-def _encode(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[_Example]:
+def _encode(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[Example]:
     for block in text_blocks(batch["prompt"], batch["text"]):
-        keys = batch["key"][block].to_pylist()
+        names = zip(batch["key"][block].to_pylist(), batch["number"][block].to_pylist())
         both = pa.concat_arrays([batch["prompt"][block], batch["text"][block]])
         in_turns = np.arange(len(both)).reshape(2, -1).T.ravel()
         ids, offsets = encoder.encode(both.take(in_turns))
-        for key, start, answer, stop in zip(keys, offsets[::2], offsets[1::2], offsets[2::2]):
+        for name, start, answer, stop in zip(names, offsets[::2], offsets[1::2], offsets[2::2]):
             with_end = np.append(ids[start:stop], ids.dtype.type(end_id))
-            yield _Example(key, with_end, int(stop - answer) + 1)
+            yield Example(*name, with_end, loss_at_end(len(with_end), stop - answer + 1))
 
 
-def _pools(examples: Iterable[_Example]) -> Iterator[list[_Example]]:
+def _pools(examples: Iterable[Example]) -> Iterator[list[Example]]:
     pool, tokens = [], 0
     for example in examples:
         pool.append(example)
@@ -128,17 +159,74 @@ def _pools(examples: Iterable[_Example]) -> Iterator[list[_Example]]:
         yield pool
 
 
-def _as_batch(pool: list[_Example], sequences: list[list[Piece]], first_id: int) -> pa.RecordBatch:
-    numbers, contents = [], []
+def _as_batch(
+    pool: list[Example], sequences: list[list[Piece]], first_id: int, contents: Sequence[str]
+) -> pa.RecordBatch:
+    rows = []
     for sequence_id, sequence in enumerate(sequences, first_id):
         offset = 0
         for example, start, length, loss in sequence:
-            key, ids, _ = pool[example]
-            numbers.append((key, start, length, loss, len(ids), sequence_id, offset))
-            contents.append(ids[start : start + length].tobytes())
+            key, number, *whole = pool[example]
+            cut = (values[start : start + length].tobytes() for values in whole[: len(contents)])
+            rows.append((key, number, start, length, loss, len(whole[0]), sequence_id, offset, *cut))
             offset += length
-    columns = [pa.array(column, pa.int64()) for column in zip(*numbers)]
-    return pa.record_batch([*columns, pa.array(contents, pa.binary())], names=[*_NUMBERS, "ids"])
+    types = [pa.int64()] * len(_NUMBERS) + [pa.binary()] * len(contents)
+    return pa.record_batch(list(map(pa.array, zip(*rows), types)), names=[*_NUMBERS, *contents])
+
+
+def pack_encoded(
+    inputs: DataFrame,
+    encode: Callable[[pa.RecordBatch, Encoder], Iterable[Example]],
+    tokenizer_path: str,
+    limits: Limits,
+    max_padding: int | None = None,
+    keys_apart: bool = False,
+    with_masks: bool = False,
+) -> DataFrame:
+    """The pieces of the examples that ``encode`` makes of each batch of ``inputs``."""
+    if min(limits) < 1:
+        raise ValueError("every limit of a sequence must be at least 1")
+    vocabulary = inputs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    contents = ["ids", "loss_mask"] if with_masks else ["ids"]
+
+    def pack(batches: Batches) -> Batches:
+        if (first := next(batches, None)) is None:
+            return
+        encoder, next_id = worker_encoder(vocabulary.value), first["partition"][0].as_py() << 32
+        encoded = (encode(batch, encoder) for batch in chain([first], batches))
+        for pool in _pools(chain.from_iterable(encoded)):
+            numbers = {example.key: number for number, example in enumerate(pool)}
+            families = [numbers[example.key] for example in pool] if keys_apart else None
+            masks = [example.mask for example in pool]
+            sequences = list(plan_sequences(masks, limits, max_padding, families))
+            yield _as_batch(pool, sequences, next_id, contents)
+            next_id += len(sequences)
+
+    fields = [*(f"{name} long" for name in _NUMBERS), *(f"{name} binary" for name in contents)]
+    return map_batches(inputs.withColumn("partition", F.spark_partition_id()), pack, ", ".join(fields))
+
+
+def scatter_copies(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0
+) -> DataFrame:
+    """``key``, ``text`` and ``copy``, which numbers equal rows from 0, in an order that looks random.
+
+    A mix repeats its documents in a row, and so they would be packed together. Nulls equal nulls,
+    other columns are dropped, and no rows give no rows.
+    """
+    copies, lot = F.col("count"), F.xxhash64(F.lit(seed), "key", "first")
+    firsts = F.sequence(F.lit(0), F.least(copies, F.lit(_COPYING_TASKS)) - 1)
+    return (
+        docs.select(key, text)
+        .toDF("key", "text")
+        .groupBy("key", "text")
+        .count()
+        .withColumn("first", F.explode(firsts))
+        .repartition(lot)
+        .sortWithinPartitions(lot, F.xxhash64("text"))
+        .select("key", "text", F.explode(F.sequence("first", copies - 1, F.lit(_COPYING_TASKS))))
+        .toDF(key, text, "copy")
+    )
 
 
 def pack_examples(
@@ -150,12 +238,15 @@ def pack_examples(
     text: str = "text",
     prompt: str | None = None,
     max_padding: int | None = None,
+    copy: str | None = None,
 ) -> DataFrame:
     """Encode the examples and place every id in exactly one piece of one sequence.
 
     An example is the ids of its ``prompt``, which bear no loss, then those of its ``text`` and
     ``end_id``, which do. It stays whole unless it exceeds the ``limits`` by itself. Give
     ``max_padding`` for plain documents: a larger gap that nothing fits is then filled by cutting.
+    Given the column ``copy`` of :func:`scatter_copies`, the pieces carry it, and examples with the same
+    key share a sequence only when a task has nothing else left.
 
     Returns a row per piece: ``key``, ``start`` in its example, ``length``, ``loss_tokens`` (its
     last ones), ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and ``ids`` as
@@ -165,26 +256,13 @@ def pack_examples(
     example of its own, also if its key is null or repeated. Of pieces that score alike, the one
     read first is placed first. Other columns are ignored, and no rows give no pieces.
     """
-    if min(limits) < 1:
-        raise ValueError("every limit of a sequence must be at least 1")
-    vocabulary = examples.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
-
-    def pack(batches: Batches) -> Batches:
-        if (first := next(batches, None)) is None:
-            return
-        encoder, next_id = worker_encoder(vocabulary.value), first["partition"][0].as_py() << 32
-        encoded = (_encode(batch, encoder, end_id) for batch in chain([first], batches))
-        for pool in _pools(chain.from_iterable(encoded)):
-            sizes = [(len(example.ids), example.loss) for example in pool]
-            sequences = list(plan_sequences(sizes, limits, max_padding))
-            yield _as_batch(pool, sequences, next_id)
-            next_id += len(sequences)
-
     inputs = examples.select(
-        F.col(key).cast("long").alias("key"),
-        (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
-        text_or_empty(text).alias("text"),
-        F.spark_partition_id().alias("partition"),
-    )
-    schema = "".join(f"{name} long, " for name in _NUMBERS) + "ids binary"
-    return map_batches(inputs, pack, schema).withColumnRenamed("key", key)
+        F.col(key).cast("long"),
+        (F.col(copy) if copy else F.lit(None)).cast("long"),
+        text_or_empty(prompt) if prompt else F.lit(""),
+        text_or_empty(text),
+    ).toDF("key", "number", "prompt", "text")
+    encode = partial(_encode, end_id=end_id)
+    pieces = pack_encoded(inputs, encode, tokenizer_path, limits, max_padding, copy is not None)
+    numbered = pieces.withColumnRenamed("number", copy) if copy else pieces.drop("number")
+    return numbered.withColumnRenamed("key", key)

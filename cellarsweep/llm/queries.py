@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.filesystem import Location
 from cellarsweep.llm.columns import text_or_empty, word_count
+from cellarsweep.llm.conversations import pack_conversations
 from cellarsweep.llm.embedding_dedup import Nearness, similar_embeddings
 from cellarsweep.llm.jaccard_join import Similarity, similar_documents
 from cellarsweep.llm.mixing import Recipe, allocate_copies, repeating_weights
@@ -24,6 +25,7 @@ TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 SEQUENCE = Limits(tokens=2048, segments=128, loss_tokens=2048)
+INSTRUCTION_SEQUENCE = Limits(tokens=4096, segments=8, loss_tokens=2048)
 SHARDS = 8
 LONG_DOCUMENT_TOKENS = 1024
 TOXIC, JUNK, CLEAN = range(3)
@@ -40,12 +42,14 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, copy: str | None = None) -> DataFrame:
     """The pieces of plain documents in sequences of 2,048 tokens, with their ids and a checksum."""
-    pieces = pack_examples(docs, tokenizer_file(TOKENIZER), SEQUENCE, end_id=1, max_padding=8)
+    tokenizer = tokenizer_file(TOKENIZER)
+    pieces = pack_examples(docs, tokenizer, SEQUENCE, end_id=1, max_padding=8, copy=copy)
     return pieces.select(
         *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", "offset", "loss_tokens", "ids"),
+        *([copy] if copy else []),
     )
 
 
@@ -73,6 +77,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_input(spark, data_dir, "documents")).drop("ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations in sequences for instruction tuning, with loss on the assistant's turns."""
+    turns = read_input(spark, data_dir, "conversations")
+    return pack_conversations(turns, tokenizer_file(TOKENIZER), INSTRUCTION_SEQUENCE, end_id=1)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to eight shards, and list each one's place and checksum as read back.
 

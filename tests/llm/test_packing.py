@@ -3,12 +3,35 @@ from itertools import accumulate
 
 import pytest
 
-from cellarsweep.llm.packing import Limits, pack_examples, plan_sequences
+from cellarsweep.llm import packing
+from cellarsweep.llm.packing import Limits, loss_at_end, pack_examples, scatter_copies
 from tests.brute_force import grouped
-from tests.llm.corpora import odd_rows, prose, unpack
+from tests.llm.corpora import documents, odd_rows, prose, unpack
 from tests.support import bag, table
 
 
+def plan_sequences(sizes, *settings, **named):
+    """Plan for examples that are given as their tokens and their last, loss-bearing ones."""
+    return packing.plan_sequences([loss_at_end(*size) for size in sizes], *settings, **named)
+
+
+def by_scoring_every_example(sizes, limits) -> list[list[int]]:
+    demands = {n: (tokens, 1, loss) for n, (tokens, loss) in enumerate(sizes)}
+    scarcity = [sum(side) / len(sizes) / limit for side, limit in zip(zip(*demands.values()), limits)]
+
+    def score(n: int) -> float:
+        return sum(w * d * r / c**2 for w, d, r, c in zip(scarcity, demands[n], room, limits))
+
+    sequences = []
+    while demands:
+        sequences.append([])
+        room = limits
+        while fitting := [n for n in demands if all(map(int.__le__, demands[n], room))]:
+            sequences[-1].append(max(fitting, key=score))
+            room = [left - used for left, used in zip(room, demands.pop(sequences[-1][-1]))]
+    return sequences
+
+
 def assert_within_limits(pieces, limits):
     for sequence in grouped(pieces, lambda piece: piece.sequence_id).values():
         sequence.sort(key=lambda piece: piece.offset)
@@ -48,6 +71,34 @@ def test_whichever_limit_binds_is_nearly_reached(limits, max_padding):
     assert len(sequences) <= 1.1 * fewest
 
 
+@pytest.mark.parametrize("limits", [Limits(512, 64, 512), Limits(512, 4, 300), Limits(400, 9, 160)])
+def test_the_plan_is_that_of_scoring_every_example_in_turn(limits):
+    chance = random.Random(6)
+    sizes = [(n, chance.randint(1, min(n, 150))) for n in chance.choices(range(1, 300), k=300)]
+    planned = [[piece.example for piece in sequence] for sequence in plan_sequences(sizes, limits)]
+    assert planned == by_scoring_every_example(sizes, limits)
+
+
+def test_copies_are_numbered_and_kept_out_of_each_others_sequences(spark, tokenizer_path):
+    chance, limits = random.Random(7), Limits(256, 16, 256)
+    rows = [(n, prose(chance, chance.randrange(60))) for n in range(400)]
+    copies = scatter_copies(documents(spark, [row for row in rows for _ in range(row[0] % 4)]))
+    pieces = pack_examples(copies, tokenizer_path, limits, 1, max_padding=4, copy="copy").collect()
+
+    assert_within_limits(pieces, limits)
+    expected = [(n, copy) for n, _ in rows for copy in range(n % 4)]
+    assert bag((piece.doc_id, piece.copy) for piece in pieces if not piece.start) == bag(expected)
+    sequences = grouped(pieces, lambda piece: piece.sequence_id).values()
+    assert sum(len({piece.doc_id for piece in x}) < len(x) for x in sequences) <= 1
+
+
+def test_scattering_keeps_odd_rows_and_a_row_with_thousands_of_copies(spark, odd_docs, no_docs):
+    assert bag(scatter_copies(odd_docs).drop("copy")) == bag(row[:2] for row in odd_rows())
+    assert scatter_copies(no_docs).collect() == []
+    copies = scatter_copies(documents(spark, [(None, None)] * 2_500))
+    assert bag(copies) == bag((None, None, copy) for copy in range(2_500))
+
+
 def test_documents_that_fit_badly_are_cut_only_on_request():
     sizes, limits = [(60, 60)] * 50, Limits(100, 8, 100)
     assert len(list(plan_sequences(sizes, limits))) == 50

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarsweep.llm.jaccard_join import Similarity, drop_near_duplicates
 from cellarsweep.llm.mixing import Recipe, mix_sources
+from cellarsweep.llm.packing import scatter_copies
 from cellarsweep.llm.pii import fit_span_model, mask_personal_data
 from cellarsweep.llm.quality_grades import fit_grader, select_by_grade
 from cellarsweep.llm.queries import CLEAN, SOURCE_WEIGHTS, pack_documents, read_input, read_ratings
@@ -36,12 +37,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by masks such as ``[EMAIL]``, and count the characters anew.
+    """Replace personal data by masks such as ``[EMAIL]``, and count any ``n_chars`` anew.
 
     Every row stays. A null text stays null, and so does its ``n_chars``.
     """
     masked = mask_personal_data(docs, fit_span_model(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +59,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the token ids of every row, repeats included, into sequences of 2,048.
 
-    A null or empty text is its end id alone, and the pieces of a row with a null key have a null
-    key.
+    Repeats are numbered in ``copy`` and kept out of each other's sequences. A null or empty text is
+    its end id alone, and the pieces of a row with a null key have a null key.
     """
-    return pack_documents(docs)
+    return pack_documents(scatter_copies(docs), copy="copy")
 
 
 STAGES = [

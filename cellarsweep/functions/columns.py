@@ -34,16 +34,21 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def hashed_buckets(entries: Mapping[str, str]) -> Column:
+    """One more tiny map than there are ``entries``, each filed by the checksum of its key."""
+    buckets: list[dict[str, str]] = [{} for _ in range(len(entries) + 1)]
+    for known, value in entries.items():
+        buckets[zlib.crc32(known.encode()) % len(buckets)][known] = value
+    return constant(buckets, "array<map<string,string>>")
+
+
 def look_up(key: Column, entries: Mapping[str, str]) -> Column:
     """The value that ``entries`` has for ``key``, or null, in the same time however many there are.
 
-    Spark searches a map entry by entry, so they are filed in many tiny maps by their checksum.
+    Spark would search a single map entry by entry.
     """
-    buckets: list[dict[str, str]] = [{} for _ in range(len(entries) + 1)]
-    for known, value in entries.items():
-        buckets[zlib.crc32(known.encode()) % len(buckets)][known] = value
-    place = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
-    return F.get(constant(buckets, "array<map<string,string>>"), place)[key]
+    place = (F.crc32(key.cast("binary")) % (len(entries) + 1)).cast("int")
+    return F.get(hashed_buckets(entries), place)[key]
 
 
 def or_empty(strings: ColumnOrName) -> Column:

@@ -28,14 +28,16 @@ LONGEST_FOR_SPARK = 1_000
 
 
 def to_json_list(tags: ColumnOrName) -> Column:
-    """The stored form of a tag list: a JSON array with ``", "`` between items, null if empty."""
+    """The stored form of a tag list: a JSON array with ``", "`` between items, null if empty.
 
-    def encoded(items: Column) -> Column:
-        # The pretty form is [ "a", "b" ], which has the right separators but padded brackets.
-        inside = F.btrim(F.to_json(items, {"pretty": "true"}), F.lit("[ ]"))
-        return F.when(F.size(items) > 0, F.concat(F.lit("["), inside, F.lit("]")))
-
-    return let(as_column(tags), encoded)
+    The list is mentioned several times, so it should be a column rather than a costly expression.
+    """
+    has_nothing_to_escape = ~F.array_join(tags, "", '"').rlike(r'["\\\x00-\x1F]')
+    joined = F.concat(F.lit('["'), F.array_join(tags, '", "'), F.lit('"]'))
+    # The pretty form is [ "a", "b" ], which has the right separators but padded brackets.
+    inside = F.btrim(F.to_json(tags, {"pretty": "true"}), F.lit("[ ]"))
+    encoded = F.when(has_nothing_to_escape, joined).otherwise(F.concat(F.lit("["), inside, F.lit("]")))
+    return F.when(F.size(tags) > 0, encoded)
 
 
 def from_json_list(text: ColumnOrName) -> Column:

@@ -47,13 +47,16 @@ def _pieces_at_any_depth(text: Column) -> Column:
     )
 
 
+def shallow_pieces(text: Column) -> Column:
+    """Cut at the commas outside brackets, without a lambda; null if they nest three deep."""
+    return F.when(~text.contains("("), F.split(text, ",")).when(
+        ~text.rlike(_THREE_DEEP), F.regexp_extract_all(text, F.lit(_PIECE), 0)
+    )
+
+
 def _pieces(text: Column) -> Column:
     """Cut at the commas outside brackets, by the cheapest method that is exact for this text."""
-    return or_empty(
-        F.when(~text.contains("("), F.split(text, ","))
-        .when(~text.rlike(_THREE_DEEP), F.regexp_extract_all(text, F.lit(_PIECE), 0))
-        .otherwise(_pieces_at_any_depth(text))
-    )
+    return or_empty(shallow_pieces(text).otherwise(_pieces_at_any_depth(text)))
 
 
 def split_top_level(text: ColumnOrName) -> Column:

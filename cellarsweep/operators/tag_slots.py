@@ -1,0 +1,47 @@
+"""Merging a row's tags in generated code.
+
+Spark interprets array lambdas, and all that is nested in them. Nearly every row has just a few tags
+and no deep brackets, so its tags get one *slot* each, and plain expressions relabel the slots and
+compare them with each other. Those run in the scan's own code generation stage.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cellarsweep.functions.columns import hashed_buckets
+from cellarsweep.functions.tags import shallow_pieces
+
+SLOTS = 8
+
+
+def _label(slot: int) -> str:
+    key = f"_key{slot}"
+    bucket = f"get(_outcomes, int(crc32(binary({key})) % size(_outcomes)))"
+    return f"coalesce({bucket}[{key}], trim(get(_pieces, {slot})), '')"
+
+
+def _unless_repeated(slot: int) -> str:
+    is_repeat = " OR ".join(f"_key{slot} = _key{earlier}" for earlier in range(slot)) or "false"
+    return f"if(_tag{slot} = '' OR {is_repeat}, '', _tag{slot})"
+
+
+def merge_in_slots(
+    rows: DataFrame, listed: str, single: str, outcomes: Mapping[str, str], output: str
+) -> DataFrame:
+    """Add the merged list of two tidied, non-null columns; null where the slots cannot hold it.
+
+    ``outcomes`` has the label for a tag in lower case, which is empty if the tag is to be dropped.
+    """
+    own, slots = [f"`{name.replace('`', '``')}`" for name in rows.columns], range(SLOTS)
+    pieces = F.concat(shallow_pieces(F.col(listed)), F.array(single))
+    merged = f"array_remove(array({', '.join(map(_unless_repeated, slots))}), '')"
+    return (
+        rows.withColumns({"_pieces": pieces, "_outcomes": hashed_buckets(outcomes)})
+        .selectExpr("*", *(f"lower(trim(get(_pieces, {slot}))) AS _key{slot}" for slot in slots))
+        .selectExpr(*own, "_pieces", *(f"{_label(slot)} AS _tag{slot}" for slot in slots))
+        .selectExpr("*", *(f"lower(nullif(_tag{slot}, '')) AS _key{slot}" for slot in slots))
+        # Catalyst moves no filter below a generator. Moved, it would repeat each step many times.
+        .selectExpr(*own, f"explode(array(if(size(_pieces) <= {SLOTS}, {merged}, null))) AS {output}")
+    )

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarsweep.functions import tags
 from cellarsweep.functions.json_text import to_json_list
 from cellarsweep.functions.text import tidy
+from cellarsweep.operators.tag_slots import merge_in_slots
 from cellarsweep.operators.vocabulary import InlineVocabulary, Vocabulary
 
 
@@ -39,14 +40,29 @@ def merge_tags(
     vocabulary: Vocabulary,
     key: str = "id",
     output: str = "tags",
+    only_if: Column | bool = True,
 ) -> DataFrame:
     """Add the one list that a comma-separated column and a single-tag column make together.
 
     Tags are relabelled after the split, as labels may hold commas. Stop tags and repeats are then
-    dropped. The list may be empty but is never null.
+    dropped. The list may be empty but is never null. Rows that fail ``only_if`` cost next to
+    nothing, and get an empty one.
     """
-    gathered = rows.withColumn(output, tags.source_tags(listed, single))
-    return distinct_tags(vocabulary.apply(gathered, output, key), output)
+    sources = {"_listed": listed, "_single": single}
+    tidied = rows.withColumns(
+        {
+            name: F.when(F.isnotnull(column) & only_if, tidy(column)).otherwise("")
+            for name, column in sources.items()
+        }
+    )
+    gathered = tags.source_tags(*sources)
+    if not vocabulary.inlined:
+        labelled = vocabulary.apply(tidied.withColumn(output, gathered), output, key)
+        return distinct_tags(labelled, output).drop(*sources)
+    outcomes = vocabulary.inlined.outcomes()
+    of_any_size = tags.without_repeats(F.array_remove(tags.relabelled(gathered, outcomes), ""))
+    slotted = merge_in_slots(tidied, *sources, outcomes, "_slotted")
+    return slotted.withColumn(output, F.coalesce("_slotted", of_any_size)).drop(*sources, "_slotted")
 
 
 def tags_to_json(rows: DataFrame, column: str, output: str = "after") -> DataFrame:

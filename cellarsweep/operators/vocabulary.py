@@ -56,13 +56,20 @@ class InlineVocabulary:
                 labels.setdefault(tidied(synonym).lower(), tidied(label))
         return cls(labels, frozenset(tidied(tag).lower() for tag in stop_tags if tidied(tag)))
 
-    def apply(self, rows: DataFrame, column: str, key: str) -> DataFrame:
-        """Relabel the tidied tags in the list ``column``, then drop stop tags."""
-        # One lookup does both: whatever is to be dropped gets the empty label.
+    @property
+    def inlined(self) -> "InlineVocabulary":
+        return self
+
+    def outcomes(self) -> dict[str, str]:
+        """The label of each lower-case tag that is not left alone; empty if it is to be dropped."""
         outcomes = dict.fromkeys(sorted(self.stop_tags), "")
         for tag, label in self.labels.items():
             outcomes[tag] = "" if label.lower() in self.stop_tags else label
-        return rows.withColumn(column, F.array_remove(relabelled(column, outcomes), ""))
+        return outcomes
+
+    def apply(self, rows: DataFrame, column: str, key: str) -> DataFrame:
+        """Relabel the tidied tags in the list ``column``, then drop stop tags."""
+        return rows.withColumn(column, F.array_remove(relabelled(column, self.outcomes()), ""))
 
 
 @dataclass(frozen=True)

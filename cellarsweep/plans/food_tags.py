@@ -7,7 +7,7 @@ from cellarsweep.functions.json_text import to_json_list
 from cellarsweep.functions.tags import listed_tags, lowered, single_tag, without_repeats
 from cellarsweep.operators.reshape import unnest_numbered
 from cellarsweep.operators.revision import Revision
-from cellarsweep.operators.selection import filter_pending, first_matches
+from cellarsweep.operators.selection import filter_pending, first_matches, in_id_range
 from cellarsweep.operators.tags import tags_to_json
 from cellarsweep.operators.vocabulary import Vocabulary
 from cellarsweep.plans import wine
@@ -21,9 +21,10 @@ def backfill_tags(
     end_id: int | None = None,
 ) -> Revision:
     """Give rows without a tag list the merge of both sources. A row without tags stays null."""
+    is_wanted = F.isnull("pairing") & in_id_range("id", start_id, end_id)
     return Revision.of(
         "backfill_tags",
-        wine.with_tags(catalog, vocabulary, output="_tags"),
+        wine.with_tags(catalog, vocabulary, output="_tags", only_if=is_wanted),
         "pairing",
         to_json_list("_tags"),
         columns=catalog.columns,

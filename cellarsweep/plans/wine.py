@@ -83,9 +83,10 @@ def with_tags(
     vocabulary: Vocabulary = FIXED_VOCABULARY,
     key: str = "id",
     output: str = "tags",
+    only_if: Column | bool = True,
 ) -> DataFrame:
-    """Add the merged tag list of each row."""
-    return merge_tags(rows, *TAG_COLUMNS, vocabulary, key, output)
+    """Add the merged tag list of each row that meets ``only_if``."""
+    return merge_tags(rows, *TAG_COLUMNS, vocabulary, key, output, only_if)
 
 
 def with_derived_columns(rows: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import pytest
 
 from cellarsweep.functions.tags import label_of, listed_tags, open_brackets, split_top_level
 from cellarsweep.operators import vocabulary
+from cellarsweep.operators.tag_slots import SLOTS
 from cellarsweep.operators.tags import canonicalize_tags, distinct_tags, exclude_tags
 from cellarsweep.operators.vocabulary import InlineVocabulary
 from cellarsweep.plans.food_tags import backfill_tags
-from cellarsweep.plans.wine import SYNONYMS
+from cellarsweep.plans.wine import FIXED_VOCABULARY, SYNONYMS, TAG_COLUMNS
 from cellarsweep.queries import tags, tags_sql
 from tests import brute_force
 from tests.plain_catalog import FIXED_LABELS
@@ -50,6 +51,25 @@ def test_backfill_stores_the_merged_list(spark):
     assert [stored[row["id"]] for row in rows] == expected
 
 
+def test_lists_in_slots_and_beyond_them_follow_the_same_rules(spark):
+    def merged(listed: str, single: str) -> str | None:
+        found = map(brute_force.tidy, [*brute_force.pieces(listed), single])
+        labelled = (FIXED_VOCABULARY.labels.get(tag.lower(), tag) for tag in found if tag)
+        kept = [tag for tag in labelled if tag.lower() not in FIXED_VOCABULARY.stop_tags]
+        firsts = [spellings[0] for spellings in brute_force.grouped(kept, str.lower).values()]
+        return json.dumps(firsts, ensure_ascii=False) if firsts else None
+
+    chance = random.Random(3)
+    marks = ["Beef", " VEAL", "aperitif", "lamb\n", "Lamb", "ΟΣ", "ος", "İ", "(", ")", "", '"\\\x01']
+    sources = [
+        (",".join(chance.choices(marks, k=chance.randrange(2 * SLOTS))), chance.choice(marks))
+        for _ in range(5_000)
+    ]
+    rows = [{"id": n, **dict(zip(TAG_COLUMNS, row))} for n, row in enumerate(sources, start=1)]
+    stored = by_key(backfill_tags(catalog_of(spark, rows)).changes(), "id", "after")
+    assert stored == {n: merged(*row) for n, row in enumerate(sources, start=1)}
+
+
 def test_every_fixed_synonym_has_its_label(spark):
     pinned = [(tag, label) for label, synonyms in FIXED_LABELS.items() for tag in synonyms]
     rows = [{"id": n, "ws_paring": tag.upper()} for n, (tag, _) in enumerate(pinned, start=1)]

@@ -70,7 +70,7 @@ def learn_rotation(points: np.ndarray, chance: np.random.Generator) -> np.ndarra
 
 
 def _trial_vectors(held_out: np.ndarray, units: np.ndarray, chance: np.random.Generator):
-    """The held-out vectors. A few may all lie far from every plane, so blends make up the number."""
+    """The held-out vectors. A few may all lie far from the planes, so blends make up the number."""
     shares = chance.random((_TRIAL_PAIRS, 1))
     one, other = (chance.choice(units, _TRIAL_PAIRS) for _ in range(2))
     blends = unit_rows(shares * one + (1 - shares) * other)

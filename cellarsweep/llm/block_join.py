@@ -2,8 +2,8 @@
 
 Sets with the same anchor are dealt into bounded parts, and those of a part that prove to be near
 copies form a block; most blocks have one or two sets. Keys are joined block by block, so a crowd of
-near copies does not multiply the rows of that join, while unrelated sets that merely share a passage
-each join on their own keys. Blocks with enough matches are compared in a task (see
+near copies does not multiply the rows of that join, while unrelated sets that merely share a
+passage each join on their own keys. Blocks with enough matches are compared in a task (see
 :mod:`cellarsweep.llm.forests`).
 """
 
@@ -78,7 +78,8 @@ def _links_across(sets: DataFrame, threshold: Fraction) -> DataFrame:
     waiting = index.groupBy("key").agg(F.min("own.component").alias("waiting")).dropna()
     index = spread_join(index, waiting, ["key"], "left", spread_by="own")
     leads = F.coalesce(F.col("own.component") != F.col("waiting"), F.lit(True))
-    pairs = _candidate_pairs(materialize(index.withColumn("leads", leads).drop("waiting")), threshold)
+    index = materialize(index.withColumn("leads", leads).drop("waiting"))
+    pairs = _candidate_pairs(index, threshold)
     return materialize(_forests(blocks, pairs, F.isnull("component"), threshold))
 
 

@@ -45,7 +45,8 @@ def _encode(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Iterator[Ex
     turns = batch["turns"].flatten()
     both = pa.concat_arrays([turns.field("role"), turns.field("text")])
     ids, offsets = encoder.encode(both.take(np.arange(len(both)).reshape(2, -1).T.ravel()))
-    ids, sizes = np.insert(ids, offsets[2::2], end_id), np.diff(offsets) + np.tile([0, 1], len(turns))
+    ids = np.insert(ids, offsets[2::2], end_id)
+    sizes = np.diff(offsets) + np.tile([0, 1], len(turns))
     bears_loss = np.outer(turns.field("bears_loss").to_numpy(zero_copy_only=False), [False, True])
     cuts = offsets_of(sizes)[2 * offsets_of(batch["turns"].value_lengths().to_numpy())[1:-1]]
     contents = np.split(ids, cuts), np.split(bears_loss.ravel().repeat(sizes), cuts)
@@ -73,8 +74,8 @@ def pack_conversations(
     ``first_turn``, and a ``loss_mask`` with a byte of 0 or 1 for each id.
 
     A null role or text is empty. The turns with a null key are one conversation. A null turn comes
-    first, turns that tie are ordered by role and text, and a repeated row counts once. Other columns
-    are ignored, and no rows give no pieces.
+    first, turns that tie are ordered by role and text, and a repeated row counts once. Other
+    columns are ignored, and no rows give no pieces.
     """
     described = turns.select(
         F.col(key).cast("long"),

@@ -57,7 +57,7 @@ class Nearness:
 
     def __post_init__(self) -> None:
         if not (0 < self.at_least <= 1 and 0 < self.recall <= 1 and self.sample_rows > 0):
-            raise ValueError("cosine and recall must be above 0 and up to 1, and the sample not empty")
+            raise ValueError("cosine and recall must be above 0 and up to 1, with a row to sample")
 
 
 def _components(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +144,8 @@ def _crowd_blocks(filed: DataFrame, nodes: DataFrame, radius: int) -> DataFrame:
 def _candidate_pairs(filed: DataFrame, crowds: DataFrame, radius: int) -> DataFrame:
     """The pairs of blocks that have members in one bucket whose sketches may be within ``radius``.
 
-    Of a block's members in a bucket, the index keeps the bits that ``all`` have and that ``any`` has.
+    Of a block's members in a bucket, the index keeps the bits that ``all`` have and that ``any``
+    has.
     """
 
     def only_in(one: str, other: str) -> Column:
@@ -221,8 +222,8 @@ def similar_embeddings(
 
     ``n_links`` counts the other rows found to be near it, and ``component_id`` is the smallest key
     that links lead to, its own included; the row with that key is kept. Every link is confirmed on
-    the original vectors, and a cosine equal to the threshold links. No bucket is capped, so counting
-    the links of a crowd takes one matrix product for each pair of its blocks.
+    the original vectors, and a cosine equal to the threshold links. No bucket is capped, so
+    counting the links of a crowd takes one matrix product for each pair of its blocks.
 
     Vectors link only if they are equally long and, given the column ``within``, have the same
     non-null value there. One that is null, empty or zero, or has a null or non-finite component,
@@ -241,7 +242,8 @@ def similar_embeddings(
         )
         groups = materialize(group_nodes(nodes, _forests(nodes, nearness)))
 
-        placed = materialize(digested.select("key", "digest", F.spark_partition_id().alias("origin")))
+        origin = F.spark_partition_id().alias("origin")
+        placed = materialize(digested.select("key", "digest", origin))
         usable, others = (placed.filter(test("digest")) for test in (F.isnotnull, F.isnull))
         linked = spread_join(usable, groups, ["digest"], spread_by="origin", counted_in="copies")
         component = F.coalesce("leader", "key")

@@ -81,7 +81,7 @@ def _roots(is_link: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def group_nodes(nodes: DataFrame, forests: DataFrame) -> DataFrame:
-    """Each node's ``digest`` and ``copies``, its group's least ``first`` as ``leader``, ``n_links``.
+    """Each node's ``digest``, ``copies``, ``leader`` (its group's least ``first``) and ``n_links``.
 
     ``n_links`` is that of any one of its copies, which all link with each other.
     """

@@ -62,7 +62,7 @@ class Piece(NamedTuple):
 
 
 class Example(NamedTuple):
-    """A ``key``, a ``number`` that tells its examples apart, the ``ids`` and their loss ``mask``."""
+    """A ``key``, a ``number`` that tells its examples apart, ``ids`` and their loss ``mask``."""
 
     key: int | None
     number: int | None
@@ -168,7 +168,8 @@ def _as_batch(
         for example, start, length, loss in sequence:
             key, number, *whole = pool[example]
             cut = (values[start : start + length].tobytes() for values in whole[: len(contents)])
-            rows.append((key, number, start, length, loss, len(whole[0]), sequence_id, offset, *cut))
+            numbers = key, number, start, length, loss, len(whole[0]), sequence_id, offset
+            rows.append((*numbers, *cut))
             offset += length
     types = [pa.int64()] * len(_NUMBERS) + [pa.binary()] * len(contents)
     return pa.record_batch(list(map(pa.array, zip(*rows), types)), names=[*_NUMBERS, *contents])
@@ -203,13 +204,14 @@ def pack_encoded(
             next_id += len(sequences)
 
     fields = [*(f"{name} long" for name in _NUMBERS), *(f"{name} binary" for name in contents)]
-    return map_batches(inputs.withColumn("partition", F.spark_partition_id()), pack, ", ".join(fields))
+    placed = inputs.withColumn("partition", F.spark_partition_id())
+    return map_batches(placed, pack, ", ".join(fields))
 
 
 def scatter_copies(
     docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0
 ) -> DataFrame:
-    """``key``, ``text`` and ``copy``, which numbers equal rows from 0, in an order that looks random.
+    """``key``, ``text`` and ``copy``, which numbers equal rows from 0, in a seeded random order.
 
     A mix repeats its documents in a row, and so they would be packed together. Nulls equal nulls,
     other columns are dropped, and no rows give no rows.
@@ -245,8 +247,8 @@ def pack_examples(
     An example is the ids of its ``prompt``, which bear no loss, then those of its ``text`` and
     ``end_id``, which do. It stays whole unless it exceeds the ``limits`` by itself. Give
     ``max_padding`` for plain documents: a larger gap that nothing fits is then filled by cutting.
-    Given the column ``copy`` of :func:`scatter_copies`, the pieces carry it, and examples with the same
-    key share a sequence only when a task has nothing else left.
+    Given the column ``copy`` of :func:`scatter_copies`, the pieces carry it, and examples with the
+    same key share a sequence only when a task has nothing else left.
 
     Returns a row per piece: ``key``, ``start`` in its example, ``length``, ``loss_tokens`` (its
     last ones), ``doc_tokens``, ``sequence_id``, ``offset`` in that sequence, and ``ids`` as

@@ -1,8 +1,8 @@
 """Counts of token id pairs, kept in dense vectors that minimal perfect hashes index.
 
 The distinct pairs are dealt into shards by their first id, and a task builds each shard's hash.
-Partial counts are scattered into dense vectors, and those are summed in a tree, so no task adds more
-than a few of them however large the corpus is.
+Partial counts are scattered into dense vectors, and those are summed in a tree, so no task adds
+more than a few of them however large the corpus is.
 """
 
 from dataclasses import dataclass
@@ -33,7 +33,7 @@ _VECTORS = "shard long, branch long, counts binary"
 
 
 class Shard:
-    """The ``counts`` of some pairs by the slots of their ``hash``, and which of them ``is_best``."""
+    """The ``counts`` of some pairs by the slots of their ``hash``, and whether each ``is_best``."""
 
     def __init__(self, stored: dict):
         self.hash = PerfectHash.from_bytes([stored[part] for part in _HASH])
@@ -77,7 +77,7 @@ class PairCounts:
         return PairLookup(shards, self.shard_count)
 
     def rows(self) -> DataFrame:
-        """``a_id``, ``b_id``, ``count``, and whether it ``is_best`` for that ``a_id``, ties included."""
+        """``a_id``, ``b_id``, ``count``, and ``is_best`` if no pair with that ``a_id`` has more."""
 
         def unpack(batches: Batches) -> Batches:
             for batch in batches:

@@ -2,10 +2,10 @@
 
 Four exact patterns give the certain spans. Looser patterns propose more, and regex, checksum,
 gazetteer and context labelers vote on each. Spark counts the patterns of votes over the whole
-corpus. From those counts, expectation-maximisation estimates for each kind how common true spans are
-and how reliable each labeler is. Its soft labels train the span classifier, which weighs the votes
-where there are any. Where all labelers abstain it decides by hashed characters and context, and so
-finds, for one, names that no list has.
+corpus. From those counts, expectation-maximisation estimates for each kind how common true spans
+are and how reliable each labeler is. Its soft labels train the span classifier, which weighs the
+votes where there are any. Where all labelers abstain it decides by hashed characters and context,
+and so finds, for one, names that no list has.
 """
 
 from dataclasses import dataclass
@@ -71,7 +71,8 @@ class SpanModel:
             weighed = F.zip_with(cast, of_kind("vote_weights", "array<double>"), lambda x, y: x * y)
             by_text = total(F.transform(text_features(finding), evidence))
             has_votes = F.exists(cast, lambda vote: vote != 0)
-            return F.when(has_votes, total(weighed)).otherwise(of_kind("text_offset", "double") + by_text)
+            unvoted = of_kind("text_offset", "double") + by_text
+            return F.when(has_votes, total(weighed)).otherwise(unvoted)
 
         return let(votes(finding), score) >= float(log_odds(self.min_probability))
 
@@ -91,7 +92,8 @@ def _fit_kind(counted: dict[tuple, int], examples: pa.Table) -> KindModel:
 
     # Spelling and context are examples of their own, so that each learns to do without the other.
     numbers = {pattern: number for number, pattern in enumerate(counted)}
-    pattern = np.array([numbers[tuple(cast)] for cast in examples["votes"].to_pylist()], int).repeat(2)
+    cast = map(tuple, examples["votes"].to_pylist())
+    pattern = np.fromiter(map(numbers.get, cast), int).repeat(2)
     lists, has_votes = pc.list_flatten(examples["features"]), patterns.any(axis=1)[pattern]
     sizes, buckets = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
     rows = np.arange(len(sizes)).repeat(sizes)
@@ -104,7 +106,8 @@ def _fit_kind(counted: dict[tuple, int], examples: pa.Table) -> KindModel:
         offset,
     )
     named = dict(zip((labeler.name for labeler in LABELERS), reliabilities.tolist()))
-    return KindModel(named, class_prior, vote_weights.tolist(), offset, text_weights.round(4).tolist())
+    rounded = text_weights.round(4).tolist()
+    return KindModel(named, class_prior, vote_weights.tolist(), offset, rounded)
 
 
 def fit_span_model(
@@ -116,22 +119,24 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from every span proposed in any whole text. A kind with none keeps what was assumed.
 
-    Reliabilities, priors and the votes' weights come from a count for each kind and pattern of votes,
-    which is at most 8 * 3 ** 6 rows. The weights of characters and context are fitted to a sample of
-    about ``max_examples`` spans of each kind that are no longer than ``max_example_length``. A cue is
-    heard within ``context_words`` words. A fit that does not converge gives a warning.
+    Reliabilities, priors and the votes' weights come from a count for each kind and pattern of
+    votes, which is at most 8 * 3 ** 6 rows. The weights of characters and context are fitted to a
+    sample of about ``max_examples`` spans of each kind that are no longer than
+    ``max_example_length``. A cue is heard within ``context_words`` words. A fit that does not
+    converge gives a warning.
     """
     finding, kind = F.col("finding"), F.col("finding.kind")
     with temporary_tables():
         spans = materialize(
             docs.select(F.explode_outer(_findings(docs, text, context_words)).alias("finding"))
             .filter(~kind.isin(*CERTAIN_KINDS))
-            .select(finding.dropFields("start", "end").alias("finding"), votes(finding).alias("votes"))
+            .select(finding.dropFields("start", "end"), votes(finding))
+            .toDF("finding", "votes")
         )
         counted = {pattern.kind: {} for pattern in PROPOSED}
         for name, cast, count in sorted(spans.groupBy(kind, "votes").count().collect()):
             counted[name][tuple(cast)] = count
-        totals = constant({name: sum(x.values()) for name, x in counted.items()}, "map<string, long>")
+        totals = constant({x: sum(counted[x].values()) for x in counted}, "map<string, long>")
         lot = F.xxhash64("finding")
         examples = (
             spans.filter(F.pmod(lot, totals[kind]) < max_examples)

@@ -24,8 +24,9 @@ PLACEHOLDERS = "changeme example false none null password placeholder redacted r
 IMPERSONAL_WORDS = (
     "Airport Avenue Bank Bay City College Company Corporation County Customer Department East "
     "Foundation Friend Group Hospital Hotel Inc Institute Island Lake License Ltd Madam Manager "
-    "Member Mount Museum National New North Policy Public Reader Republic Reserved Rights River Road "
-    "San School Service Sir Software South Square States Street Team United University User Valley"
+    "Member Mount Museum National New North Policy Public Reader Republic Reserved Rights River "
+    "Road San School Service Sir Software South Square States Street Team United University User "
+    "Valley"
 )
 
 # Words that announce each kind, and words that announce some other number or code.
@@ -146,8 +147,8 @@ def votes(finding: Column) -> Column:
 def text_features(finding: Column) -> Column:
     """Two lists of hashed features, one of a span's spelling and one of its context.
 
-    A name's first word is left out. The gazetteer has voted by it, and a classifier that saw it would
-    learn that list and nothing else.
+    A name's first word is left out. The gazetteer has voted by it, and a classifier that saw it
+    would learn that list and nothing else.
     """
 
     def found(text: Column, pattern: str) -> Column:
@@ -161,10 +162,13 @@ def text_features(finding: Column) -> Column:
 
         return F.array_distinct(F.concat(*map(buckets, families)))
 
-    value, before, after = (F.regexp_replace(finding[x], r"\d", "0") for x in ("value", "before", "after"))
-    spelling = F.when(finding["kind"] == "person", F.regexp_replace(value, "^[^ ]+ ", "")).otherwise(value)
+    value, before, after = (
+        F.regexp_replace(finding[part], r"\d", "0") for part in ("value", "before", "after")
+    )
+    but_first_word = F.regexp_replace(value, "^[^ ]+ ", "")
+    spelling = F.when(finding["kind"] == "person", but_first_word).otherwise(value)
     shape = F.regexp_replace(F.regexp_replace(value, r"\p{Lu}+", "X"), r"\p{Ll}+", "x")
-    earlier, later = F.reverse(found(F.lower(before), r"(?U)(\w+)")), found(F.lower(after), r"(?U)(\w+)")
+    earlier, later = F.reverse(found(before, r"(?U)(\w+)")), found(after, r"(?U)(\w+)")
     trigrams = found(F.concat(F.lit("^"), spelling, F.lit("$")), "(?=(...))")
     return F.array(
         hashed(trigram=trigrams, word=F.split(spelling, " "), shape=F.array(shape)),

@@ -19,8 +19,8 @@ CONTEXT_WORDS = 12
 # Forms of address, capitalised words that often stand beside a name, and the particles of surnames.
 TITLES = "Dear Dr Frau Herr Madame Monsieur Mr Mrs Ms Prof Señor Señora"
 NOT_OF_A_NAME = (
-    "An And As Ask At But By Call Contact Das Der Die El For From Hello Hi If In La Le Les Los Meet "
-    "Of On Please Thanks That The Then This To Today When With Yesterday"
+    "An And As Ask At But By Call Contact Das Der Die El For From Hello Hi If In La Le Les Los "
+    "Meet Of On Please Thanks That The Then This To Today When With Yesterday"
 )
 PARTICLES = "al bin da de del den der di du la le van von"
 
@@ -34,8 +34,10 @@ _FINDING = pa.struct(
     + [(name, pa.string()) for name in ("value", "before", "after")]
 )
 
+# The Latin, Greek and Cyrillic letters of either case.
 _CAPITAL, _SMALL = (
-    f"[{''.join(filter(has_case, map(chr, range(0x530))))}]" for has_case in (str.isupper, str.islower)
+    f"[{''.join(filter(has_case, map(chr, range(0x530))))}]"
+    for has_case in (str.isupper, str.islower)
 )
 _TITLE, _OTHER, _PARTICLE = (x.replace(" ", "|") for x in (TITLES, NOT_OF_A_NAME, PARTICLES))
 _NAME_WORD = (
@@ -44,7 +46,8 @@ _NAME_WORD = (
 )
 _NAME_PART = rf"(?:{_NAME_WORD}|{_CAPITAL}\.(?= {_CAPITAL}))"
 _NAME_RUN = re.compile(
-    rf"(?={_CAPITAL})\b((?:{_TITLE})\.? )?({_NAME_PART}(?: (?:(?:{_PARTICLE}) ){{0,2}}{_NAME_PART})*+)"
+    rf"(?={_CAPITAL})\b((?:{_TITLE})\.? )?"
+    rf"({_NAME_PART}(?: (?:(?:{_PARTICLE}) ){{0,2}}{_NAME_PART})*+)"
 )
 _HEX = "[0-9A-Fa-f]{1,4}"
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -177,7 +180,8 @@ PROPOSED = (
     ),
     Pattern(
         "person",
-        rf"(?:\p{{Lu}}[\p{{Ll}}-]+|(?:\PL\p{{Lu}}|^\p{{Lu}}|{_TITLE})\.) (?:(?:{_PARTICLE}) )*\p{{Lu}}",
+        rf"(?:\p{{Lu}}[\p{{Ll}}-]+|(?:\PL\p{{Lu}}|^\p{{Lu}}|{_TITLE})\.) "
+        rf"(?:(?:{_PARTICLE}) )*\p{{Lu}}",
         _names,
     ),
 )

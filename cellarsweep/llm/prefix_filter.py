@@ -1,18 +1,18 @@
 """Adaptive prefix filtering (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
 
 Shingles that are in exactly the same sets, such as those of a shared paragraph, are one *token*,
-whose weight is their number. Put all tokens in one order. A set can lack only so much weight of what
-it has in common with a partner, so the first m tokens that the two share lie in a prefix of it.
-Ordinary prefix filtering takes m = 1. A larger m costs a longer prefix but lets fewer pairs through,
-so each set picks its own, and one of two ways to demand it:
+whose weight is their number. Put all tokens in one order. A set can lack only so much weight of
+what it has in common with a partner, so the first m tokens that the two share lie in a prefix of
+it. Ordinary prefix filtering takes m = 1. A larger m costs a longer prefix but lets fewer pairs
+through, so each set picks its own, and one of two ways to demand it:
 
 * Join on single tokens and count the matches. Two sets need as many as the smaller of their two m.
 * Join on *compound* keys, one for each choice of those first m tokens. Where the tokens' lists are
   long, as in texts that are put together from common paragraphs, this never forms the many pairs
   that share only one.
 
-Two sets meet on a key if both have it and at least one *seeks* it. Each seeks the keys that it chose
-and *offers* the plainer ones, so that two sets meet by the plainer of their two choices.
+Two sets meet on a key if both have it and at least one *seeks* it. Each seeks the keys that it
+chose and *offers* the plainer ones, so that two sets meet by the plainer of their two choices.
 """
 
 from collections.abc import Iterator
@@ -71,7 +71,7 @@ def _most_lacking(weights: np.ndarray, slack: int) -> int:
 def _compound_keys(
     tokens: np.ndarray, weights: np.ndarray, holders: np.ndarray, slack: int, most_keys: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """The sought and offered keys of up to one token, two and so on, and the candidates expected."""
+    """The sought and offered keys of one token, of up to two and so on, with their candidates."""
     before, finished, lengthened, settled = offsets_of(weights)[:-1], [], [tokens[:0]], 0.0
     keys, matched, starts = np.zeros((3, 1), np.int64)
     expected = None
@@ -100,9 +100,9 @@ def choose_prefix(
 ) -> Prefix:
     """The prefix and keys with the lowest estimated cost for a set of ``size`` shingles.
 
-    ``tokens`` are those that other sets have too, and ``holders`` how many sets have each. The order
-    is rarest first, by powers of two. The set's other shingles would precede them all and match
-    nothing, so they are left out.
+    ``tokens`` are those that other sets have too, and ``holders`` how many sets have each. The
+    order is rarest first, by powers of two. The set's other shingles would precede them all and
+    match nothing, so they are left out.
     """
     rarity = np.frexp(holders)[1]
     order = np.lexsort((tokens, rarity))
@@ -168,15 +168,17 @@ class Block:
         self._sizes, self._matches, lengths = (
             members.field(name).to_numpy() for name in ("size", "matches", "length")
         )
-        (tokens, offsets), (weights, _) = (bytes_of(members.field(x)) for x in ("tokens", "weights"))
+        tokens, offsets = bytes_of(members.field("tokens"))
+        weights, _ = bytes_of(members.field("weights"))
         tokens, self._offsets = tokens.view(np.int64), offsets // 8
         holder = np.repeat(np.arange(len(members)), np.diff(self._offsets))
         in_prefix = np.arange(len(tokens)) < (self._offsets[:-1] + lengths)[holder]
         self._whole = _Postings(len(members), holder, tokens, weights.view(np.int64))
-        self._prefixes = _Postings(len(members), *(x[in_prefix] for x in (holder, tokens, in_prefix)))
+        once = np.ones(lengths.sum())
+        self._prefixes = _Postings(len(members), holder[in_prefix], tokens[in_prefix], once)
 
     def pivots(self, threshold: Fraction) -> np.ndarray:
-        """For each set, the position of one that has a ``threshold`` share of its tokens' weight."""
+        """For each set, the position of one that has a ``threshold`` share of its weight."""
         sets, holder, token, weight = self._whole
         distinct, codes = np.unique(token, return_inverse=True)
         totals, pivots = np.bincount(holder, weight, sets), np.full(sets, -1)
@@ -184,7 +186,8 @@ class Block:
             if pivots[pivot] < 0:
                 has = np.zeros(len(distinct), bool)
                 has[codes[self._offsets[pivot] : self._offsets[pivot + 1]]] = True
-                is_near = np.bincount(holder, weight * has[codes], sets) >= float(threshold) * totals
+                shared = np.bincount(holder, weight * has[codes], sets)
+                is_near = shared >= float(threshold) * totals
                 pivots[is_near & (pivots < 0)] = pivot
         return pivots
 
@@ -196,5 +199,6 @@ class Block:
 
         overlap = self._whole.of_sets(here).shared_with(other._whole.of_sets(there))
         union = np.add.outer(self._sizes[here], other._sizes[there]) - overlap
-        is_link[np.ix_(here, there)] &= overlap * threshold.denominator >= union * threshold.numerator
+        is_similar = overlap * threshold.denominator >= union * threshold.numerator
+        is_link[np.ix_(here, there)] &= is_similar
         return is_link

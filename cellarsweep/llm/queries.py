@@ -90,9 +90,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, folder = read_input(spark, data_dir, "documents"), new_folder(spark, "shards")
     write_shards(docs, folder, SHARDS)
-    # No documents leave no files to infer a schema from.
-    schema = docs.select("doc_id", "text").schema.add("slot", "long").add("shard", "integer")
-    stored = spark.read.schema(schema).parquet(folder.uri)
+    stored = spark.read.parquet(folder.uri)
     content = text_or_empty("text").cast("binary")
     digests = stored.select(
         "doc_id",

@@ -84,13 +84,23 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 
 def write_shards(rows: DataFrame, folder: Location, shards: int, key: str = "doc_id") -> None:
-    """Write the rows of :func:`assign_shards` to a new folder, as Parquet under ``shard=<n>``."""
+    """Write the rows of :func:`assign_shards` to a new folder, as Parquet under ``shard=<n>``.
+
+    No rows leave an empty shard 0, so that a reader still finds the schema.
+    """
     with temporary_tables(), short_lived_shuffles(rows.sparkSession):
-        assign_shards(rows, shards, key).write.partitionBy("shard").parquet(folder.uri)
+        sharded = assign_shards(rows, shards, key)
+        sharded.write.partitionBy("shard").parquet(folder.uri)
+        if not any(name.startswith("shard=") for name in folder.names()):
+            sharded.drop("shard").limit(0).write.parquet((folder / "shard=0").uri)
 
 
 def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
-    """The rows whose ``shard`` is not their ``new_shard`` once there are ``new_shards``."""
+    """The rows whose ``shard`` is not their ``new_shard`` once there are ``new_shards``.
+
+    Rows with equal keys, null included, move together. Every column stays, but for earlier ones of
+    those two names. No rows, or as many shards as before, give no rows.
+    """
     old, new = (shard_of(rows.sparkSession, key, count) for count in (shards, new_shards))
     both = wrap(rows, shard=old, new_shard=new)
     return unwrap(both.filter(F.col("shard") != F.col("new_shard")), "shard", "new_shard")

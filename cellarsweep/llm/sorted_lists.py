@@ -1,11 +1,11 @@
 """No-random-access aggregation over the sorted lists of one block of candidates.
 
 The algorithm is NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
-(2003). Each dimension is a list of the candidates' non-zero components, largest magnitude first. All
-lists are read down to the same magnitude, a page at a time. A component that is still unread lies
-between the least and the greatest unread entry, so three sums bound a score from both sides: what is
-known of it, and the query's positive and negative weight on the unread dimensions. Each entry is
-added to these sums once, when its page is read.
+(2003). Each dimension is a list of the candidates' non-zero components, largest magnitude first.
+All lists are read down to the same magnitude, a page at a time. A component that is still unread
+lies between the least and the greatest unread entry, so three sums bound a score from both sides:
+what is known of it, and the query's positive and negative weight on the unread dimensions. Each
+entry is added to these sums once, when its page is read.
 
 A candidate whose upper bound falls below the k-th lower bound is dropped, and later entries are
 applied only to those that remain. A query has stopped once only k remain; their last entries then
@@ -66,7 +66,8 @@ class Page:
         counts = self.offsets[candidate + 1] - self.offsets[candidate]
         pair = np.arange(len(query)).repeat(counts)
         entry = np.arange(len(pair)) + (self.offsets[candidate] - offsets_of(counts)[:-1])[pair]
-        terms = weights.reshape(3, -1).take(query[pair] * self.width + self.dimensions[entry], axis=1)
+        cells = query[pair] * self.width + self.dimensions[entry]
+        terms = weights.reshape(3, -1).take(cells, axis=1)
         terms[0] *= self.values[entry]
         for total, term in zip(sums, terms):
             np.add.at(total, pair, term)
@@ -118,7 +119,8 @@ class SortedLists(NamedTuple):
 
     def pages(self, number_type: type) -> list[Page]:
         cuts = offsets_of(self.counts.sum(axis=1))[1:-1]
-        entries = zip(np.split(self.dimensions, cuts), np.split(self.values.astype(number_type), cuts))
+        values = self.values.astype(number_type)
+        entries = zip(np.split(self.dimensions, cuts), np.split(values, cuts))
         return [
             Page(offsets_of(counts), *page, *unread, self.width)
             for counts, page, unread in zip(self.counts, entries, self.unread.tolist())
@@ -140,7 +142,7 @@ def _narrowed(numbers: np.ndarray) -> np.ndarray:
 
 
 class Winners(NamedTuple):
-    """Each ``query``'s best by ``candidate`` position and ``score``, and the entries read to stop."""
+    """Each ``query``'s best by ``candidate`` and ``score``, and the entries it read to stop."""
 
     query: np.ndarray
     candidate: np.ndarray
@@ -149,7 +151,7 @@ class Winners(NamedTuple):
 
 
 def find_winners(pages: list[Page], queries: np.ndarray, barred: np.ndarray, k: int) -> Winners:
-    """The ``k`` best candidates that are not ``barred``. Of equal scores the lower position wins."""
+    """The ``k`` best candidates that are not ``barred``. Of equal scores the first wins."""
     count, unread = barred.shape[1], iter(pages)
     depth, depths = 0, np.full(len(queries), sum(len(page.values) for page in pages))
 
@@ -161,7 +163,8 @@ def find_winners(pages: list[Page], queries: np.ndarray, barred: np.ndarray, k:
     # Scaled by the count and less their positions, no two candidates' bounds tie.
     weights = count * np.stack([queries, -np.maximum(queries, 0), np.minimum(queries, 0)])
     sums = np.empty((3, *barred.shape), queries.dtype)
-    sums[0], sums[1:] = -np.arange(count).astype(sums.dtype), -weights[1:].sum(axis=2, keepdims=True)
+    sums[0] = -np.arange(count).astype(sums.dtype)
+    sums[1:] = -weights[1:].sum(axis=2, keepdims=True)
     for page in unread:
         page.add_to_all(sums, weights)
         lower, upper = page.bounds(sums)

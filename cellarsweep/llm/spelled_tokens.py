@@ -75,7 +75,7 @@ class PieceTokenizer:
         return data.view(ID_TYPE), offsets[first_chunks] // ID_TYPE.itemsize
 
     def _respects_chunks(self) -> bool:
-        probe = "  A\nﬁ  "
+        probe = "  A\n\N{LATIN SMALL LIGATURE FI}  "
         return (
             self._model.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
             and self._model.is_byte(self._line_break)

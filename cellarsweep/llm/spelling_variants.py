@@ -1,10 +1,10 @@
 """Grouping rare spellings under the commoner words from which one slip sets them apart.
 
 Two words differ by one inserted, deleted or replaced code point exactly if they have the same text
-before some *gap* and the same text after it, where a gap either skips one code point or lies between
-two. The text before is a node of the words' trie, and the text after one of the trie of their
-reversals, so a gap is a pair of integers (Belazzougui, "Faster and Space-Optimal Edit Distance 1
-Dictionary", 2009). Nothing is hashed, so nothing needs verifying.
+before some *gap* and the same text after it, where a gap either skips one code point or lies
+between two. The text before is a node of the words' trie, and the text after one of the trie of
+their reversals, so a gap is a pair of integers (Belazzougui, "Faster and Space-Optimal Edit
+Distance 1 Dictionary", 2009). Nothing is hashed, so nothing needs verifying.
 
 A gap has at most one word for each letter of the alphabet, and one more. All of them are near each
 other, so the dictionary of gaps holds counts and the commonest word instead of pairs of words.
@@ -27,7 +27,7 @@ from cellarsweep.workspace import (
     write_and_read,
 )
 
-LATIN_LETTERS = r"[A-Za-zÀ-ÿ]"
+LATIN_LETTERS = r"[A-Za-z\xC0-\xFF]"
 
 
 def letter_runs(
@@ -117,8 +117,8 @@ def group_spellings(
     ``occurrences`` has a row for each use of a word, such as :func:`letter_runs` gives, and ``n``
     counts them. ``n_near`` is the number of other such words that one inserted, deleted or replaced
     code point leads to. The commonest of them, and of equals the first in code point order, is the
-    word's ``form`` if its count ``form_n`` is at least ``dominance`` times ``n``; else both are null.
-    ``root`` is where following the forms ends, or the word itself.
+    word's ``form`` if its count ``form_n`` is at least ``dominance`` times ``n``; else both are
+    null. ``root`` is where following the forms ends, or the word itself.
 
     Null and empty words are left out, and a word may be of any length. Repeated rows all count.
     Other columns are ignored, and no rows give no rows.

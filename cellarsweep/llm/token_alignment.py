@@ -54,7 +54,7 @@ class Side(NamedTuple):
 
 
 class Alignment(NamedTuple):
-    """A block of aligned texts: both sides, the id ``pairs`` of all links, and each text's groups."""
+    """A block of aligned texts: both sides, the id ``pairs`` of all links, each text's groups."""
 
     a: Side
     b: Side
@@ -84,7 +84,7 @@ class Aligner:
         self._labels = pa.array(labels, pa.large_string())
 
     def align(self, texts: pa.Array) -> Alignment:
-        """A text gets no tokens if it is the space alone, or if either side spells something else."""
+        """A text gets no tokens if it is the space alone, or if a side spells something else."""
         (a_ids, a_offsets, a_sizes), (b_ids, b_offsets, b_sizes) = self._faithful_tokens(texts)
         marks = np.zeros(a_sizes.sum() + 1, np.uint8)
         marks[np.cumsum(a_sizes)] = 1
@@ -105,7 +105,8 @@ class Aligner:
         is_b = np.tile([False, True], len(sizes[0])).repeat(np.column_stack(sizes).ravel())
         labels = np.empty(len(is_b), np.uint32)
         labels[np.flatnonzero(~is_b)] = 2 * a.ids + a.ends_group
-        labels[np.flatnonzero(is_b)] = 2 * (b.ids + len(self._tokenizers[0].spellings)) + b.ends_group
+        first_of_b = len(self._tokenizers[0].spellings)
+        labels[np.flatnonzero(is_b)] = 2 * (first_of_b + b.ids) + b.ends_group
         data, offsets = bytes_of(self._labels.take(labels))
         for start, stop in pairwise(offsets[a.offsets + b.offsets].tolist()):
             yield data.data[start:stop][:-1]
@@ -116,7 +117,8 @@ class Aligner:
         for tokenizer in self._tokenizers:
             ids, offsets = tokenizer.encode(texts)
             data, token_offsets = bytes_of(tokenizer.spellings.take(ids))
-            is_equal = pc.equal(binaries_of(data, token_offsets[offsets]), texts.cast("large_binary"))
+            spelled = binaries_of(data, token_offsets[offsets])
+            is_equal = pc.equal(spelled, texts.cast(spelled.type))
             is_faithful &= is_equal.to_numpy(zero_copy_only=False)
             sides.append((ids, np.diff(offsets), np.diff(token_offsets).astype(np.int32)))
         for ids, counts, sizes in sides:
@@ -223,10 +225,10 @@ def align_documents(
     """For each row, how the two tokenizations of its whole text line up.
 
     Returns ``key``, the tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``, ``n_best`` (links
-    whose ids have the highest count of their A id, ties included), ``count_sum`` over the links, and
-    ``groups_sha256``, the digest of the groups written as ``a1,a2|b1;a3|b2,b3``. ``with_groups``
-    adds that text as ``groups``. The ``counts`` are those of ``docs`` unless others are given; a
-    pair that they lack counts 0 and is not the best.
+    whose ids have the highest count of their A id, ties included), ``count_sum`` over the links,
+    and ``groups_sha256``, the digest of the groups written as ``a1,a2|b1;a3|b2,b3``.
+    ``with_groups`` adds that text as ``groups``. The ``counts`` are those of ``docs`` unless others
+    are given; a pair that they lack counts 0 and is not the best.
 
     A text that is null or empty, or whose bytes either tokenizer does not give back, has no tokens:
     all its numbers are 0 and its digest is empty. Every row is a document, also if its key is null

@@ -114,7 +114,8 @@ def search_top_k(
 
     def in_tiles(rows: DataFrame, first: Column, count: int, step: int) -> GroupedData:
         tile = F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
-        dealt = rows.withColumn("tile", tile).withColumn("task", (F.col("tile") % tasks).cast("int"))
+        task = (F.col("tile") % tasks).cast("int")
+        dealt = rows.withColumn("tile", tile).withColumn("task", task)
         return dealt.repartitionById(tasks, "task").groupBy("task", "tile")
 
     hits = (

@@ -58,19 +58,25 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, assumed: np.ndarray)
         right = (checked * labels) @ (votes > 0) + (checked * (1 - labels)) @ (votes < 0)
         before = np.append(reliabilities, priors)
         reliabilities = smoothed(right, checked @ has_voted, assumed)
-        priors = smoothed(np.bincount(panel, checked * labels), np.bincount(panel, checked), 0.5)[panel]
+        true, seen = (np.bincount(panel, checked * share) for share in (labels, 1))
+        priors = smoothed(true, seen, 0.5)[panel]
         if np.abs(np.append(reliabilities, priors) - before).max() < _TOLERANCE:
             break
     else:
-        warnings.warn("the labelers' reliabilities have not settled", ConvergenceWarning, stacklevel=2)
+        warnings.warn("the reliabilities have not settled", ConvergenceWarning, stacklevel=2)
     voted_on = counts * has_voted.any(axis=1)
-    return LabelModel(reliabilities, float(smoothed(voted_on @ labels, voted_on.sum(), 0.5)), labels)
+    class_prior = float(smoothed(voted_on @ labels, voted_on.sum(), 0.5))
+    return LabelModel(reliabilities, class_prior, labels)
 
 
 def train_classifier(
-    design: SparseMatrix, labels: np.ndarray, counts: np.ndarray, prior: np.ndarray, offset: float = 0
+    design: SparseMatrix,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    prior: np.ndarray,
+    offset: float = 0,
 ) -> np.ndarray:
-    """Logistic weights for soft ``labels``. Those that the data says nothing about stay at ``prior``."""
+    """Logistic weights for soft ``labels``. Those without any evidence stay at ``prior``."""
     transposed = design.transposed()
     squared = transposed._replace(value=np.square(design.value))
 
@@ -84,7 +90,8 @@ def train_classifier(
         bend = counts * chance * (1 - chance)
         gradient = transposed @ (counts * (chance - labels)) + RIDGE * (point - prior)
         return gradient, SparseHessian(
-            lambda step: transposed @ (bend * (design @ step)) + RIDGE * step, squared @ bend + RIDGE
+            lambda step: transposed @ (bend * (design @ step)) + RIDGE * step,
+            squared @ bend + RIDGE,
         )
 
     return minimize(Objective(loss, slopes), prior)

@@ -16,7 +16,8 @@ EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 def by_all_cosines(rows, at_least=0.98) -> list[tuple]:
     """The result for rows with distinct keys and usable vectors of one length."""
     keys, vectors, labels = map(np.array, zip(*rows))
-    is_link = (unit_rows(vectors) @ unit_rows(vectors).T >= at_least) & np.equal.outer(labels, labels)
+    units = unit_rows(vectors)
+    is_link = (units @ units.T >= at_least) & np.equal.outer(labels, labels)
     groups = clusters(keys.tolist(), keys[np.argwhere(np.triu(is_link, 1))].tolist())
     counts = (is_link.sum(axis=1) - 1).tolist()
     return [(k, n, min(groups[k]), k == min(groups[k])) for k, n in zip(keys.tolist(), counts)]

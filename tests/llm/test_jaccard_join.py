@@ -160,7 +160,8 @@ def test_compound_keys_lose_no_link_in_a_small_stock(spark):
 
 def test_similar_sets_meet_whichever_keys_each_chose():
     def meet(one, other) -> bool:
-        keys = set(one.sought) & {*other.sought, *other.offered} | set(one.offered) & set(other.sought)
+        keys = {*one.sought, *one.offered} & {*other.sought, *other.offered}
+        keys &= {*one.sought, *other.sought}
         return any(key & COMPOUND for key in keys) or len(keys) >= min(one.matches, other.matches)
 
     chance, threshold, choices = np.random.default_rng(21), Fraction(3, 4), set()

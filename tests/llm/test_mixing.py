@@ -1,8 +1,10 @@
 import random
 from dataclasses import replace
+from itertools import accumulate
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellarsweep.llm.mixing import (
     Recipe,
@@ -94,3 +96,27 @@ def test_odd_rows_are_mixed_unchanged(odd_docs):
 
 def test_nothing_mixes_to_nothing(no_docs):
     assert mix_sources(no_docs, BY_TURNS).collect() == []
+
+
+def pareto_sample(docs, words: float) -> set[int]:
+    """The first documents by random odds over inclusion odds that come nearest to ``words``."""
+    low, high = 0.0, 1.0
+    for _ in range(100):
+        level = (low + high) / 2
+        is_short = sum(doc.words * min(1, level * doc.score) for doc in docs) < words
+        low, high = (level, high) if is_short else (low, level)
+    ranked = sorted(docs, key=lambda x: x.lot / (1 - x.lot) * (1 / min(1, level * x.score) - 1))
+    misses = [abs(taken - words) for taken in accumulate((x.words for x in ranked), initial=0)]
+    return {doc.doc_id for doc in ranked[: misses.index(min(misses))]}
+
+
+def test_the_documents_drawn_are_those_of_sorting_every_rank(spark):
+    chance, recipe = random.Random(18), replace(BY_TURNS, size="words", priority="score", seed=3)
+    rows = [(n, chance.choice("abcc"), *chance.choices(range(1, 400), k=2)) for n in range(1_500)]
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "words"), 12)
+    docs = table(spark, SIZED, rows).withColumn("lot", (bits + 0.5) / 2.0**52)
+    for members in grouped(allocate_copies(docs, recipe).collect(), lambda x: x.source).values():
+        certain, remainder = divmod(members[0].target, members[0].source_size)
+        drawn = pareto_sample(members, remainder)
+        assert 0 < len(drawn) < len(members)
+        assert all(doc.copies == certain + (doc.doc_id in drawn) for doc in members)

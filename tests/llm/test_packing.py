@@ -17,7 +17,8 @@ def plan_sequences(sizes, *settings, **named):
 
 def by_scoring_every_example(sizes, limits) -> list[list[int]]:
     demands = {n: (tokens, 1, loss) for n, (tokens, loss) in enumerate(sizes)}
-    scarcity = [sum(side) / len(sizes) / limit for side, limit in zip(zip(*demands.values()), limits)]
+    totals = map(sum, zip(*demands.values()))
+    scarcity = [total / len(sizes) / limit for total, limit in zip(totals, limits)]
 
     def score(n: int) -> float:
         return sum(w * d * r / c**2 for w, d, r, c in zip(scarcity, demands[n], room, limits))

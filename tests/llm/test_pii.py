@@ -93,7 +93,8 @@ def test_certain_spans_are_those_of_the_plain_patterns():
 
 
 @pytest.mark.parametrize(
-    "run", ["a", "1", "1.", "a.", "@", "+1(", "key=", "a@b.c ", "1 ", "a:", "Ab ", "A. ", "Ab-", "::"]
+    "run",
+    ["a", "1", "1.", "a.", "@", "+1(", "key=", "a@b.c ", "1 ", "a:", "Ab ", "A. ", "Ab-", "::"],
 )
 def test_long_runs_take_linear_time(run):
     started = time.process_time()
@@ -155,9 +156,9 @@ def annotated(seed: int, count: int) -> list[tuple[str, tuple | None]]:
         return f"{chance.choice([word(), chance.choice(GIVEN_NAMES.split())])} {word()}"
 
     makers = [
-        *(("person", frame, name) for frame in ("we met {} for lunch", "signed by {}, a nurse") * 2),
+        *[("person", frame, name) for frame in ("we met {} for lunch", "signed by {}, nurse")] * 2,
         (None, "a ship sailed to {} in spring", lambda: f"{word()} {word()}"),
-        (None, "they drove along {} at night", lambda: f"{word()} {chance.choice([word(), 'Road'])}"),
+        (None, "they drove along {} then", lambda: f"{word()} {chance.choice([word(), 'Road'])}"),
         ("phone_number", "reach us on {} today", lambda: filled("(###) ###-####")),
         ("phone_number", "phone: {} now", lambda: filled("0## #### ####")),
         (None, "invoice {} is due", lambda: filled("0## #### ####")),

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellarsweep.llm.ordinal_regression import OrdinalModel, fit_ordinal_model
+from cellarsweep.llm.ordinal_regression import RIDGE, OrdinalModel, fit_ordinal_model
 from cellarsweep.llm.quality_grades import fit_grader, grade_documents, select_by_grade
 from cellarsweep.llm.queries import CLEAN, JUNK, TOXIC, read_input, read_ratings
 from cellarsweep.llm.text_features import Features
@@ -34,6 +34,28 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert chances.min() >= 0 and chances.sum(axis=1) == pytest.approx(1)
 
 
+def test_the_fit_is_the_optimum_of_the_likelihood_as_the_model_defines_it():
+    def chances(point: np.ndarray) -> np.ndarray:
+        at_most = 1 / (1 + np.exp((values @ point[:3])[:, None] - point[3:]))
+        return np.diff(at_most, prepend=0, append=1)
+
+    def loss(point: np.ndarray) -> float:
+        return RIDGE * point[:3] @ point[:3] / 2 - np.log(chances(point)[range(600), grades]).sum()
+
+    chance = np.random.default_rng(13)
+    values = chance.normal(size=(600, 3))
+    grades = np.digitize(values @ [2, -2, 1.5] + chance.logistic(size=600), [-2, 0, 1])
+    best, step, moves = np.array([0, 0, 0, -1, 0, 1.0]), 0.25, np.vstack([np.eye(6), -np.eye(6)])
+    while step > 1e-5:
+        nearby = min(best + step * moves, key=loss)
+        best, step = (nearby, step) if loss(nearby) < loss(best) else (best, step / 2)
+
+    features = Features(*np.nonzero(values), values.ravel())
+    model = fit_ordinal_model(features, grades)
+    assert [*model.weights, *model.thresholds] == pytest.approx(best, abs=2e-3)
+    assert model.probabilities(features, 600) == pytest.approx(chances(best), abs=1e-3)
+
+
 def test_every_telling_word_gets_a_weight_however_many_there_are():
     words, bad, texts = 600, 6_000, np.arange(24_000)
     # Each bad text has one of the telling words, and each good one a word of its own.
@@ -98,7 +120,7 @@ def test_the_sample_is_bounded_and_independent_of_the_layout(rated):
 def test_odd_rows_are_graded_and_wordless_ones_rejected(rated, odd_docs, no_docs):
     model = fit_grader(*rated)
     rows = grade_documents(odd_docs, model, 1).collect()
-    assert bag(row[:-3] for row in rows) == bag(odd_docs)
+    assert bag(row[:-3] for row in rows) == bag(odd_docs.drop("kept"))
     assert {row[-3:] for row in rows if not words_of(row.text)} == {(0, 0, False)}
     assert {(row.doc_id, row.kept) for row in rows} >= {(5, True), (8, True), (10, False)}
     assert bag(select_by_grade(odd_docs, model, 1)) == bag(row[:-3] for row in rows if row.kept)

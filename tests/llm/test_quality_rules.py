@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +107,35 @@ def test_odd_rows_fail_only_outright(spark, odd_docs, no_docs, verdicts):
     counts = [(key, len(words_of(text))) for key, text, *_ in odd_rows()]
     assert bag(screened) == bag((key, n, n < 20, n >= 20) for key, n in counts)
     assert screen_documents(no_docs, labels).collect() == []
+
+
+def test_the_chosen_cutoffs_are_those_of_trying_every_candidate(spark):
+    def candidates(docs):
+        good = sum(doc[1] for doc in docs)
+        for rung, waived in product(range(policy.rungs), ["", "capitals", "symbols"]):
+            cutoffs = tuple(
+                None if rule.name == waived else rule.loosest / 2**rung for rule in policy.rules
+            )
+            verdicts = Counter(
+                (is_good, any(cutoff and n / 97 > cutoff for n, cutoff in zip(counts, cutoffs)))
+                for _, is_good, _, *counts in docs
+            )
+            terms = (math.comb(good, n) * 19 ** (good - n) for n in range(verdicts[True, True] + 1))
+            if Fraction(sum(terms), 20**good) * 3 * len(sizes) <= Fraction(1, 20):
+                yield verdicts[True, True] + verdicts[False, False], rung, waived, cutoffs
+
+    chance, sizes = random.Random(22), {"de": 60, "en": 2_500, "es": 300, "fr": 900}
+    rules = [Rule(name, f"n_{name}", "n_words", 1.0, 1 / 32) for name in ("symbols", "capitals")]
+    policy = Policy(rules=rules, rungs=6)
+    rows = [
+        (stratum, is_good, 97, *(int(chance.expovariate(1 / mean)) for mean in means))
+        for spread, (stratum, size) in enumerate(sizes.items(), start=1)
+        for is_good in chance.choices([True, True, False], k=size)
+        for means in [(spread, 2 * spread**2) if is_good else (40, 30)]
+    ]
+    columns = "stratum STRING, is_good BOOLEAN, n_words BIGINT, n_symbols BIGINT, n_capitals BIGINT"
+    calibrated = calibrate(table(spark, columns, rows), policy).collect()
+    chosen = {row.stratum: tuple(row.cutoffs) for row in calibrated}
+    tried = {name: list(candidates([x for x in rows if x[0] == name])) for name in sizes}
+    assert chosen == {name: pytest.approx(min(x)[3]) for name, x in tried.items() if x}
+    assert len(set(chosen.values())) > 1 and "de" not in chosen

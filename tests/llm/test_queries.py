@@ -15,7 +15,7 @@ from cellarsweep.llm import queries, queries_sql
 from cellarsweep.llm.jaccard_join import Similarity
 from cellarsweep.workspace import materialize
 from tests.brute_force import grouped
-from tests.llm.corpora import words_of
+from tests.llm.corpora import odd_rows, unpack, words_of
 from tests.llm.test_jaccard_join import by_all_pairs
 from tests.llm.test_mixing import assert_meets_targets
 from tests.llm.test_packing import assert_within_limits
@@ -23,7 +23,7 @@ from tests.llm.test_pii import base_spans
 from tests.llm.test_quality_rules import measures
 from tests.llm.test_sharding import assert_gapless
 from tests.llm.test_top_k import by_scoring_all
-from tests.support import bag, stored_rows
+from tests.support import bag, stored_rows, table
 
 
 def checksum(ids) -> int:
@@ -161,9 +161,32 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, larger_tables, encode):
     expected = bag((row.doc_id, len(encode(row.text)) + 1) for row in mixed)
     for result in (pieces, corpus_pipeline.run(spark, larger_tables).collect()):
         assert bag((x.doc_id, x.doc_tokens) for x in result if x.start == 0) == expected
-
-
-def test_the_pipeline_takes_odd_rows_and_none(spark, odd_docs, no_docs, sample_tables):
-    for docs, has_pieces in ((odd_docs, True), (no_docs, False)):
-        counted = docs.withColumn("n_chars", F.lit(None).cast("long"))
-        assert bool(stage_by_stage(spark, counted, sample_tables)[-1]) == has_pieces
+        assert len({(x.doc_id, x.copy, x.start) for x in result}) == len(result)
+        sequences = grouped(result, lambda piece: piece.sequence_id).values()
+        assert sum(len({x.doc_id for x in s}) < len(s) for s in sequences) < 0.01 * len(sequences)
+
+
+def test_the_pipeline_takes_no_rows(spark, no_docs, sample_tables):
+    assert stage_by_stage(spark, no_docs, sample_tables) == [[]] * 5
+
+
+def test_each_stage_does_with_odd_rows_what_it_promises(spark, odd_docs, folder, encode):
+    labels = table(spark, "doc_id BIGINT, quality BIGINT, toxic BIGINT", [(8, 1, 0), (9, 0, 0)])
+    labels.write.parquet((folder / "labels.parquet").uri)
+    given = odd_docs.collect()
+    results = [stage(spark, odd_docs, folder.uri) for _, stage in corpus_pipeline.STAGES]
+    assert all(result.dtypes == odd_docs.dtypes for result in results[:-1])
+    graded, distinct, masked, mixed, pieces = (result.collect() for result in results)
+
+    accepted = {row.text for row in graded}
+    assert accepted and all(map(words_of, accepted))
+    assert bag(graded) == bag(row for row in given if row.text in accepted)
+    assert bag(row[:4] for row in distinct) == bag(odd_rows()[n] for n in (0, 2, 4, 5, 6, 7, 8, 9))
+    assert bag(masked) == bag(given)
+    assert mixed and bag(mixed) <= bag(given * 3)
+    placed = [(piece.doc_id, token) for piece in pieces for token in unpack(piece.ids)]
+    assert bag(placed) == bag((row.doc_id, x) for row in given for x in [*encode(row.text), 1])
+    assert sorted(x.copy for x in pieces if x.doc_id == 5 and not x.start) == [0, 0, 1]
+
+    counted = corpus_pipeline.mask(spark, odd_docs.withColumn("n_chars", F.lit(-1)), folder.uri)
+    assert all(x.n_chars == (None if x.text is None else len(x.text)) for x in counted.collect())

@@ -16,6 +16,8 @@ QUERIES = [
     queries.source_mix,
     queries.near_duplicate_groups,
     queries.nearest_embeddings,
+    queries.embedding_duplicates,
+    queries.tokenizer_alignments,
 ]
 
 

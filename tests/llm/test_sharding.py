@@ -66,3 +66,12 @@ def test_odd_rows_and_columns_stay(odd_docs, no_docs):
     assert assign_shards(no_docs, 3).collect() == []
     with pytest.raises(ValueError, match="shards"):
         assign_shards(no_docs, 0)
+
+
+def test_odd_rows_move_with_their_keys_and_no_rows_leave_a_schema(spark, odd_docs, no_docs, folder):
+    moved = rows_to_move(odd_docs, 2, 5).drop("shard", "new_shard").collect()
+    keys = {row.doc_id for row in moved}
+    assert keys and bag(moved) == bag(row for row in odd_docs.collect() if row.doc_id in keys)
+    assert rows_to_move(odd_docs, 5, 5).collect() == rows_to_move(no_docs, 2, 5).collect() == []
+    write_shards(no_docs, folder / "none", 4)
+    assert spark.read.parquet((folder / "none").uri).columns == [*no_docs.columns, "slot", "shard"]

@@ -37,7 +37,7 @@ def occurrences(spark, uses):
 def tangled_words(count: int) -> list[str]:
     """Made-up words over so few letters that most have many neighbours."""
     chance = random.Random(5)
-    return ["".join(chance.choices("aaabb\né￿😀", k=chance.randrange(9))) for _ in range(count)]
+    return ["".join(chance.choices("aaabb\né\uffff😀", k=chance.randrange(9))) for _ in range(count)]
 
 
 def test_nodes_are_equal_exactly_where_words_begin_alike(spark):
@@ -46,7 +46,8 @@ def test_nodes_are_equal_exactly_where_words_begin_alike(spark):
     numbered = {(row.word[:depth], node) for row in rows for depth, node in enumerate(row.path)}
     assert len(numbered) == len(dict(numbered)) == len(set(dict(numbered).values()))
     holders = Counter(word[:depth] for word in words for depth in range(len(word) + 1))
-    assert all(holders[row.word[: len(row.path)]] == 1 for row in rows if row.word[len(row.path) - 1 :])
+    cut_short = (row for row in rows if len(row.path) <= len(row.word))
+    assert all(holders[row.word[: len(row.path)]] == 1 for row in cut_short)
     assert [row.word for row in sorted(rows, key=lambda row: row.rank)] == words
 
 

@@ -103,7 +103,7 @@ def test_many_shards_and_a_deep_tree_change_nothing(
 ):
     monkeypatch.setattr(token_alignment, "MAX_BROADCAST_PAIRS", broadcast_pairs)
     monkeypatch.setattr(token_alignment, "MAX_PARTIAL_PAIRS", 100)
-    for name, value in {"PAIRS_PER_SHARD": 700, "PARTIAL_COUNTS_PER_LEAF": 200, "FAN_IN": 2}.items():
+    for name, value in dict(PAIRS_PER_SHARD=700, PARTIAL_COUNTS_PER_LEAF=200, FAN_IN=2).items():
         monkeypatch.setattr(pair_counts, name, value)
     result = align_documents(documents(spark, mixed_rows), *paths)
     assert bag(result) == bag(byte_by_byte(mixed_rows))

@@ -61,8 +61,9 @@ def test_a_vocabulary_string_that_the_merges_miss_is_not_counted_as_one(spark, t
 
 
 def test_counting_keeps_odd_rows_and_columns(odd_docs, no_docs, tokenizer_path, encode):
-    counted = count_tokens(odd_docs, tokenizer_path)
-    assert counted.columns == [*odd_docs.columns, "n_tokens"]
+    counted, uncounted = count_tokens(odd_docs, tokenizer_path), odd_docs.drop("n_tokens")
+    assert counted.columns == odd_docs.columns
+    assert count_tokens(uncounted, tokenizer_path).columns == [*uncounted.columns, "n_tokens"]
     expected = [(key, len(encode(text))) for key, text, *_ in odd_rows()]
     assert bag(counted.select("doc_id", "n_tokens")) == bag(expected)
     assert count_tokens(no_docs, tokenizer_path).collect() == []

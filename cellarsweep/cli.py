@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
     stored.add_argument("--table", default="wine", help="table in that database (default: wine)")
     stored.add_argument("--jdbc-class", help="JDBC class to load, if its jar came with --jars")
     stored.add_argument("--connections", type=int, default=8, help="most at a time (default: 8)")
-    stored.add_argument("--batch-size", type=int, default=1000, help="rows that a statement updates")
+    stored.add_argument("--batch-size", type=int, default=1000, help="rows per UPDATE statement")
     stored.add_argument("--commit-each-batch", action="store_true", help="keep progress on failure")
     for name, seconds in TimeLimits()._asdict().items():
         explanation = f"seconds that the database may take (default: {seconds})"
@@ -62,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("finish", parents=[saved], help="complete a failed run on a database")
 
     diff = commands.add_parser("diff", help="compare the live products of two stored versions")
-    diff.add_argument("--catalog", required=True, help="Parquet catalog that the store started from")
+    diff.add_argument("--catalog", required=True, help="Parquet catalog that the store began with")
     diff.add_argument("--store", required=True, help="folder of the catalog's versions")
     diff.add_argument("--old", type=int, help="version to compare from (default: --catalog)")
     diff.add_argument("--new", type=int, help="version to compare to (default: the current one)")

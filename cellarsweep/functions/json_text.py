@@ -36,7 +36,8 @@ def to_json_list(tags: ColumnOrName) -> Column:
     joined = F.concat(F.lit('["'), F.array_join(tags, '", "'), F.lit('"]'))
     # The pretty form is [ "a", "b" ], which has the right separators but padded brackets.
     inside = F.btrim(F.to_json(tags, {"pretty": "true"}), F.lit("[ ]"))
-    encoded = F.when(has_nothing_to_escape, joined).otherwise(F.concat(F.lit("["), inside, F.lit("]")))
+    escaped = F.concat(F.lit("["), inside, F.lit("]"))
+    encoded = F.when(has_nothing_to_escape, joined).otherwise(escaped)
     return F.when(F.size(tags) > 0, encoded)
 
 

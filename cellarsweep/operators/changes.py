@@ -86,7 +86,8 @@ def write_updates(
 ) -> DataFrame:
     """Store a change set in ``sink``, completely or not at all. A dry run only checks it.
 
-    Values that the sink's column cannot hold are set aside first, and returned with their ``error``.
+    Values that the sink's column cannot hold are set aside first, and returned with their
+    ``error``.
     """
     set_aside = ScratchFolder(changes.sparkSession, "rejects")
     with temporary_tables():

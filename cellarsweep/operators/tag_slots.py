@@ -43,5 +43,5 @@ def merge_in_slots(
         .selectExpr(*own, "_pieces", *(f"{_label(slot)} AS _tag{slot}" for slot in slots))
         .selectExpr("*", *(f"lower(nullif(_tag{slot}, '')) AS _key{slot}" for slot in slots))
         # Catalyst moves no filter below a generator. Moved, it would repeat each step many times.
-        .selectExpr(*own, f"explode(array(if(size(_pieces) <= {SLOTS}, {merged}, null))) AS {output}")
+        .selectExpr(*own, f"explode(array(if(size(_pieces) <= {SLOTS}, {merged}, null))) {output}")
     )

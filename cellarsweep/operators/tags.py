@@ -62,7 +62,8 @@ def merge_tags(
     outcomes = vocabulary.inlined.outcomes()
     of_any_size = tags.without_repeats(F.array_remove(tags.relabelled(gathered, outcomes), ""))
     slotted = merge_in_slots(tidied, *sources, outcomes, "_slotted")
-    return slotted.withColumn(output, F.coalesce("_slotted", of_any_size)).drop(*sources, "_slotted")
+    merged = F.coalesce("_slotted", of_any_size)
+    return slotted.withColumn(output, merged).drop(*sources, "_slotted")
 
 
 def tags_to_json(rows: DataFrame, column: str, output: str = "after") -> DataFrame:

@@ -40,11 +40,12 @@ def rebuild_search_keys(
     if small_range:
         in_range = filter_id_range(compared, "id", start_id, end_id)
         counted = prefilter(compared, in_range, ["_compared"])
+    flagged = flag_duplicates(
+        compared, ["_compared"], "id", "_shared", allow_empty=False, among=counted, ranges=ranges
+    )
     return Revision.of(
         "rebuild_search_keys",
-        flag_duplicates(
-            compared, ["_compared"], "id", "_shared", allow_empty=False, among=counted, ranges=ranges
-        ),
+        flagged,
         "text_search",
         unique_or("ws_name", "_shared", wine.composed_name(null_as)),
         columns=catalog.columns,

@@ -103,7 +103,8 @@ class FileSet:
         """The files that have a row for any of ``ids``. Only those that could are looked into."""
         ids, suspects = ids.select(KEY), self
         if self.is_clustered:
-            numbers = {number for (number,) in ids.select(self.ranges().number()).distinct().collect()}
+            hit = ids.select(self.ranges().number()).distinct()
+            numbers = {number for (number,) in hit.collect()}
             suspects = self._only(file for n, file in enumerate(self.files) if n in numbers)
         found = suspects.read("_path").join(ids, KEY, "left_semi").select("_path").distinct()
         paths = {path for (path,) in found.collect()}

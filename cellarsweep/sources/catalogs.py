@@ -229,7 +229,8 @@ class DatabaseCheckout:
 
         The old values are thus on record before the database loses them, whatever fails later.
         """
-        observation, revision = Observation(), revision.rejecting(self.catalog.rules(revision.target))
+        observation = Observation()
+        revision = revision.rejecting(self.catalog.rules(revision.target))
         revised = revision.observed(observation).applied()
         is_selected = F.col(f"{NOTES}.accepted") | F.isnotnull(f"{NOTES}.error")
         stored = replace(revised, rows=materialize(revised.rows.filter(is_selected)))
@@ -288,7 +289,7 @@ class DatabaseCatalog:
     def apply(self, run: Run) -> None:
         """Write the latest published run to the database, or those batches that it still lacks."""
         if self.store.current() != run.version:
-            raise StaleVersionError("another run has been published since, and would be overwritten")
+            raise StaleVersionError("a later run has been published, and would be overwritten")
         if self.commit_each_batch:
             rejects = run.version.read("rejects") if run.version.has("rejects") else None
             self.batch_log(run).commit(run.changes, rejects, run.target)

@@ -44,7 +44,7 @@ class Version:
         self, name: str, rows: DataFrame, rows_per_file: int | None = None, apart: str | None = None
     ) -> None:
         """Rows that differ in the column ``apart``, which is not stored, never share a file."""
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+        writer = rows.write.options(**{"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
         writer.parquet((self.folder / name).uri, partitionBy=apart)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:

@@ -197,7 +197,7 @@ def test_a_failure_in_the_last_statement_rolls_back_the_earlier_ones(
     wine = replace(load_table(database, "wine", catalog), batch_size=3)
     database.execute('ALTER TABLE wine ADD CHECK (LENGTH("text_search") < 20)')
     with pytest.raises(Py4JJavaError, match="check constraint"):
-        wine.update(table(spark, CHANGES, [(n, "x" * 2 * n) for n in range(11)]), "id", "text_search")
+        wine.update(table(spark, CHANGES, [(n, "xx" * n) for n in range(11)]), "id", "text_search")
     assert [changed for _, changed in updates] == [3, 3, 3]
     assert bag(wine.read()) == bag(catalog) and leftovers(database) == []
 

@@ -60,7 +60,7 @@ def test_lists_in_slots_and_beyond_them_follow_the_same_rules(spark):
         return json.dumps(firsts, ensure_ascii=False) if firsts else None
 
     chance = random.Random(3)
-    marks = ["Beef", " VEAL", "aperitif", "lamb\n", "Lamb", "ΟΣ", "ος", "İ", "(", ")", "", '"\\\x01']
+    marks = ["Beef", " VEAL", "aperitif", "lamb\n", "Lamb", "ΟΣ", "ος", *"İ()", "", '"\\\x01']
     sources = [
         (",".join(chance.choices(marks, k=chance.randrange(2 * SLOTS))), chance.choice(marks))
         for _ in range(5_000)

@@ -88,8 +88,9 @@ class FileCheckout:
 
         Rejects, if the revision has rules, and other ``records`` are made from what was written.
         """
-        observation = Observation()
-        revised = revision.observed(observation).applied()
+        # Observed after any shuffle, the totals come from the tasks that write.
+        observation, placed = Observation(), self._placed(revision.rows, revision.placement)
+        revised = replace(revision, rows=placed).observed(observation).applied()
         with self.store.draft(self.next_number) as version:
             stored = replace(revised, rows=self._write(version, revised.rows, revision.placement))
             totals = _record_run(version, revision, stored, observation)
@@ -106,16 +107,19 @@ class FileCheckout:
     ) -> None:
         """Publish ``rows`` as the whole catalog. Of their other columns, ``notes`` are kept."""
         noted = [F.struct(*notes).alias(NOTES)] if notes else []
+        placed = self._placed(rows.select(*self.rows.columns, *noted), placement)
         with self.store.draft(self.next_number) as version:
-            self._write(version, rows.select(*self.rows.columns, *noted), placement)
+            self._write(version, placed, placement)
             for name, table in records.items():
                 version.write(name, table)
 
+    def _placed(self, rows: DataFrame, placement: Placement) -> DataFrame:
+        return self.ranges.arrange(rows) if placement is Placement.SCATTERED else rows
+
     def _write(self, version: Version, rows: DataFrame, placement: Placement) -> DataFrame:
         """Store the whole catalog, with a manifest if it is clustered, and return a scan of it."""
         if placement is not Placement.AS_READ:
-            arranged = self.ranges.arrange(rows) if placement is Placement.SCATTERED else rows
-            version.write("catalog", arranged, ROWS_PER_FILE)
+            version.write("catalog", rows, ROWS_PER_FILE)
         elif self.listed and self.listed.files and self.listed.is_clustered:
             # A task may read several files that lie far apart, and must not merge them.
             numbered = rows.withColumn("id_range", self.listed.ranges().number())

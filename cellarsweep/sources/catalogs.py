@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarsweep.functions.columns import differs
-from cellarsweep.operators.changes import Rules, apply_patch, as_patch
+from cellarsweep.operators.changes import Rules, apply_patch, apply_updates, as_patch
 from cellarsweep.operators.key_ranges import KeyRanges, Placement
 from cellarsweep.operators.revision import NOTES, Revised, Revision, Totals
 from cellarsweep.operators.selection import filter_id_range, filter_pending, nth_lowest
@@ -190,8 +190,15 @@ class FileCatalog:
         return {}
 
     def update(self, changes: DataFrame, key: str, target: str) -> None:
-        """Publish the catalog with a checked change set applied; see ``write_updates``."""
-        self.patch(as_patch(changes.withColumn(KEY, F.col(key)), KEY, target))
+        """Publish the catalog with a checked change set applied; see ``write_updates``.
+
+        By id this is a :meth:`patch`. Any other unique ``key`` may lead to any file.
+        """
+        if key == KEY:
+            self.patch(as_patch(changes, key, target))
+        else:
+            checkout = self.checkout()
+            checkout.replace(apply_updates(checkout.rows, changes, key, target))
 
     def patch(self, patch: DataFrame) -> None:
         """Publish a version in which only the files that hold the ids of ``patch`` are replaced.

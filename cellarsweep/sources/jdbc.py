@@ -88,8 +88,8 @@ STANDARD = Dialect(
     "OFFSET {skipped:d} ROWS FETCH FIRST 1 ROW ONLY",
     "UPDATE {table} t SET {target} ="
     " (SELECT s.{after} FROM {staging} s WHERE s.{key} = t.{key} FETCH FIRST 1 ROW ONLY)"
-    " WHERE t.{key} {in_batch} AND t.{key} IN"
-    " (SELECT s.{key} FROM {staging} s WHERE s.{key} {in_batch} AND s.{rejected} = 0)",
+    " WHERE t.{key} {in_batch}"
+    " AND EXISTS (SELECT 1 FROM {staging} s WHERE s.{key} = t.{key} AND s.{rejected} = 0)",
     lambda limits: {},
 )
 DERBY = STANDARD._replace(length=utf16_length)
@@ -267,8 +267,8 @@ class JdbcTable:
         it, all in one transaction. An edit that someone made to the same value since the table was
         read is overwritten.
         """
-        rows = changes.select(F.col(key).alias(self.key), "after", F.lit(False).alias("rejected"))
-        with self.staged(rows, target) as staged, self.database.transaction() as transaction:
+        keyed, rows = replace(self, key=key), changes.withColumn("rejected", F.lit(False))
+        with keyed.staged(rows, target) as staged, self.database.transaction() as transaction:
             for batch in staged.batches(transaction):
                 transaction.execute(staged.update(batch))
 

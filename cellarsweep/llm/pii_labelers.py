@@ -108,12 +108,12 @@ def _gazetteer(finding: Column) -> Column:
 
 
 def _vocabulary(finding: Column) -> Column:
-    """Votes against ordinary words that stand where a name or a secret could."""
+    """Votes against ordinary words that stand where a name or a secret could, unless listed."""
     ordinary = {
         "person": rf"(?U)\b{_one_of(IMPERSONAL_WORDS)}\b",
         "secret": rf"(?i)^{_one_of(PLACEHOLDERS)}\W*$|^[x*]+$",
     }
-    return _vote(F.lit(False), _has(finding, "value", ordinary))
+    return _vote(F.lit(False), _has(finding, "value", ordinary) & (_gazetteer(finding) < 1))
 
 
 def _context(finding: Column) -> Column:
@@ -134,7 +134,7 @@ LABELERS = (
     Labeler("shape", 0.8, _shape),
     Labeler("checksum", 0.95, _checksum),
     Labeler("gazetteer", 0.8, _gazetteer),
-    Labeler("vocabulary", 0.95, _vocabulary),
+    Labeler("vocabulary", 0.99, _vocabulary),
     Labeler("context", 0.8, _context),
     Labeler("boundary", 0.9, _boundary),
 )

@@ -37,6 +37,7 @@ MASKED = {
     "Contact Maria Quellen or Dr. Xeno Vartan": "Contact [PERSON] or Dr. [PERSON]",
     "with Mary Ann Walker-Reyes, Mr Okafor": "with [PERSON], Mr [PERSON]",
     "Ines McAllister, Kai O'Dwyer, Otto F. Brandl": "[PERSON], [PERSON], [PERSON]",
+    "for Sarah North": "for [PERSON]",
     "as Élodie van der Hoek said": "as [PERSON] said",
     "fd12:3456:789a:1::1, fe80::1ff:fe23:4567:890a.": "[IP_ADDRESS], [IP_ADDRESS].",
     "to ::ffff:192.0.2.1": "to [IP_ADDRESS]",

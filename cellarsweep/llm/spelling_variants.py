@@ -37,7 +37,9 @@ def letter_runs(
 
     A null text has none. Repeated rows each give theirs, and other columns are ignored.
     """
-    lowered = F.translate(F.col("word"), string.ascii_uppercase, string.ascii_lowercase)
+    word = F.col("word")
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(word.rlike("[A-Z]"), translated).otherwise(word)
     runs = F.regexp_extract_all(text_or_empty("text"), F.lit(f"{letter}+"), 0)
     found = unnest(docs.select(key, text).toDF("key", "text"), runs, "word", "key")
     return found.select(F.col("key").alias(key), lowered.alias("word"))
@@ -129,9 +131,11 @@ def group_spellings(
     with temporary_tables(), short_lived_shuffles(spark):
         vocabulary = materialize(
             occurrences.select(F.col(word).cast("string").alias("word"))
+            .fillna("")
             .groupBy("word")
             .agg(F.count("*").alias("n"))
-            .filter((F.col("n") >= min_count) & (F.length("word") >= max(min_length, 1)))
+            # As one test, the length is not pushed down to where it would be taken of every use.
+            .filter(F.least(F.col("n") - min_count, F.length("word") - max(min_length, 1)) >= 0)
         )
         words = materialize(_with_forms(materialize(_in_both_tries(vocabulary)), dominance))
         steps = words.filter(F.isnotnull("form")).select("word", "form").toDF("node", "next")

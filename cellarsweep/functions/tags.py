@@ -23,7 +23,7 @@ def open_brackets(text: ColumnOrName, already_open: Column | int = 0) -> Column:
     )
 
 
-def _pieces_at_any_depth(text: Column) -> Column:
+def pieces_at_any_depth(text: Column) -> Column:
     """Cut at every comma, then glue back together the fragments that lie within a bracket."""
 
     def progress(whole: Column, partial: Column, still_open: Column) -> Column:
@@ -56,7 +56,7 @@ def shallow_pieces(text: Column) -> Column:
 
 def _pieces(text: Column) -> Column:
     """Cut at the commas outside brackets, by the cheapest method that is exact for this text."""
-    return or_empty(shallow_pieces(text).otherwise(_pieces_at_any_depth(text)))
+    return or_empty(shallow_pieces(text).otherwise(pieces_at_any_depth(text)))
 
 
 def split_top_level(text: ColumnOrName) -> Column:

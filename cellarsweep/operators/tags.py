@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cellarsweep.functions import tags
 from cellarsweep.functions.json_text import to_json_list
 from cellarsweep.functions.text import tidy
-from cellarsweep.operators.tag_slots import merge_in_slots
 from cellarsweep.operators.vocabulary import InlineVocabulary, Vocabulary
 
 
@@ -48,22 +47,18 @@ def merge_tags(
     dropped. The list may be empty but is never null. Rows that fail ``only_if`` cost next to
     nothing, and get an empty one.
     """
-    sources = {"_listed": listed, "_single": single}
-    tidied = rows.withColumns(
-        {
-            name: F.when(F.isnotnull(column) & only_if, tidy(column)).otherwise("")
-            for name, column in sources.items()
-        }
-    )
-    gathered = tags.source_tags(*sources)
-    if not vocabulary.inlined:
-        labelled = vocabulary.apply(tidied.withColumn(output, gathered), output, key)
-        return distinct_tags(labelled, output).drop(*sources)
-    outcomes = vocabulary.inlined.outcomes()
-    of_any_size = tags.without_repeats(F.array_remove(tags.relabelled(gathered, outcomes), ""))
-    slotted = merge_in_slots(tidied, *sources, outcomes, "_slotted")
-    merged = F.coalesce("_slotted", of_any_size)
-    return slotted.withColumn(output, merged).drop(*sources, "_slotted")
+    tidied = {
+        name: F.when(F.isnotnull(column) & only_if, tidy(column)).otherwise("")
+        for name, column in (("_listed", listed), ("_single", single))
+    }
+    # Spark interprets a lambda and all that is nested in it. As columns of their own, tidying and
+    # splitting run in the code generated for the scan.
+    split = rows.withColumns(tidied).withColumn("_pieces", tags.shallow_pieces(F.col("_listed")))
+    deep_pieces = tags.pieces_at_any_depth(F.col("_listed"))
+    pieces = F.when(F.isnull("_pieces"), deep_pieces).otherwise(F.col("_pieces"))
+    trimmed = F.transform(F.concat(pieces, F.array("_single")), lambda piece: F.trim(piece))
+    labelled = vocabulary.apply(split.withColumn(output, F.array_remove(trimmed, "")), output, key)
+    return distinct_tags(labelled, output).drop(*tidied, "_pieces")
 
 
 def tags_to_json(rows: DataFrame, column: str, output: str = "after") -> DataFrame:

@@ -6,9 +6,7 @@ import pytest
 
 from cellarsweep import workspace
 from cellarsweep.operators import selection
-from cellarsweep.operators.changes import longer_than
 from cellarsweep.operators.joins import prefilter
-from cellarsweep.operators.tag_slots import SLOTS
 from cellarsweep.plans import food_tags, runs, search_keys
 from cellarsweep.queries.registry import named_queries
 from cellarsweep.sources.store import Version
@@ -48,11 +46,11 @@ def test_backfills_prune_at_the_scan_and_never_shuffle(stored, plan_of, job, tar
     assert "Exchange" not in plan + plan_of(job(stored).table())
 
 
-def test_tags_are_split_and_relabelled_once_in_the_code_generated_for_the_scan(stored, plan_of):
-    plan = plan_of(food_tags.backfill_tags(stored).rejecting({"long": longer_than(9)}).changes())
+def test_tags_are_split_once_in_the_code_generated_for_the_scan(stored, plan_of):
+    plan = plan_of(food_tags.backfill_tags(stored).table())
     generated = "".join(re.findall(r"\[codegen id : 1\]\n(?:.+\n)+", plan))
-    assert generated.count("regexp_extract_all") == 1 and generated.count("crc32") == SLOTS
-    assert "lambda" not in generated
+    assert generated.count("regexp_extract_all") == 1 and "lambda" not in generated
+    assert plan.count("crc32") == 1
 
 
 def test_a_small_edited_vocabulary_needs_no_shuffle(spark, stored, plan_of, awkward_tables):

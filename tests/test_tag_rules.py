@@ -6,7 +6,6 @@ import pytest
 
 from cellarsweep.functions.tags import label_of, listed_tags, open_brackets, split_top_level
 from cellarsweep.operators import vocabulary
-from cellarsweep.operators.tag_slots import SLOTS
 from cellarsweep.operators.tags import canonicalize_tags, distinct_tags, exclude_tags
 from cellarsweep.operators.vocabulary import InlineVocabulary
 from cellarsweep.plans.food_tags import backfill_tags
@@ -51,7 +50,7 @@ def test_backfill_stores_the_merged_list(spark):
     assert [stored[row["id"]] for row in rows] == expected
 
 
-def test_lists_in_slots_and_beyond_them_follow_the_same_rules(spark):
+def test_jumbled_lists_are_merged_as_plain_python_merges_them(spark):
     def merged(listed: str, single: str) -> str | None:
         found = map(brute_force.tidy, [*brute_force.pieces(listed), single])
         labelled = (FIXED_VOCABULARY.labels.get(tag.lower(), tag) for tag in found if tag)
@@ -62,7 +61,7 @@ def test_lists_in_slots_and_beyond_them_follow_the_same_rules(spark):
     chance = random.Random(3)
     marks = ["Beef", " VEAL", "aperitif", "lamb\n", "Lamb", "ΟΣ", "ος", *"İ()", "", '"\\\x01']
     sources = [
-        (",".join(chance.choices(marks, k=chance.randrange(2 * SLOTS))), chance.choice(marks))
+        (",".join(chance.choices(marks, k=chance.randrange(16))), chance.choice(marks))
         for _ in range(5_000)
     ]
     rows = [{"id": n, **dict(zip(TAG_COLUMNS, row))} for n, row in enumerate(sources, start=1)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellarsweep.functions.columns import differs
 from cellarsweep.operators.changes import Rules, preview_changes, split_rejects
 from cellarsweep.operators.key_ranges import KeyRanges, join_by_key
-from cellarsweep.operators.reshape import labelled_totals
+from cellarsweep.operators.reshape import before_fan_out, labelled_totals
 from cellarsweep.operators.revision import Revision, Totals
 from cellarsweep.plans import wine
 from cellarsweep.plans.food_tags import backfill_tags
@@ -185,9 +185,10 @@ def run_summary(catalog: DataFrame, rules: Rules) -> DataFrame:
 
     Two narrow scans count the duplicates, and one more gathers all four jobs' tallies.
     """
-    rows, measures = catalog, {}
+    # Both joins need this shuffle. Asking for it also spreads the four jobs' text rules.
+    rows, measures = before_fan_out(catalog, "id"), {}
     for job in JOBS:
-        options = {"among": catalog} if job is KEY_REPAIR else {}
+        options = {"among": catalog} if job.scan.compared else {}
         revision, tally = job.revise(rows, **options).rejecting(rules), f"_{job.name}"
         rows = revision.rows.select(*rows.columns, revision.tally().alias(tally))
         measures[job.name] = revision.measures(F.col(tally))

@@ -28,18 +28,22 @@ def rebuild_search_keys(
     null_as: str = "",
     compare_as: Callable[[str], Column] = F.col,
     small_range: bool = False,
+    among: DataFrame | None = None,
     ranges: KeyRanges | None = None,
 ) -> Revision:
     """Give every row its preferred name if no other row has it, else its composed name.
 
     Names are compared exactly, unless ``compare_as`` is a text rule such as ``fold`` or ``loose``.
     For a ``small_range``, only the names that occur in it are counted. The keys are the same, but
-    the total of duplicate keys then no longer covers the catalog.
+    the total of duplicate keys then no longer covers the catalog. ``among`` may give the same
+    catalog by a plan that is cheaper to count.
     """
-    compared = counted = catalog.withColumn("_compared", compare_as("ws_name"))
+    name = compare_as("ws_name")
+    compared = catalog.withColumn("_compared", name)
+    counted = compared if among is None else among.withColumn("_compared", name)
     if small_range:
         in_range = filter_id_range(compared, "id", start_id, end_id)
-        counted = prefilter(compared, in_range, ["_compared"])
+        counted = prefilter(counted, in_range, ["_compared"])
     flagged = flag_duplicates(
         compared, ["_compared"], "id", "_shared", allow_empty=False, among=counted, ranges=ranges
     )

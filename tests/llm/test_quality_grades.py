@@ -123,7 +123,9 @@ def test_odd_rows_are_graded_and_wordless_ones_rejected(rated, odd_docs, no_docs
     assert bag(row[:-3] for row in rows) == bag(odd_docs.drop("kept"))
     assert {row[-3:] for row in rows if not words_of(row.text)} == {(0, 0, False)}
     assert {(row.doc_id, row.kept) for row in rows} >= {(5, True), (8, True), (10, False)}
-    assert bag(select_by_grade(odd_docs, model, 1)) == bag(row[:-3] for row in rows if row.kept)
+    selected = select_by_grade(odd_docs, model, 1)
+    assert bag(selected.drop("kept")) == bag(row[:-3] for row in rows if row.kept)
+    assert bag(selected) <= bag(odd_docs)
     assert grade_documents(no_docs, model, 1).collect() == []
 
 

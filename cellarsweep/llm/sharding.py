@@ -14,11 +14,17 @@ from cellarsweep.filesystem import Location
 from cellarsweep.llm.columns import unwrap, wrap
 from cellarsweep.llm.tasks import prepare_workers
 from cellarsweep.operators.joins import spread_join
-from cellarsweep.workspace import materialize, short_lived_shuffles, temporary_tables
+from cellarsweep.operators.ordered import cut_into_chunks, with_preceding
+from cellarsweep.workspace import materialize_measured, short_lived_shuffles, temporary_tables
 
 # The multiplier of the paper's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
 
+# A range of hashes is crowded if it has this many rows more than twice a task's even share.
+CROWDING_MARGIN = 1_000
+
+_RANGE = ["shard", "task"]
+
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit key."""
@@ -50,37 +56,60 @@ def shard_of(spark: SparkSession, key: str, shards: int) -> Column:
     return F.arrow_udf(jump, "int")(_key_hash(key))
 
 
+def _numbered_in_one_task(rows: DataFrame, tasks: int) -> DataFrame:
+    """Add how many rows of the same range come ``earlier``, in one shuffle and one sort."""
+    earlier = F.row_number().over(Window.partitionBy(*_RANGE).orderBy("key_hash")) - 1
+    return rows.repartitionById(tasks, "task").withColumn("earlier", earlier)
+
+
+def _numbered_across_tasks(rows: DataFrame) -> DataFrame:
+    """The same for crowded ranges. Only their places tell equal rows apart, so they are stored."""
+    order, serial = ["key_hash", "serial"], F.monotonically_increasing_id()
+    chunks = cut_into_chunks(rows.withColumn("serial", serial), _RANGE, order)
+    return with_preceding(chunks, _RANGE, order, earlier=(F.sum, F.lit(1))).fillna(0, "earlier")
+
+
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
-    Slots follow the keys' hashes, so a shard reads in a shuffled but repeatable order. Rows are
-    sorted in even ranges that each task numbers by itself; no shard passes through one task.
+    Slots follow the keys' hashes, so a shard reads in a shuffled but repeatable order. Shards are
+    cut into fixed ranges of hashes, and a pass over the keys alone finds each range's first slot.
+    Whole rows are then shuffled once, and stored only where a repeated key crowds a range. ``rows``
+    must give the same keys in both passes.
 
     Rows with equal keys, null included, share a shard and get neighbouring slots. Every row and
     column stays, but for earlier columns named ``shard`` or ``slot``. No rows give no rows.
     """
-    order = ["shard", "key_hash", "origin"]
-    keyed = wrap(
-        rows,
-        shard=shard_of(rows.sparkSession, key, shards),
-        key_hash=_key_hash(key),
-        origin=F.spark_partition_id(),
+
+    def with_slots(numbered: DataFrame) -> DataFrame:
+        slot = F.col("first") + F.col("earlier")
+        return unwrap(numbered.withColumn("slot", slot), "shard", "slot")
+
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    position = (F.col("shard") + 0.5 + F.col("key_hash") / 2.0**64) / shards
+    keyed = wrap(rows, shard=shard_of(spark, key, shards), key_hash=_key_hash(key))
+    keyed = keyed.withColumn("task", (position * tasks).cast("int"))
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("task"))
+    ranges, (total, largest) = materialize_measured(
+        keyed.groupBy(*_RANGE).count().withColumn("first", so_far - F.col("count")),
+        F.struct(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))),
     )
-    # Stored, because Spark samples the ranges and might cut them differently a second time.
-    numbered = materialize(
-        keyed.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("row", "shard")
-        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    placed = spread_join(
+        keyed.withColumn("origin", F.spark_partition_id()),
+        ranges,
+        _RANGE,
+        "left",
+        spread_by="origin",
+        counted_in="count",
     )
-    so_far = F.sum("rows").over(Window.partitionBy("shard").orderBy("range"))
-    shifts = materialize(
-        numbered.groupBy("shard", "range")
-        .agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
-        .select("shard", "range", (so_far - F.col("rows") - F.col("first")).alias("shift"))
+    room = 2 * total // tasks + CROWDING_MARGIN
+    if largest <= room:
+        return with_slots(_numbered_in_one_task(placed, tasks))
+    even, crowded = placed.filter(F.col("count") <= room), placed.filter(F.col("count") > room)
+    return with_slots(_numbered_in_one_task(even, tasks)).union(
+        with_slots(_numbered_across_tasks(crowded))
     )
-    shifted = spread_join(numbered, shifts, ["shard", "range"], spread_by="serial")
-    return unwrap(shifted.withColumn("slot", F.col("serial") + F.col("shift")), "shard", "slot")
 
 
 def write_shards(rows: DataFrame, folder: Location, shards: int, key: str = "doc_id") -> None:

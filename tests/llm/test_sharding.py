@@ -52,6 +52,26 @@ def test_a_hot_key_is_numbered_across_tasks(spark):
     assert len(rows) == 3_000 and len({row.shard for row in rows if row.doc_id is None}) == 1
 
 
+@pytest.mark.parametrize("shards, repeats", [(3, 0), (500, 0), (3, 9_000)])
+def test_slots_are_the_places_in_a_plain_sort_by_hash(spark, shards, repeats):
+    keys = spark.range(2_000 + repeats).select(F.least("id", F.lit(1_999)).alias("doc_id"))
+    hashed = keys.withColumn("hash", F.xxhash64(F.col("doc_id").cast("string")))
+    by_shard = grouped(hashed.collect(), lambda row: jump_one(row.hash, shards))
+    expected = [
+        (*row, shard, slot)
+        for shard, rows in by_shard.items()
+        for slot, row in enumerate(sorted(rows, key=lambda row: row.hash))
+    ]
+    with as_on_a_cluster(spark):
+        assert bag(assign_shards(hashed, shards)) == bag(expected)
+
+
+def test_texts_under_distinct_keys_are_not_stored_on_the_way(spark):
+    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), F.lit("words").alias("text"))
+    stored = spark.read.option("mergeSchema", True).parquet(*assign_shards(docs, 4).inputFiles())
+    assert {kind for _, kind in stored.dtypes} <= {"int", "bigint"} and stored.count() < 100
+
+
 def test_each_shard_is_written_to_its_own_folder(spark, folder):
     write_shards(spark.range(100), folder / "shards", 2, key="id")
     second = assign_shards(spark.range(100), 2, key="id").filter("shard = 1").drop("shard")

@@ -61,19 +61,16 @@ def _is_json_object(text: ColumnOrName) -> Column:
     )
 
 
-def string_fields(text: ColumnOrName, fields: Sequence[str]) -> Column:
+def is_long(text: ColumnOrName) -> Column:
+    """Whether only :func:`fields_of_long_text` can read ``text``; never null."""
+    return F.zeroifnull(F.length(text)) > LONGEST_FOR_SPARK
+
+
+def fields_of_short_text(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named top-level fields, or null unless ``text`` is exactly one JSON object.
 
     Its last field, ``has_other_types``, says whether any of them is neither a string nor null.
-    No length, depth or size of number makes valid JSON fail.
     """
-    text = as_column(text)
-    is_long = F.length(text) > LONGEST_FOR_SPARK
-    by_python = _fields_of_long_text(F.when(is_long, text), fields)
-    return F.when(is_long, by_python).otherwise(_fields_of_short_text(text, fields))
-
-
-def _fields_of_short_text(text: Column, fields: Sequence[str]) -> Column:
     # Spark returns other types as their JSON text, so true strings, keys included, get a mark.
     marked = F.regexp_replace(text, rf'"({_STRING_CONTENT})"', '"_$1"')
     schema = ", ".join(f"`_{name}` STRING" for name in fields)
@@ -89,7 +86,9 @@ def _fields_of_short_text(text: Column, fields: Sequence[str]) -> Column:
     return F.when(_is_json_object(text), let(F.from_json(marked, schema), unmarked))
 
 
-def _fields_of_long_text(text: Column, fields: Sequence[str]) -> Column:
+def fields_of_long_text(text: Column, fields: Sequence[str]) -> Column:
+    """Like :func:`fields_of_short_text`, in Python, for any length, depth or size of number."""
+
     # Nested functions are shipped by value, so executors do not need this package installed.
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarsweep.functions.json_text import string_fields
+from cellarsweep.functions.json_text import fields_of_long_text, fields_of_short_text, is_long
 from cellarsweep.functions.text import fold, is_blank
 from cellarsweep.operators.joins import prefilter, spread_join
 from cellarsweep.operators.ordered import cut_into_chunks, with_preceding
@@ -11,27 +11,47 @@ from cellarsweep.plans import wine
 from cellarsweep.plans.search_keys import rebuild_search_keys
 from cellarsweep.sources.catalogs import FileCheckout
 from cellarsweep.sources.store import TableStore, Version
-from cellarsweep.workspace import materialize, temporary_tables
+from cellarsweep.workspace import materialize, materialize_measured, temporary_tables
 
 FIELDS = (*wine.NAME_COLUMNS, "ws_url", *wine.TAG_COLUMNS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the product fields and a ``status``: malformed, bad_type, no_name or ok. Never fails."""
+def _with_status(lines: DataFrame, fields: Column, *kept: Column | str) -> DataFrame:
     status = (
         F.when(F.isnull("parsed"), "malformed")
         .when(F.col("has_other_types"), "bad_type")
         .when(wine.is_nameless(), "no_name")
         .otherwise("ok")
     )
-    parsed = lines.withColumn("parsed", string_fields("payload", FIELDS))
-    return parsed.select("*", "parsed.*").select(*lines.columns, *FIELDS, status.alias("status"))
+    parsed = lines.withColumn("parsed", fields)
+    return parsed.select("*", "parsed.*").select(*kept, *FIELDS, status.alias("status"))
+
+
+def parse_lines(lines: DataFrame, keep_payload: bool = True) -> DataFrame:
+    """Add the product fields and a ``status``: malformed, bad_type, no_name or ok. Never fails.
+
+    The lines are read once, and the result is stored. That pass defers the lines that are too long
+    for Spark's parser, and Python workers start only if there are any.
+    """
+    kept = [name for name in lines.columns if keep_payload or name != "payload"]
+    payload, deferred = F.col("payload"), F.col("_deferred")
+    by_spark = F.when(~is_long(payload), fields_of_short_text(payload, FIELDS))
+    parsed, long_lines = materialize_measured(
+        _with_status(lines, by_spark, *kept, F.when(is_long(payload), payload).alias("_deferred")),
+        F.count(deferred),
+    )
+    short = parsed.filter(deferred.isNull()).drop("_deferred")
+    if not long_lines:
+        return short
+    long = parsed.filter(deferred.isNotNull()).select(*kept, deferred)
+    by_python = fields_of_long_text(deferred, FIELDS)
+    return short.union(materialize(_with_status(long, by_python, *kept)))
 
 
 def import_lines(lines: DataFrame, store: TableStore) -> Version:
     """Publish good lines, with key and tags, as ``accepted``, and the others as ``quarantine``."""
     with temporary_tables():
-        parsed = materialize(parse_lines(lines))
+        parsed = parse_lines(lines)
         is_ok = F.col("status") == "ok"
         return store.publish(
             accepted=wine.with_derived_columns(parsed.filter(is_ok).select("line_id", *FIELDS)),
@@ -41,7 +61,7 @@ def import_lines(lines: DataFrame, store: TableStore) -> Version:
 
 def match_to_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each good line, the most telling rule that finds catalog rows, and the first of these."""
-    parsed = materialize(parse_lines(lines).drop("payload"))
+    parsed = parse_lines(lines, keep_payload=False)
     return _best_matches(parsed.filter(F.col("status") == "ok"), catalog)
 
 
@@ -112,7 +132,7 @@ def load_new_products(lines: DataFrame, checkout: FileCheckout) -> None:
     or that resemble a product without being it.
     """
     with temporary_tables():
-        parsed = materialize(parse_lines(lines))
+        parsed = parse_lines(lines)
         is_ok = F.col("status") == "ok"
         judged = materialize(
             parsed.join(_actions(parsed.filter(is_ok), checkout.rows), "line_id", "left")

@@ -7,6 +7,7 @@ import pytest
 
 from cellarsweep.functions import json_text
 from cellarsweep.functions.json_text import from_json_list, to_json_list
+from cellarsweep.plans import imports
 from cellarsweep.plans.imports import FIELDS, import_lines, parse_lines
 from cellarsweep.sources import schemas
 from tests.brute_force import tidy
@@ -101,6 +102,22 @@ def test_no_size_or_depth_changes_a_status(spark):
     assert by_key(parse_lines(lines), "line_id", "status") == dict(enumerate(expected.values()))
 
 
+def test_short_lines_need_no_python(spark, monkeypatch):
+    monkeypatch.delattr(imports, "fields_of_long_text")
+    lines = table(spark, schemas.IMPORT_LINES, [(1, "f", '{"name": "a"}'), (2, "f", None)])
+    assert by_key(parse_lines(lines), "line_id", "status") == {1: "ok", 2: "malformed"}
+    assert parse_lines(table(spark, schemas.IMPORT_LINES, [])).collect() == []
+
+
+@pytest.mark.parametrize("keep_payload", [True, False])
+def test_long_and_short_lines_each_come_out_once(spark, keep_payload):
+    names = {size: "n" * size for size in (1, 987, 988, 989, 5_000)}
+    rows = [(size, "f", json.dumps({"name": name})) for size, name in names.items()]
+    parsed = parse_lines(table(spark, schemas.IMPORT_LINES, [*rows, (0, "f", None)]), keep_payload)
+    assert by_key(parsed, "line_id", "name") == {0: None, **names}
+    assert ("payload" in parsed.columns) == keep_payload
+
+
 def test_importing_again_adds_no_second_copy(spark, store):
     good = '{"winery_name": "Alder", "name": "Brut", "ws_paring": "Pasta"}'
     lines = table(spark, schemas.IMPORT_LINES, [(1, "f", good), (2, "f", "{")])

@@ -6,9 +6,10 @@ import pytest
 from cellarsweep.llm import embedding_dedup
 from cellarsweep.llm.binary_codes import fit_code_book, learn_rotation, unit_rows
 from cellarsweep.llm.embedding_dedup import Nearness, similar_embeddings
+from cellarsweep.llm.queries import embedding_duplicates
 from tests.brute_force import clusters
 from tests.llm.corpora import with_clashing_columns
-from tests.support import as_on_a_cluster, bag, by_key
+from tests.support import as_on_a_cluster, bag, by_key, stored_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -136,3 +137,23 @@ def test_the_threshold_itself_links(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [3.0, -4.0], 0)]
     result = found(spark, rows, Nearness(at_least=0.8, recall=1))
     assert by_key(result, "vec_id", "component_id") == {1: 1, 2: 1, 3: 3}
+
+
+def test_the_query_finds_copies_planted_among_the_sample_vectors(spark, larger_tables, folder):
+    chance, sample = np.random.default_rng(9), stored_rows(larger_tables, "embeddings")
+    units = unit_rows(np.array([row["embedding"] for row in sample]))
+    planted = [at_cosine(chance, units, cosine) for cosine in (0.999, 0.982, 0.975)]
+    vectors = np.vstack([units, 3 * units, *planted]).astype(np.float32).tolist()
+    rows = [(n, vector, n % len(units) % 3) for n, vector in enumerate(vectors)]
+    first, rest = vectors[0], vectors[0][1:]
+    unusable = [None, [0.0] * len(first), *([odd, *rest] for odd in (None, math.nan, math.inf))]
+    loners = [(-1, first, None), (-2, first, None), (-3, first, 7)]
+    loners += [(-4 - n, vector, 0) for n, vector in enumerate(unusable * 2)]
+    stored = spark.createDataFrame(rows + loners, EMBEDDINGS.replace("double", "float"))
+    stored.write.parquet((folder / "embeddings.parquet").uri)
+
+    result = {row.vec_id: tuple(row) for row in embedding_duplicates(spark, folder.uri).collect()}
+    assert all(result.pop(key) == (key, 0, key, True) for key, _, _ in loners)
+    got, true = np.array(sorted(result.values())), np.array(by_all_cosines(rows))
+    assert (got[:, 1] <= true[:, 1]).all() and got[:, 1].sum() >= 0.98 * true[:, 1].sum() > 0
+    assert (true[got[:, 2], 2] == true[:, 2]).all()

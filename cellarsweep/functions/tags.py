@@ -11,6 +11,7 @@ from cellarsweep.functions.text import strip, tidy
 # One regular expression finds the pieces unless brackets nest three deep, which is very rare.
 _BRACKET_TWO_DEEP = r"\((?:[^()]+|\([^)]*\)?)*+\)?"
 _PIECE = rf"(?:[^,(]+|{_BRACKET_TWO_DEEP})++"
+_TRIMMED_PIECE = rf" ?+((?:[^,( ]+| (?!,)|{_BRACKET_TWO_DEEP})++)"
 _THREE_DEEP = r"\((?:[^()]+|\([^()]*\))*+\([^()]*\("
 
 
@@ -47,16 +48,26 @@ def pieces_at_any_depth(text: Column) -> Column:
     )
 
 
-def shallow_pieces(text: Column) -> Column:
-    """Cut at the commas outside brackets, without a lambda; null if they nest three deep."""
-    return F.when(~text.contains("("), F.split(text, ",")).when(
-        ~text.rlike(_THREE_DEEP), F.regexp_extract_all(text, F.lit(_PIECE), 0)
+def _pieces(text: Column) -> Column:
+    """Cut at the commas outside brackets, by the cheapest method that is exact for this text."""
+    return or_empty(
+        F.when(~text.contains("("), F.split(text, ","))
+        .when(~text.rlike(_THREE_DEEP), F.regexp_extract_all(text, F.lit(_PIECE), 0))
+        .otherwise(pieces_at_any_depth(text))
     )
 
 
-def _pieces(text: Column) -> Column:
-    """Cut at the commas outside brackets, by the cheapest method that is exact for this text."""
-    return or_empty(shallow_pieces(text).otherwise(pieces_at_any_depth(text)))
+def shallow_tags(tidied: Column) -> Column:
+    """The trimmed pieces of a tidied text, without a lambda; null if brackets nest three deep."""
+    closed_up = F.replace(F.replace(tidied, F.lit(", "), F.lit(",")), F.lit(" ,"), F.lit(","))
+    return F.when(~tidied.contains("("), F.split(closed_up, ",")).when(
+        ~tidied.rlike(_THREE_DEEP), F.regexp_extract_all(tidied, F.lit(_TRIMMED_PIECE), 1)
+    )
+
+
+def trimmed(pieces: Column) -> Column:
+    """Each piece of a tidied text without the spaces around it."""
+    return F.transform(pieces, lambda piece: F.trim(piece))
 
 
 def split_top_level(text: ColumnOrName) -> Column:
@@ -69,7 +80,7 @@ def split_top_level(text: ColumnOrName) -> Column:
 
 def listed_tags(text: ColumnOrName) -> Column:
     """The tidied tags of a comma-separated list, cut as :func:`split_top_level` cuts."""
-    return F.array_remove(F.transform(let(tidy(text), _pieces), lambda piece: F.trim(piece)), "")
+    return F.array_remove(trimmed(let(tidy(text), _pieces)), "")
 
 
 def single_tag(text: ColumnOrName) -> Column:
@@ -112,6 +123,12 @@ def without_stop_tags(tags: ColumnOrName, stop_tags: Collection[str]) -> Column:
     return F.filter(tags, lambda tag: ~is_stop_tag(tag, stop_tags))
 
 
+def may_repeat(tags: ColumnOrName) -> Column:
+    """False only if no tag is null and no two are equal, ignoring case. Takes no lambda."""
+    lines = F.split(F.lower(F.array_join(tags, "\n", "\n")), "\n")
+    return F.size(F.array_distinct(lines)) < F.size(lines)
+
+
 def without_repeats(tags: ColumnOrName) -> Column:
     """Drop repeats, ignoring case. The first position and spelling win."""
 

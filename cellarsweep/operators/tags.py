@@ -29,7 +29,10 @@ def exclude_tags(rows: DataFrame, column: str, stop_tags: Iterable[str]) -> Data
 
 def distinct_tags(rows: DataFrame, column: str) -> DataFrame:
     """Drop repeats from a list, ignoring case. The first position and spelling win."""
-    return rows.withColumn(column, tags.without_repeats(column))
+    # Nearly all repeats are exact, and those go in linear time without a lambda.
+    spellings = rows.withColumn(column, F.array_distinct(column))
+    firsts = F.when(tags.may_repeat(column), tags.without_repeats(column)).otherwise(F.col(column))
+    return spellings.withColumn(column, firsts)
 
 
 def merge_tags(
@@ -53,12 +56,11 @@ def merge_tags(
     }
     # Spark interprets a lambda and all that is nested in it. As columns of their own, tidying and
     # splitting run in the code generated for the scan.
-    split = rows.withColumns(tidied).withColumn("_pieces", tags.shallow_pieces(F.col("_listed")))
-    deep_pieces = tags.pieces_at_any_depth(F.col("_listed"))
+    split = rows.withColumns(tidied).withColumn("_pieces", tags.shallow_tags(F.col("_listed")))
+    deep_pieces = tags.trimmed(tags.pieces_at_any_depth(F.col("_listed")))
     pieces = F.when(F.isnull("_pieces"), deep_pieces).otherwise(F.col("_pieces"))
-    trimmed = F.transform(F.concat(pieces, F.array("_single")), lambda piece: F.trim(piece))
-    labelled = vocabulary.apply(split.withColumn(output, F.array_remove(trimmed, "")), output, key)
-    return distinct_tags(labelled, output).drop(*tidied, "_pieces")
+    both = split.withColumn(output, F.array_remove(F.concat(pieces, F.array("_single")), ""))
+    return distinct_tags(vocabulary.apply(both.drop(*tidied, "_pieces"), output, key), output)
 
 
 def tags_to_json(rows: DataFrame, column: str, output: str = "after") -> DataFrame:

@@ -62,7 +62,9 @@ class InlineVocabulary:
         outcomes = dict.fromkeys(sorted(self.stop_tags), "")
         for tag, label in self.labels.items():
             outcomes[tag] = "" if label.lower() in self.stop_tags else label
-        return rows.withColumn(column, F.array_remove(relabelled(column, outcomes), ""))
+        labels = F.array_remove(relabelled(column, outcomes), "")
+        # Spark interprets all that is nested in a lambda. Mentioned twice, the list stays outside.
+        return rows.withColumn(column, F.when(F.size(column) > 0, labels).otherwise(F.col(column)))
 
 
 @dataclass(frozen=True)

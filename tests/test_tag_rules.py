@@ -117,6 +117,16 @@ def test_list_steps_one_by_one(spark):
     assert by_key(exclude_tags(labelled, "tags", []), "id", "tags")[1] == ["C", "D", "e", "E", "d"]
 
 
+def test_repeats_are_found_whatever_the_tags_hold(spark):
+    marks = ["a", "A", "a\nA", "A\na", "\n", "", "ΟΣ", "ος", "οσ", "Σ", "σ", "İ", "i\u0307", None]
+    lists = [list(chosen) for size in range(4) for chosen in product(marks, repeat=size)]
+    rows = table(spark, "id BIGINT, tags ARRAY<STRING>", enumerate(lists)).repartition(2)
+    found = by_key(distinct_tags(rows, "tags"), "id", "tags")
+    for n, given in enumerate(lists):
+        spellings = brute_force.grouped([tag for tag in given if tag is not None], str.lower)
+        assert found[n] == [first for first, *_ in spellings.values()]
+
+
 @pytest.mark.usefixtures("eager_splitting")
 def test_a_vocabulary_too_large_to_inline_gives_the_same_lists(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(vocabulary, "INLINE_ENTRIES", 2)

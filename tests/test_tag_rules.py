@@ -118,7 +118,7 @@ def test_list_steps_one_by_one(spark):
 
 
 def test_repeats_are_found_whatever_the_tags_hold(spark):
-    marks = ["a", "A", "a\nA", "A\na", "\n", "", "ΟΣ", "ος", "οσ", "Σ", "σ", "İ", "i\u0307", None]
+    marks = [*"aA\nΣσİ", "a\nA", "A\na", "", "ΟΣ", "ος", "οσ", "i\u0307", None]
     lists = [list(chosen) for size in range(4) for chosen in product(marks, repeat=size)]
     rows = table(spark, "id BIGINT, tags ARRAY<STRING>", enumerate(lists)).repartition(2)
     found = by_key(distinct_tags(rows, "tags"), "id", "tags")

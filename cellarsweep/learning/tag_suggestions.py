@@ -3,21 +3,29 @@
 The model is a table: for each term of a name, by how much it raises the share of each tag above
 that tag's share in the whole catalog. A product's terms add up their votes. Training and scoring
 are aggregates and joins, so neither the terms nor the tags have to fit on one machine.
+
+A common term has faint votes for a great many tags. So the strongest votes are added up first, and
+a product reads on only while the remaining ones could still change its suggestions.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarsweep.functions.columns import constant, or_empty
 from cellarsweep.functions.text import fold_or_null, loose, terms
-from cellarsweep.operators.joins import spread_join
-from cellarsweep.operators.reshape import unnest
-from cellarsweep.workspace import materialize, materialize_measured
+from cellarsweep.operators.joins import prefilter, spread_join
+from cellarsweep.operators.reshape import before_fan_out, union_all, unnest
+from cellarsweep.workspace import materialize, materialize_measured, stored_step
 
 # A term is treated as if it had also been seen this often with no preference, to damp rare terms.
 NEUTRAL_SIGHTINGS = 5
+# How many votes of each term are read at first, and by what factor that grows with each pass.
+FIRST_DEPTH = 16
+DEEPENING = 4
+# Sums of votes are compared in units of this size, so the order of adding them breaks no tie.
+VOTE_UNIT = 1e-9
 
 
 @dataclass(frozen=True)
@@ -51,18 +59,74 @@ class TagModel:
     def suggest(self, rows: DataFrame, count: int) -> DataFrame:
         """Add the ``count`` best ``suggestions``, made up with the commonest tags if need be."""
         commonest = [row.tag for row in self.tags.orderBy(F.desc("tagged_rows"), "tag").take(count)]
-        ranked = (
-            spread_join(unnest(rows, "terms", "term", "id"), self.votes, ["term"], spread_by="id")
-            .groupBy("id", "tag")
-            .agg(F.round(-F.sum("vote"), 9).alias("rank"))
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"].alias("ranked"))
-        )
+        ranked = _ranked(rows, self.votes, count)
         candidates = F.array_union(or_empty("ranked"), constant(commonest, "array<string>"))
         joined = rows.join(ranked, "id", "left")
         return joined.withColumn("suggestions", F.slice(candidates, 1, count)).drop("ranked")
 
 
+@stored_step
+def _ranked(rows: DataFrame, votes: DataFrame, count: int) -> DataFrame:
+    """Each ``id`` whose terms have votes, with the ``count`` tags ``ranked`` first by them all."""
+    depth, settled = max(FIRST_DEPTH, count + 1), []
+    while True:
+        tallied = _tally(rows, votes, count, depth)
+        settled.append(tallied.filter("is_settled").select("id", "ranked"))
+        unsettled = tallied.filter(~F.col("is_settled"))
+        if unsettled.isEmpty():
+            return union_all(settled)
+        rows = materialize(prefilter(rows, unsettled, ["id"]).join(unsettled, "id", "left_semi"))
+        depth *= DEEPENING
+
+
+def _strongest(votes: DataFrame, depth: int) -> DataFrame:
+    """Each term's ``depth`` strongest ``votes``, and the next one, if any, without its tag."""
+    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("vote"), "tag"))
+    tag = F.when(F.col("place") <= depth, F.col("tag")).alias("tag")
+    return (
+        votes.withColumn("place", place)
+        .filter(F.col("place") <= depth + 1)
+        .groupBy("term")
+        .agg(F.collect_list(F.struct(tag, "vote")).alias("votes"))
+    )
+
+
+@stored_step
+def _tally(rows: DataFrame, votes: DataFrame, count: int, depth: int) -> DataFrame:
+    """Each id's tags as ``ranked`` by the strongest votes, and whether that order ``is_settled``.
+
+    The votes without a tag add up to the most that any tag has yet to get. The order is settled if
+    each of its tags leads the next by more than that.
+    """
+    mentions = unnest(rows, "terms", "term", "id")
+    strongest = materialize(_strongest(prefilter(votes, mentions, ["term"]), depth))
+    ballots = spread_join(mentions, strongest, ["term"], spread_by="id").select("id", "votes")
+    has_tag = F.isnotnull("tag")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(has_tag, "rank", "tag"))
+    tallied = (
+        before_fan_out(ballots, "id")
+        .select("id", F.inline("votes"))
+        .groupBy("id", "tag")
+        .agg((-F.floor(F.sum("vote") / VOTE_UNIT + 0.5)).alias("rank"))
+        .withColumn("place", place)
+        .filter(F.col("place") <= count + 2)
+        .groupBy("id")
+        .agg(
+            F.sort_array(F.collect_list(F.when(has_tag, F.struct("rank", "tag")))).alias("best"),
+            F.max(F.when(~has_tag, -F.col("rank"))).alias("unread"),
+        )
+    )
+    ranks = F.col("best.rank")
+
+    def leads(rank: Column, at: Column) -> Column:
+        # Rounding the three sums, and the final ones, may take up to three units off a lead.
+        return F.get(ranks, at + 1) - rank > F.col("unread") + 3
+
+    is_settled = F.isnull("unread") | F.array_min(F.transform(F.slice(ranks, 1, count), leads))
+    ranked = F.slice("best.tag", 1, count)
+    return tallied.select("id", ranked.alias("ranked"), is_settled.alias("is_settled"))
+
+
 def predict_missing_tags(catalog: DataFrame, held_out: Column, count: int = 3) -> DataFrame:
     """Learn ``ws_paring`` from the tagged rows that are not ``held_out``; suggest for the rest."""
     named = catalog.withColumn("text", loose(F.concat_ws(" ", "name", "ws_name")))

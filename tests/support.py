@@ -1,14 +1,16 @@
 """Small tables and comparisons that many tests use."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext, suppress
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cellarsweep import workspace
 from tests.invented_tables import SCHEMAS, arrow_schema
 
 DELETED = datetime(2024, 1, 1, tzinfo=UTC)
@@ -118,3 +120,22 @@ def as_on_a_cluster(spark):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         },
     )
+
+
+def with_shuffled_bytes(spark, job) -> tuple[list, int]:
+    """The rows of ``job()`` as on a cluster, and the size of the shuffle files that it wrote."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {file for top in disks.localDirsString() for file in Path(top).glob("*/*.data")}
+
+    before = files()
+    with as_on_a_cluster(spark), patch.object(workspace, "short_lived_shuffles", nullcontext):
+        result = job()
+        rows = result.collect()
+    size = 0
+    for file in files() - before:
+        # Spark may drop the files of a finished step at any time.
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return rows, size

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # The name of a version's folder: its number, and a random part that tells attempts apart.
 VERSION_NAME = "v[0-9]{10}-[0-9a-f]{12}"
+# Every version is kept, so small files matter more than the fastest write.
+COMPRESSION = "zstd"
 
 
 class StaleVersionError(RuntimeError):
@@ -45,7 +47,7 @@ class Version:
     ) -> None:
         """Rows that differ in the column ``apart``, which is not stored, never share a file."""
         writer = rows.write.options(**{"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
-        writer.parquet((self.folder / name).uri, partitionBy=apart)
+        writer.parquet((self.folder / name).uri, partitionBy=apart, compression=COMPRESSION)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
